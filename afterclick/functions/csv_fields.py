@@ -7,27 +7,27 @@ from pyspark.sql import functions as F
 # long field costs linear time and no stack.
 FIELD = r'"(?:[^"]++|"")*+"|[^,"]*+'
 WHOLE_NUMBER = r"\A[+-]?[0-9]++(?:\.0++)?\z"
-
-
-def has_fields(line: str, count: int) -> Column:
-    """Whether a line is well-formed CSV with exactly `count` fields."""
-    return F.col(line).rlike(rf"\A(?:{FIELD})(?:,(?:{FIELD})){{{count - 1}}}\z")
+TRUTH_VALUE = r"(?i)\A(?:true|false)\z"
 
 
 def split_fields(line: str) -> Column:
-    """The fields of a well-formed line, unquoted. An empty field is null, quoted or not."""
+    """The fields of a line with their quotes still on; null if the quoting is broken."""
+    text = F.col(line)
+    quoted_fields = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(rf"\G({FIELD}),"))
+    well_formed = text.rlike(rf"\A(?:{FIELD})(?:,(?:{FIELD}))*+\z")
+    return F.when(~text.contains('"'), F.split(text, ",")).when(well_formed, quoted_fields)
 
-    def unquote(field: Column) -> Column:
-        inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-        return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
 
-    return F.transform(F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({FIELD}),")), unquote)
+def unquote(field: str) -> Column:
+    """The text of a well-formed field. An empty one is null, quoted or not."""
+    inner = f"""replace(substring({field}, 2, length({field}) - 2), '""', '"')"""
+    return F.expr(f"""CASE WHEN {field} IN ('', '""') THEN NULL WHEN {field} LIKE '"%' THEN {inner} ELSE {field} END""")
 
 
-def parse_field(text: Column, sql_type: str) -> Column:
-    """The value of a field, or null if it does not fit the type. A whole number may be written like `35.0`."""
+def parse_field(text: str, sql_type: str) -> Column:
+    """The value of a text, or null if it does not fit the type. A whole number may be written like `35.0`."""
     if sql_type == "string":
-        return text
+        return F.col(text)
     if sql_type == "boolean":
-        return F.when(text.rlike(r"(?i)\A(?:true|false)\z"), text.try_cast("boolean"))
-    return F.when(text.rlike(WHOLE_NUMBER), F.substring_index(text, ".", 1).try_cast(sql_type))
+        return F.when(F.col(text).rlike(TRUTH_VALUE), F.col(text).try_cast(sql_type))
+    return F.when(F.col(text).rlike(WHOLE_NUMBER), F.substring_index(text, ".", 1).try_cast(sql_type))

@@ -1,5 +1,7 @@
 """Delays and calendar fields of epoch seconds. Nothing here depends on the session time zone."""
 
+from datetime import timedelta
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -8,6 +10,8 @@ from afterclick.functions.numbers import Value, as_column, floor_div
 HOUR = 3_600
 DAY = 86_400
 BUCKET_WIDTH = 5
+# A row that arrives more than this after its own time is late.
+ALLOWED_LAG = timedelta(days=1)
 
 
 def intent_time(share_time: Value, post_time: Value) -> Column:
@@ -35,11 +39,11 @@ def utc_month(time: Value) -> Column:
     return F.trunc(utc_day(time), "month")
 
 
-def epoch_seconds(moment: Value) -> Column:
-    """A zone-free UTC timestamp as epoch seconds, with its fraction."""
-    return (as_column(moment) - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")).cast("decimal(18,6)")
+def since_epoch(moment: str) -> Column:
+    """A zone-free UTC timestamp as an interval. Casting that to a long gives epoch seconds."""
+    return F.expr(f"{moment} - TIMESTAMP_NTZ '1970-01-01 00:00:00'")
 
 
-def arrival_lag(time: Value, arrived_at: Value) -> Column:
-    """Seconds between an event and the arrival of its row."""
-    return epoch_seconds(arrived_at) - as_column(time)
+def arrival_lag(time: str, arrived_at: str) -> Column:
+    """The interval from an event to the arrival of its row; null if the time is too absurd to be an interval."""
+    return F.try_subtract(since_epoch(arrived_at), F.expr(f"try_multiply(INTERVAL 1 SECOND, {time})"))

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from afterclick.concurrency import concurrently
 from afterclick.jobs.generation import Dataset
 from afterclick.models import CLASSIFIERS, LinkModel
 from afterclick.operators.evaluation import evaluate
@@ -35,10 +36,12 @@ def publish_dataset(
             raise RoundTripError(f"{output_dir}/{side} does not read back as {path}")
         return released
 
-    return Dataset(
-        release("shares", shares_path, RELEASED_SHARES, "unix_tstamp", "rn"),
-        release("posts", posts_path, RELEASED_POSTS, "t_unix_tstamp", "post_id"),
+    shares, posts = concurrently(
+        spark,
+        lambda: release("shares", shares_path, RELEASED_SHARES, "unix_tstamp", "rn"),
+        lambda: release("posts", posts_path, RELEASED_POSTS, "t_unix_tstamp", "post_id"),
     )
+    return Dataset(shares, posts)
 
 
 def same_rows(one: DataFrame, other: DataFrame) -> bool:
@@ -65,10 +68,12 @@ def load_exports(
     separators: Sequence[str | None] = (None, None),
 ) -> Dataset:
     """Load two folders of CSV files into typed tables. By default a record ends at any kind of line break."""
-    sides = zip(("shares", "posts"), (shares_dir, posts_dir), (EXPORTED_SHARES, EXPORTED_POSTS), separators)
-    return Dataset(
-        *(load_lines(read_lines(spark, path, end), layout, output_dir, side)[0] for side, path, layout, end in sides)
+    (shares, _), (posts, _) = concurrently(
+        spark,
+        lambda: load_lines(read_lines(spark, shares_dir, separators[0]), EXPORTED_SHARES, output_dir, "shares"),
+        lambda: load_lines(read_lines(spark, posts_dir, separators[1]), EXPORTED_POSTS, output_dir, "posts"),
     )
+    return Dataset(shares, posts)
 
 
 def evaluate_exports(

@@ -1,14 +1,15 @@
 """The whole study: generate labelled data, link it with both classifiers and compare them."""
 
-from collections.abc import Sequence
+from dataclasses import dataclass
 from itertools import product
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from afterclick.concurrency import concurrently
 from afterclick.functions.accuracy import f1, precision, recall
 from afterclick.functions.draws import DEFAULT_SEED
-from afterclick.jobs.generation import generate_dataset
+from afterclick.jobs.generation import Dataset, generate_dataset
 from afterclick.jobs.inputs import labelled_paths
 from afterclick.jobs.linking import evaluate_dataset
 from afterclick.models import CLASSIFIERS, Band
@@ -19,14 +20,20 @@ from afterclick.operators.evaluation import outcomes
 from afterclick.operators.records import labelled_posts, labelled_shares
 from afterclick.operators.reshaping import for_each, stack, with_empty_groups
 from afterclick.operators.synthesis import GeneratorConfig
-from afterclick.sources.schemas import PAST_PAIRS, RAW_POSTS, RAW_SHARES
+from afterclick.sources.schemas import PAST_PAIRS, RAW_POSTS, RAW_SHARES, Layout
 from afterclick.sources.tables import read_table, write_table
 from afterclick.sources.workspace import checkpoint
 
-SEEDS = (DEFAULT_SEED, DEFAULT_SEED + 1, DEFAULT_SEED + 2)
-MATCH_FRACTIONS = (0.1, synthesis.MATCH_FRACTION, 0.5)
-CORRUPTION_RATES = (0.2, synthesis.CORRUPTION_RATE)
-SCENARIO = ["seed", "match_fraction", "corruption_rate"]
+SCENARIO = Layout("scenario", {"seed": "bigint", "match_fraction": "double", "corruption_rate": "double"})
+
+
+@dataclass(frozen=True)
+class ScenarioGrid:
+    """Every combination of these settings is one scenario."""
+
+    seeds: frozenset[int] = frozenset(range(DEFAULT_SEED, DEFAULT_SEED + 3))
+    match_fractions: frozenset[float] = frozenset({0.1, synthesis.MATCH_FRACTION})
+    corruption_rates: frozenset[float] = frozenset({0.2, synthesis.CORRUPTION_RATE})
 
 
 def run_experiment(
@@ -37,62 +44,59 @@ def run_experiment(
     return write_table(evaluate_dataset(spark, *labelled_paths(output_dir)), f"{output_dir}/metrics")
 
 
-def repeat_experiment(
-    spark: SparkSession,
-    input_dir: str,
-    seeds: Sequence[int] = SEEDS,
-    match_fractions: Sequence[float] = MATCH_FRACTIONS,
-    corruption_rates: Sequence[float] = CORRUPTION_RATES,
-) -> DataFrame:
+def repeat_experiment(spark: SparkSession, input_dir: str, grid: ScenarioGrid = ScenarioGrid()) -> DataFrame:
     """The accuracy of both classifiers in every scenario, and by how much each one's F1 leads the other's.
 
     A scenario gives exactly what `run_experiment` gives with its settings. But the logs are measured once and
     all scenarios go through the same few joins, instead of repeating the whole study for each.
     """
-    seeds, match_fractions, corruption_rates = (
-        sorted(set(map(kind, values))) for kind, values in ((int, seeds), (float, match_fractions), (float, corruption_rates))
-    )
-    shares, posts = _generate_scenarios(spark, input_dir, seeds, match_fractions, corruption_rates)
-    own_articles = {"page_url": F.concat(F.col("seed").cast("string"), F.lit(" "), "page_url")}
-    shares = labelled_shares(shares, "seed").withColumns(own_articles).drop("seed")
-    posts = labelled_posts(posts, *SCENARIO).withColumns(own_articles)
-    tally = tally_close_pairs(shares, posts, Band.spanning(model.link_band for model in CLASSIFIERS), by=SCENARIO)
+    shares, posts = _generate_scenarios(spark, input_dir, grid)
+    own_articles = F.expr("concat(seed, ' ', page_url)")
+    shares = labelled_shares(shares, "seed").withColumn("page_url", own_articles).drop("seed")
+    posts = labelled_posts(posts, *SCENARIO.columns).withColumn("page_url", own_articles)
+    tally = tally_close_pairs(shares, posts, Band.spanning(model.link_band for model in CLASSIFIERS), SCENARIO.columns)
 
     # False posts do not depend on the corruption rate, so they were made once and now count under every rate.
-    rates = F.when(tally.true_match, F.array("corruption_rate")).otherwise(F.lit(corruption_rates))
+    rates = F.when(tally.true_match, F.array("corruption_rate")).otherwise(_all_of(grid.corruption_rates))
     rules = {model.name: model.accepts() for model in CLASSIFIERS}
     judged = tally.withColumn("corruption_rate", F.explode(rates)).select("*", for_each("classifier", rules, "linked"))
-    every_row = product(seeds, match_fractions, corruption_rates, rules)
-    judged = with_empty_groups(judged, every_row, "seed long, match_fraction double, corruption_rate double, classifier string")
-    metrics = judged.groupBy(*SCENARIO, "classifier").agg(*outcomes(F.col("linked"))).select("*", recall(), precision(), f1())
-
-    own = F.coalesce("f1", F.lit(0.0))
-    other = F.sum(own).over(Window.partitionBy(*SCENARIO)) - own
-    return metrics.withColumn("f1_lead", own - other)
+    every_row = product(grid.seeds, grid.match_fractions, grid.corruption_rates, rules)
+    own_f1 = F.coalesce("f1", F.lit(0.0))
+    other_f1 = F.sum(own_f1).over(Window.partitionBy(SCENARIO.columns)) - own_f1
+    return (
+        with_empty_groups(judged, every_row, SCENARIO.plus(classifier="string").ddl)
+        .groupBy(*SCENARIO.columns, "classifier")
+        .agg(*outcomes(F.col("linked")))
+        .select("*", recall(), precision(), f1())
+        .withColumn("f1_lead", own_f1 - other_f1)
+    )
 
 
-def _generate_scenarios(
-    spark: SparkSession, input_dir: str, seeds: list[int], match_fractions: list[float], corruption_rates: list[float]
-) -> tuple[DataFrame, DataFrame]:
-    """The shares of every seed and the posts of every scenario."""
-    raw_shares = read_table(spark, input_dir, RAW_SHARES)
+def _generate_scenarios(spark: SparkSession, input_dir: str, grid: ScenarioGrid) -> Dataset:
+    """The shares of every seed and the posts of every scenario, without the user ids that linking never sees."""
+    raw_shares, raw_posts = read_table(spark, input_dir, RAW_SHARES), read_table(spark, input_dir, RAW_POSTS)
     profile = DelayProfile.measure(read_table(spark, input_dir, PAST_PAIRS)).require_signal()
-    posters = synthesis.poster_marginals(read_table(spark, input_dir, RAW_POSTS))
-    times, marginals = synthesis.share_times(raw_shares), synthesis.share_marginals(raw_shares)
-
-    every_seed = F.explode(F.lit(seeds))
+    times, marginals, posters = concurrently(
+        spark,
+        lambda: synthesis.share_times(raw_shares),
+        lambda: synthesis.share_marginals(raw_shares, user_ids=False),
+        lambda: synthesis.poster_marginals(raw_posts, user_ids=False),
+    )
+    every_seed, every_rate = F.explode(_all_of(grid.seeds)), F.explode(_all_of(grid.corruption_rates))
     drawn = marginals.draw(times.rows.withColumn("seed", every_seed), synthesis.SHARE_ATTRIBUTES, "rn", "seed")
     shares = times._replace(rows=checkpoint(drawn))
-    slots = synthesis.post_slots(spark, shares.size).withColumn("seed", every_seed)
-    true_counts = {fraction: synthesis.true_post_count(shares.size, fraction) for fraction in match_fractions}
-    sourced = synthesis.draw_source_shares(slots, shares, "seed", within=["seed"])
-    sourced = sourced.select("*", for_each("match_fraction", true_counts, "true_posts"))
 
-    true_slots = sourced.where("post_id <= true_posts").withColumn("corruption_rate", F.explode(F.lit(corruption_rates)))
+    true_counts = {float(part): synthesis.true_post_count(shares.size, part) for part in sorted(grid.match_fractions)}
+    slots = synthesis.post_slots(spark, shares.size).withColumn("seed", every_seed)
+    slots = slots.select("*", for_each("match_fraction", true_counts, "true_posts"))
+    true_slots = slots.where("post_id <= true_posts").withColumn("corruption_rate", every_rate)
     delay_range = false_delay_range(shares.size - F.col("true_posts"), profile.noise_floor)
-    return shares.rows, stack(
-        synthesis.synthesize_true_posts(true_slots, profile, "seed", "corruption_rate", kept=SCENARIO),
-        synthesis.synthesize_false_posts(
-            sourced.where("post_id > true_posts"), posters, delay_range, "seed", kept=["seed", "match_fraction"]
-        ),
+    posts = stack(
+        synthesis.synthesize_true_posts(true_slots, shares, profile, "seed", "corruption_rate"),
+        synthesis.synthesize_false_posts(slots.where("post_id > true_posts"), shares, posters, delay_range, "seed"),
     )
+    return Dataset(shares.rows, posts)
+
+
+def _all_of(values: frozenset) -> Column:
+    return F.lit(sorted(values))

@@ -5,13 +5,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from afterclick.concurrency import concurrently
 from afterclick.functions.times import bucket_seconds
 from afterclick.jobs.inputs import read_logs_at
 from afterclick.models import CONTROL, OBSERVED, PLAUSIBLE
-from afterclick.operators import synthesis
 from afterclick.operators.blocking import block_pairs
 from afterclick.operators.delays import DelayProfile
-from afterclick.operators.synthesis import GeneratorConfig
+from afterclick.operators.synthesis import GeneratorConfig, poster_marginals, synthesize_posts, synthesize_shares
 from afterclick.sources.schemas import GENERATED_POSTS, PAST_PAIRS, RAW_POSTS, RAW_SHARES, SYNTH_SHARES, Layout
 from afterclick.sources.tables import read_table, scan_parquet, table_path, write_table
 
@@ -37,13 +37,15 @@ def generate_dataset(
     raw_shares, raw_posts = read_table(spark, input_dir, RAW_SHARES), read_table(spark, input_dir, RAW_POSTS)
     past_pairs = scan_parquet(spark, pairs_path or table_path(input_dir, PAST_PAIRS), PAST_PAIRS)
     profile = DelayProfile.measure(past_pairs).require_signal()
-    shares, posters = synthesis.synthesize_shares(raw_shares, config.seed), synthesis.poster_marginals(raw_posts)
+    shares, posters = concurrently(
+        spark, lambda: synthesize_shares(raw_shares, config.seed), lambda: poster_marginals(raw_posts)
+    )
 
     def write(table: DataFrame, layout: Layout, *order: str) -> DataFrame:
         return write_table(layout.require(table), table_path(output_dir, layout), order if single_file else None)
 
     stored = shares._replace(rows=write(shares.rows, SYNTH_SHARES, "rn"))
-    posts = synthesis.synthesize_posts(stored, posters, profile, config)
+    posts = synthesize_posts(stored, posters, profile, config)
     return Dataset(stored.rows, write(posts, GENERATED_POSTS, "t_unix_tstamp", "post_id"))
 
 

@@ -7,6 +7,7 @@ that the delivery touches, which Parquet's statistics turn into skipped files.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from afterclick.concurrency import concurrently
 from afterclick.models import COST, LinkModel
 from afterclick.operators.blocking import within_reach
 from afterclick.operators.linking import agreements, link
@@ -42,22 +43,43 @@ def link_delivery(
     """
     if delivery_id in store.finished():
         return
-    band = None if model.distant_links else model.link_band
     with store.delivery(delivery_id) as delivery:
-        shares = logged_shares(delivery.merge(SHARES, RAW_SHARES.require(raw_shares)))
-        fetched = _merge_posts(store, delivery, fetches)
-        posts = logged_posts(fetched)
+        new_shares, new_posts = concurrently(
+            store.spark,
+            lambda: logged_shares(delivery.merge(SHARES, RAW_SHARES.require(raw_shares))),
+            lambda: logged_posts(_merge_posts(store, delivery, fetches)),
+        )
         if delivery.version == 0:
-            delivery.merge(LINKS, link_rows(shares, posts, model))
-            return
+            delivery.merge(LINKS, link_rows(new_shares, new_posts, model))
+        else:
+            _merge_changes(delivery, _changes_from(store, new_shares, new_posts, model))
+
+
+def _changes_from(store: Store, new_shares: DataFrame, new_posts: DataFrame, model: LinkModel) -> DataFrame:
+    """Delivered posts are linked afresh. Any other post can only gain links, to the new shares."""
+    band = None if model.distant_links else model.link_band
+    delivered_ids = new_posts.selectExpr("post_id AS t_id")
 
-        old_shares = logged_shares(store.read(SHARES)).where(within_reach("share_time", posts, "post_time", band))
-        once_near = store.history(POSTS).where(within_reach("t_unix_tstamp", shares, "share_time", band))
-        old_posts = logged_posts(store.read(POSTS, once_near.select("t_id")).join(fetched, "t_id", "left_anti"))
+    def of_new_posts() -> DataFrame:
+        old_shares = logged_shares(store.read(SHARES)).where(within_reach("share_time", new_posts, "post_time", band))
+        return link_rows(new_shares.union(old_shares), new_posts, model)
 
-        # Delivered posts are linked afresh. Any other post can only gain links, to the new shares.
-        links = link_rows(shares.union(old_shares), posts, model).union(link_rows(shares, old_posts, model))
-        _merge_changes(delivery, link_changes(store.read(LINKS, fetched.select("t_id")), links))
+    def of_old_posts() -> DataFrame:
+        once_near = store.history(POSTS).where(within_reach("t_unix_tstamp", new_shares, "share_time", band))
+        old_posts = logged_posts(store.read(POSTS, once_near.select("t_id")))
+        return link_rows(new_shares, old_posts, model).join(delivered_ids, "t_id", "left_anti")
+
+    stored, fresh, gained = concurrently(
+        store.spark, lambda: store.read(LINKS, delivered_ids), of_new_posts, of_old_posts
+    )
+    return link_changes(stored, fresh.unionByName(gained))
+
+
+def relink(store: Store, change_id: str, model: LinkModel) -> None:
+    """Make the stored links those of another model, writing only the links that differ."""
+    if change_id not in store.finished():
+        links = link_rows(logged_shares(store.read(SHARES)), logged_posts(store.read(POSTS)), model)
+        repair_links(store, change_id, link_changes(store.read(LINKS), links))
 
 
 def repair_links(store: Store, change_id: str, changes: DataFrame) -> None:
@@ -76,9 +98,9 @@ def link_rows(shares: DataFrame, posts: DataFrame, model: LinkModel = COST) -> D
 def link_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """The links that differ, with their `old` and `new` values and 'insert', 'update' or 'delete' as `change_type`."""
     values = F.struct(*LINKS.layout.without(*LINKS.key).columns)
-    both = old.select(*LINKS.key, values.alias("old")).join(new.select(*LINKS.key, values.alias("new")), LINKS.key, "full")
+    old, new = old.select(*LINKS.key, values.alias("old")), new.select(*LINKS.key, values.alias("new"))
     change_type = F.when(F.isnull("old"), "insert").when(F.isnull("new"), "delete").otherwise("update")
-    return both.where("old IS DISTINCT FROM new").withColumn("change_type", change_type)
+    return old.join(new, LINKS.key, "full").where("old IS DISTINCT FROM new").withColumn("change_type", change_type)
 
 
 def _merge_posts(store: Store, delivery: Delivery, fetches: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from afterclick.operators.records import labelled_posts, labelled_shares, latest_fetches, logged_posts, logged_shares
+from afterclick.operators.records import current_posts, labelled_posts, labelled_shares, logged_shares
 from afterclick.sources.schemas import RAW_POSTS, RAW_SHARES, RELEASED_POSTS, RELEASED_SHARES
 from afterclick.sources.tables import scan_parquet, table_path
 
@@ -11,9 +11,10 @@ Records = tuple[DataFrame, DataFrame]
 
 def read_logs_at(spark: SparkSession, shares_path: str, posts_path: str, aligned: bool = True) -> Records:
     """Every logged share, and the latest fetch of every post."""
-    fetches = logged_posts(scan_parquet(spark, posts_path, RAW_POSTS), "fetched_at", aligned=aligned)
-    posts = latest_fetches(fetches, "post_id").drop("fetched_at")
-    return logged_shares(scan_parquet(spark, shares_path, RAW_SHARES)), posts
+    return (
+        logged_shares(scan_parquet(spark, shares_path, RAW_SHARES)),
+        current_posts(scan_parquet(spark, posts_path, RAW_POSTS), aligned),
+    )
 
 
 def read_labelled_at(spark: SparkSession, shares_path: str, posts_path: str) -> Records:

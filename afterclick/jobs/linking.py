@@ -7,12 +7,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from afterclick.jobs.inputs import read_labelled_at, read_logs_at
+from afterclick.concurrency import concurrently
+from afterclick.jobs.inputs import read_labelled_at
 from afterclick.models import CLASSIFIERS, COST, HAND_DERIVED, HAND_DERIVED_PRIOR, LinkModel, ProbabilisticModel
 from afterclick.operators.evaluation import evaluate
 from afterclick.operators.linking import classify_pairs, label_pairs, link
 from afterclick.operators.matching import LINK_COLUMNS, greedy_one_to_one, optimal_one_to_one
-from afterclick.operators.records import unusable_reason
+from afterclick.operators.records import current_posts, logged_shares, unusable_reason
 from afterclick.sources.schemas import RAW_POSTS, RAW_SHARES
 from afterclick.sources.tables import scan_parquet, write_table
 from afterclick.sources.workspace import checkpoint
@@ -40,10 +41,15 @@ def link_labelled(
 ) -> EvaluatedLinks:
     """Link a labelled dataset. Overwrites `links`, and `metrics` with the accuracy over all blocked pairs."""
     shares, posts = read_labelled_at(spark, shares_path, posts_path)
-    links = label_pairs(link(shares, posts, model)).select("rn", "post_id", *evidence_columns(model), "is_true")
-    return EvaluatedLinks(
-        write_table(links, f"{output_dir}/links"), write_table(evaluate(shares, posts, [model]), f"{output_dir}/metrics")
-    )
+
+    def write_links() -> DataFrame:
+        links = label_pairs(link(shares, posts, model))
+        return write_table(links.select("rn", "post_id", *evidence_columns(model), "is_true"), f"{output_dir}/links")
+
+    def write_metrics() -> DataFrame:
+        return write_table(evaluate(shares, posts, [model]), f"{output_dir}/metrics")
+
+    return EvaluatedLinks(*concurrently(spark, write_links, write_metrics))
 
 
 def evaluate_dataset(
@@ -57,14 +63,22 @@ def link_logs(
     spark: SparkSession, shares_path: str, posts_path: str, output_dir: str, model: LinkModel = COST
 ) -> DataFrame:
     """Link the raw logs. Overwrites `links`, and `quarantine` with the rows that lack a URL or a time."""
-    for side, path, layout, url, time in (
-        ("shares", shares_path, RAW_SHARES, "page_url", "unix_tstamp"),
-        ("posts", posts_path, RAW_POSTS, "url", "t_unix_tstamp"),
-    ):
-        unusable = scan_parquet(spark, path, layout).where(F.isnull(url) | F.isnull(time))
-        write_table(unusable.withColumn("reason", unusable_reason(url, time)), f"{output_dir}/quarantine/{side}")
-    links = link(*read_logs_at(spark, shares_path, posts_path), model).withColumnRenamed("post_id", "t_id")
-    return write_table(links.select("rn", "t_id", "page_url", *evidence_columns(model)), f"{output_dir}/links")
+    raw_shares, raw_posts = scan_parquet(spark, shares_path, RAW_SHARES), scan_parquet(spark, posts_path, RAW_POSTS)
+
+    def write_links() -> DataFrame:
+        links = link(logged_shares(raw_shares), current_posts(raw_posts), model).withColumnRenamed("post_id", "t_id")
+        return write_table(links.select("rn", "t_id", "page_url", *evidence_columns(model)), f"{output_dir}/links")
+
+    def quarantine(side: str, log: DataFrame, url: str, time: str) -> None:
+        unusable = log.where(F.isnull(url) | F.isnull(time)).withColumn("reason", unusable_reason(url, time))
+        write_table(unusable, f"{output_dir}/quarantine/{side}")
+
+    return concurrently(
+        spark,
+        write_links,
+        lambda: quarantine("shares", raw_shares, "page_url", "unix_tstamp"),
+        lambda: quarantine("posts", raw_posts, "url", "t_unix_tstamp"),
+    )[0]
 
 
 def triage_links(

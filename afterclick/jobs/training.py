@@ -3,17 +3,20 @@
 Data is split by post, never by pair, so that no post has pairs on both sides of a split.
 """
 
-from pyspark.ml import PipelineModel
+from itertools import zip_longest
+
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from afterclick.jobs.inputs import read_labelled_at
-from afterclick.models import PLAUSIBLE, PROBABILISTIC, CostModel
+from afterclick.models import PLAUSIBLE, PROBABILISTIC
 from afterclick.operators.census import tally_all_pairs, tally_close_pairs
-from afterclick.operators.estimation import fit_logistic_model, fit_probabilistic_model
+from afterclick.operators.estimation import FIELDS, fit_logistic_model, fit_probabilistic_model
 from afterclick.operators.evaluation import confusion_counts, linkage_metrics
-from afterclick.operators.learning import candidate_features, predict, train_classifier
-from afterclick.sources.model_files import load_model, save_model
+from afterclick.operators.learning import describe_candidates, predict, train_classifier
+from afterclick.sources.model_files import load_model, next_version, save_model
+from afterclick.sources.tables import small_table
 from afterclick.sources.workspace import checkpoint
 
 FOLDS = 5
@@ -38,21 +41,29 @@ def refit_probabilistic(spark: SparkSession, shares_path: str, posts_path: str,
     return linkage_metrics(confusion_counts(held_out, [model])).withColumn("threshold", F.lit(model.threshold))
 
 
-def refit_cost_weights(spark: SparkSession, shares_path: str, posts_path: str, model_dir: str) -> CostModel | None:
-    """Learn cost weights by logistic regression on all plausible pairs, and save them if there is a fit."""
+def refit_cost_weights(spark: SparkSession, shares_path: str, posts_path: str, model_dir: str) -> DataFrame:
+    """Learn and save cost weights by logistic regression on all plausible pairs. Returns the coefficients.
+
+    Unless both true and untrue pairs occur, the coefficients are null and nothing is saved.
+    """
     tally = tally_close_pairs(*read_labelled_at(spark, shares_path, posts_path), PLAUSIBLE)
-    model = fit_logistic_model(tally.where(PLAUSIBLE.holds()))
-    if model is not None:
+    coefficients = []
+    if model := fit_logistic_model(tally.where(PLAUSIBLE.holds())):
         save_model(spark, model, model_dir)
-    return model
+        coefficients = [-model.threshold, model.time_weight, model.location_weight, model.device_weight]
+    return small_table(spark, zip_longest(("intercept", *FIELDS), coefficients), "term string, coefficient double")
 
 
 def train_pair_classifier(spark: SparkSession, shares_path: str, posts_path: str, model_dir: str) -> DataFrame:
     """Train and save the classifier that uses context. Returns the held-out candidates, scored by the saved copy."""
-    candidates = checkpoint(with_fold(candidate_features(*read_labelled_at(spark, shares_path, posts_path))))
-    training, held_out = train_test_split(candidates)
-    if training.isEmpty():
+    candidates = describe_candidates(*read_labelled_at(spark, shares_path, posts_path))
+    training, held_out = train_test_split(with_fold(candidates))
+    model = train_classifier(training)
+    if model is None:
         return held_out.select("rn", "post_id", "is_true", F.lit(0.5).alias("probability"))
-    path = f"{model_dir}/pair_classifier"
-    train_classifier(training).write().overwrite().save(path)
-    return predict(PipelineModel.load(path), held_out)
+    path = next_version(spark, model_dir)
+    model.save(path)
+    return predict(LogisticRegressionModel.load(path), held_out)
+
+
+TRAINERS = {"probabilistic": refit_probabilistic, "logistic": refit_cost_weights, "contextual": train_pair_classifier}

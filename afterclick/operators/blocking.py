@@ -18,7 +18,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from afterclick.functions.numbers import floor_div, whole_div
+from afterclick.functions.numbers import floor_div
 from afterclick.functions.times import DAY, intent_time
 from afterclick.models import Band
 from afterclick.sources.tables import small_table
@@ -38,15 +38,19 @@ PRUNING_PERIOD = 30 * DAY
 MOST_PRUNING_PERIODS = 64
 
 
-def time_slot(time: Column, band: Band) -> Column:
+def _slot(time: str, band: Band) -> str:
+    return f"({time}) div {BANDS_PER_CELL * band.width}"
+
+
+def share_slot(band: Band) -> Column:
     """The stretch of time in which a share lies."""
-    return whole_div(time, BANDS_PER_CELL * band.width)
+    return F.expr(_slot("share_time", band))
 
 
-def reachable_slots(band: Band, also_delay: Column | None = None) -> Column:
-    """The time slots, one or two and one more for `also_delay`, that can hold a post's partners."""
-    delays = [band.hi, band.lo] if also_delay is None else [band.hi, band.lo, F.nvl(also_delay, F.lit(band.lo))]
-    return F.array_distinct(F.array(*(time_slot(F.col("post_time") - delay, band) for delay in delays)))
+def reachable_slots(band: Band, also_delay: str | None = None) -> Column:
+    """The stretches of time, one or two and one more for `also_delay`, that can hold a post's partners."""
+    delays = [band.hi, band.lo, *([f"nvl({also_delay}, {band.lo})"] if also_delay else [])]
+    return F.array_distinct(F.array(*(F.expr(_slot(f"post_time - ({delay})", band)) for delay in delays)))
 
 
 def block_pairs(
@@ -54,11 +58,11 @@ def block_pairs(
     posts: DataFrame,
     band: Band | None,
     keys: Sequence[str] = BY_ARTICLE,
-    also_delay: Column | None = None,
+    also_delay: str | None = None,
 ) -> DataFrame:
     """One row per share and post with equal, non-null `keys` and a delay `t_intent_time` inside `band`.
 
-    `also_delay` is an expression over the posts that admits one more delay per post, however large. Without
+    `also_delay` is a SQL expression over the posts that admits one more delay per post, however large. Without
     a band every pair of a block is listed, unknown delays included; to count those, see `census`.
 
     The call runs one small job, which samples the shares to find crowded cells.
@@ -67,7 +71,7 @@ def block_pairs(
     return _join_cells(shares, posts, band, keys, also_delay, _crowded_cells(shares))
 
 
-def count_pairs(shares: DataFrame, posts: DataFrame, band: Band, also_delay: Column | None = None) -> DataFrame:
+def count_pairs(shares: DataFrame, posts: DataFrame, band: Band, also_delay: str | None = None) -> DataFrame:
     """Like `block_pairs`, but a row stands for `pairs` pairs. Pass only the columns that the count needs.
 
     Merging equal records costs a shuffle and gains nothing while cells are sparse, so it is done only once
@@ -114,10 +118,10 @@ def within_reach(time: str, partners: DataFrame, partner_time: str, band: Band |
 def _place_shares(shares: DataFrame, band: Band | None, keys: Sequence[str]) -> DataFrame:
     if band is None:
         return _in_cells(shares.dropna(subset=list(keys)), keys, F.lit(0))
-    return _in_cells(shares.dropna(subset=[*keys, "share_time"]), keys, time_slot(F.col("share_time"), band))
+    return _in_cells(shares.dropna(subset=[*keys, "share_time"]), keys, share_slot(band))
 
 
-def _place_posts(posts: DataFrame, band: Band | None, keys: Sequence[str], also_delay: Column | None) -> DataFrame:
+def _place_posts(posts: DataFrame, band: Band | None, keys: Sequence[str], also_delay: str | None) -> DataFrame:
     if band is None:
         return _in_cells(posts.dropna(subset=list(keys)), keys, F.lit(0))
     return _in_cells(posts.dropna(subset=[*keys, "post_time"]), keys, F.explode(reachable_slots(band, also_delay)))
@@ -151,7 +155,7 @@ def _join_cells(
     posts: DataFrame,
     band: Band | None,
     keys: Sequence[str],
-    also_delay: Column | None,
+    also_delay: str | None,
     lanes: dict[int, int],
 ) -> DataFrame:
     posts = _place_posts(posts, band, keys, also_delay)
@@ -165,4 +169,4 @@ def _join_cells(
     pairs = pairs.withColumn("t_intent_time", intent_time("share_time", "post_time"))
     if band is None:
         return pairs
-    return pairs.where(band.holds() if also_delay is None else band.holds() | (pairs.t_intent_time == also_delay))
+    return pairs.where(band.holds() | F.expr(f"t_intent_time = {also_delay}") if also_delay else band.holds())

@@ -17,7 +17,7 @@ from afterclick.functions.similarity import device_similarity
 from afterclick.models import Band
 from afterclick.operators.blocking import block_sizes, count_equal, count_pairs
 from afterclick.operators.containment import with_mentioned_cities
-from afterclick.operators.linking import compare_pairs, label_pairs, planted_delay
+from afterclick.operators.linking import PLANTED_DELAY, compare_pairs, label_pairs
 
 TALLY_KEY = ("t_intent_time", "score_location", "score_device", "true_match", "is_true")
 
@@ -25,9 +25,9 @@ TALLY_KEY = ("t_intent_time", "score_location", "score_device", "true_match", "i
 def count_close_pairs(shares: DataFrame, posts: DataFrame, band: Band, by: Sequence[str] = ()) -> DataFrame:
     """The pairs inside `band` and all true pairs, compared and labelled. A row stands for `pairs` pairs."""
     shares = _narrow(shares, by, "share_time", "share_category", "city")
-    posts = posts.withColumn("r_intent_time", planted_delay())
+    posts = posts.withColumn("r_intent_time", F.expr(PLANTED_DELAY))
     posts = _narrow(posts, by, "post_time", "post_category", "location", "true_match", "r_intent_time")
-    return label_pairs(compare_pairs(count_pairs(shares, posts, band, also_delay=F.col("r_intent_time"))))
+    return label_pairs(compare_pairs(count_pairs(shares, posts, band, also_delay="r_intent_time")))
 
 
 def tally_close_pairs(shares: DataFrame, posts: DataFrame, band: Band, by: Sequence[str] = ()) -> DataFrame:

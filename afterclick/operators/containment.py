@@ -2,30 +2,34 @@
 
 A location contains a city exactly when one of its substrings of that length equals the city. So each distinct
 location is cut into its substrings of the lengths that cities have, and these are equi-joined to the cities.
-The work is linear in the text, and there are no false candidates to weed out.
+The cutting is done on UTF-8 bytes. That gives the same answer as characters do, and keeps the work linear in
+the length of the text.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+DIGEST_LENGTH = 64
 
-def _digest() -> Column:
-    """Stands in for a location, so that a long text is not shuffled along with each of its substrings."""
-    return F.unhex(F.sha2("location", 256)).alias("_digest")
 
+def _location_key() -> Column:
+    """The location, or its SHA-256 digest if that is shorter, so that no long text travels with each substring."""
+    return F.expr(f"if(octet_length(location) < {DIGEST_LENGTH}, location, sha2(location, 256)) AS _location_key")
 
-def city_mentions(locations: DataFrame, cities: DataFrame) -> DataFrame:
-    """One row (`_digest`, `city`) for each distinct location and each distinct city that it contains."""
-    cities = cities.select("city").dropna()
-    lengths = cities.agg(F.collect_set(F.length("city"))).scalar()
-    texts = locations.select("location").dropna().distinct().select("location", _digest(), lengths.alias("lengths"))
-    last_start = F.length("location") - F.col("length") + 1
-    substrings = F.transform(F.sequence(F.lit(1), last_start), lambda start: F.substr("location", start, "length"))
+
+def _city_mentions(locations: DataFrame, shares: DataFrame) -> DataFrame:
+    cities = shares.where("city IS NOT NULL").select("city").distinct().selectExpr("city", "binary(city) AS piece")
+    lengths = cities.agg(F.collect_set(F.length("piece"))).scalar()
+    texts = locations.where("location IS NOT NULL").select("location").distinct()
     return (
-        texts.select("location", "_digest", F.explode("lengths").alias("length"))
-        .where(last_start >= 1)
-        .select("_digest", F.explode(F.array_distinct(substrings)).alias("city"))
-        .join(cities.distinct(), "city", "left_semi")
+        texts.select(_location_key(), F.col("location").cast("binary").alias("text"), lengths.alias("lengths"))
+        .selectExpr("*", "explode(lengths) AS size")
+        .where("size <= length(text)")
+        .selectExpr("*", "explode(sequence(1, if(size = 0, 1, length(text) - size + 1))) AS start")
+        .selectExpr("_location_key", "substring(text, start, size) AS piece")
+        .join(cities, "piece")
+        .select("_location_key", "city")
+        .distinct()
     )
 
 
@@ -35,5 +39,5 @@ def with_mentioned_cities(posts: DataFrame, shares: DataFrame, locations: DataFr
     Pairs that agree in location can then be found by equality on `city`. `locations` may name a cheaper
     source of the posts' locations, such as the table that `posts` was aggregated from.
     """
-    mentions = city_mentions(posts if locations is None else locations, shares)
-    return posts.select("*", _digest()).join(mentions, "_digest").drop("_digest")
+    mentions = _city_mentions(posts if locations is None else locations, shares)
+    return posts.select("*", _location_key()).join(mentions, "_location_key").drop("_location_key")

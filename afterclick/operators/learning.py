@@ -1,70 +1,75 @@
-"""A learned pair classifier that also looks at the competition for each share and post.
+"""A learned pair classifier that also looks at the other shares that compete for a post.
 
-The fixed models judge a pair alone, so they cannot tell a lone share 20 seconds before a post from one of fifty.
+The fixed models score a pair alone, so they cannot tell a lone share 20 seconds before a post from one of fifty.
 No feature uses a label, a user id or the remainder of a delay, which would all give planted posts away.
 """
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from afterclick.models import COST, PLAUSIBLE
-from afterclick.operators.blocking import block_pairs
-from afterclick.operators.linking import compare_pairs, label_pairs, score_pairs
+from afterclick.operators.blocking import block_pairs, count_equal
+from afterclick.operators.linking import compare_pairs, label_pairs
 from afterclick.operators.synthesis import GENERIC_LOCATION
 from afterclick.sources.workspace import checkpoint
 
-PAIR_FEATURES = {
-    "sim_intent_time": "sim_intent_time",
-    "log_delay": "log1p(t_intent_time)",
-    "minutes": "t_intent_time / 60",
-    "same_second": "t_intent_time = 0",
-    "score_location": "score_location",
-    "score_device": "score_device",
-    "location_is_city": "nvl(location = city, false)",
-    "location_is_generic": f"location <=> '{GENERIC_LOCATION.lower()}'",
-}
-# A pair's appeal grows with its cost score; a record's rivalry is the appeal of all its candidates together.
-CONTEXT_FEATURES = {
-    "log_shares_for_post": "ln(post_id_candidates)",
-    "log_posts_for_share": "ln(rn_candidates)",
-    "claim_on_post": "appeal / post_id_rivalry",
-    "log_post_rivalry": "ln(post_id_rivalry)",
-    "claim_on_share": "appeal / rn_rivalry",
-}
-FEATURES = [*PAIR_FEATURES, *CONTEXT_FEATURES]
+# What is known about a candidate. Delay and rivalry are logarithms rounded to fixed steps, so the number of
+# distinct descriptions hardly grows with the data, and training can work on their counts.
+TRAITS = ["log_delay", "log_rivalry", "score_location", "score_device", "location_is_city", "location_is_generic"]
+FEATURES = [
+    *TRAITS,
+    "log_delay = 0",
+    "exp(log_delay) / 60",
+    "pow(2, -exp(log_delay) / 110)",
+    "greatest(log_rivalry - 4, 0)",
+    "log_rivalry * log_delay",
+]
 
 
-def candidate_features(shares: DataFrame, posts: DataFrame) -> DataFrame:
-    """Every plausible pair with `rn`, `post_id`, the `FEATURES` and, if the posts are labelled, `is_true`."""
-    pairs = score_pairs(compare_pairs(block_pairs(shares, posts, PLAUSIBLE)), COST)
-    kept = ["rn", "post_id"]
+def describe_candidates(shares: DataFrame, posts: DataFrame) -> DataFrame:
+    """Every plausible pair with `rn`, `post_id`, the `TRAITS` and, if the posts are labelled, `is_true`.
+
+    A pair's appeal grows exponentially with its cost score. Its rivalry is the appeal of the post's other pairs.
+    """
+    pairs, identity = compare_pairs(block_pairs(shares, posts, PLAUSIBLE)), ["rn", "post_id"]
     if "true_match" in posts.columns:
-        pairs, kept = label_pairs(pairs), [*kept, "is_true"]
-    pairs = checkpoint(pairs.selectExpr(*kept, "exp(match_score) AS appeal", *_as_doubles(PAIR_FEATURES)))
+        pairs, identity = label_pairs(pairs), [*identity, "is_true"]
+    pairs = checkpoint(
+        pairs.select(
+            *identity,
+            "score_location",
+            "score_device",
+            F.expr("rint(8 * log1p(t_intent_time)) / 8 AS log_delay"),
+            F.expr("nvl(location = city, false) AS location_is_city"),
+            F.col("location").eqNullSafe(GENERIC_LOCATION.lower()).alias("location_is_generic"),
+            F.ceil(F.exp(COST.score())).alias("appeal"),
+        )
+    )
+    competition = checkpoint(pairs.groupBy("post_id").agg(F.sum("appeal").alias("total_appeal")))
+    rivalry = F.expr("rint(4 * log1p(total_appeal - appeal)) / 4")
+    return pairs.join(competition, "post_id").withColumn("log_rivalry", rivalry).select(*identity, *TRAITS)
 
-    in_context = pairs
-    for record in ("rn", "post_id"):
-        competition = F.count("*").alias(f"{record}_candidates"), F.sum("appeal").alias(f"{record}_rivalry")
-        in_context = in_context.join(checkpoint(pairs.groupBy(record).agg(*competition)), record)
-    return in_context.selectExpr(*kept, *PAIR_FEATURES, *_as_doubles(CONTEXT_FEATURES))
 
+def train_classifier(candidates: DataFrame) -> LogisticRegressionModel | None:
+    """Logistic regression on all labelled candidates, or None if there are none.
 
-def train_classifier(labelled: DataFrame) -> PipelineModel:
-    """Logistic regression. Its probabilities add up to the number of true pairs without further calibration."""
-    regression = LogisticRegression(labelCol="label", probabilityCol="chances", regParam=1e-5, maxIter=40, tol=1e-5)
-    stages = [VectorAssembler(inputCols=FEATURES, outputCol="features"), regression]
-    return Pipeline(stages=stages).fit(labelled.select(*FEATURES, F.col("is_true").cast("double").alias("label")))
+    Its probabilities add up to the number of true pairs without further calibration.
+    """
+    counted = checkpoint(count_equal(candidates.select("is_true", *TRAITS), "pairs"))
+    if counted.isEmpty():
+        return None
+    examples = counted.select(_features(), F.col("is_true").cast("double").alias("label"), "pairs")
+    return LogisticRegression(weightCol="pairs", regParam=1e-6, maxIter=40, tol=1e-5).fit(examples)
 
 
-def predict(model: PipelineModel, candidates: DataFrame) -> DataFrame:
-    """The candidates without their features and with the `probability` of being a true pair."""
-    probability = 1 - vector_to_array(F.col("chances"))[0]
-    return model.transform(candidates).select(*candidates.drop(*FEATURES).columns, probability.alias("probability"))
+def predict(model: LogisticRegressionModel, candidates: DataFrame) -> DataFrame:
+    """The candidates without their traits and with the `probability` of being a true pair."""
+    scored = model.transform(candidates.select("*", _features()))
+    probability = 1 - vector_to_array(F.col("probability"))[0]
+    return scored.select(*candidates.drop(*TRAITS).columns, probability.alias("probability"))
 
 
-def _as_doubles(features: dict[str, str]) -> list[str]:
-    return [f"double({expression}) AS {name}" for name, expression in features.items()]
+def _features() -> Column:
+    return array_to_vector(F.array(*(F.expr(f"double({feature})") for feature in FEATURES))).alias("features")

@@ -11,6 +11,10 @@ from afterclick.models import COST, LinkModel, reaches
 from afterclick.operators.blocking import block_pairs
 from afterclick.operators.containment import with_mentioned_cities
 
+# How long after its share a labelled post was made; null for a post that came from no share.
+PLANTED_DELAY = "if(true_match, r_intent_time, NULL)"
+TRUTH_BY = {"delay": f"{PLANTED_DELAY} = t_intent_time", "id": "true_match AND source_rn = rn"}
+
 
 def compare_pairs(pairs: DataFrame) -> DataFrame:
     """Add `score_location` and `score_device`: 1 where the field agrees, else 0."""
@@ -40,24 +44,15 @@ def classify_pairs(scored: DataFrame, model: LinkModel, name: str = "linked") ->
     return scored.withColumn(name, reaches(model.score_name, model.threshold))
 
 
-def planted_delay() -> Column:
-    """How long after its share a labelled post was made; null for a post that came from no share."""
-    return F.when(F.col("true_match"), F.col("r_intent_time"))
-
-
 def label_pairs(pairs: DataFrame, by: str = "delay") -> DataFrame:
     """Add `is_true`: whether the post came from this very share.
 
     By 'delay', that is any share of the article made exactly the planted delay earlier. By 'id', it is the
     share named in `source_rn`, which only generated datasets have.
     """
-    tests = {
-        "delay": planted_delay() == F.col("t_intent_time"),
-        "id": F.col("true_match") & (F.col("source_rn") == F.col("rn")),
-    }
-    if by not in tests:
-        raise ValueError(f"pairs are labelled by one of {sorted(tests)}, not by {by!r}")
-    return pairs.withColumn("is_true", tests[by].eqNullSafe(True))
+    if by not in TRUTH_BY:
+        raise ValueError(f"pairs are labelled by one of {sorted(TRUTH_BY)}, not by {by!r}")
+    return pairs.withColumn("is_true", F.expr(f"({TRUTH_BY[by]}) IS TRUE"))
 
 
 def link(shares: DataFrame, posts: DataFrame, model: LinkModel = COST) -> DataFrame:

@@ -105,7 +105,8 @@ def _optimal_across_tasks(links: DataFrame, edges_per_task: int) -> DataFrame:
     """
     links = _slice_by_time(links, edges_per_task)
     # A post takes all its links to its first slice. One with too many for any slice waits from the start.
-    homes = checkpoint(links.groupBy("post_id").agg(F.when(F.count("*") <= edges_per_task, F.min("slice")).alias("home")))
+    home = F.when(F.count("*") <= edges_per_task, F.min("slice")).alias("home")
+    homes = checkpoint(links.groupBy("post_id").agg(home))
     housed = links.join(homes.where("home IS NOT NULL"), "post_id")
     offers = checkpoint(housed.groupBy("home").applyInPandas(graph_steps.assign_best_total, _priced(housed)))
 

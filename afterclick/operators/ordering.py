@@ -60,11 +60,17 @@ def running_totals(
     latest = latest or {}
     # Groups only need to stay together, so they are ranged by a hash, which sorts faster than their text.
     sort_key = ["_group", *groups, *order]
-    ranged = table.withColumn("_group", F.xxhash64(F.lit(0), *groups)).repartitionByRange(*sort_key)
+    ranged = (
+        table.withColumn("_group", F.xxhash64(F.lit(0), *groups))
+        .repartitionByRange(*sort_key)
+        .withColumn("_range", F.spark_partition_id())
+        # The window would otherwise hash the ranges, and put several of a large group into one task.
+        .repartitionById(int(table.sparkSession.conf.get("spark.sql.shuffle.partitions")), "_range")
+    )
     window = Window.partitionBy("_group", "_range", *groups).orderBy(*order)
     so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = checkpoint(
-        ranged.withColumn("_range", F.spark_partition_id()).withColumns(
+        ranged.withColumns(
             {name: F.sum(as_column(value)).over(so_far) for name, value in sums.items()}
             | {name: F.last(as_column(value), ignorenulls=True).over(so_far) for name, value in latest.items()}
             | {"_ends_group": F.lead(F.lit(False), default=True).over(window)}

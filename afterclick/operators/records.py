@@ -108,6 +108,11 @@ def logged_posts(fetches: DataFrame, *kept: str, aligned: bool = True) -> DataFr
     return conform_schema(fetches, mapping, *kept)
 
 
+def current_posts(raw_posts: DataFrame, aligned: bool = True) -> DataFrame:
+    """The latest fetch of every post in the linkage layout. Cleaning comes first, so that less is shuffled."""
+    return latest_fetches(logged_posts(raw_posts, "fetched_at", aligned=aligned), "post_id").drop("fetched_at")
+
+
 def labelled_shares(synth_shares: DataFrame, *kept: str) -> DataFrame:
     """The shares of a labelled dataset in the linkage layout."""
     mapping = {

@@ -50,12 +50,13 @@ def heavy_values(table: DataFrame, fraction: float = 0.005, error: float = 0.000
     merged = (
         table.groupBy(F.spark_partition_id() % MERGE_TASKS)
         .agg(F.count("*").alias("rows"), *per_column("approx_top_k_accumulate"))
+        # Combining no sketches is an error. With a constant key, an empty table has no group to combine.
+        .groupBy(F.lit("all"))
         .agg(F.sum("rows").alias("rows"), *per_column("approx_top_k_combine"))
     )
     top = {kind: F.expr(f"approx_top_k_estimate({kind}, {listed})") for kind in table.columns}
     return (
-        merged.where("rows > 0")
-        .select("rows", for_each("kind", top, "top"))
+        merged.select("rows", for_each("kind", top, "top"))
         .select("rows", "kind", F.inline("top").alias("val", "estimated_rows"))
         .where(F.isnotnull("val") & (F.col("estimated_rows") >= (fraction - error) * F.col("rows")))
         .drop("rows")

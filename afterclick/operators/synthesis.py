@@ -5,7 +5,6 @@ without its user ids, and after a disclosure check.
 """
 
 import math
-from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import accumulate
@@ -13,6 +12,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from afterclick.concurrency import concurrently
 from afterclick.functions.cleaning import post_device_category
 from afterclick.functions.draws import DEFAULT_SEED, random_chance, random_index
 from afterclick.functions.numbers import Value, as_column
@@ -41,7 +41,7 @@ POSTER_ATTRIBUTES = {
     "t_synth_browser_category": "t_browser_category",
     "t_synth_location": "user_location",
 }
-POST_COLUMNS = ["post_id", "source_rn", *SYNTH_POSTS.without("post_id").columns]
+POST_VALUES = ["source_rn", *SYNTH_POSTS.without("post_id").columns]
 
 
 def true_post_count(posts: int, match_fraction: float = MATCH_FRACTION) -> int:
@@ -80,20 +80,25 @@ def share_times(raw_shares: DataFrame) -> Numbered:
     return times._replace(rows=times.rows.drop("raw_rn"))
 
 
-def share_marginals(raw_shares: DataFrame) -> Marginals:
-    return Marginals.of(clean_shares(raw_shares), list(SHARE_ATTRIBUTES.values()))
+def share_marginals(raw_shares: DataFrame, user_ids: bool = True) -> Marginals:
+    """Without `user_ids` every cookie is drawn as null, which saves the largest lookup."""
+    shares = clean_shares(raw_shares if user_ids else _blank(raw_shares, "domain_userid"))
+    return Marginals.of(shares, list(SHARE_ATTRIBUTES.values()))
 
 
-def poster_marginals(raw_posts: DataFrame) -> Marginals:
+def poster_marginals(raw_posts: DataFrame, user_ids: bool = True) -> Marginals:
     """Drawing a value by its frequency here is the same as drawing a fetch and taking its value."""
-    categorised = raw_posts.withColumn("t_browser_category", post_device_category("t_device"))
+    posts = raw_posts if user_ids else _blank(raw_posts, "t_user_anonymized")
+    categorised = posts.withColumn("t_browser_category", post_device_category("t_device"))
     return Marginals.of(categorised, list(POSTER_ATTRIBUTES.values()))
 
 
 def synthesize_shares(raw_shares: DataFrame, seed: int) -> Numbered:
     """One share per real one, with its time. Cookie, device, URL and city are drawn independently."""
-    times = share_times(raw_shares)
-    shares = share_marginals(raw_shares).draw(times.rows, SHARE_ATTRIBUTES, "rn", seed)
+    times, marginals = concurrently(
+        raw_shares.sparkSession, lambda: share_times(raw_shares), lambda: share_marginals(raw_shares)
+    )
+    shares = marginals.draw(times.rows, SHARE_ATTRIBUTES, "rn", seed)
     return times._replace(rows=shares.select(SYNTH_SHARES.columns))
 
 
@@ -102,12 +107,6 @@ def post_slots(spark: SparkSession, posts: int, first_id: int = 1) -> DataFrame:
     return spark.range(first_id, first_id + posts).toDF("post_id")
 
 
-def draw_source_shares(slots: DataFrame, shares: Numbered, seed: Value, within: Sequence[str] = ()) -> DataFrame:
-    """Give each post slot a uniformly drawn synthetic share, named in `source_rn`. A share can be drawn again."""
-    columns = [F.col("rn").alias("source_rn"), *SYNTH_SHARES.without("rn").columns]
-    return lookup_by_row_index(slots, shares, random_index("post_id", shares.size, seed, "source"), columns, within)
-
-
 def corrupt_location(
     city: Value, row_id: Value, seed: Value, rate: Value = CORRUPTION_RATE, value: str = GENERIC_LOCATION
 ) -> Column:
@@ -125,36 +124,33 @@ def sample_intent_time(table: DataFrame, profile: DelayProfile, row_id: str, see
 
 
 def synthesize_true_posts(
-    sourced: DataFrame,
-    profile: DelayProfile,
-    seed: Value,
-    corruption_rate: Value = CORRUPTION_RATE,
-    kept: Sequence[str] = (),
+    slots: DataFrame, shares: Numbered, profile: DelayProfile, seed: Value, corruption_rate: Value = CORRUPTION_RATE
 ) -> DataFrame:
-    """Turn slots with a source share into posts made by that share's reader after a realistic delay."""
-    posts = sample_intent_time(sourced, profile, "post_id", seed).withColumns(
+    """Fill each slot with a post that the reader of a uniformly drawn share makes after a realistic delay."""
+    posts = _follow_a_share(sample_intent_time(slots, profile, "post_id", seed), shares, seed).withColumns(
         {
             "t_synth_domain_userid": F.col("synth_domain_userid"),
             "t_synth_browser_category": F.col("synth_browser_category"),
             "t_synth_location": corrupt_location("synth_geo_city", "post_id", seed, corruption_rate),
+            "true_match": F.lit(True),
         }
     )
-    return _finish_posts(posts, true_match=True, kept=kept)
+    return posts.select(*slots.columns, *POST_VALUES)
 
 
 def synthesize_false_posts(
-    sourced: DataFrame, posters: Marginals, delay_range: Value, seed: Value, kept: Sequence[str] = ()
+    slots: DataFrame, shares: Numbered, posters: Marginals, delay_range: Value, seed: Value
 ) -> DataFrame:
-    """Turn slots with a source share into posts of the same article by unrelated people.
+    """Fill each slot with a post by someone unrelated, up to `delay_range` seconds after a uniformly drawn share.
 
-    Account, client and location are drawn independently from the real posts, and the delay is uniform from 0
-    to `delay_range` seconds.
+    Account, client and location are drawn independently from the real posts, and the delay is uniform.
     """
-    if posters.rows == 0 and not sourced.isEmpty():
+    if posters.rows == 0 and not slots.isEmpty():
         raise ValueError("false posts take their attributes from real posts, but the post log is empty")
     delay = random_index("post_id", as_column(delay_range) + 1, seed, "delay") - 1
-    posts = posters.draw(sourced, POSTER_ATTRIBUTES, "post_id", seed).withColumn("r_intent_time", delay)
-    return _finish_posts(posts, true_match=False, kept=kept)
+    drawn = posters.draw(slots, POSTER_ATTRIBUTES, "post_id", seed)
+    posts = _follow_a_share(drawn.withColumns({"r_intent_time": delay, "true_match": F.lit(False)}), shares, seed)
+    return posts.select(*slots.columns, *POST_VALUES)
 
 
 def union_posts(true_posts: DataFrame, false_posts: DataFrame) -> DataFrame:
@@ -164,20 +160,28 @@ def union_posts(true_posts: DataFrame, false_posts: DataFrame) -> DataFrame:
 
 def synthesize_posts(shares: Numbered, posters: Marginals, profile: DelayProfile, config: GeneratorConfig) -> DataFrame:
     """All posts of a dataset with these shares. `post_id` counts from 1, true posts first."""
-    spark, seed = shares.rows.sparkSession, config.seed
+    spark = shares.rows.sparkSession
     true_count, false_count = config.post_counts(shares.size)
-    true_slots = draw_source_shares(post_slots(spark, true_count), shares, seed)
-    false_slots = draw_source_shares(post_slots(spark, false_count, first_id=true_count + 1), shares, seed)
+    true_slots, false_slots = post_slots(spark, true_count), post_slots(spark, false_count, first_id=true_count + 1)
+    delay_range = false_delay_range(false_count, profile.noise_floor)
     return union_posts(
-        synthesize_true_posts(true_slots, profile, seed, config.corruption_rate),
-        synthesize_false_posts(false_slots, posters, false_delay_range(false_count, profile.noise_floor), seed),
+        synthesize_true_posts(true_slots, shares, profile, config.seed, config.corruption_rate),
+        synthesize_false_posts(false_slots, shares, posters, delay_range, config.seed),
+    )
+
+
+def _follow_a_share(posts: DataFrame, shares: Numbered, seed: Value) -> DataFrame:
+    """Draw a share (`source_rn`) for each post, and place the post in its article `r_intent_time` seconds later.
+
+    If `seed` names a column, the shares must have it too, and a post draws from those with its own seed.
+    """
+    columns = [F.col("rn").alias("source_rn"), *SYNTH_SHARES.without("rn").columns]
+    index = random_index("post_id", shares.size, seed, "source")
+    sourced = lookup_by_row_index(posts, shares, index, columns, within=[seed] if isinstance(seed, str) else [])
+    return sourced.withColumns(
+        {"t_unix_tstamp": shift_timestamp("unix_tstamp", "r_intent_time"), "t_synth_page_url": F.col("synth_page_url")}
     )
 
 
-def _finish_posts(posts: DataFrame, true_match: bool, kept: Sequence[str]) -> DataFrame:
-    derived = {
-        "t_unix_tstamp": shift_timestamp("unix_tstamp", "r_intent_time"),
-        "t_synth_page_url": F.col("synth_page_url"),
-        "true_match": F.lit(true_match),
-    }
-    return posts.withColumns(derived).select(*POST_COLUMNS, *kept)
+def _blank(table: DataFrame, column: str) -> DataFrame:
+    return table.withColumn(column, F.lit(None).cast("string"))

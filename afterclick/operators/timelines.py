@@ -1,6 +1,6 @@
 """Questions about the order of events within an article or a reader, with no limit on the time between them."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from afterclick.functions.numbers import flag, floor_div, total
@@ -10,50 +10,54 @@ from afterclick.operators.reshaping import stack
 BURST_GAP = 300
 
 
-def nearest_earlier_share(shares: DataFrame, posts: DataFrame) -> DataFrame:
-    """As-of join: each post with the last share of its article strictly before it, and how many came before.
+def _scan_timelines(shares: DataFrame, posts: DataFrame, **latest: Column) -> DataFrame:
+    """Both sides merged into one timeline per article, each event with the `earlier_shares` before it.
 
-    Of shares in the same second the smallest `rn` is taken. Both logs are merged into one timeline per article
-    and scanned once, so the cost is that of a sort whatever the popularity of an article.
+    Within a second posts come first, and shares follow with the smallest `rn` last. Unknown times come before
+    all others and never count. The cost is that of a sort, whatever the popularity of an article.
     """
-    # Within a second posts come first, and shares follow with the smallest `rn` last.
-    usable = shares.dropna(subset=["page_url", "share_time"])
+    shares = shares.where("page_url IS NOT NULL")
     events = stack(
-        usable.selectExpr("page_url", "share_time AS time", "1 AS is_share", "~rn AS tiebreak"),
-        posts.selectExpr("page_url", "post_time AS time", "0 AS is_share", "post_id AS tiebreak"),
+        shares.selectExpr("page_url", "share_time AS time", "true AS is_share", "~rn AS id"),
+        posts.selectExpr("page_url", "post_time AS time", "false AS is_share", "post_id AS id"),
     )
-    share = F.when(F.col("is_share") == 1, F.struct(F.bitwise_not("tiebreak").alias("rn"), "time"))
-    scanned = running_totals(
-        events, ["page_url"], ["time", "is_share", "tiebreak"], {"earlier_shares": "is_share"}, {"nearest": share}
+    counts = {"earlier_shares": F.expr("int(is_share AND time IS NOT NULL)")}
+    return running_totals(events, ["page_url"], ["time", "is_share", "id"], counts, latest)
+
+
+def nearest_earlier_share(shares: DataFrame, posts: DataFrame) -> DataFrame:
+    """As-of join: each post with the last share of its article strictly before it, and how many came before.
+
+    Of shares in the same second the smallest `rn` is taken.
+    """
+    scanned = _scan_timelines(
+        shares.where("share_time IS NOT NULL"),
+        posts,
+        rn=F.expr("if(is_share, ~id, NULL)"),
+        share_time=F.expr("if(is_share, time, NULL)"),
     )
-    return scanned.where("is_share = 0").selectExpr(
-        "tiebreak AS post_id", "nearest.rn", "time - nearest.time AS t_intent_time", "earlier_shares"
+    return scanned.where("NOT is_share").selectExpr(
+        "id AS post_id", "rn", "time - share_time AS t_intent_time", "earlier_shares"
     )
 
 
 def summarize_blocks(shares: DataFrame, posts: DataFrame) -> DataFrame:
     """For each article in both tables: its records, its pairs, those with a positive delay, and the extremes."""
-    events = stack(
-        shares.selectExpr("page_url", "share_time AS time", "true AS is_share"),
-        posts.selectExpr("page_url", "post_time AS time", "false AS is_share"),
-    )
-    seconds = (
-        events.where("page_url IS NOT NULL")
-        .groupBy("page_url", "time")
-        .agg(F.count_if("is_share").alias("shares"), F.count_if(~F.col("is_share")).alias("posts"))
-        .withColumn("timed_shares", F.nvl2("time", "shares", F.lit(0)))
-    )
-    scanned = running_totals(seconds, ["page_url"], ["time"], {"shares_so_far": "timed_shares"})
-    share_time, post_time = (F.when(F.col(side) > 0, F.col("time")) for side in ("shares", "posts"))
-    blocks = scanned.groupBy("page_url").agg(
-        F.sum("shares").alias("shares"),
-        F.sum("posts").alias("posts"),
-        (F.sum("shares") * F.sum("posts")).alias("pairs"),
-        total(F.expr("posts * (shares_so_far - timed_shares)")).alias("forward_pairs"),
-        (F.min(post_time) - F.max(share_time)).alias("min_intent_time"),
-        (F.max(post_time) - F.min(share_time)).alias("max_intent_time"),
+    is_share, time = F.col("is_share"), F.col("time")
+    share_time, post_time = F.when(is_share, time), F.when(~is_share, time)
+    return (
+        _scan_timelines(shares, posts)
+        .groupBy("page_url")
+        .agg(
+            F.count_if(is_share).alias("shares"),
+            F.count_if(~is_share).alias("posts"),
+            (F.count_if(is_share) * F.count_if(~is_share)).alias("pairs"),
+            total("earlier_shares", ~is_share).alias("forward_pairs"),
+            (F.min(post_time) - F.max(share_time)).alias("min_intent_time"),
+            (F.max(post_time) - F.min(share_time)).alias("max_intent_time"),
+        )
+        .where("pairs > 0")
     )
-    return blocks.where("pairs > 0")
 
 
 def collapse_bursts(shares: DataFrame, gap: int = BURST_GAP) -> DataFrame:

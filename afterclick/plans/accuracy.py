@@ -13,7 +13,7 @@ from afterclick.operators.blocking import block_pairs
 from afterclick.operators.bootstrap import f1_intervals
 from afterclick.operators.census import count_close_pairs
 from afterclick.operators.evaluation import outcomes, ranking_measures, sweep_thresholds
-from afterclick.operators.linking import compare_pairs, label_pairs, planted_delay
+from afterclick.operators.linking import PLANTED_DELAY, compare_pairs, label_pairs
 from afterclick.operators.reshaping import stack
 from afterclick.plans import common_sql as sql
 
@@ -113,7 +113,7 @@ SELECT *, {sql.PRECISION} AS "precision", {sql.RECALL} AS recall, {sql.F1} AS f1
 def link_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every missed and every wrong cost-based link with its cause, and whether the other classifier errs too."""
     band = COST.link_band
-    pairs = label_pairs(compare_pairs(block_pairs(*read_labelled(spark, data_dir), band, also_delay=planted_delay())))
+    pairs = label_pairs(compare_pairs(block_pairs(*read_labelled(spark, data_dir), band, also_delay=PLANTED_DELAY)))
     cause = (
         F.when(~pairs.true_match, "false_post")
         .when(~pairs.is_true, "wrong_share")

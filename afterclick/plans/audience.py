@@ -11,7 +11,7 @@ from afterclick.operators.blocking import count_pairs
 from afterclick.operators.linking import compare_pairs, link
 from afterclick.operators.readers import cluster_readers, mark_best_account, reader_ties
 from afterclick.operators.records import logged_posts, logged_shares
-from afterclick.operators.reshaping import stack
+from afterclick.operators.reshaping import aggregate_by_each, stack
 from afterclick.operators.sketches import audience_sketches, estimate_audience
 from afterclick.plans import common_sql as sql
 from afterclick.sources.schemas import RAW_POSTS, RAW_SHARES
@@ -20,24 +20,33 @@ from afterclick.sources.workspace import scratch_folder
 
 
 def article_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per article, how many presses became posts and how fast, and how many posts came from the button."""
+    """Per article, how many presses became posts and how fast, and how many posts came from the button.
+
+    The median is read from the article's count of links per delay, which has at most one row per second.
+    """
     shares, posts = read_logs(spark, data_dir)
-    linked = link(shares, posts).groupBy("page_url").agg(
-        F.count_distinct("rn").alias("linked_shares"),
-        F.count_distinct("post_id").alias("linked_posts"),
-        # Exact, and small however many links there are: it keeps one count per distinct delay.
-        F.expr("bigint(percentile_disc(0.5) WITHIN GROUP (ORDER BY t_intent_time)) AS median_delay"),
+    views = {"share": ["rn"], "post": ["post_id"], "delay": ["t_intent_time"]}
+    linked = aggregate_by_each(link(shares, posts), "view", views, F.count("*").alias("links"), within=["page_url"])
+    counted = {"shares": "share", "posts": "post", "linked_shares": "rn", "linked_posts": "post_id"}
+    by_delay = (
+        stack(shares.selectExpr("page_url", "1 AS share"), posts.selectExpr("page_url", "1 AS post"), linked)
+        .where("page_url IS NOT NULL")
+        .groupBy("page_url", "t_intent_time")
+        .agg(
+            *(F.count(column).alias(name) for name, column in counted.items()),
+            total("links", F.col("view") == "delay").alias("links"),
+        )
     )
-    counts = (total(count).alias(count) for count in ("shares", "posts", "linked_shares", "linked_posts"))
+    article = Window.partitionBy("page_url")
+    past_middle = 2 * F.sum("links").over(article.orderBy("t_intent_time")) >= F.sum("links").over(article)
     return (
-        stack(shares.selectExpr("page_url", "1 AS shares"), posts.selectExpr("page_url", "1 AS posts"), linked)
-        .where("page_url IS NOT NULL")
+        by_delay.withColumn("upper_delay", F.when(past_middle, F.col("t_intent_time")))
         .groupBy("page_url")
         .agg(
-            *counts,
-            F.try_divide(total("linked_shares"), total("shares")).alias("conversion"),
-            F.try_divide(total("linked_posts"), total("posts")).alias("button_fraction"),
-            F.max("median_delay").alias("median_delay"),
+            *(F.sum(name).alias(name) for name in counted),
+            F.expr("try_divide(sum(linked_shares), sum(shares)) AS conversion"),
+            F.expr("try_divide(sum(linked_posts), sum(posts)) AS button_fraction"),
+            F.min("upper_delay").alias("median_delay"),
         )
     )
 
@@ -47,7 +56,8 @@ WITH {sql.LOGS},
 s AS (SELECT block, count(*) AS share_rows FROM shares GROUP BY block),
 p AS (SELECT block, count(*) AS post_rows FROM posts GROUP BY block),
 l AS (
-    SELECT block, count(DISTINCT rn) AS ls, count(DISTINCT t_id) AS lp, list(d ORDER BY d)[(count(*) + 1) // 2] AS middle
+    SELECT block, count(DISTINCT rn) AS ls, count(DISTINCT t_id) AS lp,
+           list(d ORDER BY d)[(count(*) + 1) // 2] AS middle
     FROM links GROUP BY block
 )
 SELECT block AS page_url, coalesce(share_rows, 0) AS shares, coalesce(post_rows, 0) AS posts,

@@ -9,8 +9,8 @@ from afterclick.functions.times import DAY
 from afterclick.jobs.generation import build_pair_table
 from afterclick.jobs.inputs import log_paths, read_labelled, read_logs
 from afterclick.models import COST, PLAUSIBLE
-from afterclick.operators.blocking import count_pairs
-from afterclick.operators.linking import compare_pairs, label_pairs, planted_delay
+from afterclick.operators.census import count_close_pairs
+from afterclick.operators.linking import compare_pairs
 from afterclick.operators.pair_sampling import delay_percentiles, sample_pairs
 from afterclick.operators.records import logged_posts, logged_shares
 from afterclick.operators.reshaping import for_each, row_counts, stack, with_empty_groups
@@ -56,8 +56,6 @@ FROM pairs GROUP BY synth_page_url
 def compare_blocking_schemes(spark: SparkSession, data_dir: str) -> DataFrame:
     """For five ways to block, the candidate pairs left against the true pairs kept."""
     shares, posts = read_labelled(spark, data_dir)
-    shares = shares.select("page_url", "share_time", "share_category")
-    posts = posts.select("page_url", "post_time", "post_category", "true_match", planted_delay().alias("r_intent_time"))
 
     # Three schemes ask for one more equal value, so their candidates are products of counts.
     def extra_keys(side: str) -> dict:
@@ -73,7 +71,7 @@ def compare_blocking_schemes(spark: SparkSession, data_dir: str) -> DataFrame:
     # The other two are time bands. One join gives their candidates, and the true pairs for all five.
     bands = {"url_1200": PLAUSIBLE.holds(), "url_300": COST.time_band.holds()}
     keeps = {scheme: key == post_keys[scheme] for scheme, key in share_keys.items()} | bands
-    close = label_pairs(count_pairs(shares, posts, PLAUSIBLE, also_delay=F.col("r_intent_time")))
+    close = count_close_pairs(shares, posts, PLAUSIBLE)
     close = close.select("pairs", "is_true", for_each("scheme", keeps, "kept")).where("kept")
     close = close.withColumn("candidates", F.when(close.scheme.isin(*bands), close.pairs))
 

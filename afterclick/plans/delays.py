@@ -11,7 +11,13 @@ from afterclick.functions.times import utc_month
 from afterclick.jobs.inputs import read_logs
 from afterclick.models import CONTROL, COST, OBSERVED, PLAUSIBLE, PROBABILISTIC, Band, Evidence
 from afterclick.operators.blocking import count_pairs
-from afterclick.operators.delays import DelayProfile, denoise_histogram, false_delay_range, intent_histogram, noise_floor
+from afterclick.operators.delays import (
+    DelayProfile,
+    denoise_histogram,
+    false_delay_range,
+    intent_histogram,
+    noise_floor,
+)
 from afterclick.operators.estimation import fit_decay
 from afterclick.operators.linking import agreements, compare_pairs
 from afterclick.operators.reshaping import row_counts, with_empty_groups
@@ -193,7 +199,10 @@ def reversed_time_control(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         with_empty_groups(levels.select("*", agreements()), [(0,), (1,), (2,)], "agreements int")
         .groupBy("agreements")
-        .agg(total("pairs", COST.accepts()).alias("links"), total("pairs", COST.accepts(backwards)).alias("control_links"))
+        .agg(
+            total("pairs", COST.accepts()).alias("links"),
+            total("pairs", COST.accepts(backwards)).alias("control_links"),
+        )
         .selectExpr("*", "try_divide(greatest(links - control_links, 0), links) AS estimated_precision")
     )
 

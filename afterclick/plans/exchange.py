@@ -1,8 +1,8 @@
 """Labelled datasets as CSV: releasing our own and taking in others."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from afterclick.concurrency import concurrently
 from afterclick.jobs import exchange
 from afterclick.jobs.inputs import labelled_paths
 from afterclick.operators.records import as_one_table
@@ -36,10 +36,13 @@ def load_csv_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def load(side: str, archive: Layout, layout: Layout) -> DataFrame:
         good, bad = exchange.load_lines(read_table(spark, data_dir, archive), layout, output_dir, side)
-        return stack(bad.select("line_id", "status"), good.select("line_id", F.lit("ok").alias("status"), *layout.columns))
+        typed = good.selectExpr("line_id", "'ok' AS status", *layout.columns)
+        return stack(typed, bad.select("line_id", "status"))
 
-    lines = as_one_table(load("shares", SHARE_LINES, EXPORTED_SHARES), load("posts", POST_LINES, EXPORTED_POSTS))
-    return lines.withColumnRenamed("record_id", "rn")
+    shares, posts = concurrently(
+        spark, lambda: load("shares", SHARE_LINES, EXPORTED_SHARES), lambda: load("posts", POST_LINES, EXPORTED_POSTS)
+    )
+    return as_one_table(shares, posts).withColumnRenamed("record_id", "rn")
 
 
 PARSED_LINES_SQL = r"""
@@ -80,10 +83,11 @@ def evaluate_csv_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both classifiers' accuracy on the archived CSV dataset, restored to files and loaded from there."""
     folder = scratch_folder(spark, "csv-dataset")
     shares_dir, posts_dir = f"{folder}/files/shares", f"{folder}/files/posts"
-    separators = [
-        restore_files(read_table(spark, data_dir, SHARE_LINES), shares_dir),
-        restore_files(read_table(spark, data_dir, POST_LINES), posts_dir),
-    ]
+    separators = concurrently(
+        spark,
+        lambda: restore_files(read_table(spark, data_dir, SHARE_LINES), shares_dir),
+        lambda: restore_files(read_table(spark, data_dir, POST_LINES), posts_dir),
+    )
     metrics = exchange.evaluate_exports(spark, shares_dir, posts_dir, f"{folder}/loaded", separators=separators)
     return metrics.select("classifier", "pairs", "tp", "fp", "fn", "tn", "recall", "precision", "f1")
 

@@ -140,7 +140,8 @@ FROM margins GROUP BY ALL
 def synthetic_disclosure_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per set of fields, the synthetic shares that coincide with real ones, and those that point at one reader."""
     shares = _both_datasets(spark, data_dir).withColumn("hour", floor_div("time", HOUR))
-    reader = F.when(shares.dataset == "raw", shares.cookie)
+    # Cookies are told apart within a group by a 64-bit hash, which keeps the aggregation free of sorting.
+    reader = F.expr("if(dataset = 'raw' AND cookie IS NOT NULL, xxhash64(cookie), NULL)")
     one_reader = (F.min("reader") == F.max("reader")).alias("one_reader")
     groups = aggregate_by_each(
         shares.withColumn("reader", reader), "field_set", FIELD_SETS, _rows_of("raw"), _rows_of("synth"), one_reader
@@ -169,7 +170,9 @@ keyed AS (
                    [url, city, category, floor(t / 3600)::VARCHAR]]) AS fields
     FROM records, field_sets
 ),
-real_groups AS (SELECT field_set, fields, count(DISTINCT cookie) AS readers FROM keyed WHERE dataset = 'raw' GROUP BY ALL),
+real_groups AS (
+    SELECT field_set, fields, count(DISTINCT cookie) AS readers FROM keyed WHERE dataset = 'raw' GROUP BY ALL
+),
 checked AS (SELECT field_set, fields FROM keyed WHERE dataset = 'synth' AND list_count(fields) = len(fields))
 SELECT field_set, count(fields) AS checked, count(readers) AS coinciding, count(*) FILTER (readers = 1) AS singled_out
 FROM (SELECT unnest(names) AS field_set FROM field_sets)

@@ -122,7 +122,8 @@ def sample_donors(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED)
 def random_split(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """The labelled posts with their labels dealt out again at random, in the same numbers: a no-signal control."""
     posts = read_table(spark, data_dir, SYNTH_POSTS)
-    shuffled, true_posts = sampling.shuffle_rows(posts.select("post_id"), "post_id", seed), posts.where("true_match").count()
+    true_posts = posts.where("true_match").count()
+    shuffled = sampling.shuffle_rows(posts.select("post_id"), "post_id", seed)
     return sampling.random_split(shuffled, true_posts, shuffled.size - true_posts)
 
 
@@ -170,7 +171,8 @@ def noise_floor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 NOISE_FLOOR_SQL = """
-SELECT count(*) AS control_pairs, count(*) // 120 AS noise_floor FROM past_pairs WHERE t_intent_time BETWEEN -605 AND -10
+SELECT count(*) AS control_pairs, count(*) // 120 AS noise_floor
+FROM past_pairs WHERE t_intent_time BETWEEN -605 AND -10
 """
 
 

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from afterclick.functions import cleaning, similarity
+from afterclick.jobs.exchange import load_lines
 from afterclick.jobs.inputs import read_labelled
 from afterclick.models import CLASSIFIERS, COST, PLAUSIBLE, PROBABILISTIC
 from afterclick.operators import blocking, estimation, evaluation, linking, ordering, records, reshaping
 from afterclick.operators.census import count_close_pairs, tally_close_pairs
 from afterclick.plans import common_sql as sql
 from afterclick.plans.exchange import PARSED_LINES_SQL
-from afterclick.sources.csv_files import parse_lines, read_lines, restore_files
+from afterclick.sources.csv_files import read_lines, restore_files
 from afterclick.sources.schemas import EXPORTED_SHARES, RAW_POSTS, RAW_SHARES, SHARE_LINES, SYNTH_POSTS, SYNTH_SHARES
 from afterclick.sources.tables import read_table
 from afterclick.sources.workspace import scratch_folder
@@ -41,10 +42,10 @@ SCAN_PARQUET_SQL = "SELECT * FROM raw_posts"
 
 def scan_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed shares that are read from the archived export once it is restored to CSV files."""
-    folder = f"{scratch_folder(spark, 'csv-files')}/shares"
-    separator = restore_files(read_table(spark, data_dir, SHARE_LINES), folder)
-    parsed = parse_lines(read_lines(spark, folder, separator), EXPORTED_SHARES)
-    return parsed.where("status = 'ok'").select(EXPORTED_SHARES.columns)
+    folder = scratch_folder(spark, "csv-files")
+    separator = restore_files(read_table(spark, data_dir, SHARE_LINES), f"{folder}/files")
+    good, _ = load_lines(read_lines(spark, f"{folder}/files", separator), EXPORTED_SHARES, folder, "shares")
+    return good.select(EXPORTED_SHARES.columns)
 
 
 SCAN_CSV_SQL = f"""

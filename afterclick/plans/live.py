@@ -11,7 +11,7 @@ from afterclick.sources.schemas import RAW_POSTS, RAW_SHARES, RELEASED_POSTS, RE
 from afterclick.sources.tables import read_table, table_path
 from afterclick.sources.workspace import scratch_folder
 from afterclick.streaming import ingest, monitoring, pairing
-from afterclick.streaming.feeds import Lanes, Outbox
+from afterclick.streaming.feeds import Outbox
 from afterclick.streaming.replay import StreamJob, replay
 
 # An article gets lanes if it has this part of all shares, so at most about twenty do.
@@ -26,7 +26,7 @@ def _replay(spark: SparkSession, data_dir: str, job: StreamJob, *layouts: Layout
 def _replay_join(spark: SparkSession, data_dir: str, job: StreamJob) -> Outbox:
     urls = logged_shares(read_table(spark, data_dir, RAW_SHARES)).select("page_url")
     busy = heavy_values(urls, BUSY_FRACTION, error=BUSY_FRACTION / 10).collect()
-    lanes = Lanes(busy_urls=sorted(row.val for row in busy))
+    lanes = pairing.Lanes(busy_urls=sorted(row.val for row in busy))
     return _replay(spark, data_dir, partial(job, lanes=lanes), RAW_SHARES, RAW_POSTS)
 
 

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from afterclick.concurrency import concurrently
 from afterclick.functions.cleaning import article_of, clean_url
 from afterclick.functions.numbers import total
-from afterclick.functions.times import BUCKET_WIDTH, DAY, arrival_lag
+from afterclick.functions.times import ALLOWED_LAG, BUCKET_WIDTH, arrival_lag
 from afterclick.jobs.inputs import read_logs
 from afterclick.models import PLAUSIBLE
 from afterclick.operators import records
@@ -62,7 +63,7 @@ def _count_defects(side: str, fields: DataFrame, identities: DataFrame) -> DataF
         "bad_time": time <= 0,
         "no_user": F.expr("nvl(user_id, '') = ''"),
         "no_place": F.expr("nvl(place, '') = ''"),
-        "late": (time > 0) & (arrival_lag(time, "arrived_at") > DAY),
+        "late": (time > 0) & (arrival_lag("time", "arrived_at") > ALLOWED_LAG),
     }
     counts = row_counts(fields.toDF("url", "time", "user_id", "place", "arrived_at"), "total_rows", **rules)
     repeats = F.col("total_rows") - row_counts(identities.distinct()).scalar()
@@ -152,8 +153,11 @@ GROUP BY post_id, t_synth_location, r_intent_time
 
 def number_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gapless positions of the shares in time order and of the posts in id order, to draw rows by position."""
-    shares = row_index(read_table(spark, data_dir, RAW_SHARES).select("unix_tstamp", "rn"), ["unix_tstamp", "rn"])
-    posts = row_index(read_table(spark, data_dir, RAW_POSTS).select("t_id").distinct(), ["t_id"])
+    shares, posts = concurrently(
+        spark,
+        lambda: row_index(read_table(spark, data_dir, RAW_SHARES).select("unix_tstamp", "rn"), ["unix_tstamp", "rn"]),
+        lambda: row_index(read_table(spark, data_dir, RAW_POSTS).select("t_id").distinct(), ["t_id"]),
+    )
     return stack(
         shares.rows.selectExpr("'share' AS side", "rn AS record_id", "row_index"),
         posts.rows.selectExpr("'post' AS side", "t_id AS record_id", "row_index"),

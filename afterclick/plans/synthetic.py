@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from afterclick.concurrency import concurrently
 from afterclick.functions.draws import DEFAULT_SEED
 from afterclick.jobs import experiments, generation
 from afterclick.operators import synthesis
@@ -64,17 +65,20 @@ def synthesize_true_posts(spark: SparkSession, data_dir: str, seed: int = DEFAUL
     profile = DelayProfile.measure(read_table(spark, data_dir, PAST_PAIRS)).require_signal()
     shares = row_index(read_table(spark, data_dir, SYNTH_SHARES), ["rn"])
     slots = synthesis.post_slots(spark, synthesis.true_post_count(shares.size))
-    return synthesis.synthesize_true_posts(synthesis.draw_source_shares(slots, shares, seed), profile, seed)
+    return synthesis.synthesize_true_posts(slots, shares, profile, seed)
 
 
 def synthesize_false_posts(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Unrelated posts with real posters' attributes, spread in time so as to reproduce the measured noise."""
-    profile = DelayProfile.measure(read_table(spark, data_dir, PAST_PAIRS))
-    shares = row_index(read_table(spark, data_dir, SYNTH_SHARES), ["rn"])
-    posters = synthesis.poster_marginals(read_table(spark, data_dir, RAW_POSTS))
+    profile, shares, posters = concurrently(
+        spark,
+        lambda: DelayProfile.measure(read_table(spark, data_dir, PAST_PAIRS)),
+        lambda: row_index(read_table(spark, data_dir, SYNTH_SHARES), ["rn"]),
+        lambda: synthesis.poster_marginals(read_table(spark, data_dir, RAW_POSTS)),
+    )
     count = shares.size - synthesis.true_post_count(shares.size)
-    sourced = synthesis.draw_source_shares(synthesis.post_slots(spark, count), shares, seed)
-    return synthesis.synthesize_false_posts(sourced, posters, false_delay_range(count, profile.noise_floor), seed)
+    delay_range = false_delay_range(count, profile.noise_floor)
+    return synthesis.synthesize_false_posts(synthesis.post_slots(spark, count), shares, posters, delay_range, seed)
 
 
 def split_post_slots(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -88,7 +92,8 @@ def sample_donor_groups(spark: SparkSession, data_dir: str, seed: int = DEFAULT_
     """Synthetic shares in which dependent columns come from one donor: URL with time, and cookie with device."""
     copied = [column for columns in DONOR_GROUPS.values() for column in columns]
     donors = row_index(read_table(spark, data_dir, RAW_SHARES).select("rn", *copied), ["rn"])
-    groups = {donor: [F.col("rn").alias(donor), *columns] for donor, columns in DONOR_GROUPS.items()}
+    # The widest columns are fetched last, so that they are not shuffled again by the other lookups.
+    groups = {donor: [F.col("rn").alias(donor), *DONOR_GROUPS[donor]] for donor in reversed(DONOR_GROUPS)}
     slots = spark.range(1, donors.size + 1).toDF("sample_id")
     return sample_donors(slots, donors, groups, "sample_id", seed).select("sample_id", *DONOR_GROUPS, *copied)
 

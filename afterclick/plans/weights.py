@@ -88,7 +88,8 @@ FROM pairs WHERE synth_geo_city IS NOT NULL GROUP BY city
 def em_field_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Agreement rates and the fraction of matches, learned from the raw logs without any labels."""
     shares, posts = read_logs(spark, data_dir)
-    fit = fit_mixture(compare_pairs(count_pairs(shares.drop("rn", "cookie"), posts.drop("post_id", "account"), OBSERVED)))
+    pairs = count_pairs(shares.drop("rn", "cookie"), posts.drop("post_id", "account"), OBSERVED)
+    fit = fit_mixture(compare_pairs(pairs))
     estimates = {field: (fit.m[field], fit.u[field], fit.match_fraction) for field in FIELDS}
     rows = [(field, *(None if math.isnan(value) else value for value in values)) for field, values in estimates.items()]
     return small_table(spark, rows, "field string, m double, u double, match_fraction double")
@@ -96,9 +97,7 @@ def em_field_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_logistic_link_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weights of time, location and device as log-odds, learned from the labels."""
-    model = refit_cost_weights(spark, *labelled_paths(data_dir), scratch_folder(spark, "logistic-model"))
-    values = (-model.threshold, model.time_weight, model.location_weight, model.device_weight) if model else [None] * 4
-    return small_table(spark, zip(("intercept", *FIELDS), values), "term string, coefficient double")
+    return refit_cost_weights(spark, *labelled_paths(data_dir), scratch_folder(spark, "logistic-model"))
 
 
 def refit_probabilistic_linker(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from afterclick.functions.csv_fields import has_fields, parse_field, split_fields
+from afterclick.functions.csv_fields import parse_field, split_fields, unquote
 from afterclick.functions.numbers import whole_div
 from afterclick.sources.schemas import Layout, SchemaError
 from afterclick.sources.tables import in_one_file
@@ -15,6 +15,8 @@ from afterclick.sources.workspace import checkpoint
 DIALECT = {
     "header": True,
     "escape": '"',
+    # The default is NUL, which would then be dropped from quoted text.
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -27,7 +29,8 @@ RECORD_SEPARATORS = ("\n", "\r\n", "\x1e\n")
 def write_csv(table: DataFrame, path: str, single_file_order: Sequence[str] | None = None) -> None:
     """Overwrite a folder of CSV files with headers. Null is an empty field and empty text is `""`."""
     most_records = 0 if single_file_order else RECORDS_PER_FILE
-    in_one_file(table, single_file_order).write.option("maxRecordsPerFile", most_records).csv(path, "overwrite", **DIALECT)
+    writer = in_one_file(table, single_file_order).write.option("maxRecordsPerFile", most_records)
+    writer.csv(path, mode="overwrite", **DIALECT)
 
 
 def scan_csv(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
@@ -87,8 +90,8 @@ def restore_files(lines: DataFrame, folder: str, records_per_file: int = RECORDS
 
 def check_headers(lines: DataFrame, layout: Layout) -> None:
     """Raise `SchemaError` if line 1 of any file does not name the declared columns in order."""
-    names_columns = has_fields("raw_line", len(layout.columns)) & (split_fields("raw_line") == F.lit(layout.columns))
-    wrong = lines.where((F.col("line_no") == 1) & ~names_columns.eqNullSafe(True)).first()
+    header = ",".join(f'(?:{name}|"{name}")' for name in layout.columns)
+    wrong = lines.where((F.col("line_no") == 1) & ~F.col("raw_line").rlike(rf"\A{header}\z")).sort("file_name").first()
     if wrong:
         raise SchemaError(f"{wrong.file_name}: the header is {wrong.raw_line!r}, not {','.join(layout.columns)!r}")
 
@@ -100,17 +103,16 @@ def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     fit its column.
     """
     check_headers(lines, layout)
-    fields = F.when(has_fields("raw_line", len(layout.columns)), split_fields("raw_line"))
-    split = lines.where("line_no != 1").withColumn("_fields", fields)
-
-    texts = [F.get("_fields", position) for position in range(len(layout.columns))]
-    values = {name: parse_field(text, sql_type) for text, (name, sql_type) in zip(texts, layout.types.items())}
-    misfits = F.array(*(text.isNotNull() & F.isnull(name) for text, name in zip(texts, values)))
-    status = (
-        F.when(F.col("raw_line") == "", "blank")
-        .when(F.isnull("_fields"), "shape")
-        .when(F.array_contains(misfits, True), "type")
-        .otherwise("ok")
+    texts = {name: f"_text_of_{name}" for name in layout.columns}
+    misfit = " OR ".join(f"{text} IS NOT NULL AND {name} IS NULL" for name, text in texts.items())
+    status = f"""CASE WHEN raw_line = '' THEN 'blank'
+                      WHEN _fields IS NULL OR size(_fields) != {len(texts)} THEN 'shape'
+                      WHEN {misfit} THEN 'type' ELSE 'ok' END"""
+    return (
+        lines.where("line_no != 1")
+        .withColumn("_fields", split_fields("raw_line"))
+        .withColumns({text: unquote(f"get(_fields, {position})") for position, text in enumerate(texts.values())})
+        .withColumns({name: parse_field(texts[name], sql_type) for name, sql_type in layout.types.items()})
+        .withColumn("status", F.expr(status))
+        .selectExpr(*lines.columns, "status", *(f"if(status = 'ok', {name}, NULL) AS {name}" for name in texts))
     )
-    judged = split.withColumns(values).withColumn("status", status).drop("_fields")
-    return judged.withColumns({name: F.when(judged.status == "ok", judged[name]) for name in values})

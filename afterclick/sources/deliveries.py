@@ -1,13 +1,13 @@
-"""Cutting a stored log back into the deliveries in which it arrived, to backfill or replay a job."""
+"""Cutting stored logs back into the deliveries in which they arrived, to backfill or replay a job."""
 
 from collections.abc import Mapping
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from afterclick.functions.numbers import flag
-from afterclick.functions.times import epoch_seconds
+from afterclick.concurrency import concurrently
+from afterclick.functions.times import since_epoch
 from afterclick.sources import files
 
 DELIVERIES = 3
@@ -17,8 +17,8 @@ def arrival_order(log: DataFrame) -> Column:
     """A number that grows in the order in which the rows came in. Labelled posts come in order of their id."""
     for column in ("loaded_at", "fetched_at"):
         if column in log.columns:
-            return epoch_seconds(column).cast("long")
-    return F.col("post_id")
+            return since_epoch(column).cast("long").alias("arrival")
+    return F.col("post_id").alias("arrival")
 
 
 def split_into_deliveries(logs: Mapping[str, DataFrame], folder: str, count: int = DELIVERIES) -> list[dict[str, str]]:
@@ -26,15 +26,19 @@ def split_into_deliveries(logs: Mapping[str, DataFrame], folder: str, count: int
 
     Returns, for each delivery, the Parquet folder of each log. Every row is in exactly one, unchanged.
     """
-    arrivals = reduce(DataFrame.union, (log.select(arrival_order(log).alias("arrival")) for log in logs.values()))
+    arrivals = reduce(DataFrame.union, (log.select(arrival_order(log)) for log in logs.values()))
     fractions = [number / count for number in range(1, count + 1)]
-    cuts = (arrivals.agg(F.percentile_approx("arrival", fractions, 100)).first()[0] or [])[:-1]
-
+    ends = arrivals.agg(F.percentile_approx("arrival", fractions, 30 * count)).first()[0] or [0]
+    cases = " ".join(f"WHEN arrival <= {end}L THEN {number}" for number, end in enumerate(ends))
+    which = f"CASE {cases} ELSE {count - 1} END AS delivery"
     deliveries = [{name: f"{folder}/{name}/delivery={number}" for name in logs} for number in range(count)]
-    for name, log in logs.items():
-        number = sum((flag(arrival_order(log) > cut) for cut in cuts), F.lit(0))
-        log.withColumn("delivery", number).write.partitionBy("delivery").parquet(f"{folder}/{name}")
+
+    def write(name: str, log: DataFrame) -> None:
+        numbered = log.select("*", arrival_order(log)).selectExpr(*log.columns, which)
+        numbered.write.partitionBy("delivery").parquet(f"{folder}/{name}")
         for delivery in deliveries:
             if not files.exists(log.sparkSession, delivery[name]):
                 log.limit(0).write.parquet(delivery[name])
+
+    concurrently(arrivals.sparkSession, *(partial(write, name, log) for name, log in logs.items()))
     return deliveries

@@ -1,5 +1,6 @@
 """Small file operations on any file system that Spark can read, through Hadoop's FileSystem API."""
 
+import posixpath
 import uuid
 
 from pyspark.sql import SparkSession
@@ -56,13 +57,13 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def create_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
+def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file. It is written under a hidden name first, so that nobody sees half of it."""
-    draft = f"{folder}/.{uuid.uuid4().hex}"
+    draft = f"{posixpath.dirname(path)}/.{uuid.uuid4().hex}"
     file_system, location = _locate(spark, draft)
     stream = file_system.create(location, False)
     try:
         stream.write(bytearray(text.encode()))
     finally:
         stream.close()
-    move(spark, draft, f"{folder}/{name}")
+    move(spark, draft, path)

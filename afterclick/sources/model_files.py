@@ -21,11 +21,16 @@ def model_from_dict(description: dict) -> LinkModel:
     return kind(**{name: nested[name](**value) if name in nested else value for name, value in values.items()})
 
 
+def next_version(spark: SparkSession, folder: str) -> str:
+    """A path for a new model in a folder of numbered versions. Older versions stay, for runs that still use them."""
+    return f"{folder}/{len(files.list_names(spark, folder)) + 1:06d}"
+
+
 def save_model(spark: SparkSession, model: LinkModel, folder: str) -> str:
     """Add the model to a folder as its newest version, and return the path of the file."""
-    name = f"{len(files.list_names(spark, folder)) + 1:06d}.json"
-    files.create_text(spark, folder, name, json.dumps({"kind": model.name, **asdict(model)}, indent=2))
-    return f"{folder}/{name}"
+    path = f"{next_version(spark, folder)}.json"
+    files.create_text(spark, path, json.dumps({"kind": model.name, **asdict(model)}, indent=2))
+    return path
 
 
 def load_model(spark: SparkSession, path: str) -> LinkModel:

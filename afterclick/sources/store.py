@@ -76,7 +76,7 @@ class Store:
         if self.finished() != finished:
             raise RuntimeError(f"another writer changed {self.root} during delivery {delivery_id!r}")
         name = f"{delivery.version:09d}-{quote(delivery_id, safe='')}.json"
-        files.create_text(self.spark, self._records, name, json.dumps(delivery.folders, indent=1))
+        files.create_text(self.spark, f"{self._records}/{name}", json.dumps(delivery.folders, indent=1))
 
     def compact(self, *tables: StoredTable) -> None:
         """Rewrite tables without their replaced and deleted rows. Run it now and then to keep reads short."""

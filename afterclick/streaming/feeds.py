@@ -1,43 +1,34 @@
-"""Live inputs and outputs, and the rules on time that the stream jobs have in common.
-
-A row is timely if it arrives at most `ALLOWED_LAG` after its own time and not before it. As long as files are
-delivered in order of arrival, a watermark that trails by that lag therefore never passes a timely row, and no
-result depends on where one batch ends and the next begins.
-"""
+"""Where stream jobs read and write."""
 
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from afterclick.functions.times import DAY, arrival_lag
-from afterclick.models import LinkModel
 from afterclick.operators.records import logged_posts, logged_shares
 from afterclick.operators.reshaping import stack
 from afterclick.sources import files
 from afterclick.sources.schemas import RAW_POSTS, RAW_SHARES, Layout
 from afterclick.sources.store import Delivery, Store, StoredTable
+from afterclick.streaming.event_time import is_timely
 
-ALLOWED_LAG = DAY
-# Spark treats a row exactly at the watermark as late, hence the extra second.
-WATERMARK_DELAY = f"{ALLOWED_LAG + 1} seconds"
 HEARTBEATS = "heartbeats"
 # No cleaned URL holds a question mark, so heartbeats cannot meet a real record.
 HEARTBEAT_URL = "?"
 
-ApplyBatch = Callable[[DataFrame, Store, Delivery], None]
-
-
-def is_timely(time: str, arrived_at: str) -> Column:
-    return arrival_lag(time, arrived_at).between(0, ALLOWED_LAG).eqNullSafe(True)
+# These rules prune a source that has nothing new. That changes which state columns are nullable, and Spark then
+# refuses the stored state after a restart.
+EXCLUDED_RULES = "spark.sql.optimizer.excludedRules"
+EMPTY_SOURCE_RULES = (
+    "org.apache.spark.sql.catalyst.optimizer.ConvertToLocalRelation",
+    "org.apache.spark.sql.catalyst.optimizer.PropagateEmptyRelation",
+)
 
-
-def require_time_bound(model: LinkModel) -> None:
-    if model.distant_links:
-        raise ValueError("this model links pairs at any delay, so a stream could never forget a record")
+ApplyBatch = Callable[[DataFrame, Store, Delivery], None]
 
 
 @dataclass(frozen=True)
@@ -46,40 +37,34 @@ class Inbox:
 
     spark: SparkSession
     root: str
-    max_files_per_batch: int | None = None
 
     def folder(self, name: str) -> str:
         files.make_folder(self.spark, f"{self.root}/{name}")
         return f"{self.root}/{name}"
 
     def read(self, layout: Layout) -> DataFrame:
-        options = {"maxFilesPerTrigger": self.max_files_per_batch} if self.max_files_per_batch else {}
-        reader = self.spark.readStream.schema(layout.ddl).options(recursiveFileLookup=True, **options)
-        return reader.parquet(self.folder(layout.name))
+        return self.spark.readStream.schema(layout.ddl).parquet(self.folder(layout.name), recursiveFileLookup=True)
 
     def send_heartbeat(self, complete_until: int) -> None:
         """Declare that every row that arrived before this epoch second has been delivered.
 
         A watermark moves only when newer rows come in. Heartbeats move it while the logs are quiet or closed.
         """
-        files.create_text(self.spark, self.folder(HEARTBEATS), f"{uuid.uuid4().hex}.csv", f"{complete_until}\n")
+        files.create_text(self.spark, f"{self.folder(HEARTBEATS)}/{uuid.uuid4().hex}.csv", f"{complete_until}\n")
 
     def shares(self, heartbeats: bool = False) -> DataFrame:
-        """Timely shares with a URL, in the linkage layout and watermarked on `shared_at`."""
+        """Timely shares with a URL, in the linkage layout."""
         shares = logged_shares(self.read(RAW_SHARES).where(is_timely("unix_tstamp", "loaded_at")))
-        return self._watermarked(shares, "share_time", "shared_at", heartbeats)
+        return (self._with_heartbeats(shares, "share_time") if heartbeats else shares).where("page_url IS NOT NULL")
 
     def posts(self, heartbeats: bool = False) -> DataFrame:
-        """Timely fetches with a URL, in the linkage layout and watermarked on `posted_at`."""
+        """Timely fetches with a URL, in the linkage layout."""
         posts = logged_posts(self.read(RAW_POSTS).where(is_timely("t_unix_tstamp", "fetched_at")))
-        return self._watermarked(posts, "post_time", "posted_at", heartbeats)
+        return (self._with_heartbeats(posts, "post_time") if heartbeats else posts).where("page_url IS NOT NULL")
 
-    def _watermarked(self, records: DataFrame, time: str, event_time: str, heartbeats: bool) -> DataFrame:
-        records = records.where("page_url IS NOT NULL")
-        if heartbeats:
-            beats = self.spark.readStream.csv(self.folder(HEARTBEATS), f"{time} bigint")
-            records = stack(records, beats.withColumn("page_url", F.lit(HEARTBEAT_URL)))
-        return records.withColumn(event_time, F.timestamp_seconds(time)).withWatermark(event_time, WATERMARK_DELAY)
+    def _with_heartbeats(self, records: DataFrame, time: str) -> DataFrame:
+        beats = self.spark.readStream.csv(self.folder(HEARTBEATS), f"{time} bigint")
+        return stack(records, beats.withColumn("page_url", F.lit(HEARTBEAT_URL)))
 
 
 @dataclass(frozen=True)
@@ -87,11 +72,13 @@ class Outbox:
     """Where a stream job keeps its results and its progress. Starting again on the same folder resumes it.
 
     By default a job works off what has been delivered and stops; pass another `trigger` to keep it running.
+    `settings` are Spark SQL settings for the job's queries only.
     """
 
     spark: SparkSession
     root: str
     trigger: Mapping[str, object] = field(default_factory=lambda: {"availableNow": True})
+    settings: Mapping[str, object] = field(default_factory=dict)
 
     @property
     def store(self) -> Store:
@@ -99,8 +86,8 @@ class Outbox:
 
     def append(self, rows: DataFrame, layout: Layout, partition_by: Sequence[str] | None = None) -> StreamingQuery:
         """Append to a Parquet table. Spark's commit log makes each row visible exactly once."""
-        writer = self._writer(layout.require(rows), layout.name)
-        return writer.start(f"{self.root}/{layout.name}", "parquet", partitionBy=partition_by)
+        with self._writer(layout.require(rows), layout.name) as writer:
+            return writer.start(f"{self.root}/{layout.name}", "parquet", partitionBy=partition_by)
 
     def table(self, layout: Layout) -> DataFrame:
         """What has been appended to a table so far."""
@@ -108,10 +95,9 @@ class Outbox:
 
     def deliver(self, rows: DataFrame, table: StoredTable, apply: ApplyBatch) -> StreamingQuery:
         """Apply each batch to the store as one delivery. A batch that is replayed after a stop is skipped."""
-        name = table.layout.name
 
         def apply_once(batch: DataFrame, batch_id: int) -> None:
-            store, delivery_id = Store(batch.sparkSession, self.store.root), f"{name}-{batch_id}"
+            store, delivery_id = Store(batch.sparkSession, self.store.root), f"{table.layout.name}-{batch_id}"
             if delivery_id in store.finished():
                 # Stateful steps commit their state only when the batch is computed.
                 batch.write.format("noop").mode("append").save()
@@ -119,30 +105,33 @@ class Outbox:
             with store.delivery(delivery_id) as delivery:
                 apply(batch, store, delivery)
 
-        return self._writer(rows, name).foreachBatch(apply_once).start()
-
-    def _writer(self, rows: DataFrame, name: str):
-        return rows.writeStream.option("checkpointLocation", f"{self.root}/progress/{name}").trigger(**self.trigger)
-
-
-@dataclass(frozen=True)
-class Lanes:
-    """How a stream join spreads a busy article over tasks: a share takes one lane and a post takes all.
-
-    Time does not split a live batch, since its rows are all recent. `busy_urls` limits the copying to the articles
-    that need it; None gives every article lanes. The join's state depends on this, so keep it across restarts.
-    """
-
-    count: int = 8
-    busy_urls: Sequence[str] | None = None
-
-    def own(self) -> Column:
-        return F.pmod(F.hash("rn"), self._of_article())
-
-    def every(self) -> Column:
-        return F.explode(F.sequence(F.lit(0), self._of_article() - 1))
-
-    def _of_article(self) -> Column:
-        if self.busy_urls is None:
-            return F.lit(self.count)
-        return F.when(F.col("page_url").isin(list(self.busy_urls)), self.count).otherwise(1)
+        with self._writer(rows, table.layout.name) as writer:
+            return writer.foreachBatch(apply_once).start()
+
+    @contextmanager
+    def _writer(self, rows: DataFrame, name: str) -> Iterator[DataStreamWriter]:
+        excluded = ",".join(filter(None, [self.spark.conf.get(EXCLUDED_RULES, ""), *EMPTY_SOURCE_RULES]))
+        settings = {EXCLUDED_RULES: excluded, **self.settings}
+        # A query copies the session's settings when it starts, so they can be put back straight afterwards.
+        before = {key: self.spark.conf.get(key, None) for key in settings}
+        try:
+            for key, value in settings.items():
+                self.spark.conf.set(key, value)
+            yield rows.writeStream.option("checkpointLocation", f"{self.root}/progress/{name}").trigger(**self.trigger)
+        finally:
+            for key, value in before.items():
+                if value is None:
+                    self.spark.conf.unset(key)
+                else:
+                    self.spark.conf.set(key, value)
+
+
+def await_all(queries: Sequence[StreamingQuery]) -> None:
+    """Wait until every query has ended. If one fails, stop the others and raise its error."""
+    try:
+        running = list(queries)
+        while running:
+            running = [query for query in running if not query.awaitTermination(1)]
+    finally:
+        for query in queries:
+            query.stop()

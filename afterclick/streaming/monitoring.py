@@ -11,13 +11,14 @@ from afterclick.models import COST, LinkModel
 from afterclick.operators.blocking import within_reach
 from afterclick.operators.census import count_close_pairs
 from afterclick.operators.evaluation import outcomes
-from afterclick.operators.linking import planted_delay
+from afterclick.operators.linking import PLANTED_DELAY
 from afterclick.operators.records import labelled_posts, labelled_shares
 from afterclick.operators.reshaping import stack
 from afterclick.sources.schemas import RELEASED_POSTS, RELEASED_SHARES, Layout
 from afterclick.sources.store import Delivery, Store, StoredTable
 from afterclick.sources.tables import scan_parquet
-from afterclick.streaming.feeds import Inbox, Outbox, require_time_bound
+from afterclick.streaming.event_time import in_windows, require_time_bound
+from afterclick.streaming.feeds import Inbox, Outbox
 
 CROWDED_WINDOWS = Layout(
     "crowded_articles", {"page_url": "string", "window_start": "bigint", "shares": "bigint", "cookies": "bigint"}
@@ -36,25 +37,26 @@ def crowded_articles(
 
     Counting per cookie first gives an exact distinct count without holding an article's cookies in one row.
     """
-    per_cookie = (
-        inbox.shares(heartbeats=True)
-        .groupBy(F.window("shared_at", f"{window} seconds", f"{slide} seconds"), "page_url", "cookie")
+    cell = ["page_url", "window_start", "closes_at"]
+    windows = (
+        in_windows(inbox.shares(heartbeats=True), "share_time", window, slide)
+        .groupBy(*cell, "cookie")
         .agg(F.count("rn").alias("presses"))
+        .groupBy(*cell)
+        .agg(F.sum("presses").alias("shares"), F.count("cookie").alias("cookies"))
     )
-    windows = per_cookie.groupBy("window", "page_url").agg(
-        F.sum("presses").alias("shares"), F.count("cookie").alias("cookies")
-    )
-    crowded = windows.where(F.col("shares") >= least_shares).withColumn("window_start", F.unix_seconds("window.start"))
-    return [outbox.append(crowded, CROWDED_WINDOWS)]
+    return [outbox.append(windows.where(windows.shares >= least_shares), CROWDED_WINDOWS)]
 
 
-def track_link_accuracy(inbox: Inbox, outbox: Outbox, shares_path: str, model: LinkModel = COST) -> list[StreamingQuery]:
-    """Judge arriving labelled posts against stored shares, and add the outcome to the row of each post's day."""
+def track_link_accuracy(
+    inbox: Inbox, outbox: Outbox, shares_path: str, model: LinkModel = COST
+) -> list[StreamingQuery]:
+    """Link arriving labelled posts to stored shares, and add the outcome to the row of each post's day."""
     require_time_bound(model)
 
     def update_days(batch: DataFrame, store: Store, delivery: Delivery) -> None:
         posts = labelled_posts(batch).where("post_time IS NOT NULL").withColumn("post_day", utc_day("post_time"))
-        moments = posts.select(F.explode(F.array("post_time", F.col("post_time") - planted_delay())).alias("moment"))
+        moments = posts.selectExpr(f"explode(array(post_time, post_time - {PLANTED_DELAY})) AS moment")
         shares = labelled_shares(scan_parquet(store.spark, shares_path, RELEASED_SHARES))
         shares = shares.where(within_reach("share_time", moments, "moment", model.link_band))
         pairs = count_close_pairs(shares, posts, model.link_band, by=["post_day"])

@@ -1,17 +1,21 @@
 """Joining live shares to live posts. Either side may arrive first, and records are forgotten by watermark."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from afterclick.functions.times import intent_time
 from afterclick.models import COST, OBSERVED, PLAUSIBLE, Band, LinkModel
-from afterclick.operators.blocking import reachable_slots, time_slot
+from afterclick.operators.blocking import reachable_slots, share_slot
 from afterclick.operators.delays import denoise_histogram, intent_histogram
 from afterclick.operators.linking import compare_pairs
 from afterclick.sources.schemas import RAW_POSTS, RAW_SHARES, Layout
 from afterclick.sources.store import Delivery, Store, StoredTable
-from afterclick.streaming.feeds import Inbox, Lanes, Outbox, is_timely, require_time_bound
+from afterclick.streaming.event_time import in_windows, is_timely, require_time_bound, with_event_time
+from afterclick.streaming.feeds import Inbox, Outbox
 
 LIVE_LINKS = Layout("links", {"rn": "bigint", "t_id": "bigint", "t_intent_time": "bigint", "page_url": "string"})
 UNTIMELY_ROWS = Layout("untimely", {"side": "string", "record_id": "bigint", "record": "string"})
@@ -19,24 +23,50 @@ ABANDONED_SHARES = Layout("abandoned_shares", {"rn": "bigint", "page_url": "stri
 HISTOGRAM = StoredTable(Layout("intent_histogram", {"bucket": "bigint", "n": "bigint"}))
 
 
+@dataclass(frozen=True)
+class Lanes:
+    """How a stream join spreads a busy article over tasks: a share takes one lane and a post takes all.
+
+    Time does not split a live batch, since its rows are all recent. `busy_urls` limits the copying to the articles
+    that need it; None gives every article lanes. The join's state depends on this, so keep it across restarts.
+    """
+
+    count: int = 8
+    busy_urls: Sequence[str] | None = None
+
+    def own(self) -> Column:
+        return F.pmod(F.hash("rn"), self._of_article())
+
+    def every(self) -> Column:
+        return F.explode(F.sequence(F.lit(0), self._of_article() - 1))
+
+    def _of_article(self) -> Column:
+        if self.busy_urls is None:
+            return F.lit(self.count)
+        return F.when(F.col("page_url").isin(list(self.busy_urls)), self.count).otherwise(1)
+
+
 def join_streams(shares: DataFrame, posts: DataFrame, band: Band, lanes: Lanes) -> DataFrame:
-    """The streaming form of `block_pairs`. The bound on the two event times is what lets Spark drop state."""
-    shares = shares.withColumns({"slot": time_slot(F.col("share_time"), band), "lane": lanes.own()})
+    """The streaming form of `block_pairs`, for records watermarked on `shared_at` and `posted_at`."""
+    shares = shares.withColumns({"slot": share_slot(band), "lane": lanes.own()})
     posts = posts.withColumn("post_slot", F.explode(reachable_slots(band))).withColumn("post_lane", lanes.every())
-    condition = F.expr(
-        f"""page_url = post_url AND slot = post_slot AND lane = post_lane
-        AND posted_at >= shared_at + INTERVAL {band.lo} SECONDS AND posted_at <= shared_at + INTERVAL {band.hi} SECONDS"""
+    same_cell = F.expr("page_url = post_url AND slot = post_slot AND lane = post_lane")
+    # Spark derives from this bound when a record can no longer pair.
+    in_reach = F.expr(
+        f"posted_at >= shared_at + INTERVAL {min(band.lo, 0)} SECONDS "
+        f"AND posted_at <= shared_at + INTERVAL {max(band.hi, 0)} SECONDS"
     )
-    pairs = shares.join(posts.withColumnRenamed("page_url", "post_url"), condition)
-    return pairs.withColumn("t_intent_time", intent_time("share_time", "post_time"))
+    pairs = shares.join(posts.withColumnRenamed("page_url", "post_url"), same_cell & in_reach)
+    return pairs.withColumn("t_intent_time", intent_time("share_time", "post_time")).where(band.holds())
 
 
 def link_logs(inbox: Inbox, outbox: Outbox, lanes: Lanes = Lanes(), model: LinkModel = COST) -> list[StreamingQuery]:
     """Append each link as soon as both its records are in. Rows that are not timely go to a side table as JSON."""
     require_time_bound(model)
-    pairs = join_streams(inbox.shares().drop("cookie"), inbox.posts().drop("account"), model.link_band, lanes)
-    links = compare_pairs(pairs).where(model.accepts()).withColumnRenamed("post_id", "t_id")
-    once = links.select(*LIVE_LINKS.columns, "posted_at").dropDuplicates(["rn", "t_id", "posted_at"])
+    shares = with_event_time(inbox.shares().drop("cookie"), "shared_at", "share_time")
+    posts = with_event_time(inbox.posts().drop("account"), "posted_at", "post_time")
+    links = compare_pairs(join_streams(shares, posts, model.link_band, lanes)).where(model.accepts())
+    once = links.withColumnRenamed("post_id", "t_id").select(*LIVE_LINKS.columns, "posted_at").dropDuplicates()
 
     def untimely(side: str, layout: Layout, record_id: str, time: str, arrived_at: str) -> DataFrame:
         rows = inbox.read(layout).where(~is_timely(time, arrived_at))
@@ -51,44 +81,38 @@ def link_logs(inbox: Inbox, outbox: Outbox, lanes: Lanes = Lanes(), model: LinkM
 def abandoned_shares(inbox: Inbox, outbox: Outbox, lanes: Lanes = Lanes()) -> list[StreamingQuery]:
     """Append each share that no post of its article followed in the plausible band, once that is certain.
 
-    Time is cut into slots as long as the band. A share was followed exactly if the last post of its own slot is
-    not before it, or the first post of the next slot is close enough. Posts are reduced to those two times per
-    slot, so a share joins one row however many posts there are.
+    Take a window of twice the band with the share in its first half. The share was followed exactly if the last
+    post of that half is not before it, or the first post of the other half is close enough. Posts are reduced to
+    those two times, so a share joins one row however many posts there are.
     """
-    slot, two_slots = f"{PLAUSIBLE.hi} seconds", f"{2 * PLAUSIBLE.hi} seconds"
-    in_first_slot = F.col("post_time") < F.unix_seconds("window.start") + PLAUSIBLE.hi
+    reach, cell = PLAUSIBLE.hi, ["page_url", "window_start", "closes_at"]
+    shares = inbox.shares(heartbeats=True).select("rn", "page_url", "share_time", lanes.own().alias("lane"))
+    shares = in_windows(shares, "share_time", 2 * reach, reach, latest_only=True)
     summaries = (
-        inbox.posts(heartbeats=True)
-        .select("page_url", "post_time", F.window("posted_at", two_slots, slot))
-        .groupBy("page_url", "window")
+        in_windows(inbox.posts(heartbeats=True), "post_time", 2 * reach, reach)
+        .groupBy(cell)
         .agg(
-            F.max(F.when(in_first_slot, F.col("post_time"))).alias("last_here"),
-            F.min(F.when(~in_first_slot, F.col("post_time"))).alias("first_next"),
+            F.expr(f"max(if(post_time < window_start + {reach}, post_time, NULL)) AS last_early"),
+            F.expr(f"min(if(post_time < window_start + {reach}, NULL, post_time)) AS first_late"),
         )
-        .withColumn("post_lane", lanes.every())
-        .selectExpr("page_url AS post_url", "post_lane", "last_here", "first_next", "window_time(window) AS closes_at")
-        .withColumn("post_slot", F.unix_seconds(F.col("closes_at") + F.expr("INTERVAL 1 MICROSECOND")) - 2 * PLAUSIBLE.hi)
-    )
-    shares = inbox.shares(heartbeats=True).select("rn", "page_url", "share_time", "shared_at", lanes.own().alias("lane"))
-    followed = F.expr(
-        f"""page_url = post_url AND lane = post_lane AND share_time - pmod(share_time, {PLAUSIBLE.hi}) = post_slot
-        AND closes_at >= shared_at AND closes_at <= shared_at + INTERVAL {two_slots}
-        AND (last_here >= share_time OR first_next <= share_time + {PLAUSIBLE.hi})"""
+        .withColumn("lane", lanes.every())
     )
-    abandoned = shares.join(summaries, followed, "left").where("post_url IS NULL")
+    joined = shares.join(summaries, [*cell, "lane"], "left")
+    abandoned = joined.where(f"(last_early >= share_time OR first_late <= share_time + {reach}) IS NOT TRUE")
     return [outbox.append(abandoned.withColumnRenamed("share_time", "unix_tstamp"), ABANDONED_SHARES)]
 
 
 def track_intent_histogram(inbox: Inbox, outbox: Outbox, lanes: Lanes = Lanes()) -> list[StreamingQuery]:
     """Add each batch's new pairs to a stored histogram. Fetches that agree on URL and time count once."""
-    shares = inbox.shares().select("rn", "page_url", "share_time", "shared_at")
-    posts = inbox.posts().select("post_id", "page_url", "post_time", "posted_at").dropDuplicates()
+    shares = with_event_time(inbox.shares().select("rn", "page_url", "share_time"), "shared_at", "share_time")
+    fetches = with_event_time(inbox.posts().select("post_id", "page_url", "post_time"), "posted_at", "post_time")
+    pairs = join_streams(shares, fetches.dropDuplicates(), OBSERVED, lanes)
 
-    def add_counts(pairs: DataFrame, store: Store, delivery: Delivery) -> None:
-        counts = intent_histogram(pairs).union(store.read(HISTOGRAM))
+    def add_counts(batch: DataFrame, store: Store, delivery: Delivery) -> None:
+        counts = intent_histogram(batch).union(store.read(HISTOGRAM))
         delivery.replace(HISTOGRAM, counts.groupBy("bucket").agg(F.sum("n").alias("n")).coalesce(1))
 
-    return [outbox.deliver(join_streams(shares, posts, OBSERVED, lanes).select("t_intent_time"), HISTOGRAM, add_counts)]
+    return [outbox.deliver(pairs.select("t_intent_time"), HISTOGRAM, add_counts)]
 
 
 def current_histogram(outbox: Outbox) -> DataFrame:

@@ -1,41 +1,45 @@
 """Running a stream job over stored logs, to backfill its output or to try it out."""
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from afterclick.operators.reshaping import stack
 from afterclick.sources import files
 from afterclick.sources.deliveries import DELIVERIES, split_into_deliveries
-from afterclick.streaming.feeds import Inbox, Outbox
+from afterclick.streaming.feeds import Inbox, Outbox, await_all
 
 # The last second of the year 9999. A heartbeat at this time closes the logs for good.
 END_OF_TIME = 253_402_300_799
+# Every row of a batch passes through the state store, which limits its size from above. Every partition of the
+# state costs files on each commit, which limits it from below.
+FEWEST_ROWS_PER_TASK = 20_000
+MOST_ROWS_PER_TASK = 250_000
 
 StreamJob = Callable[[Inbox, Outbox], Sequence[StreamingQuery]]
 
 
-def await_all(queries: Sequence[StreamingQuery]) -> None:
-    """Wait until every query has ended. If one fails, stop the others and raise its error."""
-    try:
-        while not all([query.awaitTermination(1) for query in queries]):
-            pass
-    finally:
-        for query in queries:
-            query.stop()
-
-
-def replay(logs: Mapping[str, DataFrame], job: StreamJob, folder: str, deliveries: int = DELIVERIES) -> Outbox:
+def replay(logs: Mapping[str, DataFrame], job: StreamJob, folder: str, least_deliveries: int = DELIVERIES) -> Outbox:
     """Deliver the named logs piece by piece in order of arrival, and close them after the last piece.
 
     The job is started anew for each piece, as a scheduled job would be, and resumes from its recorded progress.
     """
-    spark = next(iter(logs.values())).sparkSession
-    inbox, outbox = Inbox(spark, f"{folder}/inbox"), Outbox(spark, f"{folder}/outbox")
+    everything = stack(*logs.values())
+    spark, rows = everything.sparkSession, everything.count()
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    deliveries = max(least_deliveries, math.ceil(rows / tasks / MOST_ROWS_PER_TASK))
+    tasks = min(tasks, 2 + rows // deliveries // FEWEST_ROWS_PER_TASK)
+
+    inbox = Inbox(spark, f"{folder}/inbox")
     for number, delivery in enumerate(split_into_deliveries(logs, f"{folder}/pending", deliveries), start=1):
         for name, path in delivery.items():
             files.move(spark, path, f"{inbox.folder(name)}/{number:06d}")
-        if number == deliveries:
+        is_last = number == deliveries
+        if is_last:
             inbox.send_heartbeat(END_OF_TIME)
-        await_all(job(inbox, outbox))
-    return outbox
+        # Until the last piece, the next one acts on the new watermark, so no empty batch has to.
+        settings = {"spark.sql.shuffle.partitions": tasks, "spark.sql.streaming.noDataMicroBatches.enabled": is_last}
+        await_all(job(inbox, Outbox(spark, f"{folder}/outbox", settings=settings)))
+    return Outbox(spark, f"{folder}/outbox")

@@ -1,7 +1,8 @@
 """Comparing a Spark result with DuckDB SQL over the same Parquet tables."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections import Counter
+from collections.abc import Iterable, Mapping, Sequence
 from pathlib import Path
 
 import duckdb
@@ -51,3 +52,12 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     columns = [(name, SPARK_TYPES.get(kind, kind.lower())) for name, kind, *_ in run_sql(data_dir, f"DESCRIBE {sql}")]
     assert result.dtypes == columns, f"{result.dtypes} != {columns}"
     assert_same_rows(result, run_sql(data_dir, sql))
+
+
+def assert_drawn_from(drawn: Iterable, weights: Mapping) -> None:
+    """Only values with weight were drawn, and each about as often as its weight promises."""
+    counts = Counter(drawn)
+    assert all(weights.get(value, 0) > 0 for value in counts)
+    scale = counts.total() / sum(weights.values())
+    for value, weight in weights.items():
+        assert abs(counts[value] - scale * weight) <= 5 * math.sqrt(scale * weight) + 5, value
