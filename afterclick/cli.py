@@ -11,7 +11,7 @@ from afterclick.functions.draws import DEFAULT_SEED
 from afterclick.jobs import exchange, experiments, generation, incremental, linking, training
 from afterclick.models import CLASSIFIERS, COST, HAND_DERIVED, PROBABILISTIC, LinkModel
 from afterclick.operators.synthesis import CORRUPTION_RATE, MATCH_FRACTION, GeneratorConfig
-from afterclick.plans import named_queries
+from afterclick.plans import defining_sql, named_queries
 from afterclick.session import build_session
 from afterclick.sources.model_files import load_model
 from afterclick.sources.schemas import RAW_POSTS, RAW_SHARES
@@ -74,6 +74,11 @@ def train(spark: SparkSession, args: Arguments) -> DataFrame:
     return training.TRAINERS[args.kind](spark, args.shares, args.posts, args.output)
 
 
+def predict(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Write a match probability for every plausible pair of the raw logs, from a saved contextual model."""
+    return training.score_logs(spark, args.shares, args.posts, args.models, args.output)
+
+
 def pairs(spark: SparkSession, args: Arguments) -> DataFrame:
     """Write the pair table from which the generator learns delays."""
     return generation.build_pair_table(spark, args.shares, args.posts, args.output)
@@ -155,7 +160,9 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="afterclick", description="Link share presses to the posts they led to.")
     parser.add_argument("--master", help="Spark master URL; by default spark-submit decides, or Spark runs locally")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    commands.add_parser("list", help="List the named queries.").set_defaults(run=None)
+    command = commands.add_parser("list", help="List the named queries, or describe one.")
+    command.add_argument("name", nargs="?", choices=sorted(named_queries()), metavar="name")
+    command.set_defaults(run=None)
 
     def add(run: Command, *positionals: str, model: bool = False) -> argparse.ArgumentParser:
         command = commands.add_parser(run.__name__.replace("_", "-"), help=run.__doc__, description=run.__doc__)
@@ -187,6 +194,7 @@ def build_parser() -> argparse.ArgumentParser:
     add(triage, *inputs, "output")
     add(one_to_one, *inputs, "output").add_argument("--method", choices=linking.ONE_TO_ONE_METHODS, default="optimal")
     add(train, *inputs, "output").add_argument("--kind", choices=training.TRAINERS, required=True)
+    add(predict, *inputs, "models", "output")
 
     add(pairs, *inputs, "output")
     command = add_generator(generate)
@@ -210,15 +218,22 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def describe_queries(name: str | None) -> str:
+    """Every query with its purpose, or one query in full with the SQL that defines it."""
+    queries = named_queries()
+    if name is None:
+        return "\n".join(f"{key}: {inspect.getdoc(value).splitlines()[0]}" for key, value in queries.items())
+    return f"{inspect.getdoc(queries[name])}\n{defining_sql(queries[name]) or ''}"
+
+
 def main(argv: Sequence[str] | None = None) -> int:
     args = build_parser().parse_args(argv)
     if args.run is None:
-        for name, named_query in named_queries().items():
-            print(f"{name}: {inspect.getdoc(named_query).splitlines()[0]}")
+        print(describe_queries(args.name))
         return 0
     try:
         result = args.run(SparkSession.getActiveSession() or build_session(args.master), args)
-    except ValueError as refusal:
+    except (ValueError, FileExistsError, FileNotFoundError) as refusal:
         print(f"afterclick: {refusal}", file=sys.stderr)
         return 1
     if result is not None:

@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from afterclick.concurrency import concurrently
-from afterclick.jobs.generation import Dataset
 from afterclick.models import CLASSIFIERS, LinkModel
 from afterclick.operators.evaluation import evaluate
-from afterclick.operators.records import labelled_posts, labelled_shares
+from afterclick.operators.records import Records, labelled_posts, labelled_shares
 from afterclick.sources.csv_files import parse_lines, read_lines, scan_csv, write_csv
 from afterclick.sources.schemas import EXPORTED_POSTS, EXPORTED_SHARES, RELEASED_POSTS, RELEASED_SHARES, Layout
 from afterclick.sources.tables import scan_parquet, write_table
@@ -22,7 +21,7 @@ class RoundTripError(RuntimeError):
 
 def publish_dataset(
     spark: SparkSession, shares_path: str, posts_path: str, output_dir: str, single_file: bool = False
-) -> Dataset:
+) -> Records:
     """Overwrite the CSV folders `shares` and `posts`, without user ids, and return what they read back as.
 
     With `single_file` each folder holds one file in time order.
@@ -41,7 +40,7 @@ def publish_dataset(
         lambda: release("shares", shares_path, RELEASED_SHARES, "unix_tstamp", "rn"),
         lambda: release("posts", posts_path, RELEASED_POSTS, "t_unix_tstamp", "post_id"),
     )
-    return Dataset(shares, posts)
+    return Records(shares, posts)
 
 
 def same_rows(one: DataFrame, other: DataFrame) -> bool:
@@ -66,14 +65,14 @@ def load_exports(
     posts_dir: str,
     output_dir: str,
     separators: Sequence[str | None] = (None, None),
-) -> Dataset:
+) -> Records:
     """Load two folders of CSV files into typed tables. By default a record ends at any kind of line break."""
     (shares, _), (posts, _) = concurrently(
         spark,
         lambda: load_lines(read_lines(spark, shares_dir, separators[0]), EXPORTED_SHARES, output_dir, "shares"),
         lambda: load_lines(read_lines(spark, posts_dir, separators[1]), EXPORTED_POSTS, output_dir, "posts"),
     )
-    return Dataset(shares, posts)
+    return Records(shares, posts)
 
 
 def evaluate_exports(

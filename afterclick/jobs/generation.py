@@ -1,7 +1,5 @@
 """From the private logs to a labelled synthetic dataset."""
 
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,16 +9,12 @@ from afterclick.jobs.inputs import read_logs_at
 from afterclick.models import CONTROL, OBSERVED, PLAUSIBLE
 from afterclick.operators.blocking import block_pairs
 from afterclick.operators.delays import DelayProfile
+from afterclick.operators.records import Records
 from afterclick.operators.synthesis import GeneratorConfig, poster_marginals, synthesize_posts, synthesize_shares
 from afterclick.sources.schemas import GENERATED_POSTS, PAST_PAIRS, RAW_POSTS, RAW_SHARES, SYNTH_SHARES, Layout
 from afterclick.sources.tables import read_table, scan_parquet, table_path, write_table
 
 
-class Dataset(NamedTuple):
-    shares: DataFrame
-    posts: DataFrame
-
-
 def generate_dataset(
     spark: SparkSession,
     input_dir: str,
@@ -28,7 +22,7 @@ def generate_dataset(
     config: GeneratorConfig = GeneratorConfig(),
     pairs_path: str | None = None,
     single_file: bool = False,
-) -> Dataset:
+) -> Records:
     """Overwrite `synth_shares` and `synth_posts` in `output_dir` and return them as written.
 
     Delays are learned from `past_pairs` in `input_dir`, or from the table at `pairs_path`. The posts are drawn
@@ -46,7 +40,7 @@ def generate_dataset(
 
     stored = shares._replace(rows=write(shares.rows, SYNTH_SHARES, "rn"))
     posts = synthesize_posts(stored, posters, profile, config)
-    return Dataset(stored.rows, write(posts, GENERATED_POSTS, "t_unix_tstamp", "post_id"))
+    return Records(stored.rows, write(posts, GENERATED_POSTS, "t_unix_tstamp", "post_id"))
 
 
 def build_pair_table(spark: SparkSession, shares_path: str, posts_path: str, output_path: str) -> DataFrame:

@@ -1,28 +1,31 @@
 """Checked reads of the two kinds of input, in the linkage layout."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from afterclick.operators.records import current_posts, labelled_posts, labelled_shares, logged_shares
+from afterclick.concurrency import concurrently
+from afterclick.operators.records import Records, current_posts, labelled_posts, labelled_shares, logged_shares
 from afterclick.sources.schemas import RAW_POSTS, RAW_SHARES, RELEASED_POSTS, RELEASED_SHARES
 from afterclick.sources.tables import scan_parquet, table_path
 
-Records = tuple[DataFrame, DataFrame]
-
 
 def read_logs_at(spark: SparkSession, shares_path: str, posts_path: str, aligned: bool = True) -> Records:
     """Every logged share, and the latest fetch of every post."""
-    return (
-        logged_shares(scan_parquet(spark, shares_path, RAW_SHARES)),
-        current_posts(scan_parquet(spark, posts_path, RAW_POSTS), aligned),
+    shares, posts = concurrently(
+        spark,
+        lambda: logged_shares(scan_parquet(spark, shares_path, RAW_SHARES)),
+        lambda: current_posts(scan_parquet(spark, posts_path, RAW_POSTS), aligned),
     )
+    return Records(shares, posts)
 
 
 def read_labelled_at(spark: SparkSession, shares_path: str, posts_path: str) -> Records:
     """A labelled dataset. Its user ids are never read, so it need not have any."""
-    return (
-        labelled_shares(scan_parquet(spark, shares_path, RELEASED_SHARES)),
-        labelled_posts(scan_parquet(spark, posts_path, RELEASED_POSTS)),
+    shares, posts = concurrently(
+        spark,
+        lambda: labelled_shares(scan_parquet(spark, shares_path, RELEASED_SHARES)),
+        lambda: labelled_posts(scan_parquet(spark, posts_path, RELEASED_POSTS)),
     )
+    return Records(shares, posts)
 
 
 def log_paths(data_dir: str) -> tuple[str, str]:

@@ -9,14 +9,14 @@ from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from afterclick.jobs.inputs import read_labelled_at
+from afterclick.jobs.inputs import read_labelled_at, read_logs_at
 from afterclick.models import PLAUSIBLE, PROBABILISTIC
 from afterclick.operators.census import tally_all_pairs, tally_close_pairs
 from afterclick.operators.estimation import FIELDS, fit_logistic_model, fit_probabilistic_model
 from afterclick.operators.evaluation import confusion_counts, linkage_metrics
 from afterclick.operators.learning import describe_candidates, predict, train_classifier
-from afterclick.sources.model_files import load_model, next_version, save_model
-from afterclick.sources.tables import small_table
+from afterclick.sources.model_files import load_model, newest_version, next_version, save_model
+from afterclick.sources.tables import small_table, write_table
 from afterclick.sources.workspace import checkpoint
 
 FOLDS = 5
@@ -66,4 +66,11 @@ def train_pair_classifier(spark: SparkSession, shares_path: str, posts_path: str
     return predict(LogisticRegressionModel.load(path), held_out)
 
 
+def score_logs(spark: SparkSession, shares_path: str, posts_path: str, model_dir: str, output_dir: str) -> DataFrame:
+    """Overwrite `probabilities` with the newest saved classifier's view of every plausible pair of the raw logs."""
+    model = LogisticRegressionModel.load(newest_version(spark, model_dir))
+    scored = predict(model, describe_candidates(*read_logs_at(spark, shares_path, posts_path)))
+    return write_table(scored.withColumnRenamed("post_id", "t_id"), f"{output_dir}/probabilities")
+
+
 TRAINERS = {"probabilistic": refit_probabilistic, "logistic": refit_cost_weights, "contextual": train_pair_classifier}

@@ -4,13 +4,13 @@ An article with s shares and p posts has s * p pairs, nearly all of them days ap
 popular article from swamping a job, and none of them loses a pair:
 
 * Records are joined on cells, an article and a stretch of time, so distant pairs are never formed.
-* The shares of a crowded cell are dealt out over lanes, and its posts are copied to each lane. A post row then
-  meets a bounded number of shares, so the bytes of a partition measure its work and Spark's adaptive skew
+* The shares of a crowded cell are salted: dealt out over lanes, with its posts copied to each lane. A post row
+  then meets a bounded number of shares, so the bytes of a partition measure its work and Spark's adaptive skew
   handling can split whatever is still too large.
-* Where only counts are needed, equal records are merged before the join and their pairs are multiplied out.
+* Where only counts are needed, the equal records of a busy article, one with a crowded cell, are merged before
+  the join and their pairs are multiplied out.
 """
 
-import math
 import operator
 from collections.abc import Sequence
 from functools import reduce
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from afterclick.functions.numbers import floor_div
 from afterclick.functions.times import DAY, intent_time
 from afterclick.models import Band
+from afterclick.operators.records import Records
 from afterclick.sources.tables import small_table
 from afterclick.sources.workspace import checkpoint
 
@@ -31,28 +32,13 @@ BANDS_PER_CELL = 4
 SHARES_PER_LANE = 2_048
 SAMPLED_SHARES_PER_LANE = 16
 MOST_LANES = 16_384
-# Bounds the broadcast list of lanes. A cell that misses the list holds under 1/4096 of the shares.
-MOST_CROWDED_CELLS = 4_096
+# The list of crowded cells is broadcast up to this length, at 20 bytes each, and joined by a shuffle beyond it.
+MOST_BROADCAST_CELLS = 200_000
 
 PRUNING_PERIOD = 30 * DAY
 MOST_PRUNING_PERIODS = 64
 
 
-def _slot(time: str, band: Band) -> str:
-    return f"({time}) div {BANDS_PER_CELL * band.width}"
-
-
-def share_slot(band: Band) -> Column:
-    """The stretch of time in which a share lies."""
-    return F.expr(_slot("share_time", band))
-
-
-def reachable_slots(band: Band, also_delay: str | None = None) -> Column:
-    """The stretches of time, one or two and one more for `also_delay`, that can hold a post's partners."""
-    delays = [band.hi, band.lo, *([f"nvl({also_delay}, {band.lo})"] if also_delay else [])]
-    return F.array_distinct(F.array(*(F.expr(_slot(f"post_time - ({delay})", band)) for delay in delays)))
-
-
 def block_pairs(
     shares: DataFrame,
     posts: DataFrame,
@@ -67,23 +53,38 @@ def block_pairs(
 
     The call runs one small job, which samples the shares to find crowded cells.
     """
-    shares = _place_shares(shares, band, keys)
-    return _join_cells(shares, posts, band, keys, also_delay, _crowded_cells(shares))
+    return _join_cells(shares, posts, band, keys, also_delay, _crowded_cells(shares, band, keys))
 
 
 def count_pairs(shares: DataFrame, posts: DataFrame, band: Band, also_delay: str | None = None) -> DataFrame:
-    """Like `block_pairs`, but a row stands for `pairs` pairs. Pass only the columns that the count needs.
+    """Like `block_pairs`, but a row stands for `pairs` pairs. Pass only the columns that the count needs."""
+    pairs, busy = pair_quiet_articles(shares, posts, band, also_delay)
+    return pairs if busy is None else pairs.unionByName(count_merged_pairs(*busy, band, also_delay=also_delay))
+
 
-    Merging equal records costs a shuffle and gains nothing while cells are sparse, so it is done only once
-    some cell is crowded.
+def pair_quiet_articles(
+    shares: DataFrame, posts: DataFrame, band: Band, also_delay: str | None = None
+) -> tuple[DataFrame, Records | None]:
+    """The pairs of the articles without a crowded cell, each counting 1, and the records of the others, if any.
+
+    Records of a quiet article hardly ever coincide, so merging them would cost a shuffle and gain nothing.
     """
-    placed = _place_shares(shares, band, BY_ARTICLE)
-    if not _crowded_cells(placed):
-        pairs = _join_cells(placed, posts, band, BY_ARTICLE, also_delay, lanes={})
-        return pairs.withColumn("pairs", F.lit(1).cast("long"))
+    crowded, busy = _crowded_cells(shares, band, BY_ARTICLE), None
+    if crowded is not None:
+        is_listed = F.xxhash64(*BY_ARTICLE) == F.col("_block")
+        busy = Records(*(checkpoint(side.join(crowded, is_listed, "left_semi")) for side in (shares, posts)))
+        shares, posts = (side.join(crowded, is_listed, "left_anti") for side in (shares, posts))
+    pairs = _join_cells(shares, posts, band, BY_ARTICLE, also_delay, crowded=None)
+    return pairs.withColumn("pairs", F.expr("1L")), busy
+
+
+def count_merged_pairs(
+    shares: DataFrame, posts: DataFrame, band: Band, keys: Sequence[str] = BY_ARTICLE, also_delay: str | None = None
+) -> DataFrame:
+    """Pair the distinct rows of both sides, and count each result as the product of their copies."""
     shares, posts = checkpoint(count_equal(shares, "_shares")), count_equal(posts, "_posts")
-    pairs = block_pairs(shares, posts, band, also_delay=also_delay)
-    return pairs.withColumn("pairs", F.col("_shares") * F.col("_posts")).drop("_shares", "_posts")
+    pairs = block_pairs(shares, posts, band, keys, also_delay)
+    return pairs.withColumn("pairs", F.expr("_shares * _posts")).drop("_shares", "_posts")
 
 
 def count_equal(records: DataFrame, name: str) -> DataFrame:
@@ -91,13 +92,24 @@ def count_equal(records: DataFrame, name: str) -> DataFrame:
     return records.groupBy(*records.columns).agg(F.count("*").alias(name))
 
 
-def block_sizes(shares: DataFrame, posts: DataFrame, keys: Sequence[str] = BY_ARTICLE) -> DataFrame:
-    """The `shares`, `posts` and `pairs` of every block, by multiplication and with no time limit.
+def block_sizes(shares: DataFrame, posts: DataFrame) -> DataFrame:
+    """The `pairs` of every article, by multiplication and with no time limit.
 
-    Columns other than the keys split a block further, so they should have few values.
+    Columns other than the URL split an article further, so they should have few values.
     """
-    blocks = count_equal(shares, "shares").join(count_equal(posts, "posts"), list(keys))
-    return blocks.withColumn("pairs", F.col("shares") * F.col("posts"))
+    blocks = count_equal(shares, "_shares").join(count_equal(posts, "_posts"), "page_url")
+    return blocks.withColumn("pairs", F.expr("_shares * _posts")).drop("_shares", "_posts")
+
+
+def share_slot(band: Band) -> Column:
+    """The stretch of time in which a share lies."""
+    return _slot("share_time", band)
+
+
+def reachable_slots(band: Band, also_delay: str | None = None) -> Column:
+    """The stretches of time, one or two and one more for `also_delay`, that can hold a post's partners."""
+    delays = [band.hi, band.lo, *([f"nvl({also_delay}, {band.lo})"] if also_delay else [])]
+    return F.array_distinct(F.array(*(_slot(f"post_time - ({delay})", band) for delay in delays)))
 
 
 def within_reach(time: str, partners: DataFrame, partner_time: str, band: Band | None) -> Column:
@@ -107,7 +119,7 @@ def within_reach(time: str, partners: DataFrame, partner_time: str, band: Band |
     """
     if band is None:
         return F.lit(True)
-    periods = partners.dropna(subset=partner_time).groupBy(floor_div(partner_time, PRUNING_PERIOD))
+    periods = _known(partners, partner_time).groupBy(floor_div(partner_time, PRUNING_PERIOD))
     spans = periods.agg(F.min(partner_time), F.max(partner_time)).take(MOST_PRUNING_PERIODS + 1)
     if len(spans) > MOST_PRUNING_PERIODS:
         return F.lit(True)
@@ -115,38 +127,41 @@ def within_reach(time: str, partners: DataFrame, partner_time: str, band: Band |
     return reduce(operator.or_, (F.col(time).between(lo - reach, hi + reach) for _, lo, hi in spans), F.lit(False))
 
 
-def _place_shares(shares: DataFrame, band: Band | None, keys: Sequence[str]) -> DataFrame:
-    if band is None:
-        return _in_cells(shares.dropna(subset=list(keys)), keys, F.lit(0))
-    return _in_cells(shares.dropna(subset=[*keys, "share_time"]), keys, share_slot(band))
+def _slot(time: str, band: Band) -> Column:
+    return F.expr(f"({time}) div {BANDS_PER_CELL * band.width}")
 
 
-def _place_posts(posts: DataFrame, band: Band | None, keys: Sequence[str], also_delay: str | None) -> DataFrame:
-    if band is None:
-        return _in_cells(posts.dropna(subset=list(keys)), keys, F.lit(0))
-    return _in_cells(posts.dropna(subset=[*keys, "post_time"]), keys, F.explode(reachable_slots(band, also_delay)))
-
+def _known(records: DataFrame, *columns: str) -> DataFrame:
+    return records.where(" AND ".join(f"{column} IS NOT NULL" for column in columns))
 
-def _in_cells(records: DataFrame, keys: Sequence[str], slot: Column) -> DataFrame:
-    return records.withColumn("_slot", slot).withColumn("_cell", F.xxhash64(*keys, "_slot"))
 
+def _in_cells(records: DataFrame, keys: Sequence[str], time: str, slot: Column | None) -> DataFrame:
+    """The records that can pair, with their `_slot` and the hash `_cell`. Without a slot, a block is one cell."""
+    slotted = records.withColumn("_slot", F.lit(0)) if slot is None else _known(records, time).withColumn("_slot", slot)
+    return _known(slotted, *keys).withColumn("_cell", F.xxhash64(*keys, "_slot"))
 
-def _crowded_cells(shares: DataFrame) -> dict[int, int]:
-    """The number of lanes for each cell that needs several. An estimate will do: it only spreads work."""
-    sample = shares.select("_cell").sample(min(1.0, SAMPLED_SHARES_PER_LANE / SHARES_PER_LANE), seed=0)
-    crowded = sample.groupBy("_cell").count().where(F.col("count") > 2 * SAMPLED_SHARES_PER_LANE)
-    largest = crowded.orderBy(F.desc("count")).limit(MOST_CROWDED_CELLS).collect()
-    return {cell: min(math.ceil(sampled / SAMPLED_SHARES_PER_LANE), MOST_LANES) for cell, sampled in largest}
 
+def _crowded_cells(shares: DataFrame, band: Band | None, keys: Sequence[str]) -> DataFrame | None:
+    """Each `_cell` that needs several `_lanes`, with the hash of its `_block`; None if there is none.
 
-def _deal_into_lanes(shares: DataFrame, posts: DataFrame, lanes: dict[int, int]) -> tuple[DataFrame, DataFrame]:
-    lane_counts = F.broadcast(small_table(shares.sparkSession, lanes.items(), "_cell bigint, _lanes int"))
-    lane_count = F.coalesce("_lanes", F.lit(1))
-    own_lane = F.pmod(F.hash(*shares.columns), lane_count)
-    every_lane = F.explode(F.sequence(F.lit(0), lane_count - 1))
-    return (
-        shares.join(lane_counts, "_cell", "left").withColumn("_lane", own_lane).drop("_lanes"),
-        posts.join(lane_counts, "_cell", "left").withColumn("_lane", every_lane).drop("_lanes"),
+    A sample will do, because the answer only decides how the work is spread and never what the result is.
+    """
+    cells = _in_cells(shares, keys, "share_time", band and share_slot(band))
+    sample = cells.sample(SAMPLED_SHARES_PER_LANE / SHARES_PER_LANE, seed=0)
+    lanes = F.expr(f"int(least(ceil(count(*) / {SAMPLED_SHARES_PER_LANE}), {MOST_LANES})) AS _lanes")
+    crowded = sample.groupBy("_cell", F.xxhash64(*keys).alias("_block")).agg(lanes).where("_lanes > 2")
+    rows = crowded.take(MOST_BROADCAST_CELLS + 1)
+    if len(rows) > MOST_BROADCAST_CELLS:
+        return checkpoint(crowded)
+    return F.broadcast(small_table(shares.sparkSession, rows, crowded.schema)) if rows else None
+
+
+def _deal_into_lanes(shares: DataFrame, posts: DataFrame, crowded: DataFrame) -> Records:
+    own_lane = F.pmod(F.hash(*shares.columns), F.expr("nvl(_lanes, 1)"))
+    every_lane = F.expr("explode(sequence(0, nvl(_lanes, 1) - 1))")
+    return Records(
+        shares.join(crowded, "_cell", "left").select(*shares.columns, own_lane.alias("_lane")),
+        posts.join(crowded, "_cell", "left").select(*posts.columns, every_lane.alias("_lane")),
     )
 
 
@@ -156,13 +171,14 @@ def _join_cells(
     band: Band | None,
     keys: Sequence[str],
     also_delay: str | None,
-    lanes: dict[int, int],
+    crowded: DataFrame | None,
 ) -> DataFrame:
-    posts = _place_posts(posts, band, keys, also_delay)
+    shares = _in_cells(shares, keys, "share_time", band and share_slot(band))
+    posts = _in_cells(posts, keys, "post_time", band and F.explode(reachable_slots(band, also_delay)))
     # The hash leads the join keys because it sorts much faster than URLs that all begin alike.
     cell = ["_cell", "_slot"]
-    if lanes:
-        shares, posts = _deal_into_lanes(shares, posts, lanes)
+    if crowded is not None:
+        shares, posts = _deal_into_lanes(shares, posts, crowded)
         # A broadcast join would leave all lanes of a cell in the task that read its records.
         shares, cell = shares.hint("merge"), [*cell, "_lane"]
     pairs = shares.join(posts, [*cell, *keys]).drop(*cell)

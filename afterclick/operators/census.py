@@ -1,39 +1,59 @@
-"""Exact counts of labelled pairs by their evidence, without forming the pairs that lie far apart.
+"""Exact counts of pairs by their evidence, at a cost that follows the records rather than the pairs.
 
 A tally has one row per combination of `t_intent_time`, `score_location`, `score_device`, `true_match` and
 `is_true`, with its number of `pairs`. Its size depends on the delays, not on the data, and every accuracy
 figure, threshold sweep and weight estimate can be read from it.
 
-Pairs close in time and true pairs are found by one join. The rest, which is nearly all of them, is what
-remains when those are taken from per-article products of counts.
+Much of the counting is by subtraction. Pairs far apart are all pairs less the close ones, and pairs that disagree
+in location are all pairs less those that agree. A row on the way to a tally can therefore have negative `pairs`;
+only sums mean anything.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from afterclick.functions.similarity import device_similarity
 from afterclick.models import Band
-from afterclick.operators.blocking import block_sizes, count_equal, count_pairs
+from afterclick.operators.blocking import block_sizes, count_equal, count_merged_pairs, pair_quiet_articles
 from afterclick.operators.containment import with_mentioned_cities
 from afterclick.operators.linking import PLANTED_DELAY, compare_pairs, label_pairs
 
 TALLY_KEY = ("t_intent_time", "score_location", "score_device", "true_match", "is_true")
+BY_ARTICLE_AND_CITY = ["page_url", "city"]
+
+
+def count_by_evidence(
+    shares: DataFrame, posts: DataFrame, band: Band, by: Sequence[str] = (), also_delay: str | None = None
+) -> DataFrame:
+    """Signed counts of the compared pairs inside `band`, with their article, times, categories and the columns `by`.
+
+    A busy article is counted second by second: once without places, and once more within each city for the posts
+    that mention it. A post then meets a few rows per second of the band, however many readers shared in it.
+    """
+    shares = _narrow(shares, *by, "share_time", "share_category", "city")
+    posts = _narrow(posts, *by, "post_time", "post_category", "location")
+    pairs, busy = pair_quiet_articles(shares, posts, band, also_delay)
+    counts = compare_pairs(pairs).drop("city", "location")
+    if busy is None:
+        return counts
+    mentioning = with_mentioned_cities(busy.posts, busy.shares).drop("location")
+    everything = count_merged_pairs(busy.shares.drop("city"), busy.posts.drop("location"), band, also_delay=also_delay)
+    agreeing = count_merged_pairs(busy.shares, mentioning, band, BY_ARTICLE_AND_CITY, also_delay)
+    return counts.unionByName(_split_by_agreement(everything, agreeing))
 
 
 def count_close_pairs(shares: DataFrame, posts: DataFrame, band: Band, by: Sequence[str] = ()) -> DataFrame:
-    """The pairs inside `band` and all true pairs, compared and labelled. A row stands for `pairs` pairs."""
-    shares = _narrow(shares, by, "share_time", "share_category", "city")
+    """`count_by_evidence` for labelled posts. It adds `is_true`, and takes in the true pairs outside the band."""
     posts = posts.withColumn("r_intent_time", F.expr(PLANTED_DELAY))
-    posts = _narrow(posts, by, "post_time", "post_category", "location", "true_match", "r_intent_time")
-    return label_pairs(compare_pairs(count_pairs(shares, posts, band, also_delay="r_intent_time")))
+    return label_pairs(count_by_evidence(shares, posts, band, [*by, "true_match", "r_intent_time"], "r_intent_time"))
 
 
 def tally_close_pairs(shares: DataFrame, posts: DataFrame, band: Band, by: Sequence[str] = ()) -> DataFrame:
     """Tally of the pairs inside `band` and of all true pairs: enough for precision and recall.
 
-    `by` names further columns of either side to split the counts by.
+    `by` names further columns of either side to split the counts by. To split by a place, pass a copy of it.
     """
     return _add_up(count_close_pairs(shares, posts, band, by), by)
 
@@ -48,43 +68,42 @@ def tally_all_pairs(
     """
     pooled = {"t_intent_time": F.lit(None).cast("long"), "is_true": F.lit(False)}
     if distant_agreements:
-        everything = _count_by_agreement(shares, posts, by)
+        everything = _count_whatever_the_delay(shares, posts, by)
     else:
-        everything = block_sizes(_narrow(shares, by), _narrow(posts, by, "true_match"))
+        everything = block_sizes(_narrow(shares, *by), _narrow(posts, *by, "true_match"))
         pooled |= {"score_location": F.lit(0), "score_device": F.lit(0)}
     moves = _move_from(tally_close_pairs(shares, posts, band, by), pooled)
-    return _add_up(moves.unionByName(everything.withColumns(pooled).select(moves.columns)), by).where("pairs > 0")
-
+    return _add_up(moves.unionByName(everything.withColumns(pooled).select(moves.columns)), by)
 
-def _count_by_agreement(shares: DataFrame, posts: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Signed counts that add up to the number of pairs with each combination of agreements."""
-    share_kinds = _narrow(shares, by, "share_category", "city")
-    post_kinds = _narrow(posts, by, "post_category", "true_match", "location")
-    everything = block_sizes(share_kinds.drop(*{"city"}.difference(by)), post_kinds.drop(*{"location"}.difference(by)))
 
-    posts_by_city = with_mentioned_cities(count_equal(post_kinds, "posts"), shares, locations=posts)
-    agreeing = count_equal(share_kinds, "shares").join(posts_by_city, ["page_url", "city"])
-    agreeing = agreeing.withColumn("pairs", F.col("shares") * F.col("posts"))
+def _count_whatever_the_delay(shares: DataFrame, posts: DataFrame, by: Sequence[str]) -> DataFrame:
+    shares = _narrow(shares, *by, "share_category", "city")
+    posts = _narrow(posts, *by, "post_category", "true_match", "location")
+    mentioning = with_mentioned_cities(count_equal(posts, "posts"), shares, locations=posts)
+    agreeing = count_equal(shares, "shares").join(mentioning, BY_ARTICLE_AND_CITY)
+    everything = block_sizes(shares.drop("city"), posts.drop("location"))
+    return _split_by_agreement(everything, agreeing.withColumn("pairs", F.expr("shares * posts")))
 
-    def evidence(counts: DataFrame, location: int) -> DataFrame:
-        device = device_similarity("share_category", "post_category").alias("score_device")
-        return counts.select(*by, F.lit(location).alias("score_location"), device, "true_match", "pairs")
 
-    return evidence(everything, 0).unionByName(_move_from(evidence(agreeing, 1), {"score_location": F.lit(0)}))
+def _split_by_agreement(everything: DataFrame, agreeing: DataFrame) -> DataFrame:
+    """Compared counts, from the counts of all pairs and of those among them that agree in location."""
+    disagrees = {"score_location": F.lit(0)}
+    moves = _move_from(agreeing.select(*everything.columns, F.lit(1).alias("score_location")), disagrees)
+    counts = everything.withColumns(disagrees).unionByName(moves)
+    return counts.withColumn("score_device", device_similarity("share_category", "post_category"))
 
 
-def _move_from(counts: DataFrame, origin: dict) -> DataFrame:
+def _move_from(counts: DataFrame, origin: Mapping[str, Column]) -> DataFrame:
     """Each count twice: as it is, and negated with the values of `origin`, where its pairs were also counted."""
     credit = F.struct(*origin, "pairs")
-    debit = F.struct(*(value.alias(name) for name, value in origin.items()), (-F.col("pairs")).alias("pairs"))
+    debit = F.struct(*(value.alias(name) for name, value in origin.items()), F.expr("-pairs AS pairs"))
     unchanged = [column for column in counts.columns if column not in (*origin, "pairs")]
     return counts.select(*unchanged, F.inline(F.array(credit, debit)))
 
 
-def _narrow(records: DataFrame, by: Sequence[str], *needed: str) -> DataFrame:
-    wanted = {"page_url", *needed, *by}
-    return records.select([column for column in records.columns if column in wanted])
+def _narrow(records: DataFrame, *wanted: str) -> DataFrame:
+    return records.select([column for column in records.columns if column in ("page_url", *wanted)])
 
 
 def _add_up(counts: DataFrame, by: Sequence[str]) -> DataFrame:
-    return counts.groupBy(*by, *TALLY_KEY).agg(F.sum("pairs").alias("pairs"))
+    return counts.groupBy(*by, *TALLY_KEY).agg(F.sum("pairs").alias("pairs")).where("pairs > 0")

@@ -96,8 +96,8 @@ def fit_mixture(compared: DataFrame, start: Mixture = MEASURED_RATES, iterations
 
     Whatever the data cannot determine, such as the rates of a class that dies out, comes back as NaN.
     """
-    patterns = compared.groupBy(*PROBABILISTIC.agreements().values()).agg(F.sum("pairs")).collect()
-    table = np.array(sorted(patterns), dtype=float).reshape(-1, len(FIELDS) + 1)
+    patterns = compared.groupBy(*PROBABILISTIC.agreements().values()).agg(F.sum("pairs").alias("pairs"))
+    table = np.array(sorted(patterns.where("pairs > 0").collect()), dtype=float).reshape(-1, len(FIELDS) + 1)
     agrees, pairs = table[:, :-1], table[:, -1]
     sizes = np.array([start.match_fraction, 1 - start.match_fraction])
     rates = np.array([[by_field[field] for field in FIELDS] for by_field in (start.m, start.u)])

@@ -9,6 +9,7 @@ rather than once per pair. The two sides have only `page_url` in common, so they
 """
 
 from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,6 +31,11 @@ COMMON_NAMES = {
 }
 
 
+class Records(NamedTuple):
+    shares: DataFrame
+    posts: DataFrame
+
+
 def conform_schema(table: DataFrame, mapping: Mapping[str, Column | str], *kept: str) -> DataFrame:
     """Project a table into a layout: each new name with the column or expression that fills it."""
     return table.select(*(as_column(source).alias(name) for name, source in mapping.items()), *kept)

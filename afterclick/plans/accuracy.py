@@ -153,7 +153,7 @@ def true_share_rank(spark: SparkSession, data_dir: str) -> DataFrame:
         stack(candidates.select("post_id", "is_true", "pairs", COST.score().alias("score")), posts.select("post_id"))
         .groupBy("post_id", "is_true", "score")
         .agg(F.sum("pairs").alias("pairs"))
-        .selectExpr("*", "max(if(is_true, score, NULL)) OVER (PARTITION BY post_id) AS true_score")
+        .selectExpr("*", "max(if(is_true AND pairs > 0, score, NULL)) OVER (PARTITION BY post_id) AS true_score")
     )
     ahead = total("pairs", F.expr("NOT is_true AND score >= true_score"))
     share_rank = F.when(F.count("true_score") > 0, ahead + 1).otherwise(0).alias("share_rank")

@@ -7,8 +7,8 @@ from afterclick.functions.numbers import total
 from afterclick.functions.times import utc_day
 from afterclick.jobs.inputs import read_logs
 from afterclick.models import COST
-from afterclick.operators.blocking import count_pairs
-from afterclick.operators.linking import compare_pairs, link
+from afterclick.operators.census import count_by_evidence
+from afterclick.operators.linking import link
 from afterclick.operators.readers import cluster_readers, mark_best_account, reader_ties
 from afterclick.operators.records import logged_posts, logged_shares
 from afterclick.operators.reshaping import aggregate_by_each, stack
@@ -16,7 +16,7 @@ from afterclick.operators.sketches import audience_sketches, estimate_audience
 from afterclick.plans import common_sql as sql
 from afterclick.sources.schemas import RAW_POSTS, RAW_SHARES
 from afterclick.sources.tables import read_table, write_table
-from afterclick.sources.workspace import scratch_folder
+from afterclick.sources.workspace import checkpoint, scratch_folder
 
 
 def article_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,9 +70,9 @@ FROM s FULL JOIN p USING (block) LEFT JOIN l USING (block) WHERE block IS NOT NU
 def daily_conversion_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day and device, the rate at which presses become posts, on that day and over the last seven."""
     shares, posts = read_logs(spark, data_dir)
-    shares = shares.where("share_time IS NOT NULL").drop("cookie")
-    pairs = compare_pairs(count_pairs(shares, posts.drop("post_id", "account"), COST.link_band))
-    linked = pairs.where(COST.accepts()).select("rn", "share_time", "share_category").distinct()
+    shares = shares.where("share_time IS NOT NULL")
+    links = count_by_evidence(shares, posts, COST.link_band, by=["rn"]).where(COST.accepts())
+    linked = links.groupBy("rn", "share_time", "share_category").agg(F.sum("pairs").alias("links")).where("links > 0")
     days = (
         stack(shares.selectExpr("share_time", "share_category", "1 AS share"), linked)
         .groupBy(utc_day("share_time").alias("share_day"), F.col("share_category").alias("category"))
@@ -103,9 +103,10 @@ FROM days WINDOW seven AS (PARTITION BY category ORDER BY share_day RANGE INTERV
 def unlinked_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The posts that no press explains, each with the first reason that applies."""
     shares, posts = read_logs(spark, data_dir)
-    pairs = compare_pairs(count_pairs(shares.drop("rn", "cookie"), posts.drop("account"), COST.link_band))
-    verdicts = pairs.groupBy("post_id").agg(F.bool_or(COST.accepts()).alias("linked"))
-    shared_urls = shares.select("page_url").distinct().withColumn("shared", F.lit(True))
+    pairs = count_by_evidence(shares, posts, COST.link_band, by=["post_id"])
+    verdicts = pairs.groupBy("post_id").agg((total("pairs", COST.accepts()) > 0).alias("linked"))
+    # Stored, this side comes straight from a shuffle, which Spark needs in order to split a popular URL's posts.
+    shared_urls = checkpoint(shares.select("page_url").distinct()).withColumn("shared", F.lit(True))
     reason = (
         F.when(F.isnull("page_url") | F.isnull("post_time"), "incomplete")
         .when(F.isnull("shared"), "never_shared")

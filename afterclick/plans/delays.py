@@ -11,6 +11,7 @@ from afterclick.functions.times import utc_month
 from afterclick.jobs.inputs import read_logs
 from afterclick.models import CONTROL, COST, OBSERVED, PLAUSIBLE, PROBABILISTIC, Band, Evidence
 from afterclick.operators.blocking import count_pairs
+from afterclick.operators.census import count_by_evidence
 from afterclick.operators.delays import (
     DelayProfile,
     denoise_histogram,
@@ -19,7 +20,7 @@ from afterclick.operators.delays import (
     noise_floor,
 )
 from afterclick.operators.estimation import fit_decay
-from afterclick.operators.linking import agreements, compare_pairs
+from afterclick.operators.linking import agreements
 from afterclick.operators.reshaping import row_counts, with_empty_groups
 from afterclick.operators.synthesis import true_post_count
 from afterclick.plans import common_sql as sql
@@ -191,9 +192,7 @@ SELECT *, excess / nullif(sum(excess) OVER (PARTITION BY share_category), 0) AS
 
 def reversed_time_control(spark: SparkSession, data_dir: str) -> DataFrame:
     """The precision of production links, estimated by applying the same rule to impossible, negative delays."""
-    shares, posts = read_logs(spark, data_dir)
-    band = Band.spanning([COST.link_band, _mirrored(COST.link_band)])
-    pairs = compare_pairs(count_pairs(shares.drop("rn", "cookie"), posts.drop("post_id", "account"), band))
+    pairs = count_by_evidence(*read_logs(spark, data_dir), Band.spanning([COST.link_band, _mirrored(COST.link_band)]))
     levels = pairs.groupBy("t_intent_time", "score_location", "score_device").agg(F.sum("pairs").alias("pairs"))
     backwards = Evidence(delay=CONTROL.hi + COST.link_band.lo - F.col("t_intent_time"))
     return (

@@ -11,9 +11,10 @@ from afterclick.functions.similarity import mentions, mentions_as_word, temporal
 from afterclick.jobs.inputs import read_labelled
 from afterclick.jobs.training import FOLDS, with_fold
 from afterclick.models import COST, Evidence, reaches
-from afterclick.operators.census import count_close_pairs, tally_all_pairs, tally_close_pairs
+from afterclick.operators.blocking import count_pairs
+from afterclick.operators.census import tally_all_pairs, tally_close_pairs
 from afterclick.operators.evaluation import cross_validate, outcomes, outcomes_by_rule
-from afterclick.operators.linking import agreements
+from afterclick.operators.linking import PLANTED_DELAY, agreements, compare_pairs, label_pairs
 from afterclick.operators.records import NO_CITY
 from afterclick.operators.reshaping import with_empty_groups
 from afterclick.plans import common_sql as sql
@@ -89,8 +90,10 @@ def compare_location_rules(spark: SparkSession, data_dir: str) -> DataFrame:
         "whole_word": known & mentions_as_word("location", "city"),
         "equal": known & (F.col("location") == F.col("city")),
     }
+    shares, posts = read_labelled(spark, data_dir)
+    pairs = count_pairs(shares.drop("rn"), posts.drop("post_id"), COST.link_band, also_delay=PLANTED_DELAY)
     tally = (
-        count_close_pairs(*read_labelled(spark, data_dir), COST.link_band)
+        label_pairs(compare_pairs(pairs))
         .withColumns({rule: flag(agrees) for rule, agrees in rules.items()})
         .groupBy("t_intent_time", "score_device", "true_match", "is_true", *rules)
         .agg(F.sum("pairs").alias("pairs"))

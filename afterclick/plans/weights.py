@@ -10,10 +10,8 @@ from afterclick.functions.numbers import total
 from afterclick.jobs.inputs import labelled_paths, read_labelled, read_logs
 from afterclick.jobs.training import refit_cost_weights, refit_probabilistic, train_pair_classifier
 from afterclick.models import OBSERVED, PROBABILISTIC, Band
-from afterclick.operators.blocking import count_pairs
-from afterclick.operators.census import tally_all_pairs
+from afterclick.operators.census import count_by_evidence, tally_all_pairs
 from afterclick.operators.estimation import FIELDS, estimate_threshold, estimate_weights, fit_mixture, log2_ratio
-from afterclick.operators.linking import compare_pairs
 from afterclick.operators.reshaping import with_empty_groups
 from afterclick.plans import common_sql as sql
 from afterclick.sources.tables import small_table
@@ -63,7 +61,9 @@ ESTIMATE_MATCH_THRESHOLD_SQL = f"WITH {sql.LABELLED} {sql.match_threshold('pairs
 
 def city_specific_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """A location weight per city: agreeing on a rare town says more than on a large or short-named one."""
-    tally = tally_all_pairs(*read_labelled(spark, data_dir), SAME_SECOND, by=["city"]).where("city IS NOT NULL")
+    shares, posts = read_labelled(spark, data_dir)
+    shares = shares.where("city IS NOT NULL").withColumn("town", F.col("city"))
+    tally = tally_all_pairs(shares, posts, SAME_SECOND, by=["town"]).withColumnRenamed("town", "city")
     is_true, agrees = tally.is_true, tally.score_location == 1
     cities = tally.groupBy("city").agg(
         total("pairs", is_true).alias("true_pairs"),
@@ -87,9 +87,7 @@ FROM pairs WHERE synth_geo_city IS NOT NULL GROUP BY city
 
 def em_field_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Agreement rates and the fraction of matches, learned from the raw logs without any labels."""
-    shares, posts = read_logs(spark, data_dir)
-    pairs = count_pairs(shares.drop("rn", "cookie"), posts.drop("post_id", "account"), OBSERVED)
-    fit = fit_mixture(compare_pairs(pairs))
+    fit = fit_mixture(count_by_evidence(*read_logs(spark, data_dir), OBSERVED))
     estimates = {field: (fit.m[field], fit.u[field], fit.match_fraction) for field in FIELDS}
     rows = [(field, *(None if math.isnan(value) else value for value in values)) for field, values in estimates.items()]
     return small_table(spark, rows, "field string, m double, u double, match_fraction double")

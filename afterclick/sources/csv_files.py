@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from afterclick.functions.csv_fields import parse_field, split_fields, unquote
 from afterclick.functions.numbers import whole_div
+from afterclick.sources import files
 from afterclick.sources.schemas import Layout, SchemaError
 from afterclick.sources.tables import in_one_file
 from afterclick.sources.workspace import checkpoint
@@ -28,6 +29,7 @@ RECORD_SEPARATORS = ("\n", "\r\n", "\x1e\n")
 
 def write_csv(table: DataFrame, path: str, single_file_order: Sequence[str] | None = None) -> None:
     """Overwrite a folder of CSV files with headers. Null is an empty field and empty text is `""`."""
+    files.require_replaceable(table.sparkSession, path)
     most_records = 0 if single_file_order else RECORDS_PER_FILE
     writer = in_one_file(table, single_file_order).write.option("maxRecordsPerFile", most_records)
     writer.csv(path, mode="overwrite", **DIALECT)

@@ -39,6 +39,15 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse a path that holds anything but a table written by Spark, since overwriting would destroy it."""
+    file_system, location = _locate(spark, path)
+    if file_system.exists(location):
+        table_files = file_system.globStatus(_locate(spark, f"{path}/{{part-*,_*,.part-*,._*}}")[1]) or []
+        if len(file_system.listStatus(location)) > len(table_files):
+            raise FileExistsError(f"{path} holds something other than an earlier output, so it is not overwritten")
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder to a name that is not taken."""
     file_system, destination = _locate(spark, target)

@@ -26,6 +26,13 @@ def next_version(spark: SparkSession, folder: str) -> str:
     return f"{folder}/{len(files.list_names(spark, folder)) + 1:06d}"
 
 
+def newest_version(spark: SparkSession, folder: str) -> str:
+    versions = files.list_names(spark, folder)
+    if not versions:
+        raise FileNotFoundError(f"there is no model in {folder}")
+    return f"{folder}/{versions[-1]}"
+
+
 def save_model(spark: SparkSession, model: LinkModel, folder: str) -> str:
     """Add the model to a folder as its newest version, and return the path of the file."""
     path = f"{next_version(spark, folder)}.json"
@@ -35,9 +42,5 @@ def save_model(spark: SparkSession, model: LinkModel, folder: str) -> str:
 
 def load_model(spark: SparkSession, path: str) -> LinkModel:
     """Read a `.json` model file, or the newest version in a folder of them."""
-    if not path.endswith(".json"):
-        versions = files.list_names(spark, path)
-        if not versions:
-            raise FileNotFoundError(f"there is no model in {path}")
-        path = f"{path}/{versions[-1]}"
-    return model_from_dict(json.loads(files.read_text(spark, path)))
+    file = path if path.endswith(".json") else newest_version(spark, path)
+    return model_from_dict(json.loads(files.read_text(spark, file)))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from afterclick.sources import files
 from afterclick.sources.schemas import Layout
 
 
@@ -34,6 +35,7 @@ def in_one_file(table: DataFrame, order: Sequence[str] | None) -> DataFrame:
 
 def write_table(table: DataFrame, path: str, single_file_order: Sequence[str] | None = None) -> DataFrame:
     """Overwrite a Parquet table and return it as stored, so that later steps do not compute it again."""
+    files.require_replaceable(table.sparkSession, path)
     in_one_file(table, single_file_order).write.parquet(path, mode="overwrite")
     return table.sparkSession.read.schema(table.schema).parquet(path)
 

@@ -53,19 +53,20 @@ def track_link_accuracy(
 ) -> list[StreamingQuery]:
     """Link arriving labelled posts to stored shares, and add the outcome to the row of each post's day."""
     require_time_bound(model)
+    shares = labelled_shares(scan_parquet(inbox.spark, shares_path, RELEASED_SHARES))
 
     def update_days(batch: DataFrame, store: Store, delivery: Delivery) -> None:
         posts = labelled_posts(batch).where("post_time IS NOT NULL").withColumn("post_day", utc_day("post_time"))
         moments = posts.selectExpr(f"explode(array(post_time, post_time - {PLANTED_DELAY})) AS moment")
-        shares = labelled_shares(scan_parquet(store.spark, shares_path, RELEASED_SHARES))
-        shares = shares.where(within_reach("share_time", moments, "moment", model.link_band))
-        pairs = count_close_pairs(shares, posts, model.link_band, by=["post_day"])
+        near_shares = shares.where(within_reach("share_time", moments, "moment", model.link_band))
+        pairs = count_close_pairs(near_shares, posts, model.link_band, by=["post_day"])
         contributions = stack(
             pairs.groupBy("post_day").agg(*outcomes(model.accepts())),
-            posts.selectExpr("post_day", "1L AS posts"),
-            store.read(DAILY_ACCURACY, posts.select("post_day").distinct()),
+            posts.selectExpr("post_day", "1L AS posts", "true AS is_new"),
+            store.read(DAILY_ACCURACY),
         )
-        days = contributions.groupBy("post_day").agg(*(total(count).alias(count) for count in DAILY_COUNTS))
-        delivery.merge(DAILY_ACCURACY, days.select("*", f1()))
+        sums = (total(count).alias(count) for count in DAILY_COUNTS)
+        days = contributions.groupBy("post_day").agg(F.bool_or("is_new").alias("has_news"), *sums)
+        delivery.merge(DAILY_ACCURACY, days.where("has_news").select("*", f1()))
 
     return [outbox.deliver(inbox.read(RELEASED_POSTS), DAILY_ACCURACY, update_days)]

@@ -162,7 +162,7 @@ def write_data_folder(folder: Path, tables: Mapping[str, Sequence[Sequence]], fi
     for layout in LAYOUTS:
         for part in range(files):
             rows = tables.get(layout.name, [])[part::files]
-            write_rows(folder / f"{layout.name}.parquet" / f"{part}.parquet", layout, rows)
+            write_rows(folder / f"{layout.name}.parquet" / f"part-{part}.parquet", layout, rows)
     return str(folder)
 
 

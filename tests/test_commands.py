@@ -9,7 +9,7 @@ from afterclick.cli import main
 from afterclick.jobs.incremental import LINKS
 from afterclick.jobs.inputs import labelled_paths, log_paths
 from afterclick.models import HAND_DERIVED, CostModel, TimeDecay
-from afterclick.plans import accuracy, linkage, maintenance, named_queries
+from afterclick.plans import accuracy, blocks, linkage, maintenance, named_queries
 from afterclick.sources.model_files import load_model, save_model
 from afterclick.sources.schemas import RAW_POSTS, RAW_SHARES
 from afterclick.sources.store import Store
@@ -76,6 +76,22 @@ def test_missing_and_mistyped_columns_are_named_before_anything_is_written(awkwa
     assert not (tmp_path / "out").exists()
 
 
+def test_a_folder_with_other_files_is_never_overwritten(awkward_dir, tmp_path, capsys):
+    (tmp_path / "notes.txt").write_text("keep me")
+    for output in (tmp_path, tmp_path / "notes.txt"):
+        assert main(["query", "row_counts", awkward_dir, "--output", str(output)]) == 1
+        assert "not overwritten" in capsys.readouterr().err
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
+def test_a_trained_classifier_scores_the_raw_logs(spark, tiny_dir, tmp_path):
+    run("train", *labelled_paths(tiny_dir), tmp_path / "models", "--kind", "contextual")
+    run("predict", *log_paths(tiny_dir), tmp_path / "models", tmp_path)
+    scored = spark.read.parquet(f"{tmp_path}/probabilities").where("probability BETWEEN 0 AND 1")
+    plausible = f"SELECT rn, t_id FROM ({blocks.BUILD_BLOCKED_PAIRS_SQL}) WHERE t_intent_time >= 0"
+    assert_matches_sql(scored.drop("probability"), tiny_dir, plausible)
+
+
 def test_saved_models_keep_their_versions(spark, tmp_path):
     older = save_model(spark, CostModel(TimeDecay(scale=55)), str(tmp_path))
     save_model(spark, HAND_DERIVED, str(tmp_path))

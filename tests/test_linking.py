@@ -92,8 +92,10 @@ def test_default_models_need_only_a_narrow_band():
 
 
 @pytest.mark.usefixtures("crowded")
+@pytest.mark.parametrize("broadcast_limit", [1, 1_000])
 @pytest.mark.parametrize("band", [OBSERVED, Band(0, 0), Band(-10, -9), None], ids=str)
-def test_lanes_neither_lose_nor_repeat_a_pair(spark, awkward_dir, band):
+def test_lanes_neither_lose_nor_repeat_a_pair(spark, awkward_dir, monkeypatch, band, broadcast_limit):
+    monkeypatch.setattr(blocking, "MOST_BROADCAST_CELLS", broadcast_limit)
     inside = [pair for pair in awkward_pairs() if band is None or pair.delay in range(band.lo, band.hi + 1)]
     pairs = block_pairs(*read_labelled(spark, awkward_dir), band)
     assert_same_rows(pairs.select("rn", "post_id", "t_intent_time"), [pair[:3] for pair in inside])
@@ -110,6 +112,9 @@ def test_lanes_neither_lose_nor_repeat_a_pair(spark, awkward_dir, band):
         "compare_location_rules",
         "link_errors",
         "intent_time_by_device",
+        "reversed_time_control",
+        "cross_validate_threshold",
+        "location_similarity",
         "daily_conversion_by_device",
         "unlinked_posts",
         "cookie_account_matches",
