@@ -49,6 +49,7 @@ class Band:
 PLAUSIBLE = Band(0, 1200)
 CONTROL = Band(-605, -10)
 OBSERVED = Band.spanning([CONTROL, PLAUSIBLE])
+SAME_SECOND = Band(0, 0)
 
 
 class Evidence(NamedTuple):
@@ -95,6 +96,13 @@ class LinkModel(ABC):
         """The delays outside which a pair is judged as if its delay were unknown."""
         return self.time_band
 
+    @property
+    def bounded_band(self) -> Band:
+        """`link_band`, for work that cannot look beyond it. Refuses a model that would find links there."""
+        if self.distant_links:
+            raise ValueError(f"this job needs a limit on the delay, but {self} links pairs at any delay")
+        return self.link_band
+
     def accepts(self, evidence: Evidence = COMPARED) -> Column:
         return reaches(self.score(evidence), self.threshold)
 

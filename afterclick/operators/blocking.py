@@ -4,41 +4,96 @@ An article with s shares and p posts has s * p pairs, nearly all of them days ap
 popular article from swamping a job, and none of them loses a pair:
 
 * Records are joined on cells, an article and a stretch of time, so distant pairs are never formed.
-* The shares of a crowded cell are salted: dealt out over lanes, with its posts copied to each lane. A post row
-  then meets a bounded number of shares, so the bytes of a partition measure its work and Spark's adaptive skew
-  handling can split whatever is still too large.
+* Cells that are crowded with shares are salted (see `salting`). Anywhere else a post meets a bounded number of
+  shares, so bytes measure the work and Spark's adaptive skew handling splits a cell that is crowded with posts.
 * Where only counts are needed, the equal records of a busy article, one with a crowded cell, are merged before
   the join and their pairs are multiplied out.
+
+Each function that pairs records first runs a small job to look for crowded cells.
 """
 
 import operator
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from afterclick.concurrency import concurrently
 from afterclick.functions.numbers import floor_div
 from afterclick.functions.times import DAY, intent_time
 from afterclick.models import Band
 from afterclick.operators.records import Records
-from afterclick.sources.tables import small_table
+from afterclick.operators.reshaping import count_equal
+from afterclick.operators.salting import crowded_cells, deal_into_lanes
+from afterclick.session import shuffle_partitions
 from afterclick.sources.workspace import checkpoint
 
 BY_ARTICLE = ("page_url",)
 
-# With cells four bands long, only one post in four reaches into a second cell and is shuffled twice.
-BANDS_PER_CELL = 4
-SHARES_PER_LANE = 2_048
-SAMPLED_SHARES_PER_LANE = 16
-MOST_LANES = 16_384
-# The list of crowded cells is broadcast up to this length, at 20 bytes each, and joined by a shuffle beyond it.
-MOST_BROADCAST_CELLS = 200_000
-
 PRUNING_PERIOD = 30 * DAY
 MOST_PRUNING_PERIODS = 64
 
 
+@dataclass(frozen=True)
+class Blocking:
+    """Which pairs to form: those with equal, non-null `keys` and a delay inside `band`.
+
+    `also_delay` is a SQL expression over the posts that admits one more delay per post, however large. Without a
+    band every pair of a block is formed, unknown delays included.
+    """
+
+    band: Band | None
+    keys: Sequence[str] = BY_ARTICLE
+    also_delay: str | None = None
+    # With cells four bands long, only one post in four reaches into a second cell and is shuffled twice.
+    bands_per_cell: int = 4
+
+    def share_slot(self) -> Column:
+        """The stretch of time in which a share lies."""
+        return self._slot("share_time") if self.band else F.lit(0)
+
+    def post_slots(self) -> Column:
+        """One row for each stretch of time that can hold a post's partners."""
+        if self.band is None:
+            return F.lit(0)
+        delays = [self.band.hi, self.band.lo, f"nvl({self.also_delay or 'NULL'}, {self.band.lo})"]
+        return F.explode(F.array_distinct(F.array(*(self._slot(f"post_time - ({delay})") for delay in delays))))
+
+    def in_cells(self, shares: DataFrame, posts: DataFrame) -> Records:
+        """The records that can pair, each with its time `_slot` and the hashes `_block` and `_cell`."""
+
+        def place(records: DataFrame, time: str, slot: Column) -> DataFrame:
+            known = " AND ".join(f"{column} IS NOT NULL" for column in [*self.keys, *([time] if self.band else [])])
+            slotted = records.where(known).select("*", F.xxhash64(*self.keys).alias("_block"), slot.alias("_slot"))
+            return slotted.selectExpr("*", "xxhash64(_block, _slot) AS _cell")
+
+        return Records(place(shares, "share_time", self.share_slot()), place(posts, "post_time", self.post_slots()))
+
+    def join(self, shares: DataFrame, posts: DataFrame, lanes: Sequence[str] = ()) -> DataFrame:
+        # The hash leads the join keys because it sorts much faster than URLs that all begin alike.
+        cell = ["_cell", "_slot", *lanes]
+        pairs = shares.join(posts, [*cell, *self.keys]).drop(*cell, "_block")
+        pairs = pairs.withColumn("t_intent_time", intent_time("share_time", "post_time"))
+        if self.band is None:
+            return pairs
+        return pairs.where(self.band.holds() | F.expr(f"t_intent_time = {self.also_delay or 'NULL'}"))
+
+    def join_in_lanes(self, shares: DataFrame, posts: DataFrame, crowded_with_shares: DataFrame | None) -> DataFrame:
+        crowded_with_posts = crowded_cells(posts)
+        shares, posts = deal_into_lanes(shares, posts, crowded_with_shares, "_share_lane")
+        posts, shares = deal_into_lanes(posts, shares, crowded_with_posts, "_post_lane")
+        lanes = [lane for lane in ("_share_lane", "_post_lane") if lane in shares.columns]
+        # Lanes are much work in few bytes, so Spark must not coalesce them or join them where they were read.
+        tasks = shuffle_partitions(shares.sparkSession)
+        spread = (side.repartition(tasks, "_cell", "_slot", *lanes, *self.keys) for side in (shares, posts))
+        return self.join(*spread, lanes)
+
+    def _slot(self, time: str) -> Column:
+        return F.expr(f"({time}) div {self.bands_per_cell * self.band.width}")
+
+
 def block_pairs(
     shares: DataFrame,
     posts: DataFrame,
@@ -46,72 +101,41 @@ def block_pairs(
     keys: Sequence[str] = BY_ARTICLE,
     also_delay: str | None = None,
 ) -> DataFrame:
-    """One row per share and post with equal, non-null `keys` and a delay `t_intent_time` inside `band`.
-
-    `also_delay` is a SQL expression over the posts that admits one more delay per post, however large. Without
-    a band every pair of a block is listed, unknown delays included; to count those, see `census`.
-
-    The call runs one small job, which samples the shares to find crowded cells.
-    """
-    return _join_cells(shares, posts, band, keys, also_delay, _crowded_cells(shares, band, keys))
-
+    """One row per pair that `Blocking` admits, with the columns of both records and the delay `t_intent_time`."""
+    blocking = Blocking(band, keys, also_delay)
+    placed = blocking.in_cells(shares, posts)
+    crowded = crowded_cells(placed.shares)
+    return blocking.join(*placed) if crowded is None else blocking.join_in_lanes(*placed, crowded)
 
-def count_pairs(shares: DataFrame, posts: DataFrame, band: Band, also_delay: str | None = None) -> DataFrame:
-    """Like `block_pairs`, but a row stands for `pairs` pairs. Pass only the columns that the count needs."""
-    pairs, busy = pair_quiet_articles(shares, posts, band, also_delay)
-    return pairs if busy is None else pairs.unionByName(count_merged_pairs(*busy, band, also_delay=also_delay))
 
-
-def pair_quiet_articles(
-    shares: DataFrame, posts: DataFrame, band: Band, also_delay: str | None = None
-) -> tuple[DataFrame, Records | None]:
-    """The pairs of the articles without a crowded cell, each counting 1, and the records of the others, if any.
+def pair_quiet_articles(shares: DataFrame, posts: DataFrame, blocking: Blocking) -> tuple[DataFrame, Records | None]:
+    """The pairs of the articles without a crowded cell, each with `pairs` 1, and the records of the others, if any.
 
     Records of a quiet article hardly ever coincide, so merging them would cost a shuffle and gain nothing.
     """
-    crowded, busy = _crowded_cells(shares, band, BY_ARTICLE), None
+    placed, busy = blocking.in_cells(shares, posts), None
+    crowded = crowded_cells(placed.shares)
     if crowded is not None:
-        is_listed = F.xxhash64(*BY_ARTICLE) == F.col("_block")
+        is_listed = F.xxhash64(*blocking.keys) == F.col("_block")
         busy = Records(*(checkpoint(side.join(crowded, is_listed, "left_semi")) for side in (shares, posts)))
-        shares, posts = (side.join(crowded, is_listed, "left_anti") for side in (shares, posts))
-    pairs = _join_cells(shares, posts, band, BY_ARTICLE, also_delay, crowded=None)
-    return pairs.withColumn("pairs", F.expr("1L")), busy
+        placed = Records(*(side.join(crowded, "_block", "left_anti") for side in placed))
+    return blocking.join(*placed).withColumn("pairs", F.expr("1L")), busy
 
 
-def count_merged_pairs(
-    shares: DataFrame, posts: DataFrame, band: Band, keys: Sequence[str] = BY_ARTICLE, also_delay: str | None = None
-) -> DataFrame:
-    """Pair the distinct rows of both sides, and count each result as the product of their copies."""
-    shares, posts = checkpoint(count_equal(shares, "_shares")), count_equal(posts, "_posts")
-    pairs = block_pairs(shares, posts, band, keys, also_delay)
+def pair_merged_records(shares: DataFrame, posts: DataFrame, blocking: Blocking) -> DataFrame:
+    """Pair the distinct rows of both sides. Each result stands for the product of their copies in `pairs`."""
+    merged = concurrently(
+        shares.sparkSession,
+        lambda: checkpoint(count_equal(shares, "_shares")),
+        lambda: checkpoint(count_equal(posts, "_posts")),
+    )
+    # Here comparing costs more than shuffling, which short cells save.
+    blocking = replace(blocking, bands_per_cell=1)
+    placed = blocking.in_cells(*merged)
+    pairs = blocking.join_in_lanes(*placed, crowded_cells(placed.shares))
     return pairs.withColumn("pairs", F.expr("_shares * _posts")).drop("_shares", "_posts")
 
 
-def count_equal(records: DataFrame, name: str) -> DataFrame:
-    """The distinct rows, each with its number of copies under `name`."""
-    return records.groupBy(*records.columns).agg(F.count("*").alias(name))
-
-
-def block_sizes(shares: DataFrame, posts: DataFrame) -> DataFrame:
-    """The `pairs` of every article, by multiplication and with no time limit.
-
-    Columns other than the URL split an article further, so they should have few values.
-    """
-    blocks = count_equal(shares, "_shares").join(count_equal(posts, "_posts"), "page_url")
-    return blocks.withColumn("pairs", F.expr("_shares * _posts")).drop("_shares", "_posts")
-
-
-def share_slot(band: Band) -> Column:
-    """The stretch of time in which a share lies."""
-    return _slot("share_time", band)
-
-
-def reachable_slots(band: Band, also_delay: str | None = None) -> Column:
-    """The stretches of time, one or two and one more for `also_delay`, that can hold a post's partners."""
-    delays = [band.hi, band.lo, *([f"nvl({also_delay}, {band.lo})"] if also_delay else [])]
-    return F.array_distinct(F.array(*(_slot(f"post_time - ({delay})", band) for delay in delays)))
-
-
 def within_reach(time: str, partners: DataFrame, partner_time: str, band: Band | None) -> Column:
     """A filter on `time` that keeps at least every record that one of `partners` could pair with in `band`.
 
@@ -119,70 +143,9 @@ def within_reach(time: str, partners: DataFrame, partner_time: str, band: Band |
     """
     if band is None:
         return F.lit(True)
-    periods = _known(partners, partner_time).groupBy(floor_div(partner_time, PRUNING_PERIOD))
+    periods = partners.where(F.isnotnull(partner_time)).groupBy(floor_div(partner_time, PRUNING_PERIOD))
     spans = periods.agg(F.min(partner_time), F.max(partner_time)).take(MOST_PRUNING_PERIODS + 1)
     if len(spans) > MOST_PRUNING_PERIODS:
         return F.lit(True)
     reach = max(abs(band.lo), abs(band.hi))
     return reduce(operator.or_, (F.col(time).between(lo - reach, hi + reach) for _, lo, hi in spans), F.lit(False))
-
-
-def _slot(time: str, band: Band) -> Column:
-    return F.expr(f"({time}) div {BANDS_PER_CELL * band.width}")
-
-
-def _known(records: DataFrame, *columns: str) -> DataFrame:
-    return records.where(" AND ".join(f"{column} IS NOT NULL" for column in columns))
-
-
-def _in_cells(records: DataFrame, keys: Sequence[str], time: str, slot: Column | None) -> DataFrame:
-    """The records that can pair, with their `_slot` and the hash `_cell`. Without a slot, a block is one cell."""
-    slotted = records.withColumn("_slot", F.lit(0)) if slot is None else _known(records, time).withColumn("_slot", slot)
-    return _known(slotted, *keys).withColumn("_cell", F.xxhash64(*keys, "_slot"))
-
-
-def _crowded_cells(shares: DataFrame, band: Band | None, keys: Sequence[str]) -> DataFrame | None:
-    """Each `_cell` that needs several `_lanes`, with the hash of its `_block`; None if there is none.
-
-    A sample will do, because the answer only decides how the work is spread and never what the result is.
-    """
-    cells = _in_cells(shares, keys, "share_time", band and share_slot(band))
-    sample = cells.sample(SAMPLED_SHARES_PER_LANE / SHARES_PER_LANE, seed=0)
-    lanes = F.expr(f"int(least(ceil(count(*) / {SAMPLED_SHARES_PER_LANE}), {MOST_LANES})) AS _lanes")
-    crowded = sample.groupBy("_cell", F.xxhash64(*keys).alias("_block")).agg(lanes).where("_lanes > 2")
-    rows = crowded.take(MOST_BROADCAST_CELLS + 1)
-    if len(rows) > MOST_BROADCAST_CELLS:
-        return checkpoint(crowded)
-    return F.broadcast(small_table(shares.sparkSession, rows, crowded.schema)) if rows else None
-
-
-def _deal_into_lanes(shares: DataFrame, posts: DataFrame, crowded: DataFrame) -> Records:
-    own_lane = F.pmod(F.hash(*shares.columns), F.expr("nvl(_lanes, 1)"))
-    every_lane = F.expr("explode(sequence(0, nvl(_lanes, 1) - 1))")
-    return Records(
-        shares.join(crowded, "_cell", "left").select(*shares.columns, own_lane.alias("_lane")),
-        posts.join(crowded, "_cell", "left").select(*posts.columns, every_lane.alias("_lane")),
-    )
-
-
-def _join_cells(
-    shares: DataFrame,
-    posts: DataFrame,
-    band: Band | None,
-    keys: Sequence[str],
-    also_delay: str | None,
-    crowded: DataFrame | None,
-) -> DataFrame:
-    shares = _in_cells(shares, keys, "share_time", band and share_slot(band))
-    posts = _in_cells(posts, keys, "post_time", band and F.explode(reachable_slots(band, also_delay)))
-    # The hash leads the join keys because it sorts much faster than URLs that all begin alike.
-    cell = ["_cell", "_slot"]
-    if crowded is not None:
-        shares, posts = _deal_into_lanes(shares, posts, crowded)
-        # A broadcast join would leave all lanes of a cell in the task that read its records.
-        shares, cell = shares.hint("merge"), [*cell, "_lane"]
-    pairs = shares.join(posts, [*cell, *keys]).drop(*cell)
-    pairs = pairs.withColumn("t_intent_time", intent_time("share_time", "post_time"))
-    if band is None:
-        return pairs
-    return pairs.where(band.holds() | F.expr(f"t_intent_time = {also_delay}") if also_delay else band.holds())

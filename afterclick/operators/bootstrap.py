@@ -9,9 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from afterclick.models import COST, PROBABILISTIC, LinkModel
-from afterclick.operators.blocking import count_equal
 from afterclick.operators.evaluation import outcomes, tally_for
-from afterclick.operators.reshaping import for_each, with_empty_groups
+from afterclick.operators.reshaping import count_equal, for_each, with_empty_groups
 from afterclick.sources.workspace import checkpoint
 
 RESAMPLES = 2_000

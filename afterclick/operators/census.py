@@ -1,53 +1,74 @@
-"""Exact counts of pairs by their evidence, at a cost that follows the records rather than the pairs.
+"""Exact counts of pairs, at a cost that follows the records rather than the pairs.
 
-A tally has one row per combination of `t_intent_time`, `score_location`, `score_device`, `true_match` and
-`is_true`, with its number of `pairs`. Its size depends on the delays, not on the data, and every accuracy
-figure, threshold sweep and weight estimate can be read from it.
+A *tally* counts labelled pairs by `t_intent_time`, `score_location`, `score_device`, `true_match` and `is_true`.
+Its size depends on the delays, not on the data, and every accuracy figure, threshold sweep and weight estimate
+can be read from it.
 
-Much of the counting is by subtraction. Pairs far apart are all pairs less the close ones, and pairs that disagree
-in location are all pairs less those that agree. A row on the way to a tally can therefore have negative `pairs`;
-only sums mean anything.
+Much of the counting is by subtraction: pairs far apart are all pairs less the close ones, and pairs that disagree
+in location are all pairs less those that agree.
 """
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from afterclick.concurrency import concurrently
 from afterclick.functions.similarity import device_similarity
-from afterclick.models import Band
-from afterclick.operators.blocking import block_sizes, count_equal, count_merged_pairs, pair_quiet_articles
+from afterclick.models import Band, LinkModel
+from afterclick.operators.blocking import Blocking, pair_merged_records, pair_quiet_articles
 from afterclick.operators.containment import with_mentioned_cities
-from afterclick.operators.linking import PLANTED_DELAY, compare_pairs, label_pairs
+from afterclick.operators.linking import PLANTED_DELAY, compare_pairs, is_true_pair
+from afterclick.operators.records import Records
+from afterclick.operators.reshaping import aggregate_by_each, count_equal, stack
 
-TALLY_KEY = ("t_intent_time", "score_location", "score_device", "true_match", "is_true")
+EVIDENCE = ("t_intent_time", "score_location", "score_device")
 BY_ARTICLE_AND_CITY = ["page_url", "city"]
 
+Groups = Sequence[Column | str]
 
-def count_by_evidence(
-    shares: DataFrame, posts: DataFrame, band: Band, by: Sequence[str] = (), also_delay: str | None = None
+
+def count_pairs(shares: DataFrame, posts: DataFrame, blocking: Blocking, groups: Groups) -> DataFrame:
+    """The number of `pairs` in each of the `groups` that has any. Pass only the columns that the groups need.
+
+    Equal records of a busy article are merged, so the fewer columns they have, the less there is to join.
+    """
+    pairs, busy = pair_quiet_articles(shares, posts, blocking)
+    return _add_up([pairs] if busy is None else [pairs, pair_merged_records(*busy, blocking)], groups)
+
+
+def count_compared_pairs(
+    shares: DataFrame, posts: DataFrame, blocking: Blocking, groups: Groups, using: Sequence[str] = ()
 ) -> DataFrame:
-    """Signed counts of the compared pairs inside `band`, with their article, times, categories and the columns `by`.
+    """`count_pairs` for groups made from the `EVIDENCE`, URL, times, categories and the columns in `using`.
 
     A busy article is counted second by second: once without places, and once more within each city for the posts
     that mention it. A post then meets a few rows per second of the band, however many readers shared in it.
     """
-    shares = _narrow(shares, *by, "share_time", "share_category", "city")
-    posts = _narrow(posts, *by, "post_time", "post_category", "location")
-    pairs, busy = pair_quiet_articles(shares, posts, band, also_delay)
-    counts = compare_pairs(pairs).drop("city", "location")
-    if busy is None:
-        return counts
-    mentioning = with_mentioned_cities(busy.posts, busy.shares).drop("location")
-    everything = count_merged_pairs(busy.shares.drop("city"), busy.posts.drop("location"), band, also_delay=also_delay)
-    agreeing = count_merged_pairs(busy.shares, mentioning, band, BY_ARTICLE_AND_CITY, also_delay)
-    return counts.unionByName(_split_by_agreement(everything, agreeing))
-
-
-def count_close_pairs(shares: DataFrame, posts: DataFrame, band: Band, by: Sequence[str] = ()) -> DataFrame:
-    """`count_by_evidence` for labelled posts. It adds `is_true`, and takes in the true pairs outside the band."""
+    pairs, busy = pair_quiet_articles(*_evidence_only(shares, posts, using), blocking)
+    return _add_up([compare_pairs(pairs), *(_compare_busy_articles(busy, blocking, using) if busy else [])], groups)
+
+
+def count_links(shares: DataFrame, posts: DataFrame, model: LinkModel, views: Mapping[str, Sequence[str]]) -> DataFrame:
+    """The model's links counted per article and, in each named `view`, per combination of that view's columns."""
+    blocking = Blocking(model.bounded_band)
+    pairs, busy = pair_quiet_articles(shares, posts, blocking)
+    links = compare_pairs(pairs).where(model.accepts())
+    counts = [aggregate_by_each(links, "view", views, F.sum("pairs").alias("pairs"), within=["page_url"])]
+    for name, columns in views.items() if busy else ():
+        parts = [part.where(model.accepts()) for part in _compare_busy_articles(busy, blocking, columns)]
+        counts.append(_add_up(parts, ["page_url", *columns]).withColumn("view", F.lit(name)))
+    return stack(*counts)
+
+
+def count_labelled_pairs(
+    shares: DataFrame, posts: DataFrame, band: Band, groups: Groups, using: Sequence[str] = ()
+) -> DataFrame:
+    """`count_compared_pairs`, also by `is_true`, over the pairs inside `band` and the true pairs outside it."""
     posts = posts.withColumn("r_intent_time", F.expr(PLANTED_DELAY))
-    return label_pairs(count_by_evidence(shares, posts, band, [*by, "true_match", "r_intent_time"], "r_intent_time"))
+    blocking, using = Blocking(band, also_delay="r_intent_time"), [*using, "true_match", "r_intent_time"]
+    return count_compared_pairs(shares, posts, blocking, [*groups, is_true_pair()], using)
 
 
 def tally_close_pairs(shares: DataFrame, posts: DataFrame, band: Band, by: Sequence[str] = ()) -> DataFrame:
@@ -55,7 +76,7 @@ def tally_close_pairs(shares: DataFrame, posts: DataFrame, band: Band, by: Seque
 
     `by` names further columns of either side to split the counts by. To split by a place, pass a copy of it.
     """
-    return _add_up(count_close_pairs(shares, posts, band, by), by)
+    return count_labelled_pairs(shares, posts, band, [*by, *EVIDENCE, "true_match"], using=by)
 
 
 def tally_all_pairs(
@@ -68,42 +89,69 @@ def tally_all_pairs(
     """
     pooled = {"t_intent_time": F.lit(None).cast("long"), "is_true": F.lit(False)}
     if distant_agreements:
-        everything = _count_whatever_the_delay(shares, posts, by)
+        parts = _compare_whatever_the_delay(shares, posts, by)
     else:
-        everything = block_sizes(_narrow(shares, *by), _narrow(posts, *by, "true_match"))
+        parts = [_multiply(_narrow(shares, *by), count_equal(_narrow(posts, *by, "true_match"), "pairs"))]
         pooled |= {"score_location": F.lit(0), "score_device": F.lit(0)}
-    moves = _move_from(tally_close_pairs(shares, posts, band, by), pooled)
-    return _add_up(moves.unionByName(everything.withColumns(pooled).select(moves.columns)), by)
+    parts = [_move_from(tally_close_pairs(shares, posts, band, by), pooled), *(p.withColumns(pooled) for p in parts)]
+    groups = [*by, *EVIDENCE, "true_match", "is_true"]
+    return _add_up([stack(*(part.select(*groups, "pairs") for part in parts))], groups)
+
+
+def _compare_busy_articles(busy: Records, blocking: Blocking, using: Sequence[str]) -> list[DataFrame]:
+    shares, posts = _evidence_only(*busy, using)
+    mentioning = with_mentioned_cities(posts, shares).drop("location")
+    everything, agreeing = concurrently(
+        shares.sparkSession,
+        lambda: pair_merged_records(shares.drop("city"), posts.drop("location"), blocking),
+        lambda: pair_merged_records(shares, mentioning, replace(blocking, keys=BY_ARTICLE_AND_CITY)),
+    )
+    return _by_agreement(everything, agreeing)
 
 
-def _count_whatever_the_delay(shares: DataFrame, posts: DataFrame, by: Sequence[str]) -> DataFrame:
+def _compare_whatever_the_delay(shares: DataFrame, posts: DataFrame, by: Sequence[str]) -> list[DataFrame]:
     shares = _narrow(shares, *by, "share_category", "city")
     posts = _narrow(posts, *by, "post_category", "true_match", "location")
-    mentioning = with_mentioned_cities(count_equal(posts, "posts"), shares, locations=posts)
-    agreeing = count_equal(shares, "shares").join(mentioning, BY_ARTICLE_AND_CITY)
-    everything = block_sizes(shares.drop("city"), posts.drop("location"))
-    return _split_by_agreement(everything, agreeing.withColumn("pairs", F.expr("shares * posts")))
+    everything = _multiply(shares.drop("city"), count_equal(posts.drop("location"), "pairs"))
+    mentioning = with_mentioned_cities(count_equal(posts, "pairs"), shares, locations=posts)
+    per_city = _add_up([mentioning], mentioning.drop("location", "pairs").columns)
+    return _by_agreement(everything, _multiply(shares, per_city, BY_ARTICLE_AND_CITY))
 
 
-def _split_by_agreement(everything: DataFrame, agreeing: DataFrame) -> DataFrame:
-    """Compared counts, from the counts of all pairs and of those among them that agree in location."""
+def _multiply(shares: DataFrame, counted_posts: DataFrame, keys: str | list[str] = "page_url") -> DataFrame:
+    """Pairs with no time limit, as products of counts. Apart from the keys, the columns must have few values."""
+    blocks = count_equal(shares, "_shares").join(counted_posts, keys)
+    return blocks.withColumn("pairs", F.expr("_shares * pairs")).drop("_shares")
+
+
+def _by_agreement(everything: DataFrame, agreeing: DataFrame) -> list[DataFrame]:
+    """Signed counts of compared pairs, from those of all pairs and of the ones that agree in location."""
     disagrees = {"score_location": F.lit(0)}
-    moves = _move_from(agreeing.select(*everything.columns, F.lit(1).alias("score_location")), disagrees)
-    counts = everything.withColumns(disagrees).unionByName(moves)
-    return counts.withColumn("score_device", device_similarity("share_category", "post_category"))
+    parts = everything.withColumns(disagrees), _move_from(agreeing.withColumn("score_location", F.lit(1)), disagrees)
+    return [part.withColumn("score_device", device_similarity("share_category", "post_category")) for part in parts]
 
 
 def _move_from(counts: DataFrame, origin: Mapping[str, Column]) -> DataFrame:
     """Each count twice: as it is, and negated with the values of `origin`, where its pairs were also counted."""
-    credit = F.struct(*origin, "pairs")
-    debit = F.struct(*(value.alias(name) for name, value in origin.items()), F.expr("-pairs AS pairs"))
-    unchanged = [column for column in counts.columns if column not in (*origin, "pairs")]
-    return counts.select(*unchanged, F.inline(F.array(credit, debit)))
+    signed = counts.withColumn("_sign", F.expr("explode(array(1, -1))"))
+    moved = {name: F.when(F.expr("_sign < 0"), value).otherwise(F.col(name)) for name, value in origin.items()}
+    return signed.withColumns({**moved, "pairs": F.expr("_sign * pairs")}).drop("_sign")
+
+
+def _evidence_only(shares: DataFrame, posts: DataFrame, using: Sequence[str]) -> Records:
+    return Records(
+        _narrow(shares, *using, "share_time", "share_category", "city"),
+        _narrow(posts, *using, "post_time", "post_category", "location"),
+    )
 
 
 def _narrow(records: DataFrame, *wanted: str) -> DataFrame:
     return records.select([column for column in records.columns if column in ("page_url", *wanted)])
 
 
-def _add_up(counts: DataFrame, by: Sequence[str]) -> DataFrame:
-    return counts.groupBy(*by, *TALLY_KEY).agg(F.sum("pairs").alias("pairs")).where("pairs > 0")
+def _add_up(parts: Sequence[DataFrame], groups: Groups) -> DataFrame:
+    """Sum signed counts. Each part is summed on its own first, inside the loop of the join that produces it."""
+    sums = [part.groupBy(*groups).agg(F.sum("pairs").alias("pairs")) for part in parts]
+    if len(sums) > 1:
+        return _add_up([stack(*sums)], sums[0].drop("pairs").columns)
+    return sums[0].where("pairs > 0")

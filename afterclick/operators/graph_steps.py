@@ -4,6 +4,8 @@ import heapq
 import sys
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import compress, count
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -73,45 +75,73 @@ def keep_first_claims(links: pd.DataFrame) -> pd.DataFrame:
     return links.iloc[kept]
 
 
-def assign_best_total(links: pd.DataFrame) -> pd.DataFrame:
-    """The one-to-one links with the greatest total score, each with the dual `price` of its share.
+class _Claim(NamedTuple):
+    """A post's link to a share. A post that gives up and goes without claims the share None."""
 
-    This is the Hungarian method on a sparse graph. Posts enter one by one along the cheapest chain of
-    reassignments, which ends at a free share or with some post giving up its share for none.
-    """
-    options = defaultdict(list)
-    for row, (post, share, score) in enumerate(zip(*(links[c].tolist() for c in ("post_id", "rn", "score_cents")))):
-        options[post].append((share, score, row))
-    price, holder, holding = defaultdict(int), {}, {}
-    free, give_up, taken = range(3)
+    post: int
+    share: int | None
+    score: int = 0
+    row: int = -1
+
+
+class _Assignment:
+    """The Hungarian method on a sparse graph. Each share has a price, and no post prefers another at that price."""
+
+    FREE, GIVE_UP, TAKEN = range(3)
+
+    def __init__(self, links: pd.DataFrame) -> None:
+        claims = list(map(_Claim, links.post_id.tolist(), links.rn.tolist(), links.score_cents.tolist(), count()))
+        self.options = defaultdict(list)
+        for claim in claims:
+            self.options[claim.post].append(claim)
+        self.price = dict(zip(links.rn.tolist(), links.price.tolist()))
+        self.taken = set(links.rn[links.taken].tolist())
+        self.holder = {claim.share: claim for claim in compress(claims, links.held.tolist())}
+        self.holding = {claim.post: share for share, claim in self.holder.items()}
 
-    for newcomer in options:
+    def place(self, newcomer: int) -> bool:
+        """Let a post in along the cheapest chain of moves. False if that chain may lead out of this slice."""
         frontier, reached, post, base = [], {}, newcomer, 0
         while True:
-            heapq.heappush(frontier, (base, give_up, len(reached), None, post, 0, 0))
-            for share, score, row in options[post]:
-                if share not in reached:
-                    kind = taken if share in holder else free
-                    heapq.heappush(frontier, (base + price[share] - score, kind, len(reached), share, post, score, row))
-            while frontier[0][3] in reached:
+            heapq.heappush(frontier, (base, self.GIVE_UP, len(reached), _Claim(post, None)))
+            for claim in self.options[post]:
+                if claim.share not in reached:
+                    kind = self.TAKEN if claim.share in self.taken else self.FREE
+                    heapq.heappush(frontier, (base + self.price[claim.share] - claim.score, kind, len(reached), claim))
+            while frontier[0][-1].share in reached:
                 heapq.heappop(frontier)
-            cost, kind, _, share, *claim = heapq.heappop(frontier)
-            reached[share] = cost, claim
-            if kind != taken:
+            cost, kind, _, claim = heapq.heappop(frontier)
+            if kind != self.TAKEN:
                 break
-            post, score, _ = holder[share]
-            base = cost + score - price[share]
+            if claim.share not in self.holder:
+                return False
+            reached[claim.share], displaced = (cost, claim), self.holder[claim.share]
+            post, base = displaced.post, cost + displaced.score - self.price[claim.share]
 
-        for passed, (cost_there, _) in reached.items():
-            price[passed] += cost - cost_there
+        for share, (cost_there, _) in reached.items():
+            self.price[share] += cost - cost_there
         while True:
-            holder[share] = claim = reached[share][1]
-            holding[claim[0]], share = share, holding.get(claim[0])
-            if claim[0] == newcomer:
-                break
+            vacated, self.holding[claim.post] = self.holding.get(claim.post), claim.share
+            if claim.share is not None:
+                self.holder[claim.share] = claim
+                self.taken.add(claim.share)
+            if claim.post == newcomer:
+                return True
+            _, claim = reached[vacated]
+
 
-    holder.pop(None, None)
-    return links.iloc[[row for _, _, row in holder.values()]].assign(price=[price[share] for share in holder])
+def place_waiting_posts(links: pd.DataFrame) -> pd.DataFrame:
+    """Extend an optimal assignment by the posts marked `waiting`, as far as this slice can tell.
+
+    A link says whether it is `held`, whether its share is `taken` in any slice, and that share's `price`. The
+    result has the links now held with their prices, and one `waiting` link for each post that is still undecided.
+    """
+    links = links.sort_values(["post_time", "post_id", "rn"], ignore_index=True)
+    assignment = _Assignment(links)
+    undecided = [post for post in links.post_id[links.waiting].unique().tolist() if not assignment.place(post)]
+    claims = [*assignment.holder.values(), *(assignment.options[post][0] for post in undecided)]
+    result = links.iloc[[claim.row for claim in claims]]
+    return result.assign(price=result.rn.map(assignment.price), waiting=result.post_id.isin(undecided))
 
 
 def relax_routes(arcs: pd.DataFrame, routes: pd.DataFrame) -> pd.DataFrame:

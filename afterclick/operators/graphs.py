@@ -75,7 +75,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
 
 def with_components(ties: DataFrame, left: str, right: str, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """Add the `component` of each tie between a `left` and a `right` id. It is one of the component's left ids."""
-    anchors = ties.groupBy(right).agg(F.min(left).alias("node"))
+    anchors = checkpoint(ties.groupBy(right).agg(F.min(left).alias("node")))
     anchored = ties.join(anchors, right)
     components = connected_components(anchored.select("node", F.col(left).alias("neighbour")), edges_per_task)
     labelled = anchored.join(components, "node", "left")

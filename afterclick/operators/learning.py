@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from afterclick.models import COST, PLAUSIBLE
-from afterclick.operators.blocking import block_pairs, count_equal
+from afterclick.operators.blocking import block_pairs
 from afterclick.operators.linking import compare_pairs, label_pairs
+from afterclick.operators.reshaping import count_equal
 from afterclick.operators.synthesis import GENERIC_LOCATION
 from afterclick.sources.workspace import checkpoint
 

@@ -44,15 +44,20 @@ def classify_pairs(scored: DataFrame, model: LinkModel, name: str = "linked") ->
     return scored.withColumn(name, reaches(model.score_name, model.threshold))
 
 
-def label_pairs(pairs: DataFrame, by: str = "delay") -> DataFrame:
-    """Add `is_true`: whether the post came from this very share.
+def is_true_pair(by: str = "delay") -> Column:
+    """Whether a labelled post came from this very share.
 
     By 'delay', that is any share of the article made exactly the planted delay earlier. By 'id', it is the
     share named in `source_rn`, which only generated datasets have.
     """
     if by not in TRUTH_BY:
         raise ValueError(f"pairs are labelled by one of {sorted(TRUTH_BY)}, not by {by!r}")
-    return pairs.withColumn("is_true", F.expr(f"({TRUTH_BY[by]}) IS TRUE"))
+    return F.expr(f"({TRUTH_BY[by]}) IS TRUE AS is_true")
+
+
+def label_pairs(pairs: DataFrame, by: str = "delay") -> DataFrame:
+    """Add `is_true` to pairs of labelled records."""
+    return pairs.select("*", is_true_pair(by))
 
 
 def link(shares: DataFrame, posts: DataFrame, model: LinkModel = COST) -> DataFrame:

@@ -54,16 +54,13 @@ def greedy_one_to_one(links: DataFrame, edges_per_task: int = EDGES_PER_TASK) ->
 
 def optimal_one_to_one(links: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """The links with the greatest total score in which no share and no post occurs twice."""
-    links = links.select(*LINK_COLUMNS, "post_time", score_cents())
+    unassigned = map(F.expr, ["0L AS price", "false AS held", "false AS taken", "true AS waiting"])
+    links = links.select(*LINK_COLUMNS, "post_time", score_cents(), *unassigned)
     across_tasks = partial(_optimal_across_tasks, edges_per_task=edges_per_task)
-    chosen = solve_per_article(links, graph_steps.assign_best_total, _priced(links), across_tasks, edges_per_task)
+    chosen = solve_per_article(links, graph_steps.place_waiting_posts, links.schema, across_tasks, edges_per_task)
     return chosen.select(LINK_COLUMNS)
 
 
-def _priced(links: DataFrame):
-    return links.withColumn("price", F.col("score_cents")).schema
-
-
 def _slice_by_time(links: DataFrame, edges_per_task: int) -> DataFrame:
     """Cut links into equal slices. Rivals are at most minutes apart, so few of them end up in different slices."""
     numbered = row_index(links, [F.xxhash64("page_url"), "post_time", "post_id", "rn"], "slice").rows
@@ -98,28 +95,49 @@ def _mark_outranked(sliced: DataFrame) -> DataFrame:
 
 
 def _optimal_across_tasks(links: DataFrame, edges_per_task: int) -> DataFrame:
-    """Solve each slice alone, then find new places for the posts that lost a share to another slice.
+    """Place posts within slices, then within slices shifted by half, and any that remain by a search across all.
 
-    A share that several slices chose goes to the one that prices it highest. The links held are then optimal
-    for all posts but the waiting ones, and `_place_waiting_posts` keeps them so.
+    After every step the links held are optimal for all posts but the waiting ones.
     """
-    links = _slice_by_time(links, edges_per_task)
-    # A post takes all its links to its first slice. One with too many for any slice waits from the start.
+    links = _slice_by_time(links, edges_per_task // 2)
+    # A post takes all its links to its first half-slice. One with too many for any task waits for the last step.
     home = F.when(F.count("*") <= edges_per_task, F.min("slice")).alias("home")
     homes = checkpoint(links.groupBy("post_id").agg(home))
-    housed = links.join(homes.where("home IS NOT NULL"), "post_id")
-    offers = checkpoint(housed.groupBy("home").applyInPandas(graph_steps.assign_best_total, _priced(housed)))
+    housed = checkpoint(links.join(homes.where("home IS NOT NULL"), "post_id"))
+
+    held, waiting = _place_within_slices(housed, whole_div("home", 2))
+    if not waiting.isEmpty():
+        held, waiting = _place_within_slices(_with_assignment(housed, held, waiting), whole_div(F.col("home") + 1, 2))
+    held, waiting = held.select(links.columns), waiting.union(homes.where("home IS NULL").select("post_id"))
+    while not waiting.isEmpty():
+        held, waiting = _place_across_slices(links, held, waiting)
+    return held
+
 
+def _place_within_slices(links: DataFrame, task: Column) -> tuple[DataFrame, DataFrame]:
+    """The links now held and the posts that wait. A share that two tasks chose goes to the higher price."""
+    offers = checkpoint(links.groupBy(task).applyInPandas(graph_steps.place_waiting_posts, links.schema))
     winner = F.max_by(F.struct(*links.columns), F.struct("price", "post_id")).alias("link")
-    held = checkpoint(offers.groupBy("rn").agg(winner).select("link.*"))
-    outbid = offers.join(held, "post_id", "left_anti")
-    waiting = outbid.select("post_id").union(homes.where("home IS NULL").select("post_id"))
-    while not (waiting := checkpoint(waiting)).isEmpty():
-        held, waiting = _place_waiting_posts(links, held, waiting)
-    return held
+    held = checkpoint(offers.where("NOT waiting").groupBy("rn").agg(winner).select("link.*"))
+    return held, checkpoint(offers.join(held, "post_id", "left_anti").select("post_id"))
+
+
+def _with_assignment(links: DataFrame, held: DataFrame, waiting: DataFrame) -> DataFrame:
+    state = {
+        "price": "nvl(paid, 0)",
+        "held": "holder <=> post_id",
+        "taken": "holder IS NOT NULL",
+        "waiting": "waits IS NOT NULL",
+    }
+    return (
+        links.join(held.selectExpr("rn", "post_id AS holder", "price AS paid"), "rn", "left")
+        .join(waiting.selectExpr("post_id", "true AS waits"), "post_id", "left")
+        .withColumns({name: F.expr(value) for name, value in state.items()})
+        .select(links.columns)
+    )
 
 
-def _place_waiting_posts(links: DataFrame, held: DataFrame, waiting: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _place_across_slices(links: DataFrame, held: DataFrame, waiting: DataFrame) -> tuple[DataFrame, DataFrame]:
     """One pass of shortest augmenting paths. Returns the links now held and the posts that still wait.
 
     A held share is freed by moving its post to another share, which may have to be freed in turn, or by dropping
@@ -143,4 +161,4 @@ def _place_waiting_posts(links: DataFrame, held: DataFrame, waiting: DataFrame)
     staying = held.join(vacated.toDF("rn"), "rn", "left_anti")
     moved = chains.join(vacated, "node", "left_semi").select(links.columns)
     still_waiting = wishes.join(granted, "post_id", "left_anti").select("post_id")
-    return checkpoint(staying.unionByName(moved).unionByName(granted)), still_waiting
+    return checkpoint(staying.unionByName(moved).unionByName(granted)), checkpoint(still_waiting)

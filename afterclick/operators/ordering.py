@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from afterclick.functions.numbers import as_column
+from afterclick.session import shuffle_partitions
 from afterclick.sources.tables import small_table
 from afterclick.sources.workspace import checkpoint
 
@@ -65,7 +66,7 @@ def running_totals(
         .repartitionByRange(*sort_key)
         .withColumn("_range", F.spark_partition_id())
         # The window would otherwise hash the ranges, and put several of a large group into one task.
-        .repartitionById(int(table.sparkSession.conf.get("spark.sql.shuffle.partitions")), "_range")
+        .repartitionById(shuffle_partitions(table.sparkSession), "_range")
     )
     window = Window.partitionBy("_group", "_range", *groups).orderBy(*order)
     so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)

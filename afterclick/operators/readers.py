@@ -4,17 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from afterclick.models import COST
-from afterclick.operators.blocking import count_pairs
+from afterclick.operators.census import count_links
 from afterclick.operators.graphs import EDGES_PER_TASK, with_components
-from afterclick.operators.linking import compare_pairs
 from afterclick.operators.reshaping import for_each
 from afterclick.sources.workspace import checkpoint
 
 
 def reader_ties(shares: DataFrame, posts: DataFrame, least_articles: int = 2) -> DataFrame:
     """Each `cookie` and `account` that are linked on several articles. A single article could be coincidence."""
-    shares, posts = shares.where("cookie != ''").drop("rn"), posts.where("account != ''").drop("post_id")
-    links = compare_pairs(count_pairs(shares, posts, COST.link_band)).where(COST.accepts())
+    shares, posts = shares.where("cookie != ''"), posts.where("account != ''")
+    links = count_links(shares, posts, COST, {"reader": ["cookie", "account", "share_time"]})
     ties = links.groupBy("cookie", "account").agg(
         F.count_distinct("page_url").alias("articles"),
         F.sum("pairs").alias("links"),

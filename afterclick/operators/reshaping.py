@@ -45,6 +45,11 @@ def with_empty_groups(table: DataFrame, groups: Iterable[Sequence], schema: str)
     return stack(table, small_table(table.sparkSession, groups, schema))
 
 
+def count_equal(table: DataFrame, name: str) -> DataFrame:
+    """The distinct rows, each with its number of copies under `name`."""
+    return table.groupBy(*table.columns).agg(F.count("*").alias(name))
+
+
 def row_counts(table: DataFrame, name: str = "rows", **conditions: Column) -> DataFrame:
     """One row with the table's row count and, from the same pass, the count that meets each condition."""
     counts = (F.count_if(condition).alias(label) for label, condition in conditions.items())

@@ -11,7 +11,7 @@ from afterclick.jobs.linking import evaluate_dataset
 from afterclick.models import COST, PLAUSIBLE, PROBABILISTIC
 from afterclick.operators.blocking import block_pairs
 from afterclick.operators.bootstrap import f1_intervals
-from afterclick.operators.census import count_close_pairs
+from afterclick.operators.census import count_labelled_pairs
 from afterclick.operators.evaluation import outcomes, ranking_measures, sweep_thresholds
 from afterclick.operators.linking import PLANTED_DELAY, compare_pairs, label_pairs
 from afterclick.operators.reshaping import stack
@@ -74,10 +74,10 @@ FROM sweep GROUP BY classifier
 def metrics_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cost-based accuracy by article popularity (digits in its share count) and device. -1 marks a subtotal."""
     shares, posts = read_labelled(spark, data_dir)
-    close = count_close_pairs(shares, posts, COST.link_band)
+    groups = ["page_url", "share_category", COST.accepts().alias("linked")]
     cells = (
         stack(
-            close.select("page_url", "share_category", "is_true", "pairs", COST.accepts().alias("linked")),
+            count_labelled_pairs(shares, posts, COST.link_band, groups),
             shares.selectExpr("page_url", "share_category", "1 AS share"),
             posts.selectExpr("page_url", "1 AS post"),
         )
@@ -148,12 +148,10 @@ def true_share_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     shares, posts = read_labelled(spark, data_dir)
     posts = posts.where("true_match")
-    candidates = count_close_pairs(shares, posts, PLAUSIBLE, by=["post_id"]).where(PLAUSIBLE.holds())
-    levels = (
-        stack(candidates.select("post_id", "is_true", "pairs", COST.score().alias("score")), posts.select("post_id"))
-        .groupBy("post_id", "is_true", "score")
-        .agg(F.sum("pairs").alias("pairs"))
-        .selectExpr("*", "max(if(is_true AND pairs > 0, score, NULL)) OVER (PARTITION BY post_id) AS true_score")
+    findable = posts.where(PLAUSIBLE.holds("r_intent_time"))
+    levels = count_labelled_pairs(shares, findable, PLAUSIBLE, ["post_id", COST.score().alias("score")], ["post_id"])
+    levels = stack(levels, posts.select("post_id")).selectExpr(
+        "*", "max(if(is_true, score, NULL)) OVER (PARTITION BY post_id) AS true_score"
     )
     ahead = total("pairs", F.expr("NOT is_true AND score >= true_score"))
     share_rank = F.when(F.count("true_score") > 0, ahead + 1).otherwise(0).alias("share_rank")

@@ -7,11 +7,11 @@ from afterclick.functions.numbers import total
 from afterclick.functions.times import utc_day
 from afterclick.jobs.inputs import read_logs
 from afterclick.models import COST
-from afterclick.operators.census import count_by_evidence
-from afterclick.operators.linking import link
+from afterclick.operators.blocking import Blocking
+from afterclick.operators.census import count_compared_pairs, count_links
 from afterclick.operators.readers import cluster_readers, mark_best_account, reader_ties
 from afterclick.operators.records import logged_posts, logged_shares
-from afterclick.operators.reshaping import aggregate_by_each, stack
+from afterclick.operators.reshaping import stack
 from afterclick.operators.sketches import audience_sketches, estimate_audience
 from afterclick.plans import common_sql as sql
 from afterclick.sources.schemas import RAW_POSTS, RAW_SHARES
@@ -26,7 +26,7 @@ def article_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     shares, posts = read_logs(spark, data_dir)
     views = {"share": ["rn"], "post": ["post_id"], "delay": ["t_intent_time"]}
-    linked = aggregate_by_each(link(shares, posts), "view", views, F.count("*").alias("links"), within=["page_url"])
+    linked = count_links(shares, posts, COST, views)
     counted = {"shares": "share", "posts": "post", "linked_shares": "rn", "linked_posts": "post_id"}
     by_delay = (
         stack(shares.selectExpr("page_url", "1 AS share"), posts.selectExpr("page_url", "1 AS post"), linked)
@@ -34,7 +34,7 @@ def article_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("page_url", "t_intent_time")
         .agg(
             *(F.count(column).alias(name) for name, column in counted.items()),
-            total("links", F.col("view") == "delay").alias("links"),
+            total("pairs", F.col("view") == "delay").alias("links"),
         )
     )
     article = Window.partitionBy("page_url")
@@ -71,8 +71,7 @@ def daily_conversion_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day and device, the rate at which presses become posts, on that day and over the last seven."""
     shares, posts = read_logs(spark, data_dir)
     shares = shares.where("share_time IS NOT NULL")
-    links = count_by_evidence(shares, posts, COST.link_band, by=["rn"]).where(COST.accepts())
-    linked = links.groupBy("rn", "share_time", "share_category").agg(F.sum("pairs").alias("links")).where("links > 0")
+    linked = count_links(shares, posts, COST, {"share": ["rn", "share_time", "share_category"]})
     days = (
         stack(shares.selectExpr("share_time", "share_category", "1 AS share"), linked)
         .groupBy(utc_day("share_time").alias("share_day"), F.col("share_category").alias("category"))
@@ -103,9 +102,9 @@ FROM days WINDOW seven AS (PARTITION BY category ORDER BY share_day RANGE INTERV
 def unlinked_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The posts that no press explains, each with the first reason that applies."""
     shares, posts = read_logs(spark, data_dir)
-    pairs = count_by_evidence(shares, posts, COST.link_band, by=["post_id"])
-    verdicts = pairs.groupBy("post_id").agg((total("pairs", COST.accepts()) > 0).alias("linked"))
-    # Stored, this side comes straight from a shuffle, which Spark needs in order to split a popular URL's posts.
+    groups = ["post_id", COST.accepts().alias("linked")]
+    pairs = count_compared_pairs(shares, posts, Blocking(COST.link_band), groups, using=["post_id"])
+    verdicts = pairs.groupBy("post_id").agg(F.bool_or("linked").alias("linked"))
     shared_urls = checkpoint(shares.select("page_url").distinct()).withColumn("shared", F.lit(True))
     reason = (
         F.when(F.isnull("page_url") | F.isnull("post_time"), "incomplete")

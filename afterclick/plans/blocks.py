@@ -9,7 +9,7 @@ from afterclick.functions.times import DAY
 from afterclick.jobs.generation import build_pair_table
 from afterclick.jobs.inputs import log_paths, read_labelled, read_logs
 from afterclick.models import COST, PLAUSIBLE
-from afterclick.operators.census import count_close_pairs
+from afterclick.operators.census import count_labelled_pairs
 from afterclick.operators.linking import compare_pairs
 from afterclick.operators.pair_sampling import delay_percentiles, sample_pairs
 from afterclick.operators.records import logged_posts, logged_shares
@@ -71,8 +71,8 @@ def compare_blocking_schemes(spark: SparkSession, data_dir: str) -> DataFrame:
     # The other two are time bands. One join gives their candidates, and the true pairs for all five.
     bands = {"url_1200": PLAUSIBLE.holds(), "url_300": COST.time_band.holds()}
     keeps = {scheme: key == post_keys[scheme] for scheme, key in share_keys.items()} | bands
-    close = count_close_pairs(shares, posts, PLAUSIBLE)
-    close = close.select("pairs", "is_true", for_each("scheme", keeps, "kept")).where("kept")
+    close = count_labelled_pairs(shares, posts, PLAUSIBLE, [kept.alias(scheme) for scheme, kept in keeps.items()])
+    close = close.unpivot(["pairs", "is_true"], list(keeps), "scheme", "kept").where("kept")
     close = close.withColumn("candidates", F.when(close.scheme.isin(*bands), close.pairs))
 
     counts = with_empty_groups(stack(products, close), [(scheme,) for scheme in keeps], "scheme string")

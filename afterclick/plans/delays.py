@@ -10,8 +10,8 @@ from afterclick.functions.numbers import total
 from afterclick.functions.times import utc_month
 from afterclick.jobs.inputs import read_logs
 from afterclick.models import CONTROL, COST, OBSERVED, PLAUSIBLE, PROBABILISTIC, Band, Evidence
-from afterclick.operators.blocking import count_pairs
-from afterclick.operators.census import count_by_evidence
+from afterclick.operators.blocking import Blocking
+from afterclick.operators.census import EVIDENCE, count_compared_pairs, count_pairs
 from afterclick.operators.delays import (
     DelayProfile,
     denoise_histogram,
@@ -84,15 +84,15 @@ FROM points JOIN amplitudes USING (half_life) GROUP BY ALL ORDER BY squared_erro
 """
 
 
-def _observed_pairs(spark: SparkSession, data_dir: str, *share_columns: str) -> DataFrame:
+def _count_observed(spark: SparkSession, data_dir: str, *groups: Column | str) -> DataFrame:
     shares, posts = read_logs(spark, data_dir)
-    shares, posts = shares.select("page_url", "share_time", *share_columns), posts.select("page_url", "post_time")
-    return count_pairs(shares, posts, OBSERVED)
+    shares, posts = shares.select("page_url", "share_time", "share_category"), posts.select("page_url", "post_time")
+    return count_pairs(shares, posts, Blocking(OBSERVED), groups)
 
 
 def intent_time_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
     """The denoised delay histogram of each kind of sharing device."""
-    pairs = _observed_pairs(spark, data_dir, "share_category").withColumnRenamed("share_category", "category")
+    pairs = _count_observed(spark, data_dir, F.col("share_category").alias("category"), "t_intent_time")
     return denoise_histogram(intent_histogram(pairs, ["category"], "pairs"), ["category"]).selectExpr(
         "category", "bucket", "n", "noise_floor", "reduced", "try_divide(hi, matches) AS cumulative_fraction"
     )
@@ -107,7 +107,7 @@ FROM histogram
 
 def intent_time_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month by month, whether the delays of real matches still fit within the classifiers' time limits."""
-    pairs = _observed_pairs(spark, data_dir).withColumn("month_start", utc_month("share_time"))
+    pairs = _count_observed(spark, data_dir, utc_month("share_time").alias("month_start"), "t_intent_time")
     histogram = denoise_histogram(intent_histogram(pairs, ["month_start"], "pairs"), ["month_start"])
 
     def percentile(percent: int) -> Column:
@@ -137,9 +137,10 @@ FROM histogram GROUP BY grp, noise_floor, matches
 
 def article_excess_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per article, how many plausible pairs there are beyond what its control pairs predict."""
-    articles = _observed_pairs(spark, data_dir).groupBy("page_url").agg(
-        total("pairs", PLAUSIBLE.holds()).alias("plausible_pairs"),
-        total("pairs", CONTROL.holds()).alias("control_pairs"),
+    bands = PLAUSIBLE.holds().alias("plausible"), CONTROL.holds().alias("control")
+    pairs = _count_observed(spark, data_dir, "page_url", *bands)
+    articles = pairs.groupBy("page_url").agg(
+        total("pairs", pairs.plausible).alias("plausible_pairs"), total("pairs", pairs.control).alias("control_pairs")
     )
     expected = articles.control_pairs.cast("double") * PLAUSIBLE.width / CONTROL.width
     return articles.where("plausible_pairs > 0 OR control_pairs > 0").withColumns(
@@ -167,7 +168,8 @@ def device_client_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     shares = shares.select("page_url", "share_time", "share_category")
     posts = posts.select("page_url", "post_time", "post_category")
     near, control = PROBABILISTIC.time_band, _mirrored(PROBABILISTIC.time_band)
-    pairs = count_pairs(shares, posts, Band.spanning([near, control]))
+    groups = ["share_category", "post_category", "t_intent_time"]
+    pairs = count_pairs(shares, posts, Blocking(Band.spanning([near, control])), groups)
     return (
         with_empty_groups(pairs, product(SHARE_CATEGORIES, POST_CATEGORIES), "share_category int, post_category int")
         .groupBy("share_category", "post_category")
@@ -192,8 +194,8 @@ SELECT *, excess / nullif(sum(excess) OVER (PARTITION BY share_category), 0) AS
 
 def reversed_time_control(spark: SparkSession, data_dir: str) -> DataFrame:
     """The precision of production links, estimated by applying the same rule to impossible, negative delays."""
-    pairs = count_by_evidence(*read_logs(spark, data_dir), Band.spanning([COST.link_band, _mirrored(COST.link_band)]))
-    levels = pairs.groupBy("t_intent_time", "score_location", "score_device").agg(F.sum("pairs").alias("pairs"))
+    both_ways = Blocking(Band.spanning([COST.link_band, _mirrored(COST.link_band)]))
+    levels = count_compared_pairs(*read_logs(spark, data_dir), both_ways, EVIDENCE)
     backwards = Evidence(delay=CONTROL.hi + COST.link_band.lo - F.col("t_intent_time"))
     return (
         with_empty_groups(levels.select("*", agreements()), [(0,), (1,), (2,)], "agreements int")

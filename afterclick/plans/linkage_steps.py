@@ -8,7 +8,7 @@ from afterclick.jobs.exchange import load_lines
 from afterclick.jobs.inputs import read_labelled
 from afterclick.models import CLASSIFIERS, COST, PLAUSIBLE, PROBABILISTIC
 from afterclick.operators import blocking, estimation, evaluation, linking, ordering, records, reshaping
-from afterclick.operators.census import count_close_pairs, tally_close_pairs
+from afterclick.operators.census import tally_close_pairs
 from afterclick.plans import common_sql as sql
 from afterclick.plans.exchange import PARSED_LINES_SQL
 from afterclick.sources.csv_files import read_lines, restore_files
@@ -76,7 +76,7 @@ WITH {sql.SHARES} SELECT block, count(*) AS shares, count(DISTINCT page_url) AS
 
 def share_device_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each logged device type and operating system, with its shares and the category it gets."""
-    devices = blocking.count_equal(read_table(spark, data_dir, RAW_SHARES).select("dvce_type", "os_family"), "shares")
+    devices = reshaping.count_equal(read_table(spark, data_dir, RAW_SHARES).select("dvce_type", "os_family"), "shares")
     return devices.withColumn("category", cleaning.share_device_category("dvce_type", "os_family"))
 
 
@@ -87,7 +87,7 @@ WITH {sql.SHARES} SELECT dvce_type, os_family, count(*) AS shares, category FROM
 
 def post_device_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each posting client, with its fetches and its category under both codings."""
-    clients = blocking.count_equal(read_table(spark, data_dir, RAW_POSTS).select("t_device"), "fetches")
+    clients = reshaping.count_equal(read_table(spark, data_dir, RAW_POSTS).select("t_device"), "fetches")
     return clients.select(
         "*",
         cleaning.post_device_category("t_device").alias("category"),
@@ -160,7 +160,7 @@ def location_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     places = ["synth_geo_city", "t_synth_location"]
     shares = records.labelled_shares(read_table(spark, data_dir, SYNTH_SHARES), "synth_geo_city")
     posts = records.labelled_posts(read_table(spark, data_dir, SYNTH_POSTS), "t_synth_location")
-    met = _pairs_by(count_close_pairs(shares, posts, PLAUSIBLE, places).where(PLAUSIBLE.holds()), *places)
+    met = _pairs_by(tally_close_pairs(shares, posts, PLAUSIBLE, places).where(PLAUSIBLE.holds()), *places)
     return met.withColumn("score_location", similarity.location_similarity(*places))
 
 

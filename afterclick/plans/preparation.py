@@ -1,18 +1,12 @@
 """Cleaning the logs and checking the inputs."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from afterclick.concurrency import concurrently
-from afterclick.functions.cleaning import article_of, clean_url
-from afterclick.functions.numbers import total
-from afterclick.functions.times import ALLOWED_LAG, BUCKET_WIDTH, arrival_lag
 from afterclick.jobs.inputs import read_logs
-from afterclick.models import PLAUSIBLE
-from afterclick.operators import records
+from afterclick.operators import audits, records
 from afterclick.operators.ordering import row_index
-from afterclick.operators.reshaping import for_each, row_counts, stack
-from afterclick.operators.synthesis import GENERIC_LOCATION
+from afterclick.operators.reshaping import stack
 from afterclick.operators.timelines import collapse_bursts
 from afterclick.plans import common_sql as sql
 from afterclick.sources.schemas import RAW_POSTS, RAW_SHARES, RELEASED_POSTS, RELEASED_SHARES
@@ -46,29 +40,7 @@ FROM posts
 
 def validate_raw_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows of each log have each of the defects that cost links or distort sampled distributions."""
-    shares, posts = read_table(spark, data_dir, RAW_SHARES), read_table(spark, data_dir, RAW_POSTS)
-    share_fields = ["page_url", "unix_tstamp", "domain_userid", "geo_city", "loaded_at"]
-    post_fields = ["url", "t_unix_tstamp", "t_user_anonymized", "user_location", "fetched_at"]
-    return stack(
-        _count_defects("share", shares.select(share_fields), shares.select("unix_tstamp", "domain_userid", "page_url")),
-        _count_defects("post", posts.select(post_fields), posts.select("t_id")),
-    )
-
-
-def _count_defects(side: str, fields: DataFrame, identities: DataFrame) -> DataFrame:
-    time = F.col("time")
-    rules = {
-        "no_url": F.isnull("url") | (clean_url("url") == ""),
-        "no_time": time.isNull(),
-        "bad_time": time <= 0,
-        "no_user": F.expr("nvl(user_id, '') = ''"),
-        "no_place": F.expr("nvl(place, '') = ''"),
-        "late": (time > 0) & (arrival_lag("time", "arrived_at") > ALLOWED_LAG),
-    }
-    counts = row_counts(fields.toDF("url", "time", "user_id", "place", "arrived_at"), "total_rows", **rules)
-    repeats = F.col("total_rows") - row_counts(identities.distinct()).scalar()
-    violations = for_each("rule", {rule: rule for rule in (*rules, "repeat")}, "violations")
-    return counts.withColumn("repeat", repeats).select(F.lit(side).alias("side"), violations, "total_rows")
+    return audits.count_defects(read_table(spark, data_dir, RAW_SHARES), read_table(spark, data_dir, RAW_POSTS))
 
 
 VALIDATE_RAW_LOGS_SQL = """
@@ -98,44 +70,9 @@ FROM counts UNPIVOT (violations FOR rule IN (no_url, no_time, bad_time, no_user,
 
 
 def audit_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each true post, the shares that its label points to and whether it is consistent with them.
-
-    Every share is offered under three keys: its moment, its moment and device, and its moment and city. After
-    aggregation a post meets at most one row per key, however many shares fall in the same second.
-    """
+    """For each true post, the shares that its label points to and whether it is consistent with them."""
     shares, posts = read_table(spark, data_dir, RELEASED_SHARES), read_table(spark, data_dir, RELEASED_POSTS)
-
-    def traits(category: str, place: str):
-        # The prefixes keep the three kinds of key apart, and a null place apart from an empty one.
-        place_key = F.coalesce(F.concat(F.lit("place="), place), F.lit("place"))
-        return F.explode(F.array(F.lit("moment"), F.concat(F.lit("device="), category), place_key)).alias("trait")
-
-    key = ["share_time", "page_url", "trait"]
-    offered = (
-        shares.select("rn", "unix_tstamp", "synth_page_url", traits("synth_browser_category", "synth_geo_city"))
-        .toDF("rn", *key)
-        .groupBy(key)
-        .agg(F.count("*").alias("shares"), F.min("rn").alias("first_rn"))
-    )
-    wanted = posts.where("true_match").select(
-        "post_id",
-        F.col("t_synth_location").eqNullSafe(GENERIC_LOCATION).alias("is_generic"),
-        (PLAUSIBLE.holds("r_intent_time") & (F.col("r_intent_time") % BUCKET_WIDTH == 0)).alias("delay_ok"),
-        F.expr("t_unix_tstamp - r_intent_time AS share_time"),
-        F.col("t_synth_page_url").alias("page_url"),
-        traits("t_synth_browser_category", "t_synth_location"),
-    )
-    return (
-        wanted.join(offered, key, "left")
-        .groupBy("post_id")
-        .agg(
-            total("shares", F.col("trait") == "moment").alias("true_shares"),
-            F.min("first_rn").alias("first_rn"),
-            F.expr("bool_or(trait LIKE 'device%' AND shares IS NOT NULL) AS device_ok"),
-            F.expr("bool_or(is_generic OR trait LIKE 'place%' AND shares IS NOT NULL) AS location_ok"),
-            F.bool_or("delay_ok").alias("delay_ok"),
-        )
-    )
+    return audits.audit_labels(shares, posts)
 
 
 AUDIT_LABELS_SQL = """
@@ -196,20 +133,7 @@ FROM numbered GROUP BY domain_userid, block, burst
 
 def url_variant_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Articles that blocking splits by scheme, case, fragment or slash, and the pairs that are lost by it."""
-    shares, posts = read_logs(spark, data_dir)
-    blocks = (
-        stack(shares.selectExpr("page_url", "1 AS shares"), posts.selectExpr("page_url", "1 AS posts"))
-        .where("page_url IS NOT NULL")
-        .groupBy("page_url")
-        .agg(F.count("shares").alias("shares"), F.count("posts").alias("posts"))
-    )
-    articles = blocks.groupBy(article_of("page_url").alias("article")).agg(
-        F.count("*").alias("blocks"),
-        F.sum("shares").alias("shares"),
-        F.sum("posts").alias("posts"),
-        F.expr("sum(shares * posts) AS blocked_pairs"),
-    )
-    return articles.where("blocks >= 2").selectExpr("*", "shares * posts - blocked_pairs AS lost_pairs")
+    return audits.split_articles(*read_logs(spark, data_dir))
 
 
 URL_VARIANT_AUDIT_SQL = f"""

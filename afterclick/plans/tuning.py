@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from afterclick.functions.accuracy import f1, precision, recall
 from afterclick.functions.numbers import flag
-from afterclick.functions.similarity import mentions, mentions_as_word, temporal_similarity
+from afterclick.functions.similarity import device_similarity, mentions, mentions_as_word, temporal_similarity
 from afterclick.jobs.inputs import read_labelled
 from afterclick.jobs.training import FOLDS, with_fold
 from afterclick.models import COST, Evidence, reaches
-from afterclick.operators.blocking import count_pairs
-from afterclick.operators.census import tally_all_pairs, tally_close_pairs
+from afterclick.operators.blocking import Blocking
+from afterclick.operators.census import count_pairs, tally_all_pairs, tally_close_pairs
 from afterclick.operators.evaluation import cross_validate, outcomes, outcomes_by_rule
-from afterclick.operators.linking import PLANTED_DELAY, agreements, compare_pairs, label_pairs
+from afterclick.operators.linking import PLANTED_DELAY, agreements, is_true_pair
 from afterclick.operators.records import NO_CITY
 from afterclick.operators.reshaping import with_empty_groups
 from afterclick.plans import common_sql as sql
@@ -90,14 +90,11 @@ def compare_location_rules(spark: SparkSession, data_dir: str) -> DataFrame:
         "whole_word": known & mentions_as_word("location", "city"),
         "equal": known & (F.col("location") == F.col("city")),
     }
+    device = device_similarity("share_category", "post_category").alias("score_device")
+    groups = ["t_intent_time", device, "true_match", is_true_pair(), *(flag(rules[rule]).alias(rule) for rule in rules)]
     shares, posts = read_labelled(spark, data_dir)
-    pairs = count_pairs(shares.drop("rn"), posts.drop("post_id"), COST.link_band, also_delay=PLANTED_DELAY)
-    tally = (
-        label_pairs(compare_pairs(pairs))
-        .withColumns({rule: flag(agrees) for rule, agrees in rules.items()})
-        .groupBy("t_intent_time", "score_device", "true_match", "is_true", *rules)
-        .agg(F.sum("pairs").alias("pairs"))
-    )
+    blocking = Blocking(COST.link_band, also_delay=PLANTED_DELAY)
+    tally = count_pairs(shares.drop("rn"), posts.drop("post_id"), blocking, groups)
     links = {rule: COST.accepts(Evidence(location=rule)) for rule in rules}
     return outcomes_by_rule(tally, "rule", links).select("*", f1())
 

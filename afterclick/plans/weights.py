@@ -9,17 +9,15 @@ from pyspark.sql import functions as F
 from afterclick.functions.numbers import total
 from afterclick.jobs.inputs import labelled_paths, read_labelled, read_logs
 from afterclick.jobs.training import refit_cost_weights, refit_probabilistic, train_pair_classifier
-from afterclick.models import OBSERVED, PROBABILISTIC, Band
-from afterclick.operators.census import count_by_evidence, tally_all_pairs
+from afterclick.models import OBSERVED, PROBABILISTIC, SAME_SECOND
+from afterclick.operators.blocking import Blocking
+from afterclick.operators.census import EVIDENCE, count_compared_pairs, tally_all_pairs
 from afterclick.operators.estimation import FIELDS, estimate_threshold, estimate_weights, fit_mixture, log2_ratio
 from afterclick.operators.reshaping import with_empty_groups
 from afterclick.plans import common_sql as sql
 from afterclick.sources.tables import small_table
 from afterclick.sources.workspace import scratch_folder
 
-# For tallies that do not look at delays: the narrowest band, so that little but the true pairs is formed.
-SAME_SECOND = Band(0, 0)
-
 
 def agreement_pattern_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """All blocked pairs counted by which fields agree, and how often each pattern is a real match."""
@@ -87,7 +85,7 @@ FROM pairs WHERE synth_geo_city IS NOT NULL GROUP BY city
 
 def em_field_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Agreement rates and the fraction of matches, learned from the raw logs without any labels."""
-    fit = fit_mixture(count_by_evidence(*read_logs(spark, data_dir), OBSERVED))
+    fit = fit_mixture(count_compared_pairs(*read_logs(spark, data_dir), Blocking(OBSERVED), EVIDENCE))
     estimates = {field: (fit.m[field], fit.u[field], fit.match_fraction) for field in FIELDS}
     rows = [(field, *(None if math.isnan(value) else value for value in values)) for field, values in estimates.items()]
     return small_table(spark, rows, "field string, m double, u double, match_fraction double")

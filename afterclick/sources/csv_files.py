@@ -11,7 +11,7 @@ from afterclick.functions.numbers import whole_div
 from afterclick.sources import files
 from afterclick.sources.schemas import Layout, SchemaError
 from afterclick.sources.tables import in_one_file
-from afterclick.sources.workspace import checkpoint
+from afterclick.sources.workspace import broadcast_if_small, checkpoint
 
 DIALECT = {
     "header": True,
@@ -24,6 +24,7 @@ DIALECT = {
 }
 # One task reads a whole file once values may span lines, so files are kept to a moderate size.
 RECORDS_PER_FILE = 1_000_000
+MOST_BROADCAST_BLOCKS = 50_000
 RECORD_SEPARATORS = ("\n", "\r\n", "\x1e\n")
 
 
@@ -61,6 +62,7 @@ def read_lines(spark: SparkSession, folder: str, separator: str | None = None) -
     blocks = placed.groupBy("file_name", "block").agg(F.count("*").alias("lines"), F.max("place").alias("last_place"))
     last_line_no = F.sum("lines").over(Window.partitionBy("file_name").orderBy("block"))
     shifts = blocks.select("file_name", "block", (last_line_no - F.col("last_place")).alias("shift"))
+    shifts = broadcast_if_small(shifts, MOST_BROADCAST_BLOCKS) or shifts
     return placed.join(shifts, ["file_name", "block"]).selectExpr("file_name", "place + shift AS line_no", "raw_line")
 
 

@@ -59,7 +59,7 @@ class Store:
         if ids is not None:
             (column,) = ids.columns
             low, high = ids.agg(F.min(column), F.max(column)).first()
-            rows = rows.where(F.col(column).between(low, high)).join(ids, column, "left_semi")
+            rows = rows.where(F.col(column).between(low, high)).join(ids.distinct(), column, "left_semi")
         if table.key:
             age = F.row_number().over(Window.partitionBy(*table.key).orderBy(F.desc("_version")))
             rows = rows.withColumn("_age", age).where("_age = 1 AND NOT _deleted")

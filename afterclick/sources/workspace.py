@@ -1,31 +1,53 @@
 """Intermediate results that outlive any executor, in the shared folder named by `spark.checkpoint.dir`."""
 
 import tempfile
+import threading
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from afterclick.sources import files
+from afterclick.sources.tables import small_table
+
+_CHOOSING = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder on shared storage. Only a local session may do without the setting."""
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if not folder:
-            if context.master.split("[")[0] != "local":
-                raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-            folder = files.make_temporary_folder(spark, f"file://{tempfile.gettempdir()}", "afterclick")
-        context.setCheckpointDir(folder)
+    with _CHOOSING:
+        if context.getCheckpointDir() is None:
+            context.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or _local_stand_in(spark))
     return context.getCheckpointDir()
 
 
+def _local_stand_in(spark: SparkSession) -> str:
+    if spark.sparkContext.master.split("[")[0] != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+    return files.make_temporary_folder(spark, f"file://{tempfile.gettempdir()}", "afterclick")
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder on shared storage that lasts as long as the application."""
     return files.make_temporary_folder(spark, shared_folder(spark), purpose)
 
 
 def checkpoint(table: DataFrame) -> DataFrame:
-    """Compute a table once, store it reliably and cut its lineage."""
+    """Compute a table once, store it reliably and cut its lineage.
+
+    Do this too before joining an aggregate back to its skewed input: Spark splits a skewed join only if both
+    sides come straight from a shuffle.
+    """
     shared_folder(table.sparkSession)
     return table.checkpoint()
+
+
+def broadcast_if_small(table: DataFrame, most_rows: int) -> DataFrame | None:
+    """Compute a table now, to be broadcast if it has at most `most_rows` and shuffled otherwise. None if empty.
+
+    Left to itself, Spark learns that a computed table is small only after it has shuffled the other side.
+    """
+    rows = table.take(most_rows + 1)
+    if len(rows) > most_rows:
+        return checkpoint(table)
+    return F.broadcast(small_table(table.sparkSession, rows, table.schema)) if rows else None

@@ -11,18 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from afterclick.functions.times import ALLOWED_LAG, arrival_lag
-from afterclick.models import LinkModel
 
 
 def is_timely(time: str, arrived_at: str) -> Column:
     return arrival_lag(time, arrived_at).between(timedelta(0), ALLOWED_LAG).eqNullSafe(True)
 
 
-def require_time_bound(model: LinkModel) -> None:
-    if model.distant_links:
-        raise ValueError("this model links pairs at any delay, so a stream could never forget a record")
-
-
 def with_event_time(records: DataFrame, name: str, seconds: Column | str, lead: int = 0) -> DataFrame:
     """Add a watermarked timestamp for epoch `seconds`, which lie at most `lead` after the row's own time.
 

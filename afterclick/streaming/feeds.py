@@ -1,5 +1,6 @@
 """Where stream jobs read and write."""
 
+import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -11,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from afterclick.operators.records import logged_posts, logged_shares
 from afterclick.operators.reshaping import stack
+from afterclick.session import changed_settings
 from afterclick.sources import files
 from afterclick.sources.schemas import RAW_POSTS, RAW_SHARES, Layout
 from afterclick.sources.store import Delivery, Store, StoredTable
@@ -28,6 +30,8 @@ EMPTY_SOURCE_RULES = (
     "org.apache.spark.sql.catalyst.optimizer.PropagateEmptyRelation",
 )
 
+_STARTING = threading.Lock()
+
 ApplyBatch = Callable[[DataFrame, Store, Delivery], None]
 
 
@@ -111,19 +115,9 @@ class Outbox:
     @contextmanager
     def _writer(self, rows: DataFrame, name: str) -> Iterator[DataStreamWriter]:
         excluded = ",".join(filter(None, [self.spark.conf.get(EXCLUDED_RULES, ""), *EMPTY_SOURCE_RULES]))
-        settings = {EXCLUDED_RULES: excluded, **self.settings}
         # A query copies the session's settings when it starts, so they can be put back straight afterwards.
-        before = {key: self.spark.conf.get(key, None) for key in settings}
-        try:
-            for key, value in settings.items():
-                self.spark.conf.set(key, value)
+        with _STARTING, changed_settings(self.spark, {EXCLUDED_RULES: excluded, **self.settings}):
             yield rows.writeStream.option("checkpointLocation", f"{self.root}/progress/{name}").trigger(**self.trigger)
-        finally:
-            for key, value in before.items():
-                if value is None:
-                    self.spark.conf.unset(key)
-                else:
-                    self.spark.conf.set(key, value)
 
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:

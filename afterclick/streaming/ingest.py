@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from afterclick.functions.times import utc_day
 from afterclick.operators.records import clean_shares, earliest_fetches, unusable_reason
+from afterclick.session import shuffle_partitions
 from afterclick.sources.schemas import RAW_POSTS, RAW_SHARES, Layout
 from afterclick.sources.store import Delivery, Store, StoredTable
 from afterclick.streaming.feeds import Inbox, Outbox
@@ -30,7 +31,8 @@ DISTINCT_POSTS = StoredTable(Layout("distinct_posts", RAW_POSTS.types))
 def ingest_shares(inbox: Inbox, outbox: Outbox) -> list[StreamingQuery]:
     """Append cleaned shares to a table partitioned by their own day, and unusable ones to a quarantine.
 
-    There is no state and no shuffle, so no row is too late and a busy day is written by many tasks.
+    There is no state, so no row is too late. Ranges of day and row number spread a busy day over many tasks, and
+    gather the stragglers of an old day into one file.
     """
     derived = {
         "status": F.coalesce(unusable_reason("page_url", "unix_tstamp"), F.lit("ok")),
@@ -38,8 +40,9 @@ def ingest_shares(inbox: Inbox, outbox: Outbox) -> list[StreamingQuery]:
         "category": F.col("browser_category"),
     }
     shares = clean_shares(inbox.read(RAW_SHARES)).withColumns(derived)
+    by_day = shares.where("status = 'ok'").repartitionByRange(shuffle_partitions(inbox.spark), "share_day", "rn")
     return [
-        outbox.append(shares.where("status = 'ok'"), INGESTED_SHARES, partition_by=["share_day"]),
+        outbox.append(by_day, INGESTED_SHARES, partition_by=["share_day"]),
         outbox.append(shares.where("status != 'ok'"), QUARANTINED_SHARES),
     ]
 

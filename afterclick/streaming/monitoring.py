@@ -9,7 +9,7 @@ from afterclick.functions.numbers import total
 from afterclick.functions.times import utc_day
 from afterclick.models import COST, LinkModel
 from afterclick.operators.blocking import within_reach
-from afterclick.operators.census import count_close_pairs
+from afterclick.operators.census import count_labelled_pairs
 from afterclick.operators.evaluation import outcomes
 from afterclick.operators.linking import PLANTED_DELAY
 from afterclick.operators.records import labelled_posts, labelled_shares
@@ -17,7 +17,7 @@ from afterclick.operators.reshaping import stack
 from afterclick.sources.schemas import RELEASED_POSTS, RELEASED_SHARES, Layout
 from afterclick.sources.store import Delivery, Store, StoredTable
 from afterclick.sources.tables import scan_parquet
-from afterclick.streaming.event_time import in_windows, require_time_bound
+from afterclick.streaming.event_time import in_windows
 from afterclick.streaming.feeds import Inbox, Outbox
 
 CROWDED_WINDOWS = Layout(
@@ -52,16 +52,17 @@ def track_link_accuracy(
     inbox: Inbox, outbox: Outbox, shares_path: str, model: LinkModel = COST
 ) -> list[StreamingQuery]:
     """Link arriving labelled posts to stored shares, and add the outcome to the row of each post's day."""
-    require_time_bound(model)
+    band = model.bounded_band
     shares = labelled_shares(scan_parquet(inbox.spark, shares_path, RELEASED_SHARES))
 
     def update_days(batch: DataFrame, store: Store, delivery: Delivery) -> None:
         posts = labelled_posts(batch).where("post_time IS NOT NULL").withColumn("post_day", utc_day("post_time"))
         moments = posts.selectExpr(f"explode(array(post_time, post_time - {PLANTED_DELAY})) AS moment")
-        near_shares = shares.where(within_reach("share_time", moments, "moment", model.link_band))
-        pairs = count_close_pairs(near_shares, posts, model.link_band, by=["post_day"])
+        near_shares = shares.where(within_reach("share_time", moments, "moment", band))
+        groups = ["post_day", model.accepts().alias("linked")]
+        pairs = count_labelled_pairs(near_shares, posts, band, groups, using=["post_day"])
         contributions = stack(
-            pairs.groupBy("post_day").agg(*outcomes(model.accepts())),
+            pairs.groupBy("post_day").agg(*outcomes(pairs.linked)),
             posts.selectExpr("post_day", "1L AS posts", "true AS is_new"),
             store.read(DAILY_ACCURACY),
         )

@@ -9,12 +9,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from afterclick.functions.times import intent_time
 from afterclick.models import COST, OBSERVED, PLAUSIBLE, Band, LinkModel
-from afterclick.operators.blocking import reachable_slots, share_slot
+from afterclick.operators.blocking import Blocking
 from afterclick.operators.delays import denoise_histogram, intent_histogram
 from afterclick.operators.linking import compare_pairs
 from afterclick.sources.schemas import RAW_POSTS, RAW_SHARES, Layout
 from afterclick.sources.store import Delivery, Store, StoredTable
-from afterclick.streaming.event_time import in_windows, is_timely, require_time_bound, with_event_time
+from afterclick.streaming.event_time import in_windows, is_timely, with_event_time
 from afterclick.streaming.feeds import Inbox, Outbox
 
 LIVE_LINKS = Layout("links", {"rn": "bigint", "t_id": "bigint", "t_intent_time": "bigint", "page_url": "string"})
@@ -48,8 +48,8 @@ class Lanes:
 
 def join_streams(shares: DataFrame, posts: DataFrame, band: Band, lanes: Lanes) -> DataFrame:
     """The streaming form of `block_pairs`, for records watermarked on `shared_at` and `posted_at`."""
-    shares = shares.withColumns({"slot": share_slot(band), "lane": lanes.own()})
-    posts = posts.withColumn("post_slot", F.explode(reachable_slots(band))).withColumn("post_lane", lanes.every())
+    shares = shares.withColumns({"slot": Blocking(band).share_slot(), "lane": lanes.own()})
+    posts = posts.withColumn("post_slot", Blocking(band).post_slots()).withColumn("post_lane", lanes.every())
     same_cell = F.expr("page_url = post_url AND slot = post_slot AND lane = post_lane")
     # Spark derives from this bound when a record can no longer pair.
     in_reach = F.expr(
@@ -62,10 +62,9 @@ def join_streams(shares: DataFrame, posts: DataFrame, band: Band, lanes: Lanes)
 
 def link_logs(inbox: Inbox, outbox: Outbox, lanes: Lanes = Lanes(), model: LinkModel = COST) -> list[StreamingQuery]:
     """Append each link as soon as both its records are in. Rows that are not timely go to a side table as JSON."""
-    require_time_bound(model)
     shares = with_event_time(inbox.shares().drop("cookie"), "shared_at", "share_time")
     posts = with_event_time(inbox.posts().drop("account"), "posted_at", "post_time")
-    links = compare_pairs(join_streams(shares, posts, model.link_band, lanes)).where(model.accepts())
+    links = compare_pairs(join_streams(shares, posts, model.bounded_band, lanes)).where(model.accepts())
     once = links.withColumnRenamed("post_id", "t_id").select(*LIVE_LINKS.columns, "posted_at").dropDuplicates()
 
     def untimely(side: str, layout: Layout, record_id: str, time: str, arrived_at: str) -> DataFrame:

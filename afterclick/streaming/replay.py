@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from afterclick.operators.reshaping import stack
+from afterclick.session import shuffle_partitions
 from afterclick.sources import files
 from afterclick.sources.deliveries import DELIVERIES, split_into_deliveries
 from afterclick.streaming.feeds import Inbox, Outbox, await_all
@@ -28,7 +29,7 @@ def replay(logs: Mapping[str, DataFrame], job: StreamJob, folder: str, least_del
     """
     everything = stack(*logs.values())
     spark, rows = everything.sparkSession, everything.count()
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(spark)
     deliveries = max(least_deliveries, math.ceil(rows / tasks / MOST_ROWS_PER_TASK))
     tasks = min(tasks, 2 + rows // deliveries // FEWEST_ROWS_PER_TASK)
 

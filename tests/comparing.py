@@ -61,3 +61,8 @@ def assert_drawn_from(drawn: Iterable, weights: Mapping) -> None:
     scale = counts.total() / sum(weights.values())
     for value, weight in weights.items():
         assert abs(counts[value] - scale * weight) <= 5 * math.sqrt(scale * weight) + 5, value
+
+
+def physical_plan(result: DataFrame) -> str:
+    """What `explain("formatted")` prints."""
+    return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")

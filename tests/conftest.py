@@ -1,11 +1,13 @@
 import os
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 
 import pytest
 from pyspark.sql import SparkSession
 
-from afterclick.session import build_session
-from tests.datasets import awkward_tables, write_data_folder
+from afterclick.operators import salting
+from afterclick.session import build_session, changed_settings
+from tests.datasets import AS_IF_LARGE, awkward_tables, write_data_folder
 
 
 @pytest.fixture(scope="session")
@@ -26,25 +28,22 @@ def spark() -> Iterator[SparkSession]:
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]:
     """Change session settings for the length of one test."""
-    before = {}
-
-    def apply(settings: dict[str, str]) -> None:
-        for key, value in settings.items():
-            before.setdefault(key, spark.conf.get(key, None))
-            spark.conf.set(key, value)
-
-    yield apply
-    for key, value in before.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+    with ExitStack() as changes:
+        yield lambda settings: changes.enter_context(changed_settings(spark, settings))
 
 
 @pytest.fixture
 def as_if_large(configure: Callable[[dict[str, str]], None]) -> None:
-    """Plan small data as large data would be: in several partitions and without automatic broadcasts."""
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    configure(AS_IF_LARGE)
+
+
+@pytest.fixture(scope="class")
+def crowded() -> Iterator[None]:
+    """Make cells of a few records count as crowded."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(salting, "ROWS_PER_LANE", 3)
+        patch.setattr(salting, "SAMPLED_ROWS_PER_LANE", 3)
+        yield
 
 
 @pytest.fixture(scope="session")

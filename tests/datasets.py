@@ -30,6 +30,9 @@ ARROW_TYPES = {
     "timestamp_ntz": pa.timestamp("us"),
 }
 
+# Settings that plan small tables as large ones would be: in several partitions and without automatic broadcasts.
+AS_IF_LARGE = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 HOT_URL = "https://news.example/live"
 URLS = [
     *(f"https://news.example/{number}" for number in range(6)),

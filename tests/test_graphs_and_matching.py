@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from afterclick.operators.graph_steps import assign_best_total
+from afterclick.operators.graph_steps import place_waiting_posts
 from afterclick.operators.graphs import EDGES_PER_TASK, conflict_groups
 from afterclick.operators.matching import greedy_one_to_one, optimal_one_to_one
 from afterclick.operators.readers import cluster_readers
@@ -100,7 +100,8 @@ def components(edges):
 @given(st.lists(st.dictionaries(st.integers(-2, 3), st.sampled_from([1, 300, 301, 500]), min_size=1), max_size=6))
 def test_one_task_finds_the_best_total_of_any_small_graph(options):
     rows = [(post, rn, cents) for post, scores in enumerate(options) for rn, cents in scores.items()]
-    chosen = assign_best_total(pd.DataFrame(rows, columns=["post_id", "rn", "score_cents"]))
+    links = pd.DataFrame(rows, columns=["post_id", "rn", "score_cents"])
+    chosen = place_waiting_posts(links.assign(post_time=0, price=0, held=False, taken=False, waiting=True))
     assert chosen.rn.is_unique and chosen.post_id.is_unique
     assert chosen.score_cents.sum() == best_total_by_trial(options)
 

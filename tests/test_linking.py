@@ -8,16 +8,15 @@ from pyspark.sql import functions as F
 
 from afterclick.jobs.inputs import read_labelled
 from afterclick.models import COST, HAND_DERIVED, OBSERVED, PROBABILISTIC, Band, CostModel, FieldWeights, TimeDecay
-from afterclick.operators import blocking
-from afterclick.operators.blocking import block_pairs, count_pairs
+from afterclick.operators import salting
+from afterclick.operators.blocking import block_pairs
 from afterclick.operators.evaluation import evaluate
 from afterclick.operators.linking import label_pairs, link
 from afterclick.operators.records import labelled_posts, labelled_shares
-from afterclick.plans import defining_sql, named_queries
 from afterclick.sources.schemas import RELEASED_POSTS, RELEASED_SHARES
 from afterclick.sources.tables import small_table
 from afterclick.sources.workspace import checkpoint
-from tests.comparing import assert_matches_sql, assert_same_rows
+from tests.comparing import assert_same_rows, physical_plan
 from tests.datasets import awkward_pairs
 
 MODELS = {
@@ -44,13 +43,6 @@ def score(model, pair):
     return sum(weights.agree if agrees else weights.disagree for weights, agrees in fields)
 
 
-@pytest.fixture
-def crowded(monkeypatch):
-    """Make cells of a few shares count as crowded."""
-    monkeypatch.setattr(blocking, "SHARES_PER_LANE", 3)
-    monkeypatch.setattr(blocking, "SAMPLED_SHARES_PER_LANE", 3)
-
-
 def test_worked_example(spark):
     shares = [
         (1, 1000, 1, "A", "Utrecht"),
@@ -95,36 +87,12 @@ def test_default_models_need_only_a_narrow_band():
 @pytest.mark.parametrize("broadcast_limit", [1, 1_000])
 @pytest.mark.parametrize("band", [OBSERVED, Band(0, 0), Band(-10, -9), None], ids=str)
 def test_lanes_neither_lose_nor_repeat_a_pair(spark, awkward_dir, monkeypatch, band, broadcast_limit):
-    monkeypatch.setattr(blocking, "MOST_BROADCAST_CELLS", broadcast_limit)
+    monkeypatch.setattr(salting, "MOST_BROADCAST_CELLS", broadcast_limit)
     inside = [pair for pair in awkward_pairs() if band is None or pair.delay in range(band.lo, band.hi + 1)]
     pairs = block_pairs(*read_labelled(spark, awkward_dir), band)
     assert_same_rows(pairs.select("rn", "post_id", "t_intent_time"), [pair[:3] for pair in inside])
 
 
-@pytest.mark.usefixtures("crowded")
-@pytest.mark.parametrize(
-    "name",
-    [
-        "threshold_sweep",
-        "metrics_by_segment",
-        "true_share_rank",
-        "compare_blocking_schemes",
-        "compare_location_rules",
-        "link_errors",
-        "intent_time_by_device",
-        "reversed_time_control",
-        "cross_validate_threshold",
-        "location_similarity",
-        "daily_conversion_by_device",
-        "unlinked_posts",
-        "cookie_account_matches",
-    ],
-)
-def test_queries_are_unchanged_when_cells_are_crowded(spark, awkward_dir, name):
-    query = named_queries()[name]
-    assert_matches_sql(query(spark, awkward_dir), awkward_dir, defining_sql(query))
-
-
 def copies(spark, shares, posts):
     """One share and one post, each repeated many times, and stored so that Spark cannot fold the constants."""
     share = ["id rn", "'hot' page_url", "100L share_time", "1 share_category", "'ede' city"]
@@ -154,9 +122,9 @@ def test_a_cell_crowded_only_with_posts_is_split_adaptively(spark, configure):
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
         }
     )
-    counted = count_pairs(*copies(spark, 3, 200_000), COST.link_band).agg(F.sum("pairs"), F.max("post_id"))
+    counted = block_pairs(*copies(spark, 3, 200_000), COST.link_band).agg(F.count("*"), F.max("post_id"))
     assert counted.collect()[0][0] == 600_000
-    assert "skew=true" in counted._jdf.queryExecution().executedPlan().toString()
+    assert "skew=true" in physical_plan(counted)
 
 
 def test_labelling_by_id_tells_shares_of_the_same_second_apart(spark):

@@ -1,19 +1,85 @@
-"""Every named query that has defining SQL returns exactly what that SQL returns."""
+"""Every named query that has defining SQL returns exactly what that SQL returns, by a plan that scales."""
+
+import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from afterclick.plans import defining_sql, named_queries
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, physical_plan
+from tests.datasets import AS_IF_LARGE
 
 QUERIES = {name: query for name, query in named_queries().items() if defining_sql(query)}
+WITH_OWN_WAY_FOR_CROWDS = [
+    "article_conversion",
+    "article_excess_pairs",
+    "audit_labels",
+    "compare_blocking_schemes",
+    "compare_location_rules",
+    "cookie_account_matches",
+    "cross_validate_threshold",
+    "daily_conversion_by_device",
+    "intent_time_by_device",
+    "link_errors",
+    "location_similarity",
+    "metrics_by_segment",
+    "reversed_time_control",
+    "stream_link_accuracy",
+    "threshold_sweep",
+    "true_share_rank",
+    "unlinked_posts",
+]
+
+
+@pytest.fixture(scope="class")
+def checks(request, spark):
+    """The check of each selected query of a class. They run side by side, since planning takes most of the time."""
+    data_dir = request.getfixturevalue(request.cls.folder)
+
+    def check(name):
+        session = spark.newSession()
+        for key, value in request.cls.settings.items():
+            session.conf.set(key, value)
+        result = QUERIES[name](session, data_dir)
+        assert_matches_sql(result, data_dir, defining_sql(QUERIES[name]))
+        assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", physical_plan(result))
+
+    selected = [item.callspec.params["name"] for item in request.session.items if item.cls is request.cls]
+    pool = ThreadPoolExecutor(6)
+    yield {name: pool.submit(check, name) for name in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+class TestOnAwkwardRows:
+    folder, settings = "awkward_dir", AS_IF_LARGE
+
+    @pytest.mark.parametrize("name", QUERIES)
+    def test_query(self, checks, name):
+        checks[name].result()
+
+
+class TestOnEmptyTables(TestOnAwkwardRows):
+    folder, settings = "empty_dir", {}
+
+
+@pytest.mark.usefixtures("crowded")
+class TestWithCrowdedCells:
+    folder, settings = "awkward_dir", {}
+
+    @pytest.mark.parametrize("name", WITH_OWN_WAY_FOR_CROWDS)
+    def test_query(self, checks, name):
+        checks[name].result()
 
 
-@pytest.mark.usefixtures("as_if_large")
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_awkward_rows(spark, awkward_dir, name):
-    assert_matches_sql(QUERIES[name](spark, awkward_dir), awkward_dir, defining_sql(QUERIES[name]))
+def test_delay_bands_reach_the_scan(spark, awkward_dir):
+    plan = physical_plan(QUERIES["intent_time_profile"](spark, awkward_dir))
+    assert "GreaterThanOrEqual(t_intent_time,-605), LessThanOrEqual(t_intent_time,1200)" in plan
+    assert "ReadSchema: struct<t_intent_time:bigint>" in plan
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty_dir, name):
-    assert_matches_sql(QUERIES[name](spark, empty_dir), empty_dir, defining_sql(QUERIES[name]))
+@pytest.mark.parametrize(
+    ("name", "unread"), [("evaluate_classifiers", "userid|post_id"), ("article_excess_pairs", "user|city|device|dvce")]
+)
+def test_unneeded_columns_are_not_read(spark, awkward_dir, name, unread):
+    read = re.findall("ReadSchema: (.*)", physical_plan(QUERIES[name](spark, awkward_dir)))
+    assert read and not re.search(unread, " ".join(read))
