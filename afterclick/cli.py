@@ -5,10 +5,11 @@ import inspect
 import sys
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from afterclick.functions.draws import DEFAULT_SEED
-from afterclick.jobs import exchange, experiments, generation, incremental, linking, training
+from afterclick.jobs import exchange, experiments, generation, incremental, linking, reporting, training
 from afterclick.models import CLASSIFIERS, COST, HAND_DERIVED, PROBABILISTIC, LinkModel
 from afterclick.operators.synthesis import CORRUPTION_RATE, MATCH_FRACTION, GeneratorConfig
 from afterclick.plans import defining_sql, named_queries
@@ -79,6 +80,11 @@ def predict(spark: SparkSession, args: Arguments) -> DataFrame:
     return training.score_logs(spark, args.shares, args.posts, args.models, args.output)
 
 
+def audience(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Store monthly sketches of each article's distinct cookies and accounts."""
+    return reporting.summarize_audience(spark, args.shares, args.posts, args.output)
+
+
 def pairs(spark: SparkSession, args: Arguments) -> DataFrame:
     """Write the pair table from which the generator learns delays."""
     return generation.build_pair_table(spark, args.shares, args.posts, args.output)
@@ -195,6 +201,7 @@ def build_parser() -> argparse.ArgumentParser:
     add(one_to_one, *inputs, "output").add_argument("--method", choices=linking.ONE_TO_ONE_METHODS, default="optimal")
     add(train, *inputs, "output").add_argument("--kind", choices=training.TRAINERS, required=True)
     add(predict, *inputs, "models", "output")
+    add(audience, *inputs, "output")
 
     add(pairs, *inputs, "output")
     command = add_generator(generate)
@@ -233,7 +240,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     try:
         result = args.run(SparkSession.getActiveSession() or build_session(args.master), args)
-    except (ValueError, FileExistsError, FileNotFoundError) as refusal:
+    except (ValueError, FileExistsError, FileNotFoundError, AnalysisException) as refusal:
         print(f"afterclick: {refusal}", file=sys.stderr)
         return 1
     if result is not None:

@@ -1,5 +1,7 @@
 """Comparisons of a share with a post. Missing evidence never counts as agreement."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -32,9 +34,13 @@ def mentions_as_word(location: Value, city: Value) -> Column:
     return mentions(location, city) & F.rlike(location, pattern)
 
 
-def location_similarity(city: Value, location: Value) -> Column:
-    """1 if the post's free-text location mentions the share's city in any case, else 0."""
-    return flag(mentions(F.lower(location), F.lower(city)))
+def location_similarity(city: Value, location: Value, missing: Sequence[str] = ()) -> Column:
+    """1 if the post's free-text location mentions the share's city in any case, else 0.
+
+    Cities listed in `missing` are placeholders and never agree.
+    """
+    city = F.lower(city)
+    return flag(mentions(F.lower(location), city) & ~city.isin([name.lower() for name in missing]))
 
 
 def device_similarity(share_category: Value, post_category: Value) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from afterclick.operators import graph_steps
-from afterclick.sources.workspace import checkpoint
+from afterclick.sources.workspace import checkpoint, start_afresh
 
 EDGES_PER_TASK = 500_000
 
@@ -54,7 +54,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     the nodes, and goes on with the edges that still join different representatives.
     """
     ordered = edges.where("node != neighbour").selectExpr("least(node, neighbour) a", "greatest(node, neighbour) b")
-    edges = checkpoint(ordered.distinct())
+    edges = start_afresh(ordered.distinct())
     schema = edges.toDF("node", "component").schema
     slices = math.ceil(2 * edges.count() / edges_per_task)
     if slices == 0:
@@ -116,7 +116,7 @@ def cheapest_routes(arcs: DataFrame, goals: DataFrame) -> DataFrame:
         relaxed = their_arcs.cogroup(their_routes.groupBy("of")).applyInPandas(graph_steps.relax_routes, ROUTE_SCHEMA)
         improved = checkpoint(relaxed)
         best = F.min(F.struct("cost", "hops", "goal", "successor")).alias("best")
-        routes = checkpoint(routes.union(improved).groupBy("node").agg(best).select("node", "best.*"))
+        routes = start_afresh(routes.union(improved).groupBy("node").agg(best).select("node", "best.*"))
         # A slice has already used its own improvements, so only nodes that lie in several slices bring news.
         touched = members.join(improved, "node", "left_semi")
         awake = touched.join(touched.groupBy("node").count().where("count > 1"), "node")

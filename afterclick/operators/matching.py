@@ -12,7 +12,7 @@ from afterclick.functions.numbers import whole_div
 from afterclick.operators import graph_steps
 from afterclick.operators.graphs import EDGES_PER_TASK, cheapest_routes, solve_per_article
 from afterclick.operators.ordering import row_index
-from afterclick.sources.workspace import checkpoint
+from afterclick.sources.workspace import checkpoint, start_afresh
 
 LINK_COLUMNS = ["page_url", "post_id", "rn", "t_intent_time", "match_score"]
 
@@ -75,7 +75,7 @@ def _greedy_across_tasks(links: DataFrame, edges_per_task: int) -> DataFrame:
         schema = sliced.drop("outranked").schema
         won = checkpoint(sliced.groupBy("slice").applyInPandas(graph_steps.keep_first_claims, schema))
         kept.append(won)
-        links = checkpoint(links.join(won, "rn", "left_anti").join(won, "post_id", "left_anti"))
+        links = start_afresh(links.join(won, "rn", "left_anti").join(won, "post_id", "left_anti"))
     return reduce(DataFrame.unionByName, kept)
 
 
@@ -161,4 +161,4 @@ def _place_across_slices(links: DataFrame, held: DataFrame, waiting: DataFrame)
     staying = held.join(vacated.toDF("rn"), "rn", "left_anti")
     moved = chains.join(vacated, "node", "left_semi").select(links.columns)
     still_waiting = wishes.join(granted, "post_id", "left_anti").select("post_id")
-    return checkpoint(staying.unionByName(moved).unionByName(granted)), checkpoint(still_waiting)
+    return start_afresh(staying.unionByName(moved).unionByName(granted)), start_afresh(still_waiting)

@@ -5,17 +5,14 @@ from pyspark.sql import functions as F
 
 from afterclick.functions.numbers import total
 from afterclick.functions.times import utc_day
-from afterclick.jobs.inputs import read_logs
+from afterclick.jobs.inputs import log_paths, read_logs
+from afterclick.jobs.reporting import summarize_audience
 from afterclick.models import COST
 from afterclick.operators.blocking import Blocking
 from afterclick.operators.census import count_compared_pairs, count_links
 from afterclick.operators.readers import cluster_readers, mark_best_account, reader_ties
-from afterclick.operators.records import logged_posts, logged_shares
 from afterclick.operators.reshaping import stack
-from afterclick.operators.sketches import audience_sketches, estimate_audience
 from afterclick.plans import common_sql as sql
-from afterclick.sources.schemas import RAW_POSTS, RAW_SHARES
-from afterclick.sources.tables import read_table, write_table
 from afterclick.sources.workspace import checkpoint, scratch_folder
 
 
@@ -181,7 +178,4 @@ FROM members WINDOW reader AS (PARTITION BY cluster_id)
 
 def approx_article_audience(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct cookies and accounts per article, by month and in all, estimated from stored monthly sketches."""
-    shares = logged_shares(read_table(spark, data_dir, RAW_SHARES))
-    fetches = logged_posts(read_table(spark, data_dir, RAW_POSTS))
-    monthly = write_table(audience_sketches(shares, fetches), f"{scratch_folder(spark, 'audience')}/monthly")
-    return estimate_audience(monthly, F.substring_index(monthly.month.cast("string"), "-", 2), F.lit("all"))
+    return summarize_audience(spark, *log_paths(data_dir), scratch_folder(spark, "audience"))

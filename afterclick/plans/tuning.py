@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from afterclick.functions.accuracy import f1, precision, recall
 from afterclick.functions.numbers import flag
-from afterclick.functions.similarity import device_similarity, mentions, mentions_as_word, temporal_similarity
+from afterclick.functions.similarity import (
+    device_similarity,
+    location_similarity,
+    mentions,
+    mentions_as_word,
+    temporal_similarity,
+)
 from afterclick.jobs.inputs import read_labelled
 from afterclick.jobs.training import FOLDS, with_fold
 from afterclick.models import COST, Evidence, reaches
@@ -83,12 +89,12 @@ FROM (SELECT decay_scale, origin, time_weight, {sql.OUTCOMES} FROM judged GROUP
 
 def compare_location_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stricter location comparisons against the substring rule, which lets short and missing names agree."""
-    known = ~F.col("city").isin("", NO_CITY.lower())
+    known_city = location_similarity("city", "location", missing=["", NO_CITY]) == 1
     rules = {
         "substring": mentions("location", "city"),
-        "known_city": known & mentions("location", "city"),
-        "whole_word": known & mentions_as_word("location", "city"),
-        "equal": known & (F.col("location") == F.col("city")),
+        "known_city": known_city,
+        "whole_word": known_city & mentions_as_word("location", "city"),
+        "equal": known_city & (F.col("location") == F.col("city")),
     }
     device = device_similarity("share_category", "post_category").alias("score_device")
     groups = ["t_intent_time", device, "true_match", is_true_pair(), *(flag(rules[rule]).alias(rule) for rule in rules)]

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from afterclick.sources import files
-from afterclick.sources.tables import small_table
+from afterclick.sources.tables import small_table, write_table
 
 _CHOOSING = threading.Lock()
 
@@ -42,6 +42,15 @@ def checkpoint(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
+def start_afresh(table: DataFrame) -> DataFrame:
+    """Like `checkpoint`, but through a written table. Use it for what one pass of a loop hands to the next.
+
+    A checkpoint keeps the plan's size estimate. Every join multiplies those, so after a few passes the estimate
+    has millions of digits and planning grinds to a halt. A written table has its true size.
+    """
+    return write_table(table, f"{scratch_folder(table.sparkSession, 'pass')}/table")
+
+
 def broadcast_if_small(table: DataFrame, most_rows: int) -> DataFrame | None:
     """Compute a table now, to be broadcast if it has at most `most_rows` and shuffled otherwise. None if empty.
 
