@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from afterclick.functions.cleaning import article_of, clean_url
 from afterclick.functions.numbers import total
+from afterclick.functions.similarity import mentions
 from afterclick.functions.times import ALLOWED_LAG, BUCKET_WIDTH, arrival_lag
-from afterclick.models import PLAUSIBLE, SAME_SECOND
+from afterclick.models import COST, PLAUSIBLE, SAME_SECOND
 from afterclick.operators.blocking import Blocking, block_pairs, pair_quiet_articles
+from afterclick.operators.census import count_pairs
 from afterclick.operators.records import labelled_posts, labelled_shares
 from afterclick.operators.reshaping import for_each, row_counts, stack
 from afterclick.operators.synthesis import GENERIC_LOCATION
@@ -81,3 +83,19 @@ def split_articles(shares: DataFrame, posts: DataFrame) -> DataFrame:
         F.expr("sum(shares * posts) AS blocked_pairs"),
     )
     return articles.where("blocks >= 2").selectExpr("*", "shares * posts - blocked_pairs AS lost_pairs")
+
+
+def near_miss_locations(shares: DataFrame, posts: DataFrame, most_edits: int = 2, shortest_city: int = 5) -> DataFrame:
+    """Each `city` and `place` that meet in close pairs and disagree only by a few edits, with how often they meet.
+
+    Short names are left out, since a few edits turn them into anything.
+    """
+    shares = shares.where(F.length("city") >= shortest_city).select("page_url", "share_time", "city")
+    posts = posts.select("page_url", "post_time", "post_id", F.col("location").alias("place"))
+    return (
+        count_pairs(shares, posts, Blocking(COST.time_band), ["city", "place", "post_id"])
+        .withColumn("distance", F.levenshtein("city", "place", most_edits))
+        .where(~mentions("place", "city") & (F.col("distance") >= 0))
+        .groupBy("city", "place", "distance")
+        .agg(F.sum("pairs").alias("pairs"), F.count("*").alias("posts"))
+    )

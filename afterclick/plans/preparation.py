@@ -148,3 +148,8 @@ SELECT rtrim(regexp_replace(lower(trim(split_part(block, '#', 1), ' ')), '^https
        (sum(s) * sum(p) - sum(s * p))::BIGINT AS lost_pairs
 FROM sizes GROUP BY article HAVING count(*) >= 2
 """
+
+
+def near_miss_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Misspelt profile locations that the substring test rejects in close pairs: candidates for an alias list."""
+    return audits.near_miss_locations(*read_logs(spark, data_dir))
