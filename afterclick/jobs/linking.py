@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from afterclick.concurrency import concurrently
 from afterclick.jobs.inputs import read_labelled_at
 from afterclick.models import CLASSIFIERS, COST, HAND_DERIVED, HAND_DERIVED_PRIOR, LinkModel, ProbabilisticModel
-from afterclick.operators.evaluation import evaluate
-from afterclick.operators.linking import classify_pairs, label_pairs, link
+from afterclick.operators.evaluation import EvaluatedLinks, evaluate, link_and_evaluate
+from afterclick.operators.linking import classify_pairs, evidence_columns, link
 from afterclick.operators.matching import LINK_COLUMNS, greedy_one_to_one, optimal_one_to_one
 from afterclick.operators.records import current_posts, logged_shares, unusable_reason
 from afterclick.sources.schemas import RAW_POSTS, RAW_SHARES
@@ -21,35 +21,20 @@ from afterclick.sources.workspace import checkpoint
 ONE_TO_ONE_METHODS = {"optimal": optimal_one_to_one, "greedy": greedy_one_to_one}
 
 
-class EvaluatedLinks(NamedTuple):
-    links: DataFrame
-    metrics: DataFrame
-
-
 class ChosenLinks(NamedTuple):
     links: DataFrame
     chosen: DataFrame
 
 
-def evidence_columns(model: LinkModel) -> list[str]:
-    """What a link table keeps of the reasons for a link."""
-    return ["t_intent_time", *model.parts(), "score_location", "score_device", model.score_name]
-
-
 def link_labelled(
     spark: SparkSession, shares_path: str, posts_path: str, output_dir: str, model: LinkModel = COST
 ) -> EvaluatedLinks:
     """Link a labelled dataset. Overwrites `links`, and `metrics` with the accuracy over all blocked pairs."""
-    shares, posts = read_labelled_at(spark, shares_path, posts_path)
-
-    def write_links() -> DataFrame:
-        links = label_pairs(link(shares, posts, model))
-        return write_table(links.select("rn", "post_id", *evidence_columns(model), "is_true"), f"{output_dir}/links")
-
-    def write_metrics() -> DataFrame:
-        return write_table(evaluate(shares, posts, [model]), f"{output_dir}/metrics")
-
-    return EvaluatedLinks(*concurrently(spark, write_links, write_metrics))
+    links, metrics = link_and_evaluate(*read_labelled_at(spark, shares_path, posts_path), model)
+    written = concurrently(
+        spark, lambda: write_table(links, f"{output_dir}/links"), lambda: write_table(metrics, f"{output_dir}/metrics")
+    )
+    return EvaluatedLinks(*written)
 
 
 def evaluate_dataset(

@@ -79,21 +79,26 @@ def tally_close_pairs(shares: DataFrame, posts: DataFrame, band: Band, by: Seque
     return count_labelled_pairs(shares, posts, band, [*by, *EVIDENCE, "true_match"], using=by)
 
 
-def tally_all_pairs(
-    shares: DataFrame, posts: DataFrame, band: Band, by: Sequence[str] = (), distant_agreements: bool = True
+def tally_all_pairs(shares: DataFrame, posts: DataFrame, band: Band, by: Sequence[str] = ()) -> DataFrame:
+    """Tally of every blocked pair. Untrue pairs outside `band` are pooled under a null delay."""
+    return add_remaining_pairs(tally_close_pairs(shares, posts, band, by), shares, posts, by)
+
+
+def add_remaining_pairs(
+    tally: DataFrame, shares: DataFrame, posts: DataFrame, by: Sequence[str] = (), with_agreements: bool = True
 ) -> DataFrame:
-    """Tally of every blocked pair. Untrue pairs outside `band` are pooled under a null delay.
+    """Complete a tally that holds at least the true pairs, by pooling all other blocked pairs under a null delay.
 
-    Without `distant_agreements` the pooled pairs are all reported as disagreeing. That saves most of the work
-    and changes nothing for a model that could not link them anyway.
+    Unless `with_agreements`, the pooled pairs are all reported as disagreeing. That saves most of the work and
+    changes nothing for a model that could not link them anyway.
     """
     pooled = {"t_intent_time": F.lit(None).cast("long"), "is_true": F.lit(False)}
-    if distant_agreements:
+    if with_agreements:
         parts = _compare_whatever_the_delay(shares, posts, by)
     else:
         parts = [_multiply(_narrow(shares, *by), count_equal(_narrow(posts, *by, "true_match"), "pairs"))]
         pooled |= {"score_location": F.lit(0), "score_device": F.lit(0)}
-    parts = [_move_from(tally_close_pairs(shares, posts, band, by), pooled), *(p.withColumns(pooled) for p in parts)]
+    parts = [_move_from(tally, pooled), *(part.withColumns(pooled) for part in parts)]
     groups = [*by, *EVIDENCE, "true_match", "is_true"]
     return _add_up([stack(*(part.select(*groups, "pairs") for part in parts))], groups)
 

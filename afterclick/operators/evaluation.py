@@ -4,6 +4,7 @@ The windows here run over one row per distinct score or threshold, so their size
 """
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,8 +12,24 @@ from pyspark.sql import functions as F
 from afterclick.functions.accuracy import f1, precision, recall
 from afterclick.functions.numbers import total
 from afterclick.models import CLASSIFIERS, Band, LinkModel, reaches
-from afterclick.operators.census import tally_all_pairs
+from afterclick.operators.blocking import block_pairs
+from afterclick.operators.census import add_remaining_pairs, tally_all_pairs, tally_close_pairs
+from afterclick.operators.linking import (
+    PLANTED_DELAY,
+    classify_pairs,
+    compare_pairs,
+    evidence_columns,
+    label_pairs,
+    link,
+    score_pairs,
+)
 from afterclick.operators.reshaping import for_each, with_empty_groups
+from afterclick.sources.workspace import checkpoint
+
+
+class EvaluatedLinks(NamedTuple):
+    links: DataFrame
+    metrics: DataFrame
 
 
 def outcomes(linked: Column, prefix: str = "") -> list[Column]:
@@ -57,8 +74,8 @@ def linkage_metrics(counts: DataFrame) -> DataFrame:
 
 def tally_for(shares: DataFrame, posts: DataFrame, models: Sequence[LinkModel], by: Sequence[str] = ()) -> DataFrame:
     """The cheapest tally of all pairs on which these models decide as they would on the pairs themselves."""
-    band = Band.spanning(model.link_band for model in models)
-    return tally_all_pairs(shares, posts, band, by, distant_agreements=any(model.distant_links for model in models))
+    close = tally_close_pairs(shares, posts, Band.spanning(model.link_band for model in models), by)
+    return add_remaining_pairs(close, shares, posts, by, with_agreements=any(model.distant_links for model in models))
 
 
 def evaluate(shares: DataFrame, posts: DataFrame, models: Sequence[LinkModel] = CLASSIFIERS) -> DataFrame:
@@ -66,6 +83,18 @@ def evaluate(shares: DataFrame, posts: DataFrame, models: Sequence[LinkModel] =
     return linkage_metrics(confusion_counts(tally_for(shares, posts, models), models))
 
 
+def link_and_evaluate(shares: DataFrame, posts: DataFrame, model: LinkModel) -> EvaluatedLinks:
+    """What `link` and `evaluate` give for one model, from a single join that keeps the linked and the true pairs."""
+    columns = ["rn", "post_id", *evidence_columns(model), "is_true"]
+    if model.distant_links:
+        return EvaluatedLinks(label_pairs(link(shares, posts, model)).select(columns), evaluate(shares, posts, [model]))
+    pairs = label_pairs(compare_pairs(block_pairs(shares, posts, model.link_band, also_delay=PLANTED_DELAY)))
+    classified = classify_pairs(score_pairs(pairs, model), model)
+    kept = checkpoint(classified.where("linked OR is_true").select(*columns, "true_match", "linked"))
+    tally = add_remaining_pairs(kept.withColumn("pairs", F.lit(1)), shares, posts, with_agreements=False)
+    return EvaluatedLinks(kept.where("linked").select(columns), linkage_metrics(confusion_counts(tally, [model])))
+
+
 def sweep_thresholds(shares: DataFrame, posts: DataFrame, models: Sequence[LinkModel] = CLASSIFIERS) -> DataFrame:
     """For each `classifier` and each score that occurs, in hundredths, the outcome of linking from there up."""
     tally = tally_all_pairs(shares, posts, Band.spanning(model.time_band for model in models))

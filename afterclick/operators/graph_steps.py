@@ -136,12 +136,16 @@ def place_waiting_posts(links: pd.DataFrame) -> pd.DataFrame:
     A link says whether it is `held`, whether its share is `taken` in any slice, and that share's `price`. The
     result has the links now held with their prices, and one `waiting` link for each post that is still undecided.
     """
-    links = links.sort_values(["post_time", "post_id", "rn"], ignore_index=True)
-    assignment = _Assignment(links)
-    undecided = [post for post in links.post_id[links.waiting].unique().tolist() if not assignment.place(post)]
+    unrivalled = ~(links.rn.duplicated(keep=False) | links.post_id.duplicated(keep=False) | links.taken)
+    obvious = unrivalled & links.waiting & (links.score_cents > 0)
+    contested = links[~obvious].sort_values(["post_time", "post_id", "rn"])
+
+    assignment = _Assignment(contested)
+    undecided = [post for post in contested.post_id[contested.waiting].unique().tolist() if not assignment.place(post)]
     claims = [*assignment.holder.values(), *(assignment.options[post][0] for post in undecided)]
-    result = links.iloc[[claim.row for claim in claims]]
-    return result.assign(price=result.rn.map(assignment.price), waiting=result.post_id.isin(undecided))
+    result = contested.iloc[[claim.row for claim in claims]]
+    result = pd.concat([links[obvious], result.assign(price=result.rn.map(assignment.price).astype("int64"))])
+    return result.assign(waiting=result.post_id.isin(undecided))
 
 
 def relax_routes(arcs: pd.DataFrame, routes: pd.DataFrame) -> pd.DataFrame:

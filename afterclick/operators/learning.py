@@ -1,7 +1,9 @@
 """A learned pair classifier that also looks at the other shares that compete for a post.
 
 The fixed models score a pair alone, so they cannot tell a lone share 20 seconds before a post from one of fifty.
-No feature uses a label, a user id or the remainder of a delay, which would all give planted posts away.
+No feature uses a label, a user id or the remainder of a delay, which would all give planted posts away. A model
+still learns the generator's assumptions, such as how often a true post names only the country, so on real logs its
+probabilities are as good as those assumptions.
 """
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel

@@ -1,6 +1,7 @@
 """Uniform samples of all blocked pairs, drawn without forming the pairs.
 
-A draw picks an article in proportion to its pairs, then one of its shares and one of its posts by position.
+A draw picks an article in proportion to its pairs, then one of its shares and one of its posts by position. Only
+the records of the articles picked have to be numbered.
 """
 
 import math
@@ -10,50 +11,49 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from afterclick.functions.draws import LARGEST_RANGE, random_index
-from afterclick.functions.numbers import whole_div
+from afterclick.functions.numbers import total, whole_div
 from afterclick.functions.times import intent_time
-from afterclick.operators.ordering import Numbered, row_index
+from afterclick.operators.ordering import running_totals
 from afterclick.operators.reshaping import stack
-from afterclick.operators.sampling import bin_width, cdf_intervals, lookup_by_row_index, range_join
-from afterclick.sources.workspace import checkpoint
+from afterclick.operators.sampling import bin_width, cdf_intervals, range_join
+from afterclick.sources.workspace import broadcast_if_small, checkpoint
 
+MOST_BROADCAST_ARTICLES = 50_000
 PERCENTILE_ACCURACY = 10_000
 
 
 def sample_pairs(shares: DataFrame, posts: DataFrame, draws: int, seed: int) -> DataFrame:
     """Draw pairs independently, with replacement and whatever their delay. `draw_id` counts from 1."""
-    share_columns, post_columns = (side.drop("page_url").columns for side in (shares, posts))
+    columns = {"share": shares.drop("page_url").columns, "post": posts.drop("page_url").columns}
     records = stack(
-        shares.selectExpr("*", "true AS _is_share", "rn AS _id"),
-        posts.selectExpr("*", "false AS _is_share", "post_id AS _id"),
-    )
-    order = [F.xxhash64("page_url"), "page_url", "_is_share", "_id"]
-    records = row_index(records.where("page_url IS NOT NULL"), order, "_row")
-    chosen = _draw_blocks(records, draws, seed)
+        shares.selectExpr("*", "'share' AS _side", "rn AS _id"),
+        posts.selectExpr("*", "'post' AS _side", "post_id AS _id"),
+    ).where("page_url IS NOT NULL")
+    chosen = checkpoint(_draw_articles(records, draws, seed))
 
-    # In this order an article's posts are consecutive rows, and its shares follow them.
-    post = F.col("_before") + random_index("draw_id", "_posts", seed, "post")
-    share = F.col("_before") + F.col("_posts") + random_index("draw_id", "_shares", seed, "share")
-    for row, side, columns in ((share, "_is_share", share_columns), (post, "NOT _is_share", post_columns)):
-        chosen = lookup_by_row_index(chosen, records._replace(rows=records.rows.where(side)), row, columns)
+    articles = chosen.select("page_url").distinct()
+    needed = records.join(broadcast_if_small(articles, MOST_BROADCAST_ARTICLES) or articles, "page_url", "left_semi")
+    numbered = running_totals(needed, ["page_url", "_side"], ["_id"], {"_position": F.lit(1)})
+    for side in columns:
+        offered = numbered.where(F.col("_side") == side).select("_position", "page_url", *columns[side])
+        wanted = chosen.withColumn("_position", random_index("draw_id", f"_{side}s", seed, side))
+        chosen = wanted.join(offered, ["_position", "page_url"])
     delay = intent_time("share_time", "post_time").alias("t_intent_time")
-    return chosen.select("draw_id", *share_columns, *post_columns, delay)
+    return chosen.select("draw_id", *columns["share"], *columns["post"], delay)
 
 
-def _draw_blocks(records: Numbered, draws: int, seed: int) -> DataFrame:
-    """For each draw, the size of an article's two sides and the number of rows before it."""
-    blocks = records.rows.groupBy("page_url").agg(
-        (F.min(records.index) - 1).alias("_before"),
-        F.count_if("_is_share").alias("_shares"),
-        F.count_if(~F.col("_is_share")).alias("_posts"),
+def _draw_articles(records: DataFrame, draws: int, seed: int) -> DataFrame:
+    """For each draw, an article with its numbers of `_shares` and `_posts`."""
+    sizes = records.groupBy("page_url").agg(
+        F.expr("count_if(_side = 'share') AS _shares"), F.expr("count_if(_side = 'post') AS _posts")
     )
-    blocks = checkpoint(blocks.where("_shares > 0 AND _posts > 0").drop("page_url"))
+    blocks = checkpoint(sizes.where("_shares > 0 AND _posts > 0"))
     pairs = F.col("_shares").cast("decimal(18,0)") * F.col("_posts").cast("decimal(18,0)")
-    articles, all_pairs = blocks.agg(F.count("*"), F.sum(pairs)).first()
+    articles, all_pairs = map(int, blocks.agg(F.count("*"), total(pairs)).first())
     # The pairs of a very large log outnumber the values of a draw, so they are then weighed in larger units.
-    unit = int(all_pairs or 0) // LARGEST_RANGE + 1
-    intervals = cdf_intervals(blocks.withColumn("n", whole_div(pairs + (unit - 1), unit)), ["_before"])
-    weight = int(all_pairs or 0) if unit == 1 else intervals.agg(F.max("hi")).first()[0]
+    unit = all_pairs // LARGEST_RANGE + 1
+    intervals = cdf_intervals(blocks.withColumn("n", whole_div(pairs + (unit - 1), unit)), ["page_url"])
+    weight = all_pairs if unit == 1 else intervals.agg(F.max("hi")).first()[0]
 
     slots = blocks.sparkSession.range(1, draws + 1).toDF("draw_id")
     return range_join(slots, intervals, random_index("draw_id", weight, seed, "article"), bin_width(weight, articles))

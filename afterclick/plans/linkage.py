@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from afterclick.jobs.inputs import labelled_paths, log_paths, read_labelled, read_logs
-from afterclick.jobs.linking import evidence_columns, link_labelled, link_logs, triage_links
+from afterclick.jobs.linking import link_labelled, link_logs, triage_links
 from afterclick.models import COST, PLAUSIBLE, PROBABILISTIC
 from afterclick.operators import timelines
 from afterclick.operators.blocking import block_pairs
-from afterclick.operators.linking import compare_pairs, label_pairs, score_pairs
+from afterclick.operators.linking import compare_pairs, evidence_columns, label_pairs, score_pairs
 from afterclick.plans import common_sql as sql
 from afterclick.sources.workspace import scratch_folder
 

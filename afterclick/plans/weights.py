@@ -11,7 +11,13 @@ from afterclick.jobs.inputs import labelled_paths, read_labelled, read_logs
 from afterclick.jobs.training import refit_cost_weights, refit_probabilistic, train_pair_classifier
 from afterclick.models import OBSERVED, PROBABILISTIC, SAME_SECOND
 from afterclick.operators.blocking import Blocking
-from afterclick.operators.census import EVIDENCE, count_compared_pairs, tally_all_pairs
+from afterclick.operators.census import (
+    EVIDENCE,
+    add_remaining_pairs,
+    count_compared_pairs,
+    tally_all_pairs,
+    tally_close_pairs,
+)
 from afterclick.operators.estimation import FIELDS, estimate_threshold, estimate_weights, fit_mixture, log2_ratio
 from afterclick.operators.reshaping import with_empty_groups
 from afterclick.plans import common_sql as sql
@@ -51,7 +57,9 @@ ESTIMATE_FIELD_WEIGHTS_SQL = f"WITH {sql.LABELLED} {sql.field_weights('pairs')}"
 
 def estimate_match_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probabilistic score at which a blocked pair is 90% likely to be a match."""
-    return estimate_threshold(tally_all_pairs(*read_labelled(spark, data_dir), SAME_SECOND, distant_agreements=False))
+    records = read_labelled(spark, data_dir)
+    true_pairs = tally_close_pairs(*records, SAME_SECOND)
+    return estimate_threshold(add_remaining_pairs(true_pairs, *records, with_agreements=False))
 
 
 ESTIMATE_MATCH_THRESHOLD_SQL = f"WITH {sql.LABELLED} {sql.match_threshold('pairs')}"

@@ -17,7 +17,7 @@ END_OF_TIME = 253_402_300_799
 # Every row of a batch passes through the state store, which limits its size from above. Every partition of the
 # state costs files on each commit, which limits it from below.
 FEWEST_ROWS_PER_TASK = 20_000
-MOST_ROWS_PER_TASK = 250_000
+MOST_ROWS_PER_TASK = 100_000
 
 StreamJob = Callable[[Inbox, Outbox], Sequence[StreamingQuery]]
 

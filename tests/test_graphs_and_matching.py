@@ -45,7 +45,12 @@ def copies():
     return links + [("busy", 8, rn, 5, 5.0 if rn < 7 else 3.0, 1) for rn in range(50)]
 
 
-SHAPES = [tangle, chain, copies]
+# Each shape is an article of its own, with ids of its own.
+LINKS = [
+    (f"{url} {shape.__name__}", post_id + offset, rn + offset, *rest)
+    for shape, offset in ((tangle, 0), (chain, 1_000), (copies, 2**60))
+    for url, post_id, rn, *rest in shape()
+]
 TASK_SIZES = [EDGES_PER_TASK, 40]
 
 
@@ -107,29 +112,26 @@ def test_one_task_finds_the_best_total_of_any_small_graph(options):
 
 
 @pytest.mark.parametrize("edges_per_task", TASK_SIZES)
-@pytest.mark.parametrize("shape", SHAPES)
-def test_optimal_links_cannot_be_improved(spark, shape, edges_per_task):
-    rows = optimal_one_to_one(small_table(spark, shape(), LINK_SCHEMA), edges_per_task).collect()
-    assert {tuple(row) for row in rows} <= {link[:5] for link in shape()}
+def test_optimal_links_cannot_be_improved(spark, edges_per_task):
+    rows = optimal_one_to_one(small_table(spark, LINKS, LINK_SCHEMA), edges_per_task).collect()
+    assert {tuple(row) for row in rows} <= {link[:5] for link in LINKS}
     assert len({row.rn for row in rows}) == len({row.post_id for row in rows}) == len(rows)
-    assert not can_improve(shape(), {(row.post_id, row.rn) for row in rows})
-    assert can_improve(shape(), {(row.post_id, row.rn) for row in rows[1:]})
+    assert not can_improve(LINKS, {(row.post_id, row.rn) for row in rows})
+    assert can_improve(LINKS, {(row.post_id, row.rn) for row in rows[1:]})
 
 
 @pytest.mark.parametrize("edges_per_task", TASK_SIZES)
-@pytest.mark.parametrize("shape", SHAPES)
-def test_greedy_links_equal_a_sequential_scan(spark, shape, edges_per_task):
-    assert_same_rows(greedy_one_to_one(small_table(spark, shape(), LINK_SCHEMA), edges_per_task), greedy(shape()))
+def test_greedy_links_equal_a_sequential_scan(spark, edges_per_task):
+    assert_same_rows(greedy_one_to_one(small_table(spark, LINKS, LINK_SCHEMA), edges_per_task), greedy(LINKS))
 
 
 @pytest.mark.parametrize("edges_per_task", TASK_SIZES)
-@pytest.mark.parametrize("shape", SHAPES)
-def test_conflict_groups_follow_chains(spark, shape, edges_per_task):
+def test_conflict_groups_follow_chains(spark, edges_per_task):
     expected = [
         (*edge, min(group)[0], len({rn for rn, _ in group}), len({post for _, post in group}), len(group))
-        for edge, group in components([(link[2], link[1]) for link in shape()]).items()
+        for edge, group in components([(link[2], link[1]) for link in LINKS]).items()
     ]
-    assert_same_rows(conflict_groups(small_table(spark, shape(), LINK_SCHEMA), edges_per_task), expected)
+    assert_same_rows(conflict_groups(small_table(spark, LINKS, LINK_SCHEMA), edges_per_task), expected)
 
 
 def test_a_long_scrambled_chain_of_readers_is_one_cluster(spark):

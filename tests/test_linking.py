@@ -10,7 +10,7 @@ from afterclick.jobs.inputs import read_labelled
 from afterclick.models import COST, HAND_DERIVED, OBSERVED, PROBABILISTIC, Band, CostModel, FieldWeights, TimeDecay
 from afterclick.operators import salting
 from afterclick.operators.blocking import block_pairs
-from afterclick.operators.evaluation import evaluate
+from afterclick.operators.evaluation import evaluate, link_and_evaluate
 from afterclick.operators.linking import label_pairs, link
 from afterclick.operators.records import labelled_posts, labelled_shares
 from afterclick.sources.schemas import RELEASED_POSTS, RELEASED_SHARES
@@ -70,12 +70,16 @@ def test_worked_example(spark):
 def test_any_model_links_and_counts_as_it_would_pair_by_pair(spark, awkward_dir, model):
     records = read_labelled(spark, awkward_dir)
     judged = [(pair, round(score(model, pair), 9) >= model.threshold) for pair in awkward_pairs()]
-
-    expected = [(pair.rn, pair.post_id, float(score(model, pair))) for pair, linked in judged if linked]
-    assert_same_rows(link(*records, model).select("rn", "post_id", model.score_name), expected)
+    links = [(pair.rn, pair.post_id, float(score(model, pair))) for pair, linked in judged if linked]
     counts = Counter((linked, pair.is_true) for pair, linked in judged)
-    expected = [(counts[True, True], counts[True, False], counts[False, True], counts[False, False])]
-    assert_same_rows(evaluate(*records, [model]).select("tp", "fp", "fn", "tn"), expected)
+    confusion = [(counts[True, True], counts[True, False], counts[False, True], counts[False, False])]
+
+    results = [link_and_evaluate(*records, model)]
+    if not model.distant_links:
+        results.append((link(*records, model), evaluate(*records, [model])))
+    for found_links, metrics in results:
+        assert_same_rows(found_links.select("rn", "post_id", model.score_name), links)
+        assert_same_rows(metrics.select("tp", "fp", "fn", "tn"), confusion)
 
 
 def test_default_models_need_only_a_narrow_band():
