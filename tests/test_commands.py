@@ -1,6 +1,7 @@
 """The jobs as users start them, and the inputs and settings that they refuse."""
 
 import json
+from datetime import datetime
 from types import SimpleNamespace
 
 import pytest
@@ -69,6 +70,28 @@ def test_stream_works_off_the_inbox(spark, tmp_path):
     assert Outbox(spark, f"{tmp_path}/out").store.read(DISTINCT_POSTS).count() == 400
 
 
+def test_a_heartbeat_lets_a_stream_join_decide(spark, tmp_path):
+    share = (1, "c", "u", 1_704_067_200, None, None, None, datetime(2024, 1, 1))
+    write_rows(tmp_path / "in" / "raw_shares" / "0.parquet", RAW_SHARES, [share])
+    run("heartbeat", tmp_path / "in", 1_705_000_000)
+    run("stream", tmp_path / "in", tmp_path / "out", "--job", "abandoned-shares", "--lanes", 2, "--busy-urls", "u")
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/out/abandoned_shares"), [(1, "u", 1_704_067_200)])
+
+
+@pytest.mark.parametrize(
+    ("command", "paths", "tables"),
+    [
+        ("triage", labelled_paths, ["matches", "review"]),
+        ("publish", labelled_paths, ["posts", "shares"]),
+        ("audience", log_paths, ["monthly_sketches"]),
+        ("pairs", log_paths, ["out"]),
+    ],
+)
+def test_commands_write_their_tables(tiny_dir, tmp_path, command, paths, tables):
+    run(command, *paths(tiny_dir), tmp_path / "out")
+    assert sorted(marker.parent.name for marker in tmp_path.rglob("_SUCCESS")) == tables
+
+
 def test_missing_and_mistyped_columns_are_named_before_anything_is_written(awkward_dir, tmp_path, capsys):
     shares = write_rows(tmp_path / "bad.parquet", RAW_SHARES.without("geo_city").plus(unix_tstamp="string"), [])
     assert main(["link-logs", shares, log_paths(awkward_dir)[1], f"{tmp_path}/out"]) == 1
