@@ -106,6 +106,11 @@ def publish(spark: SparkSession, args: Arguments) -> None:
     exchange.publish_dataset(spark, args.shares, args.posts, args.output, args.single_file)
 
 
+def evaluate_release(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Evaluate both classifiers on the CSV files that publish wrote."""
+    return exchange.evaluate_release(spark, args.release)
+
+
 def evaluate_csv(spark: SparkSession, args: Arguments) -> DataFrame:
     """Load two folders of CSV exports, quarantine bad lines and evaluate both classifiers."""
     return exchange.evaluate_exports(spark, args.shares, args.posts, args.output)
@@ -209,6 +214,7 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--single-file", action="store_true")
     add_generator(experiment)
     add(publish, *inputs, "output").add_argument("--single-file", action="store_true")
+    add(evaluate_release, "release")
     add(evaluate_csv, *inputs, "output")
 
     add(deliver, "store", "delivery_id", *inputs, model=True)

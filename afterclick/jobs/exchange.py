@@ -43,6 +43,13 @@ def publish_dataset(
     return Records(shares, posts)
 
 
+def evaluate_release(spark: SparkSession, release_dir: str, models: Sequence[LinkModel] = CLASSIFIERS) -> DataFrame:
+    """The models' accuracy on a dataset as `publish_dataset` released it, which is how a recipient sees it."""
+    shares = labelled_shares(scan_csv(spark, f"{release_dir}/shares", RELEASED_SHARES))
+    posts = labelled_posts(scan_csv(spark, f"{release_dir}/posts", RELEASED_POSTS))
+    return evaluate(shares, posts, models)
+
+
 def same_rows(one: DataFrame, other: DataFrame) -> bool:
     """Compare two tables by a checksum that ignores row order, which needs no shuffle of the rows."""
     digest = F.xxhash64(*one.columns, *map(F.isnull, one.columns)).cast("decimal(38,0)")

@@ -13,9 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from afterclick.operators import graph_steps
+from afterclick.operators.reshaping import stack
 from afterclick.sources.workspace import checkpoint, start_afresh
 
 EDGES_PER_TASK = 500_000
+# Articles are packed by hash, so packs come out uneven. Small ones keep even the largest near the limit.
+PACKS_PER_TASK = 4
 
 ROUTE_SCHEMA = "node long, cost long, hops long, goal long, successor long"
 GROUP_SCHEMA = "rn long, post_id long, group_id long, group_shares long, group_posts long, group_links long"
@@ -39,12 +42,13 @@ def solve_per_article(
     large_articles, other_links = sizes.agg(F.count_if(too_large), F.sum(F.when(~too_large, sizes["count"]))).first()
     large = sizes.where(too_large)
 
-    packs = max(math.ceil((other_links or 0) / edges_per_task), links.sparkSession.sparkContext.defaultParallelism)
+    tasks = max(math.ceil((other_links or 0) / edges_per_task), links.sparkSession.sparkContext.defaultParallelism)
+    pack = F.pmod(F.xxhash64("page_url"), F.lit(PACKS_PER_TASK * tasks))
     small = links.join(large, "page_url", "left_anti") if large_articles else links
-    solved = small.groupBy(F.pmod(F.xxhash64("page_url"), F.lit(4 * packs))).applyInPandas(in_one_task, schema)
+    solved = small.groupBy(pack).applyInPandas(in_one_task, schema)
     if not large_articles:
         return solved
-    return solved.unionByName(across_tasks(checkpoint(links.join(large, "page_url", "left_semi"))), True)
+    return stack(solved, across_tasks(checkpoint(links.join(large, "page_url", "left_semi"))))
 
 
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:

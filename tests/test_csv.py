@@ -7,10 +7,11 @@ import pytest
 
 from afterclick.jobs import exchange
 from afterclick.jobs.inputs import labelled_paths
+from afterclick.plans.accuracy import EVALUATE_CLASSIFIERS_SQL
 from afterclick.sources.csv_files import restore_files, scan_csv, write_csv
 from afterclick.sources.schemas import SHARE_LINES, Layout, SchemaError
 from afterclick.sources.tables import small_table
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.datasets import POST_HEADER, SHARE_HEADER
 
 TEXTS = Layout("texts", {"first": "string", "id": "bigint", "last": "string"})
@@ -42,6 +43,12 @@ def test_a_release_on_request_is_one_ordered_file_without_user_ids(spark, awkwar
         assert len(times) > 300 and times == sorted(times)
 
 
+def test_a_release_gives_the_same_accuracy_as_its_dataset(spark, awkward_dir, tmp_path):
+    exchange.publish_dataset(spark, *labelled_paths(awkward_dir), str(tmp_path))
+    metrics = exchange.evaluate_release(spark, str(tmp_path))
+    assert_matches_sql(metrics.drop("fp", "tn"), awkward_dir, EVALUATE_CLASSIFIERS_SQL)
+
+
 def test_the_checksum_notices_small_differences(spark):
     def table(*rows):
         return small_table(spark, rows, TEXTS.ddl)
