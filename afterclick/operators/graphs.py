@@ -54,7 +54,7 @@ def solve_per_article(
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """Map each end of an edge (`node`, `neighbour`) to one member of its `component`. Loops are ignored.
 
-    Every pass contracts each node into a representative of its surroundings, which removes a constant part of
+    Every pass merges each node into a representative of its surroundings, which removes a constant part of
     the nodes, and goes on with the edges that still join different representatives.
     """
     ordered = edges.where("node != neighbour").selectExpr("least(node, neighbour) a", "greatest(node, neighbour) b")
