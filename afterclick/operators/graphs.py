@@ -65,7 +65,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
         return edges.toDF(*schema.names)
 
     both_ways = edges.union(edges.select("b", "a")).toDF("node", "neighbour")
-    sliced = both_ways.repartitionByRange(slices, "node", "neighbour")
+    sliced = both_ways.repartitionByRange(slices, "node", "neighbour") if slices > 1 else both_ways.coalesce(1)
     picked = sliced.mapInPandas(graph_steps.pick_representatives, schema)
     if slices == 1:
         return picked
