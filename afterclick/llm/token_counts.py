@@ -1,17 +1,19 @@
 """Counting the tokens of a byte-pair tokenizer without producing them.
 
-The tokenizer's file says how a text is normalised and split into pieces, and those two steps are taken from it as
-they are. The merging is done here: a piece has as many tokens as it has symbols, less the merges that apply.
+A text is normalised and split into pieces as the tokenizer's file prescribes. A piece has as many tokens as it has
+bytes, less the merges that apply, and each task remembers the counts of the pieces it has met.
 """
 
 import json
 import os
 import re
+import unicodedata
 from collections.abc import Callable, Iterator, Mapping
 from heapq import heapify, heappop, heappush
-from itertools import pairwise
+from itertools import count, pairwise
 
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -19,13 +21,17 @@ from tokenizers import Tokenizer
 from afterclick.llm.text import or_empty
 from afterclick.sources import files
 
-# No piece reaches from a word into the space or line feed after it, so the chunks between such points can be counted
-# one by one and remembered.
-CHUNK_BOUNDARY = re.compile(r"(?<=\S)(?=[ \n])")
-MOST_REMEMBERED = 500_000
+MOST_REMEMBERED = 1_000_000
 LONGEST_REMEMBERED = 64
 UNSUPPORTED_OPTIONS = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 
+# The pieces of a byte-level tokenizer whose file gives no pattern.
+DEFAULT_PIECE = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+COLLAPSE_SPACES = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
+# Unicode versions agree on Latin, Cyrillic, common punctuation, the main Han block and Hangul. A text with any other
+# character is split by the tokenizer's own library, which is slower but has the tables that it was made with.
+VERSION_DEPENDENT = re.compile(r"[^\x00-\u024F\u0400-\u045F\u2000-\u205F\u4E00-\u9FA5\uAC00-\uD7A3]")
+
 
 def count_after_merges(symbols: list[str], ranks: Mapping[tuple[str, str], int]) -> int:
     """How many symbols remain when the adjacent pair of lowest rank, leftmost first, is merged again and again.
@@ -58,16 +64,26 @@ def count_after_merges(symbols: list[str], ranks: Mapping[tuple[str, str], int])
 class _Memo(dict):
     """The counts of short strings, in bounded memory."""
 
-    def __init__(self, count: Callable[[str], int]):
-        self.count = count
+    def __init__(self, compute: Callable[[str], int]):
+        self.compute = compute
 
     def __missing__(self, text: str) -> int:
-        count = self.count(text)
+        tokens = self.compute(text)
         if len(self) >= MOST_REMEMBERED:
             self.clear()
         if len(text) <= LONGEST_REMEMBERED:
-            self[text] = count
-        return count
+            self[text] = tokens
+        return tokens
+
+
+def _byte_symbols() -> list[str]:
+    """How byte-level vocabularies spell each byte: visible Latin-1 as itself, the others from U+0100 on."""
+    spare = count(256)
+    return [chr(byte if chr(byte).isprintable() and byte != 0x20 else next(spare)) for byte in range(256)]
+
+
+def _steps(component: dict | None, members: str) -> list[dict]:
+    return [] if component is None else component.get(members, [component])
 
 
 class BytePairTokenizer:
@@ -76,37 +92,64 @@ class BytePairTokenizer:
     def __init__(self, definition: str):
         parsed, loaded = json.loads(definition), Tokenizer.from_str(definition)
         model, added = parsed["model"], parsed["added_tokens"]
-        self.normalizer, self.splitter = loaded.normalizer, loaded.pre_tokenizer
+        normalizing = _steps(parsed["normalizer"], "normalizers")
+        pattern = _piece_pattern(_steps(parsed["pre_tokenizer"], "pretokenizers"))
         if (
             model["type"] != "BPE"
-            or "ByteLevel" not in json.dumps(parsed["pre_tokenizer"])
+            or pattern is None
             or any(model.get(option) for option in UNSUPPORTED_OPTIONS)
             or any(token[option] for token in added for option in ("single_word", "lstrip", "rstrip", "normalized"))
-            or any(CHUNK_BOUNDARY.search(token["content"]) for token in added)
-            or self.pieces("a b.\nc") != self.pieces("a") + self.pieces(" b.") + self.pieces("\nc")
+            or any(step not in ({"type": "NFC"}, {"type": "Lowercase"}, COLLAPSE_SPACES) for step in normalizing)
         ):
-            raise ValueError("only plain byte-level BPE tokenizers whose pieces stop at white space are supported")
+            raise ValueError("only plain byte-level BPE tokenizers are supported")
+        self.normalizer, self.splitter = loaded.normalizer, loaded.pre_tokenizer
+        self.normalizing, self.piece = [step["type"] for step in normalizing], regex.compile(pattern)
         merges = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
         self.ranks = {tuple(merge): rank for rank, merge in enumerate(merges)}
-        self.word_end = model.get("end_of_word_suffix") or ""
+        self.symbols, self.word_end = _byte_symbols(), model.get("end_of_word_suffix") or ""
         specials = sorted((token["content"] for token in added), key=len, reverse=True)
         self.specials = re.compile("|".join(map(re.escape, specials)) or "(?!)")
 
     def pieces(self, text: str) -> list[str]:
-        if self.normalizer is not None:
-            text = self.normalizer.normalize_str(text)
-        return [piece for piece, _ in self.splitter.pre_tokenize_str(text)]
+        if VERSION_DEPENDENT.search(text):
+            text = text if self.normalizer is None else self.normalizer.normalize_str(text)
+            return [text[start:end] for _, (start, end) in self.splitter.pre_tokenize_str(text)]
+        for step in self.normalizing:
+            match step:
+                case "NFC":
+                    text = unicodedata.normalize("NFC", text)
+                case "Lowercase":
+                    text = text.lower()
+                case "Replace":
+                    text = regex.sub(r"\s{2,}|[^\S ]", " ", text)
+        return self.piece.findall(text, concurrent=False)
+
+    def count_piece(self, piece: str) -> int:
+        symbols = [self.symbols[byte] for byte in piece.encode()]
+        symbols[-1] += self.word_end
+        return count_after_merges(symbols, self.ranks)
 
     def counter(self) -> Callable[[str], int]:
         """A function from a text to its number of tokens, which gets faster as it meets words again."""
+        tokens_of = _Memo(self.count_piece).__getitem__
+
+        def count_text(text: str) -> int:
+            parts = self.specials.split(text)
+            return len(parts) - 1 + sum(sum(map(tokens_of, self.pieces(part))) for part in parts)
+
+        return count_text
 
-        def count_chunk(chunk: str) -> int:
-            parts = self.specials.split(chunk)
-            return len(parts) - 1 + sum([by_piece[piece] for part in parts for piece in self.pieces(part)])
 
-        by_piece = _Memo(lambda piece: count_after_merges([*piece[:-1], piece[-1] + self.word_end], self.ranks))
-        by_chunk = _Memo(count_chunk)
-        return lambda text: sum(map(by_chunk.__getitem__, CHUNK_BOUNDARY.split(text)))
+def _piece_pattern(steps: list[dict]) -> str | None:
+    match steps:
+        case [{"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}]:
+            return DEFAULT_PIECE
+        case [
+            {"type": "Split", "pattern": {"Regex": pattern}, "behavior": "Removed", "invert": True},
+            {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
+        ] if not regex.compile(pattern).groups:
+            return pattern
+    return None
 
 
 def load_tokenizer(spark: SparkSession, file_name: str, folder: str | None = None) -> BytePairTokenizer:
@@ -125,8 +168,8 @@ def count_tokens(docs: DataFrame, tokenizer: BytePairTokenizer) -> DataFrame:
 
     @F.arrow_udf("long")
     def n_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        count = tokenizer.counter()
+        count_text = tokenizer.counter()
         for texts in batches:
-            yield pa.array([count(text.as_py()) for text in texts], pa.int64())
+            yield pa.array([count_text(text.as_py()) for text in texts], pa.int64())
 
     return docs.withColumn("n_tokens", n_tokens(F.make_valid_utf8(or_empty("text"))))
