@@ -4,8 +4,7 @@ An article with s shares and p posts has s * p pairs, nearly all of them days ap
 popular article from swamping a job, and none of them loses a pair:
 
 * Records are joined on cells, an article and a stretch of time, so distant pairs are never formed.
-* Cells that are crowded with shares are salted (see `salting`). Anywhere else a post meets a bounded number of
-  shares, so bytes measure the work and Spark's adaptive skew handling splits a cell that is crowded with posts.
+* Cells whose shares times posts are too many for one task are salted (see `salting`).
 * Where only counts are needed, the equal records of a busy article, one with a crowded cell, are merged before
   the join and their pairs are multiplied out.
 
@@ -26,7 +25,7 @@ from afterclick.functions.times import DAY, intent_time
 from afterclick.models import Band
 from afterclick.operators.records import Records
 from afterclick.operators.reshaping import count_equal
-from afterclick.operators.salting import crowded_cells, deal_into_lanes
+from afterclick.operators.salting import LANES, crowded_cells, deal_into_lanes
 from afterclick.session import shuffle_partitions
 from afterclick.sources.workspace import checkpoint
 
@@ -80,11 +79,10 @@ class Blocking:
             return pairs
         return pairs.where(self.band.holds() | F.expr(f"t_intent_time = {self.also_delay or 'NULL'}"))
 
-    def join_in_lanes(self, shares: DataFrame, posts: DataFrame, crowded_with_shares: DataFrame | None) -> DataFrame:
-        crowded_with_posts = crowded_cells(posts)
-        shares, posts = deal_into_lanes(shares, posts, crowded_with_shares, "_share_lane")
-        posts, shares = deal_into_lanes(posts, shares, crowded_with_posts, "_post_lane")
-        lanes = [lane for lane in ("_share_lane", "_post_lane") if lane in shares.columns]
+    def join_in_lanes(self, shares: DataFrame, posts: DataFrame, crowded: DataFrame | None) -> DataFrame:
+        lanes = ()
+        if crowded is not None:
+            (shares, posts), lanes = deal_into_lanes(shares, posts, crowded), LANES
         # Lanes are much work in few bytes, so Spark must not coalesce them or join them where they were read.
         tasks = shuffle_partitions(shares.sparkSession)
         spread = (side.repartition(tasks, "_cell", "_slot", *lanes, *self.keys) for side in (shares, posts))
@@ -104,7 +102,7 @@ def block_pairs(
     """One row per pair that `Blocking` admits, with the columns of both records and the delay `t_intent_time`."""
     blocking = Blocking(band, keys, also_delay)
     placed = blocking.in_cells(shares, posts)
-    crowded = crowded_cells(placed.shares)
+    crowded = crowded_cells(*placed)
     return blocking.join(*placed) if crowded is None else blocking.join_in_lanes(*placed, crowded)
 
 
@@ -114,7 +112,7 @@ def pair_quiet_articles(shares: DataFrame, posts: DataFrame, blocking: Blocking)
     Records of a quiet article hardly ever coincide, so merging them would cost a shuffle and gain nothing.
     """
     placed, busy = blocking.in_cells(shares, posts), None
-    crowded = crowded_cells(placed.shares)
+    crowded = crowded_cells(*placed)
     if crowded is not None:
         is_listed = F.xxhash64(*blocking.keys) == F.col("_block")
         busy = Records(*(checkpoint(side.join(crowded, is_listed, "left_semi")) for side in (shares, posts)))
@@ -132,7 +130,7 @@ def pair_merged_records(shares: DataFrame, posts: DataFrame, blocking: Blocking)
     # Here comparing costs more than shuffling, which short cells save.
     blocking = replace(blocking, bands_per_cell=1)
     placed = blocking.in_cells(*merged)
-    pairs = blocking.join_in_lanes(*placed, crowded_cells(placed.shares))
+    pairs = blocking.join_in_lanes(*placed, crowded_cells(*placed))
     return pairs.withColumn("pairs", F.expr("_shares * _posts")).drop("_shares", "_posts")
 
 

@@ -22,6 +22,7 @@ from afterclick.operators.containment import with_mentioned_cities
 from afterclick.operators.linking import PLANTED_DELAY, compare_pairs, is_true_pair
 from afterclick.operators.records import Records
 from afterclick.operators.reshaping import aggregate_by_each, count_equal, stack
+from afterclick.sources.workspace import checkpoint
 
 EVIDENCE = ("t_intent_time", "score_location", "score_device")
 BY_ARTICLE_AND_CITY = ["page_url", "city"]
@@ -96,7 +97,8 @@ def add_remaining_pairs(
     if with_agreements:
         parts = _compare_whatever_the_delay(shares, posts, by)
     else:
-        parts = [_multiply(_narrow(shares, *by), count_equal(_narrow(posts, *by, "true_match"), "pairs"))]
+        counted_shares = count_equal(_narrow(shares, *by), "_shares")
+        parts = [_multiply(counted_shares, count_equal(_narrow(posts, *by, "true_match"), "_posts"))]
         pooled |= {"score_location": F.lit(0), "score_device": F.lit(0)}
     parts = [_move_from(tally, pooled), *(part.withColumns(pooled) for part in parts)]
     groups = [*by, *EVIDENCE, "true_match", "is_true"]
@@ -115,18 +117,25 @@ def _compare_busy_articles(busy: Records, blocking: Blocking, using: Sequence[st
 
 
 def _compare_whatever_the_delay(shares: DataFrame, posts: DataFrame, by: Sequence[str]) -> list[DataFrame]:
-    shares = _narrow(shares, *by, "share_category", "city")
-    posts = _narrow(posts, *by, "post_category", "true_match", "location")
-    everything = _multiply(shares.drop("city"), count_equal(posts.drop("location"), "pairs"))
-    mentioning = with_mentioned_cities(count_equal(posts, "pairs"), shares, locations=posts)
-    per_city = _add_up([mentioning], mentioning.drop("location", "pairs").columns)
+    """Each side is read and counted once, and all further sums start from those counts."""
+    shares, posts = concurrently(
+        shares.sparkSession,
+        lambda: checkpoint(count_equal(_narrow(shares, *by, "share_category", "city"), "_shares")),
+        lambda: checkpoint(count_equal(_narrow(posts, *by, "post_category", "true_match", "location"), "_posts")),
+    )
+    everything = _multiply(_sum_over(shares, "city", "_shares"), _sum_over(posts, "location", "_posts"))
+    per_city = _sum_over(with_mentioned_cities(posts, shares), "location", "_posts")
     return _by_agreement(everything, _multiply(shares, per_city, BY_ARTICLE_AND_CITY))
 
 
-def _multiply(shares: DataFrame, counted_posts: DataFrame, keys: str | list[str] = "page_url") -> DataFrame:
+def _sum_over(counts: DataFrame, column: str, count: str) -> DataFrame:
+    return counts.groupBy(*counts.drop(column, count).columns).agg(F.sum(count).alias(count))
+
+
+def _multiply(counted_shares: DataFrame, counted_posts: DataFrame, keys: str | list[str] = "page_url") -> DataFrame:
     """Pairs with no time limit, as products of counts. Apart from the keys, the columns must have few values."""
-    blocks = count_equal(shares, "_shares").join(counted_posts, keys)
-    return blocks.withColumn("pairs", F.expr("_shares * pairs")).drop("_shares")
+    blocks = counted_shares.join(counted_posts, keys)
+    return blocks.withColumn("pairs", F.expr("_shares * _posts")).drop("_shares", "_posts")
 
 
 def _by_agreement(everything: DataFrame, agreeing: DataFrame) -> list[DataFrame]:

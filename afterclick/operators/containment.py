@@ -9,7 +9,11 @@ the length of the text.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from afterclick.sources.workspace import broadcast_if_small
+
 DIGEST_LENGTH = 64
+# Up to this many cities are broadcast, so that a substring which names none is dropped where it is cut.
+MOST_BROADCAST_CITIES = 200_000
 
 
 def _location_key() -> Column:
@@ -18,7 +22,9 @@ def _location_key() -> Column:
 
 
 def _city_mentions(locations: DataFrame, shares: DataFrame) -> DataFrame:
-    cities = shares.where("city IS NOT NULL").select("city").distinct().selectExpr("city", "binary(city) AS piece")
+    names = shares.where("city IS NOT NULL").select("city").distinct()
+    names = broadcast_if_small(names, MOST_BROADCAST_CITIES) or names.limit(0)
+    cities = names.selectExpr("city", "binary(city) AS piece")
     lengths = cities.agg(F.collect_set(F.length("piece"))).scalar()
     texts = locations.where("location IS NOT NULL").select("location").distinct()
     return (

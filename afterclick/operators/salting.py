@@ -7,38 +7,48 @@ lane. Any two lanes hold a bounded number of pairs, and each pair of records mee
 Both sides must have `_cell`, a hash of their join keys, and `_block`, a hash of the block that the cell is in.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from afterclick.operators.reshaping import stack
 from afterclick.sources.workspace import broadcast_if_small
 
 ROWS_PER_LANE = 2_048
 SAMPLED_ROWS_PER_LANE = 16
 MOST_LANES = 16_384
-# The list of crowded cells is broadcast up to this length, at 20 bytes each, and joined by a shuffle beyond it.
+# The list of crowded cells is broadcast up to this length, at 24 bytes each, and joined by a shuffle beyond it.
 MOST_BROADCAST_CELLS = 200_000
 
+LANES = ("_share_lane", "_post_lane")
 
-def crowded_cells(records: DataFrame) -> DataFrame | None:
-    """Each `_cell` that needs several `_lanes`, with its `_block`; None if there is none. This runs a small job.
 
-    A sample will do, because the answer only decides how the work is spread and never what the result is.
+def crowded_cells(shares: DataFrame, posts: DataFrame) -> DataFrame | None:
+    """Each `_cell` with too many pairs for one task, with its `_block` and the lanes of each side; None if none.
+
+    This runs a small job on a sample of both sides. A sample will do, because the answer only decides how the work
+    is spread and never what the result is.
     """
-    sample = records.sample(SAMPLED_ROWS_PER_LANE / ROWS_PER_LANE, seed=0)
-    lanes = F.expr(f"int(least(ceil(count(*) / {SAMPLED_ROWS_PER_LANE}), {MOST_LANES})) AS _lanes")
-    return broadcast_if_small(sample.groupBy("_cell", "_block").agg(lanes).where("_lanes > 2"), MOST_BROADCAST_CELLS)
-
-
-def deal_into_lanes(
-    dealt: DataFrame, copied: DataFrame, crowded: DataFrame | None, lane: str
-) -> tuple[DataFrame, DataFrame]:
-    """Add the join key `lane`: one lane for each row of `dealt`, and all lanes of its cell for each of `copied`."""
-    if crowded is None:
-        return dealt, copied
-    lanes = crowded.select("_cell", "_lanes")
-    own_lane = F.pmod(F.hash(*dealt.columns), F.expr("nvl(_lanes, 1)"))
-    every_lane = F.expr("explode(sequence(0, nvl(_lanes, 1) - 1))")
-    return (
-        dealt.join(lanes, "_cell", "left").withColumn(lane, own_lane).drop("_lanes"),
-        copied.join(lanes, "_cell", "left").withColumn(lane, every_lane).drop("_lanes"),
-    )
+
+    def sample(records: DataFrame, lane: str) -> DataFrame:
+        cells = records.select("_cell", "_block", F.lit(True).alias(lane))
+        return cells.sample(SAMPLED_ROWS_PER_LANE / ROWS_PER_LANE, seed=0)
+
+    def lanes(lane: str) -> Column:
+        needed = f"ceil(count({lane}) / {SAMPLED_ROWS_PER_LANE})"
+        return F.expr(f"int(least(greatest({needed}, 1), {MOST_LANES})) AS {lane}s")
+
+    cells = stack(*map(sample, (shares, posts), LANES)).groupBy("_cell", "_block").agg(*map(lanes, LANES))
+    return broadcast_if_small(cells.where("_share_lanes * _post_lanes > 2"), MOST_BROADCAST_CELLS)
+
+
+def deal_into_lanes(shares: DataFrame, posts: DataFrame, crowded: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Add the join keys `LANES`. A record takes one lane of its own side and every lane of the other."""
+
+    def deal(records: DataFrame, own: str, other: str) -> DataFrame:
+        lanes = {
+            own: F.pmod(F.hash(*records.columns), F.expr(f"nvl({own}s, 1)")),
+            other: F.expr(f"explode(sequence(0, nvl({other}s, 1) - 1))"),
+        }
+        return records.join(crowded.drop("_block"), "_cell", "left").withColumns(lanes).drop(f"{own}s", f"{other}s")
+
+    return deal(shares, *LANES), deal(posts, *reversed(LANES))
