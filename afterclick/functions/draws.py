@@ -4,6 +4,8 @@ A draw is a hash of a seed, a tag naming its purpose and the id of its row. Unli
 depend on partitioning, so a retried task or a rerun on another cluster draws the same values.
 """
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,6 +25,15 @@ def random_index(row_id: Value, n: Value, seed: Value, tag: str) -> Column:
     return F.pmod(random_key(row_id, seed, tag), F.nullif(as_column(n), F.lit(0))) + 1
 
 
+def wide_random_index(row_id: Value, n: int, seed: Value, tag: str) -> Column:
+    """Like `random_index`, as a decimal made from 120 bits of two hashes, for any `n` up to 10^30."""
+    high, low = (
+        F.shiftrightunsigned(random_key(row_id, seed, f"{tag} {half}"), 4).cast("decimal(19,0)")
+        for half in ("high", "low")
+    )
+    return (high * F.lit(Decimal(2**60)) + low) % F.lit(Decimal(n) if n else None) + 1
+
+
 def random_chance(row_id: Value, chance: Value, seed: Value, tag: str) -> Column:
     """True with the given probability."""
     return random_index(row_id, LARGEST_RANGE, seed, tag) / LARGEST_RANGE <= as_column(chance)

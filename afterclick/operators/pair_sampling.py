@@ -6,12 +6,13 @@ the records of the articles picked have to be numbered.
 
 import math
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from afterclick.functions.draws import LARGEST_RANGE, random_index
-from afterclick.functions.numbers import total, whole_div
+from afterclick.functions.draws import random_index, wide_random_index
+from afterclick.functions.numbers import total
 from afterclick.functions.times import intent_time
 from afterclick.operators.ordering import running_totals
 from afterclick.operators.reshaping import stack
@@ -29,7 +30,10 @@ def sample_pairs(shares: DataFrame, posts: DataFrame, draws: int, seed: int) ->
         shares.selectExpr("*", "'share' AS _side", "rn AS _id"),
         posts.selectExpr("*", "'post' AS _side", "post_id AS _id"),
     ).where("page_url IS NOT NULL")
-    chosen = checkpoint(_draw_articles(records, draws, seed))
+    sizes = records.groupBy("page_url").agg(
+        F.expr("count_if(_side = 'share') AS _shares"), F.expr("count_if(_side = 'post') AS _posts")
+    )
+    chosen = checkpoint(draw_articles(sizes, draws, seed))
 
     articles = chosen.select("page_url").distinct()
     needed = records.join(broadcast_if_small(articles, MOST_BROADCAST_ARTICLES) or articles, "page_url", "left_semi")
@@ -42,21 +46,17 @@ def sample_pairs(shares: DataFrame, posts: DataFrame, draws: int, seed: int) ->
     return chosen.select("draw_id", *columns["share"], *columns["post"], delay)
 
 
-def _draw_articles(records: DataFrame, draws: int, seed: int) -> DataFrame:
-    """For each draw, an article with its numbers of `_shares` and `_posts`."""
-    sizes = records.groupBy("page_url").agg(
-        F.expr("count_if(_side = 'share') AS _shares"), F.expr("count_if(_side = 'post') AS _posts")
-    )
+def draw_articles(sizes: DataFrame, draws: int, seed: int) -> DataFrame:
+    """For each draw, a row of `sizes` (`page_url`, `_shares`, `_posts`), chosen in proportion to its pairs."""
     blocks = checkpoint(sizes.where("_shares > 0 AND _posts > 0"))
-    pairs = F.col("_shares").cast("decimal(18,0)") * F.col("_posts").cast("decimal(18,0)")
+    # The pairs of a very large log outnumber the values of a long, so they are counted and drawn as decimals.
+    pairs = F.col("_shares").cast("decimal(14,0)") * F.col("_posts").cast("decimal(14,0)")
     articles, all_pairs = map(int, blocks.agg(F.count("*"), total(pairs)).first())
-    # The pairs of a very large log outnumber the values of a draw, so they are then weighed in larger units.
-    unit = all_pairs // LARGEST_RANGE + 1
-    intervals = cdf_intervals(blocks.withColumn("n", whole_div(pairs + (unit - 1), unit)), ["page_url"])
-    weight = all_pairs if unit == 1 else intervals.agg(F.max("hi")).first()[0]
+    intervals = cdf_intervals(blocks.withColumn("n", pairs), ["page_url"])
 
     slots = blocks.sparkSession.range(1, draws + 1).toDF("draw_id")
-    return range_join(slots, intervals, random_index("draw_id", weight, seed, "article"), bin_width(weight, articles))
+    point = wide_random_index("draw_id", all_pairs, seed, "article")
+    return range_join(slots, intervals, point, Decimal(bin_width(all_pairs, articles)))
 
 
 def delay_percentiles(

@@ -8,7 +8,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from afterclick.functions.draws import random_index
-from afterclick.jobs.inputs import read_labelled
 from afterclick.operators import pair_sampling
 from afterclick.operators.ordering import row_index, running_totals
 from afterclick.operators.sampling import cdf_intervals, random_split, range_join, resample_by_draws, shuffle_rows
@@ -85,12 +84,14 @@ def test_sampled_pairs_are_real_pairs_drawn_uniformly(spark, awkward_dir):
         assert_drawn_from((getattr(pair, field) for pair in drawn), Counter(getattr(p, field) for p in pairs.values()))
 
 
-def test_sampling_stays_uniform_when_pairs_outnumber_the_values_of_a_draw(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr(pair_sampling, "LARGEST_RANGE", 5_000)
-    urls = {(pair.rn, pair.post_id): pair.page_url for pair in awkward_pairs()}
-    sample = pair_sampling.sample_pairs(*read_labelled(spark, awkward_dir), draws=3_000, seed=7).collect()
-    assert len(sample) == 3_000
-    assert_drawn_from((urls[row.rn, row.post_id] for row in sample), Counter(urls.values()))
+@pytest.mark.parametrize("scale", [1, 10**13])
+def test_articles_are_drawn_by_their_pairs_also_when_these_outnumber_a_long(spark, scale):
+    sizes = [("a", 1, 1), ("b", 2, 3), ("c", 0, 9), ("d", 3, 1)]
+    rows = [(url, scale * shares, scale * posts) for url, shares, posts in sizes]
+    table = small_table(spark, rows, "page_url string, _shares long, _posts long")
+    drawn = pair_sampling.draw_articles(table, draws=3_000, seed=7).collect()
+    assert sorted(row.draw_id for row in drawn) == list(range(1, 3_001))
+    assert_drawn_from((row.page_url for row in drawn), {url: shares * posts for url, shares, posts in sizes})
 
 
 @pytest.mark.parametrize("folder", ["awkward_dir", "sample_dir"])
