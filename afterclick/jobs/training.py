@@ -54,11 +54,13 @@ def refit_cost_weights(spark: SparkSession, shares_path: str, posts_path: str, m
     return small_table(spark, zip_longest(("intercept", *FIELDS), coefficients), "term string, coefficient double")
 
 
-def train_pair_classifier(spark: SparkSession, shares_path: str, posts_path: str, model_dir: str) -> DataFrame:
+def train_pair_classifier(
+    spark: SparkSession, shares_path: str, posts_path: str, model_dir: str, use_generic_location: bool = False
+) -> DataFrame:
     """Train and save the classifier that uses context. Returns the held-out candidates, scored by the saved copy."""
     candidates = describe_candidates(*read_labelled_at(spark, shares_path, posts_path))
     training, held_out = train_test_split(with_fold(candidates))
-    model = train_classifier(training)
+    model = train_classifier(training, use_generic_location)
     if model is None:
         return held_out.select("rn", "post_id", "is_true", F.lit(0.5).alias("probability"))
     path = next_version(spark, model_dir)

@@ -2,8 +2,7 @@
 
 The fixed models score a pair alone, so they cannot tell a lone share 20 seconds before a post from one of fifty.
 No feature uses a label, a user id or the remainder of a delay, which would all give planted posts away. A model
-still learns the generator's assumptions, such as how often a true post names only the country, so on real logs its
-probabilities are as good as those assumptions.
+still learns the generator's assumptions, so on real logs its probabilities are as good as those assumptions.
 """
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -29,6 +28,12 @@ FEATURES = [
     "greatest(log_rivalry - 4, 0)",
     "log_rivalry * log_delay",
 ]
+TOLERANCE = 1e-5
+MOST_ITERATIONS = 1_000
+
+
+class NotConvergedError(RuntimeError):
+    """A fit ran out of iterations before it reached its tolerance."""
 
 
 def describe_candidates(shares: DataFrame, posts: DataFrame) -> DataFrame:
@@ -55,16 +60,22 @@ def describe_candidates(shares: DataFrame, posts: DataFrame) -> DataFrame:
     return pairs.join(competition, "post_id").withColumn("log_rivalry", rivalry).select(*identity, *TRAITS)
 
 
-def train_classifier(candidates: DataFrame) -> LogisticRegressionModel | None:
-    """Logistic regression on all labelled candidates, or None if there are none.
+def train_classifier(candidates: DataFrame, use_generic_location: bool = False) -> LogisticRegressionModel | None:
+    """Logistic regression on all labelled candidates, fitted until it converges, or None if there are none.
 
-    Its probabilities add up to the number of true pairs without further calibration.
+    Its probabilities add up to the number of true pairs without further calibration. The generator gives most true
+    posts one and the same generic location, which real posts do not have. Learn from that only to score synthetic data.
     """
+    if not use_generic_location:
+        candidates = candidates.withColumn("location_is_generic", F.lit(False))
     counted = checkpoint(count_equal(candidates.select("is_true", *TRAITS), "pairs"))
     if counted.isEmpty():
         return None
     examples = counted.select(_features(), F.col("is_true").cast("double").alias("label"), "pairs")
-    return LogisticRegression(weightCol="pairs", regParam=1e-6, maxIter=40, tol=1e-5).fit(examples)
+    model = LogisticRegression(weightCol="pairs", regParam=1e-6, maxIter=MOST_ITERATIONS, tol=TOLERANCE).fit(examples)
+    if model.summary.totalIterations >= MOST_ITERATIONS:
+        raise NotConvergedError(f"the classifier has not converged after {MOST_ITERATIONS} iterations")
+    return model
 
 
 def predict(model: LogisticRegressionModel, candidates: DataFrame) -> DataFrame:

@@ -137,4 +137,5 @@ FROM (SELECT threshold, {sql.OUTCOMES}, count(*) FILTER (NOT linked AND NOT is_t
 
 def learned_link_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match probabilities for the candidates of held-out posts, from a classifier that also weighs rival pairs."""
-    return train_pair_classifier(spark, *labelled_paths(data_dir), scratch_folder(spark, "classifier"))
+    model_dir = scratch_folder(spark, "classifier")
+    return train_pair_classifier(spark, *labelled_paths(data_dir), model_dir, use_generic_location=True)

@@ -9,6 +9,7 @@ import pytest
 
 from afterclick.jobs.inputs import labelled_paths, read_labelled
 from afterclick.jobs.training import refit_cost_weights, refit_probabilistic
+from afterclick.operators import learning
 from afterclick.operators.bootstrap import ORIGINAL, resample_totals
 from afterclick.operators.linking import label_pairs, link
 from afterclick.plans import accuracy, audience, blocks, common_sql, weights
@@ -180,3 +181,11 @@ def test_audiences_are_close_to_the_distinct_counts(spark, request, folder):
         WHERE block NOTNULL AND t NOTNULL AND coalesce(cookie, account) NOTNULL GROUP BY ALL"""
     found = {row[:2]: row[2:] for row in audience.approx_article_audience(spark, data_dir).collect()}
     assert found == {row[:2]: pytest.approx(row[2:], rel=0.03) for row in logged(data_dir, exact)}
+
+
+def test_the_classifier_converges_or_says_so_and_ignores_the_generic_location(spark, tiny_dir, monkeypatch):
+    candidates = learning.describe_candidates(*read_labelled(spark, tiny_dir))
+    assert learning.train_classifier(candidates).coefficients[learning.FEATURES.index("location_is_generic")] == 0
+    monkeypatch.setattr(learning, "MOST_ITERATIONS", 3)
+    with pytest.raises(learning.NotConvergedError):
+        learning.train_classifier(candidates)
