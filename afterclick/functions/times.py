@@ -10,6 +10,8 @@ from afterclick.functions.numbers import Value, as_column, floor_div
 HOUR = 3_600
 DAY = 86_400
 BUCKET_WIDTH = 5
+# Spark's timestamps, which count microseconds in 64 bits, reach this far from the epoch.
+LAST_SECOND = 2**63 // 10**6 - DAY
 # A row that arrives more than this after its own time is late.
 ALLOWED_LAG = timedelta(days=1)
 
@@ -31,7 +33,9 @@ def bucket_seconds(delay: Value, width: int = BUCKET_WIDTH) -> Column:
 
 
 def utc_day(time: Value) -> Column:
-    return F.date_from_unix_date(floor_div(time, DAY).cast("int"))
+    """Null for a time that no date can hold, such as one that was logged in microseconds."""
+    time = as_column(time)
+    return F.date_from_unix_date(F.when(time.between(-LAST_SECOND, LAST_SECOND), floor_div(time, DAY).cast("int")))
 
 
 def utc_month(time: Value) -> Column:

@@ -4,9 +4,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from afterclick.operators.records import logged_shares
-from afterclick.operators.sketches import heavy_values
 from afterclick.plans import common_sql as sql
+from afterclick.session import shuffle_partitions
 from afterclick.sources.schemas import RAW_POSTS, RAW_SHARES, RELEASED_POSTS, RELEASED_SHARES, Layout
 from afterclick.sources.tables import read_table, table_path
 from afterclick.sources.workspace import scratch_folder
@@ -14,8 +13,8 @@ from afterclick.streaming import ingest, monitoring, pairing
 from afterclick.streaming.feeds import Outbox
 from afterclick.streaming.replay import StreamJob, replay
 
-# An article gets lanes if it has this part of all shares, so at most about twenty do.
-BUSY_FRACTION = 0.05
+# A grid of this many lanes copies each record sixteen times.
+MOST_LANES = 256
 
 
 def _replay(spark: SparkSession, data_dir: str, job: StreamJob, *layouts: Layout) -> Outbox:
@@ -24,9 +23,7 @@ def _replay(spark: SparkSession, data_dir: str, job: StreamJob, *layouts: Layout
 
 
 def _replay_join(spark: SparkSession, data_dir: str, job: StreamJob) -> Outbox:
-    urls = logged_shares(read_table(spark, data_dir, RAW_SHARES)).select("page_url")
-    busy = heavy_values(urls, BUSY_FRACTION, error=BUSY_FRACTION / 10).collect()
-    lanes = pairing.Lanes(busy_urls=sorted(row.val for row in busy))
+    lanes = pairing.Lanes(min(shuffle_partitions(spark), MOST_LANES))
     return _replay(spark, data_dir, partial(job, lanes=lanes), RAW_SHARES, RAW_POSTS)
 
 

@@ -21,6 +21,14 @@ from afterclick.streaming.event_time import is_timely
 HEARTBEATS = "heartbeats"
 # No cleaned URL holds a question mark, so heartbeats cannot meet a real record.
 HEARTBEAT_URL = "?"
+# By default Spark silently skips a file that is a week older than the newest, and moving a file keeps its age.
+ANY_FILE_AGE = "3650000d"
+# Holds state on disk rather than on the heap, so that a backlog of any size can come in as one batch.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    )
+}
 
 # These rules prune a source that has nothing new. That changes which state columns are nullable, and Spark then
 # refuses the stored state after a restart.
@@ -47,7 +55,12 @@ class Inbox:
         return f"{self.root}/{name}"
 
     def read(self, layout: Layout) -> DataFrame:
-        return self.spark.readStream.schema(layout.ddl).parquet(self.folder(layout.name), recursiveFileLookup=True)
+        """Each delivered file once, however old it is."""
+        return self._files(layout.name, "parquet", layout.ddl)
+
+    def _files(self, name: str, file_format: str, schema: str) -> DataFrame:
+        options = {"recursiveFileLookup": True, "maxFileAge": ANY_FILE_AGE}
+        return self.spark.readStream.load(self.folder(name), file_format, schema, **options)
 
     def send_heartbeat(self, complete_until: int) -> None:
         """Declare that every row that arrived before this epoch second has been delivered.
@@ -67,7 +80,7 @@ class Inbox:
         return (self._with_heartbeats(posts, "post_time") if heartbeats else posts).where("page_url IS NOT NULL")
 
     def _with_heartbeats(self, records: DataFrame, time: str) -> DataFrame:
-        beats = self.spark.readStream.csv(self.folder(HEARTBEATS), f"{time} bigint")
+        beats = self._files(HEARTBEATS, "csv", f"{time} bigint")
         return stack(records, beats.withColumn("page_url", F.lit(HEARTBEAT_URL)))
 
 

@@ -1,5 +1,6 @@
 """Joining live shares to live posts. Either side may arrive first, and records are forgotten by watermark."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -25,21 +26,26 @@ HISTOGRAM = StoredTable(Layout("intent_histogram", {"bucket": "bigint", "n": "bi
 
 @dataclass(frozen=True)
 class Lanes:
-    """How a stream join spreads a busy article over tasks: a share takes one lane and a post takes all.
+    """How a stream join spreads an article over at least `count` keys, and so over as many tasks.
 
-    Time does not split a live batch, since its rows are all recent. `busy_urls` limits the copying to the articles
-    that need it; None gives every article lanes. The join's state depends on this, so keep it across restarts.
+    Time does not split a live batch, since its rows are all recent, and no job can know which article will burst
+    next. So by default every article gets lanes; `busy_urls` limits them, and the copying that they cost, to the
+    given ones. The join's state depends on this, so keep it across restarts.
     """
 
-    count: int = 8
+    count: int = 9
     busy_urls: Sequence[str] | None = None
 
-    def own(self) -> Column:
-        return F.pmod(F.hash("rn"), self._of_article())
+    def own(self, record_id: str) -> Column:
+        return F.pmod(F.xxhash64(record_id), self._of_article()).cast("int")
 
     def every(self) -> Column:
         return F.explode(F.sequence(F.lit(0), self._of_article() - 1))
 
+    def per_side(self) -> "Lanes":
+        """The rows, or columns, of a square grid of lanes. A record is then copied only that often."""
+        return Lanes(math.isqrt(self.count - 1) + 1, self.busy_urls)
+
     def _of_article(self) -> Column:
         if self.busy_urls is None:
             return F.lit(self.count)
@@ -47,10 +53,15 @@ class Lanes:
 
 
 def join_streams(shares: DataFrame, posts: DataFrame, band: Band, lanes: Lanes) -> DataFrame:
-    """The streaming form of `block_pairs`, for records watermarked on `shared_at` and `posted_at`."""
-    shares = shares.withColumns({"slot": Blocking(band).share_slot(), "lane": lanes.own()})
-    posts = posts.withColumn("post_slot", Blocking(band).post_slots()).withColumn("post_lane", lanes.every())
-    same_cell = F.expr("page_url = post_url AND slot = post_slot AND lane = post_lane")
+    """The streaming form of `block_pairs`, for records watermarked on `shared_at` and `posted_at`.
+
+    A share takes one row of the grid of lanes and a post one column, so each pair meets exactly once.
+    """
+    side = lanes.per_side()
+    shares = shares.withColumns({"slot": Blocking(band).share_slot(), "row": side.own("rn"), "col": side.every()})
+    posts = posts.withColumn("post_slot", Blocking(band).post_slots())
+    posts = posts.withColumns({"post_row": side.every(), "post_col": side.own("post_id")})
+    same_cell = F.expr("page_url = post_url AND slot = post_slot AND row = post_row AND col = post_col")
     # Spark derives from this bound when a record can no longer pair.
     in_reach = F.expr(
         f"posted_at >= shared_at + INTERVAL {min(band.lo, 0)} SECONDS "
@@ -85,7 +96,7 @@ def abandoned_shares(inbox: Inbox, outbox: Outbox, lanes: Lanes = Lanes()) -> li
     those two times, so a share joins one row however many posts there are.
     """
     reach, cell = PLAUSIBLE.hi, ["page_url", "window_start", "closes_at"]
-    shares = inbox.shares(heartbeats=True).select("rn", "page_url", "share_time", lanes.own().alias("lane"))
+    shares = inbox.shares(heartbeats=True).select("rn", "page_url", "share_time", lanes.own("rn").alias("lane"))
     shares = in_windows(shares, "share_time", 2 * reach, reach, latest_only=True)
     summaries = (
         in_windows(inbox.posts(heartbeats=True), "post_time", 2 * reach, reach)

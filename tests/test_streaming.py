@@ -1,6 +1,8 @@
 """When stream jobs emit, what they forget, and that a stop in the middle of a batch doubles nothing."""
 
 import json
+import os
+import time
 from datetime import datetime, timedelta
 from functools import partial
 from itertools import count
@@ -38,8 +40,9 @@ class Harness:
         self.inbox = Inbox(spark, f"{folder}/in")
         self.outbox = Outbox(spark, f"{folder}/out", settings={"spark.sql.shuffle.partitions": 2})
 
-    def deliver(self, layout, *rows):
-        write_rows(self.folder / "in" / layout.name / f"{next(self.numbers)}.parquet", layout, rows)
+    def deliver(self, layout, *rows, age=0):
+        path = write_rows(self.folder / "in" / layout.name / f"{next(self.numbers)}.parquet", layout, rows)
+        os.utime(path, (time.time() - age,) * 2)
         return self
 
     def run(self):
@@ -119,6 +122,41 @@ def test_ingested_shares_land_in_their_own_day_once(harness, tmp_path):
     assert_same_rows(stream.outbox.table(ingest.QUARANTINED_SHARES).select("rn", "status"), [(3, "no_url")])
 
 
+def test_an_old_file_that_follows_a_fresh_one_counts_once(harness, tmp_path):
+    shares_path = write_rows(tmp_path / "shares.parquet", RELEASED_SHARES, [(1, START, 1, "u", "Ede")])
+    jobs = ingest.ingest_shares, ingest.distinct_posts, partial(monitoring.track_link_accuracy, shares_path=shares_path)
+    for number, age in enumerate([0, 40 * DAY, 0]):
+        stream = harness(None)
+        stream.numbers = count(number)
+        stream.deliver(RAW_SHARES, share(number, 0), age=age).deliver(RAW_POSTS, post(number, 5), age=age)
+        stream.deliver(RELEASED_POSTS, (number, START + 5, 1, "u", True, None, 5), age=age)
+        for job in jobs:
+            harness(job).run()
+
+    assert_same_rows(stream.outbox.table(ingest.INGESTED_SHARES).select("rn"), [(0,), (1,), (2,)])
+    assert_same_rows(stream.outbox.store.read(ingest.DISTINCT_POSTS).select("t_id"), [(0,), (1,), (2,)])
+    assert_same_rows(stream.outbox.store.read(monitoring.DAILY_ACCURACY).select("posts", "tp"), [(3, 3)])
+
+
+def test_a_time_in_the_wrong_unit_stops_nothing(harness):
+    times = [START, START * 10**3, START * 10**6, -(2**63)]
+    stream = harness(ingest.ingest_shares)
+    stream.deliver(RAW_SHARES, *((rn, "c", "u", at, None, None, None, moment(0)) for rn, at in enumerate(times))).run()
+    stored = stream.outbox.table(ingest.INGESTED_SHARES).selectExpr("unix_tstamp", "year(share_day)")
+    assert_same_rows(stored, zip(times, [2024, 55969, None, None]))
+
+
+def test_a_burst_in_an_article_never_seen_before_spreads_over_tasks(spark, harness, tmp_path):
+    stream = harness(pairing.link_logs)
+    stream.outbox = Outbox(spark, f"{tmp_path}/out")
+    stream.deliver(RAW_SHARES, *(share(rn, 0, "rare") for rn in range(120)))
+    stream.deliver(RAW_POSTS, *(post(t_id, 5, "rare") for t_id in range(120))).run()
+    per_task = spark.read.parquet(f"{tmp_path}/out/links").groupBy("_metadata.file_name").count()
+    sizes = [row["count"] for row in per_task.collect()]
+    assert sum(sizes) == 120 * 120
+    assert len(sizes) >= 4 and max(sizes) < 0.4 * sum(sizes)
+
+
 def test_a_repeated_batch_is_not_counted_twice_in_the_histogram(spark, harness, configure):
     configure({"spark.sql.streaming.noDataMicroBatches.enabled": "false"})
     stream = harness(pairing.track_intent_histogram)
