@@ -9,18 +9,18 @@ from pyspark.sql import functions as F
 from afterclick.concurrency import concurrently
 from afterclick.functions.accuracy import f1, precision, recall
 from afterclick.functions.draws import DEFAULT_SEED
-from afterclick.jobs.generation import generate_dataset
+from afterclick.jobs.generation import generate_dataset, measure_delays
 from afterclick.jobs.inputs import labelled_paths
 from afterclick.jobs.linking import evaluate_dataset
 from afterclick.models import CLASSIFIERS, Band
 from afterclick.operators import synthesis
 from afterclick.operators.census import tally_close_pairs
-from afterclick.operators.delays import DelayProfile, false_delay_range
+from afterclick.operators.delays import false_delay_range
 from afterclick.operators.evaluation import outcomes
 from afterclick.operators.records import Records, labelled_posts, labelled_shares
 from afterclick.operators.reshaping import for_each, stack, with_empty_groups
 from afterclick.operators.synthesis import GeneratorConfig
-from afterclick.sources.schemas import PAST_PAIRS, RAW_POSTS, RAW_SHARES, Layout
+from afterclick.sources.schemas import RAW_POSTS, RAW_SHARES, Layout
 from afterclick.sources.tables import read_table, write_table
 from afterclick.sources.workspace import checkpoint
 
@@ -75,7 +75,7 @@ def repeat_experiment(spark: SparkSession, input_dir: str, grid: ScenarioGrid =
 def _generate_scenarios(spark: SparkSession, input_dir: str, grid: ScenarioGrid) -> Records:
     """The shares of every seed and the posts of every scenario, without the user ids that linking never sees."""
     raw_shares, raw_posts = read_table(spark, input_dir, RAW_SHARES), read_table(spark, input_dir, RAW_POSTS)
-    profile = DelayProfile.measure(read_table(spark, input_dir, PAST_PAIRS)).require_signal()
+    profile = measure_delays(spark, input_dir).require_signal()
     times, marginals, posters = concurrently(
         spark,
         lambda: synthesis.share_times(raw_shares),

@@ -5,12 +5,20 @@ from pyspark.sql import functions as F
 
 from afterclick.concurrency import concurrently
 from afterclick.functions.times import bucket_seconds
-from afterclick.jobs.inputs import read_logs_at
+from afterclick.jobs.inputs import read_logs, read_logs_at
 from afterclick.models import CONTROL, OBSERVED, PLAUSIBLE
-from afterclick.operators.blocking import block_pairs
-from afterclick.operators.delays import DelayProfile
+from afterclick.operators.blocking import Blocking, block_pairs
+from afterclick.operators.census import count_pairs
+from afterclick.operators.delays import DelayProfile, NoSignalError
 from afterclick.operators.records import Records
-from afterclick.operators.synthesis import GeneratorConfig, poster_marginals, synthesize_posts, synthesize_shares
+from afterclick.operators.synthesis import (
+    GeneratorConfig,
+    poster_marginals,
+    require_posters,
+    synthesize_posts,
+    synthesize_shares,
+)
+from afterclick.sources import files
 from afterclick.sources.schemas import GENERATED_POSTS, PAST_PAIRS, RAW_POSTS, RAW_SHARES, SYNTH_SHARES, Layout
 from afterclick.sources.tables import read_table, scan_parquet, table_path, write_table
 
@@ -25,15 +33,57 @@ def generate_dataset(
 ) -> Records:
     """Overwrite `synth_shares` and `synth_posts` in `output_dir` and return them as written.
 
-    Delays are learned from `past_pairs` in `input_dir`, or from the table at `pairs_path`. The posts are drawn
-    from the shares as stored. All draws follow from the seed, so running again after a stop repairs the output.
+    Delays are learned from the table at `pairs_path`, or else from `past_pairs` in `input_dir`, or else from the
+    logs themselves. Every input is checked before the first write, and the posts are drawn from the shares as
+    stored. All draws follow from the seed, so running again after a stop repairs the output.
     """
+    return _generate(spark, input_dir, output_dir, config, measure_delays(spark, input_dir, pairs_path), single_file)
+
+
+def generate_from_logs(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    config: GeneratorConfig = GeneratorConfig(),
+    single_file: bool = False,
+) -> Records:
+    """`generate_dataset` with the delays and noise of the two logs, even where there are past pairs."""
+    return _generate(spark, input_dir, output_dir, config, _delays_in_logs(spark, input_dir), single_file)
+
+
+def measure_delays(spark: SparkSession, input_dir: str, pairs_path: str | None = None) -> DelayProfile:
+    """The delay profile of the given pairs, or else of the folder's past pairs, or else of its logs."""
+    if pairs_path is None and not files.exists(spark, table_path(input_dir, PAST_PAIRS)):
+        return _delays_in_logs(spark, input_dir)
+    return DelayProfile.measure(scan_parquet(spark, pairs_path or table_path(input_dir, PAST_PAIRS), PAST_PAIRS))
+
+
+def _delays_in_logs(spark: SparkSession, input_dir: str) -> DelayProfile:
+    """The pairs are only counted, a busy article's second by second, and never stored."""
+    shares, posts = read_logs(spark, input_dir)
+    shares, posts = shares.select("page_url", "share_time"), posts.select("page_url", "post_time")
+    profile = DelayProfile.measure(count_pairs(shares, posts, Blocking(OBSERVED), ["t_intent_time"]), "pairs")
+    for name, log in (("share", shares), ("post", posts)):
+        if not profile.matches and log.isEmpty():
+            raise NoSignalError(f"delays cannot be measured, because the {name} log is empty")
+    return profile
+
+
+def _generate(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    config: GeneratorConfig,
+    profile: DelayProfile,
+    single_file: bool,
+) -> Records:
     raw_shares, raw_posts = read_table(spark, input_dir, RAW_SHARES), read_table(spark, input_dir, RAW_POSTS)
-    past_pairs = scan_parquet(spark, pairs_path or table_path(input_dir, PAST_PAIRS), PAST_PAIRS)
-    profile = DelayProfile.measure(past_pairs).require_signal()
+    profile.require_signal()
     shares, posters = concurrently(
         spark, lambda: synthesize_shares(raw_shares, config.seed), lambda: poster_marginals(raw_posts)
     )
+    _, false_posts = config.post_counts(shares.size)
+    require_posters(posters, false_posts)
 
     def write(table: DataFrame, layout: Layout, *order: str) -> DataFrame:
         return write_table(layout.require(table), table_path(output_dir, layout), order if single_file else None)

@@ -76,8 +76,8 @@ class DelayProfile:
     matches: Mapping[int, int]
 
     @classmethod
-    def measure(cls, pairs: DataFrame) -> "DelayProfile":
-        counts = dict(intent_histogram(pairs).collect())
+    def measure(cls, pairs: DataFrame, weight: Value = 1) -> "DelayProfile":
+        counts = dict(intent_histogram(pairs, weight=weight).collect())
         floor = counts.pop(CONTROL_BUCKET, 0) // CONTROL_BUCKETS
         return cls(floor, {bucket: n - floor for bucket, n in sorted(counts.items()) if n > floor})
 
@@ -85,6 +85,6 @@ class DelayProfile:
         if not self.matches:
             raise NoSignalError(
                 f"no delay bucket from {PLAUSIBLE.lo} to {PLAUSIBLE.hi} seconds exceeds the noise floor of "
-                f"{self.noise_floor} pairs, so delays for true posts cannot be drawn; supply more past pairs"
+                f"{self.noise_floor} pairs, so delays for true posts cannot be drawn; supply more pairs"
             )
         return self

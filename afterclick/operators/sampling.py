@@ -17,6 +17,9 @@ from afterclick.operators.reshaping import aggregate_by_each
 
 # Even a handful of intervals is spread over this many join keys, so that no key draws a large part of the rows.
 FEWEST_BINS = 4_096
+# The intervals of a column are broadcast up to this size, counting a fixed overhead beside each value.
+MOST_BROADCAST_BYTES = 16 * 2**20
+BYTES_PER_INTERVAL = 64
 
 
 def frequency_table(table: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -62,23 +65,27 @@ class Marginals:
     intervals: DataFrame
     rows: int
     distinct_values: Mapping[str, int]
+    small_columns: frozenset[str]
 
     @classmethod
     def of(cls, table: DataFrame, columns: Sequence[str]) -> "Marginals":
         intervals = cdf_intervals(frequency_table(table, columns), columns, groups=["identifier"])
-        sizes = intervals.groupBy("identifier").agg(F.count("*"), F.sum("n")).collect()
-        distinct_values = dict.fromkeys(columns, 0) | {column: values for column, values, _ in sizes}
-        return cls(intervals, max((rows for _, _, rows in sizes), default=0), distinct_values)
+        size = BYTES_PER_INTERVAL + F.octet_length(F.concat_ws("", *(F.col(name).cast("string") for name in columns)))
+        measures = F.count("*").alias("values"), F.sum("n").alias("rows"), F.sum(size).alias("bytes")
+        sizes = intervals.groupBy("identifier").agg(*measures).collect()
+        distinct_values = dict.fromkeys(columns, 0) | {row.identifier: row.values for row in sizes}
+        small_columns = frozenset(row.identifier for row in sizes if row.bytes <= MOST_BROADCAST_BYTES)
+        return cls(intervals, max((row.rows for row in sizes), default=0), distinct_values, small_columns)
 
     def look_up(self, table: DataFrame, column: str, point: Value, name: str) -> DataFrame:
         """Add the value of `column` whose interval holds `point`, as `name`, with its `lo` and `hi`."""
         values = self.intervals.where(F.col("identifier") == column).select(F.col(column).alias(name), "lo", "hi")
+        values = F.broadcast(values) if column in self.small_columns else values
         return range_join(table, values, point, bin_width(self.rows, self.distinct_values[column]))
 
     def draw(self, table: DataFrame, columns: Mapping[str, str], row_id: str, seed: Value) -> DataFrame:
         """Add an independent draw by frequency for each entry of `columns`, from new name to counted column."""
-        # The column with most values goes first. By the time that shuffle ends, Spark has measured the other
-        # tables and broadcasts those that are small enough.
+        # The columns with most values, which may need a shuffle, go first, while the rows are still narrow.
         for name, column in sorted(columns.items(), key=lambda entry: -self.distinct_values[entry[1]]):
             table = self.look_up(table, column, random_index(row_id, self.rows, seed, name), name).drop("lo", "hi")
         return table

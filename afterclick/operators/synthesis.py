@@ -127,7 +127,8 @@ def synthesize_true_posts(
     slots: DataFrame, shares: Numbered, profile: DelayProfile, seed: Value, corruption_rate: Value = CORRUPTION_RATE
 ) -> DataFrame:
     """Fill each slot with a post that the reader of a uniformly drawn share makes after a realistic delay."""
-    posts = _follow_a_share(sample_intent_time(slots, profile, "post_id", seed), shares, seed).withColumns(
+    delayed = sample_intent_time(slots, profile, "post_id", seed)
+    posts = _follow_a_share(delayed, shares, seed, "source").withColumns(
         {
             "t_synth_domain_userid": F.col("synth_domain_userid"),
             "t_synth_browser_category": F.col("synth_browser_category"),
@@ -145,12 +146,17 @@ def synthesize_false_posts(
 
     Account, client and location are drawn independently from the real posts, and the delay is uniform.
     """
-    if posters.rows == 0 and not slots.isEmpty():
-        raise ValueError("false posts take their attributes from real posts, but the post log is empty")
-    delay = random_index("post_id", as_column(delay_range) + 1, seed, "delay") - 1
+    if posters.rows == 0:
+        require_posters(posters, slots.count())
+    delay = random_index("post_id", as_column(delay_range) + 1, seed, "false delay") - 1
     drawn = posters.draw(slots, POSTER_ATTRIBUTES, "post_id", seed)
-    posts = _follow_a_share(drawn.withColumns({"r_intent_time": delay, "true_match": F.lit(False)}), shares, seed)
-    return posts.select(*slots.columns, *POST_VALUES)
+    delayed = drawn.withColumns({"r_intent_time": delay, "true_match": F.lit(False)})
+    return _follow_a_share(delayed, shares, seed, "false source").select(*slots.columns, *POST_VALUES)
+
+
+def require_posters(posters: Marginals, false_posts: int) -> None:
+    if posters.rows == 0 and false_posts > 0:
+        raise ValueError("false posts take their attributes from real posts, but the post log is empty")
 
 
 def union_posts(true_posts: DataFrame, false_posts: DataFrame) -> DataFrame:
@@ -170,13 +176,13 @@ def synthesize_posts(shares: Numbered, posters: Marginals, profile: DelayProfile
     )
 
 
-def _follow_a_share(posts: DataFrame, shares: Numbered, seed: Value) -> DataFrame:
+def _follow_a_share(posts: DataFrame, shares: Numbered, seed: Value, tag: str) -> DataFrame:
     """Draw a share (`source_rn`) for each post, and place the post in its article `r_intent_time` seconds later.
 
     If `seed` names a column, the shares must have it too, and a post draws from those with its own seed.
     """
     columns = [F.col("rn").alias("source_rn"), *SYNTH_SHARES.without("rn").columns]
-    index = random_index("post_id", shares.size, seed, "source")
+    index = random_index("post_id", shares.size, seed, tag)
     sourced = lookup_by_row_index(posts, shares, index, columns, within=[seed] if isinstance(seed, str) else [])
     return sourced.withColumns(
         {"t_unix_tstamp": shift_timestamp("unix_tstamp", "r_intent_time"), "t_synth_page_url": F.col("synth_page_url")}

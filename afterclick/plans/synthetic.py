@@ -31,6 +31,12 @@ def generate_dataset(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEE
     return as_one_table(*dataset)
 
 
+def generate_from_logs(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """A whole labelled dataset made from the two raw logs alone, with the delays and noise measured in them."""
+    dataset = generation.generate_from_logs(spark, data_dir, scratch_folder(spark, "dataset"), GeneratorConfig(seed))
+    return as_one_table(*dataset)
+
+
 def identifier_frequency_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cumulative frequency tables of device, URL, cookie and city that resampling draws from."""
     identifiers = share_identifiers(read_table(spark, data_dir, RAW_SHARES)).drop("time")

@@ -6,13 +6,15 @@ from pathlib import Path
 import pytest
 
 from afterclick.jobs.experiments import ScenarioGrid, repeat_experiment, run_experiment
-from afterclick.jobs.generation import build_pair_table, generate_dataset
+from afterclick.jobs.generation import build_pair_table, generate_dataset, generate_from_logs
 from afterclick.jobs.inputs import log_paths
 from afterclick.operators.delays import NoSignalError
+from afterclick.operators.records import as_one_table
 from afterclick.operators.synthesis import GeneratorConfig, true_post_count
 from afterclick.plans import accuracy, blocks, delays, generator_steps, linkage_steps, preparation, synthetic
+from afterclick.sources.schemas import RAW_POSTS, RAW_SHARES
 from tests.comparing import assert_drawn_from, assert_matches_sql, assert_same_rows, run_sql
-from tests.datasets import awkward_tables, write_data_folder
+from tests.datasets import awkward_tables, write_data_folder, write_rows
 
 
 def counts(data_dir, columns, table):
@@ -157,6 +159,35 @@ def test_the_job_stops_before_writing_if_all_delays_are_noise(spark, tmp_path):
         synthetic.synthesize_true_posts(spark, data_dir)
 
 
+def test_true_and_false_posts_with_one_id_are_drawn_independently(spark, awkward_dir):
+    true, false = (
+        {(post.post_id, post.source_rn) for post in query(spark, awkward_dir).collect()}
+        for query in (synthetic.synthesize_true_posts, synthetic.synthesize_false_posts)
+    )
+    assert len(true & false) < 5
+
+
+def test_the_two_logs_alone_give_the_dataset_that_their_pair_table_gives(spark, awkward_dir, tmp_path):
+    for layout in (RAW_SHARES, RAW_POSTS):
+        write_rows(tmp_path / "logs" / f"{layout.name}.parquet", layout, awkward_tables()[layout.name])
+    build_pair_table(spark, *log_paths(awkward_dir), f"{tmp_path}/pairs")
+    expected = as_one_table(*generate_dataset(spark, awkward_dir, f"{tmp_path}/a", pairs_path=f"{tmp_path}/pairs"))
+    assert_same_rows(as_one_table(*generate_dataset(spark, f"{tmp_path}/logs", f"{tmp_path}/b")), expected)
+    assert_same_rows(synthetic.generate_from_logs(spark, awkward_dir), expected)
+
+
+@pytest.mark.parametrize(
+    ("job", "side"), [(generate_dataset, "post"), (generate_from_logs, "post"), (generate_from_logs, "share")]
+)
+def test_an_empty_log_leaves_an_earlier_dataset_untouched(spark, tmp_path, job, side):
+    data_dir = write_data_folder(tmp_path / "in", {**awkward_tables(), f"raw_{side}s": []})
+    output = Path(write_data_folder(tmp_path / "out", awkward_tables()))
+    before = sorted(output.rglob("*"))
+    with pytest.raises(ValueError, match=f"the {side} log is empty"):
+        job(spark, data_dir, str(output))
+    assert sorted(output.rglob("*")) == before
+
+
 def test_a_scenario_equals_the_single_experiment_with_its_settings(spark, awkward_dir, tmp_path):
     config = GeneratorConfig(seed=8, match_fraction=0.5, corruption_rate=0.1)
     single = run_experiment(spark, awkward_dir, str(tmp_path), config)
@@ -189,13 +220,27 @@ def test_single_drawing_steps(spark, awkward_dir):
     resampled = generator_steps.resample_column(spark, awkward_dir).collect()
     untouched = run_sql(awkward_dir, f"SELECT * EXCLUDE (geo_city) FROM ({preparation.CLEAN_SHARES_SQL})")
     assert_same_rows((row[:-1] for row in resampled), untouched)
-    assert_drawn_from((row.geo_city for row in resampled), cleaned(awkward_dir, "geo_city"))
+    cities = cleaned(awkward_dir, "geo_city")
+    before = dict(run_sql(awkward_dir, f"SELECT rn, geo_city FROM ({preparation.CLEAN_SHARES_SQL})"))
+    same_by_chance = sum(count**2 for count in cities.values()) / cities.total() ** 2
+    assert_drawn_from((row.geo_city for row in resampled), cities)
+    unchanged = (row.geo_city == before[row.rn] for row in resampled)
+    assert_drawn_from(unchanged, {True: same_by_chance, False: 1 - same_by_chance})
 
     decoys = generator_steps.sample_donors(spark, awkward_dir).collect()
     assert len(decoys) == 400 and all(row[2:] == (synth[row.rn][4], synth[row.rn][1]) for row in decoys)
-
-    dealt = Counter(row.true_match for row in generator_steps.random_split(spark, awkward_dir).collect())
-    assert dealt == counts(awkward_dir, "true_match", "synth_posts")
+    assert len({row.rn for row in decoys}) == pytest.approx(0.632 * len(synth), rel=0.1)
+
+    dealt, labels = generator_steps.random_split(spark, awkward_dir).collect(), by_rn(awkward_dir, "synth_posts")
+    label_counts = counts(awkward_dir, "true_match", "synth_posts")
+    assert Counter(row.true_match for row in dealt) == label_counts
+    old_and_new = ((labels[row.post_id][5], row.true_match) for row in dealt)
+    assert_drawn_from(old_and_new, independent(label_counts, label_counts))
+
+    united = sorted(generator_steps.union_posts(spark, awkward_dir).collect())
+    assert [(post.post_id, post.true_match) for post in united] == [(n, n <= 120) for n in range(1, 401)]
+    for post in united:
+        assert_follows(post, synth[post.source_rn])
 
     delayed = dict(generator_steps.sample_intent_time(spark, awkward_dir).collect())
     assert delayed.keys() == synth.keys()
