@@ -13,10 +13,11 @@ from afterclick.operators.blocking import within_reach
 from afterclick.operators.linking import agreements, link
 from afterclick.operators.records import logged_posts, logged_shares
 from afterclick.operators.reshaping import stack
+from afterclick.sources.model_files import model_as_dict, model_from_dict
 from afterclick.sources.schemas import RAW_POSTS, RAW_SHARES, Layout
 from afterclick.sources.store import Delivery, Store, StoredTable
 
-SHARES = StoredTable(Layout("shares", RAW_SHARES.types))
+SHARES = StoredTable(Layout("shares", RAW_SHARES.types), order=["unix_tstamp"])
 POSTS = StoredTable(Layout("posts", RAW_POSTS.types).plus(first_fetched_at="timestamp_ntz"), key=["t_id"])
 LINKS = StoredTable(
     Layout(
@@ -35,15 +36,21 @@ def upsert_posts(store: Store, delivery_id: str, fetches: DataFrame) -> None:
 
 
 def link_delivery(
-    store: Store, delivery_id: str, raw_shares: DataFrame, fetches: DataFrame, model: LinkModel = COST
+    store: Store, delivery_id: str, raw_shares: DataFrame, fetches: DataFrame, model: LinkModel | None = None
 ) -> None:
     """Store a delivery of both logs and bring the links up to date, unless it has been applied before.
 
     Each share row must come in one delivery only. A post may come in any number of them, in any order.
+    A store remembers its model, at first the given or the cost-based one, and only `relink` can change it.
     """
     if delivery_id in store.finished():
         return
+    remembered = stored_model(store)
+    if model and remembered and model != remembered:
+        raise ValueError(f"{store.root} is linked by another model; relink it before delivering with this one")
+    model = model or remembered or COST
     with store.delivery(delivery_id) as delivery:
+        delivery.settings["model"] = model_as_dict(model)
         new_shares, new_posts = concurrently(
             store.spark,
             lambda: logged_shares(delivery.merge(SHARES, RAW_SHARES.require(raw_shares))),
@@ -55,6 +62,11 @@ def link_delivery(
             _merge_changes(delivery, _changes_from(store, new_shares, new_posts, model))
 
 
+def stored_model(store: Store) -> LinkModel | None:
+    description = store.settings().get("model")
+    return description and model_from_dict(description)
+
+
 def _changes_from(store: Store, new_shares: DataFrame, new_posts: DataFrame, model: LinkModel) -> DataFrame:
     """Delivered posts are linked afresh. Any other post can only gain links, to the new shares."""
     band = None if model.distant_links else model.link_band
@@ -79,14 +91,19 @@ def relink(store: Store, change_id: str, model: LinkModel) -> None:
     """Make the stored links those of another model, writing only the links that differ."""
     if change_id not in store.finished():
         links = link_rows(logged_shares(store.read(SHARES)), logged_posts(store.read(POSTS)), model)
-        repair_links(store, change_id, link_changes(store.read(LINKS), links))
+        repair_links(store, change_id, link_changes(store.read(LINKS), links), model)
 
 
-def repair_links(store: Store, change_id: str, changes: DataFrame) -> None:
-    """Apply the result of `link_changes` to the stored links. Doing so twice, under any id, changes nothing."""
+def repair_links(store: Store, change_id: str, changes: DataFrame, model: LinkModel | None = None) -> None:
+    """Apply the result of `link_changes` to the stored links. Doing so twice, under any id, changes nothing.
+
+    If the changes lead to the links of another `model`, later deliveries use that.
+    """
     if change_id not in store.finished():
         with store.delivery(change_id) as delivery:
             _merge_changes(delivery, changes)
+            if model:
+                delivery.settings["model"] = model_as_dict(model)
 
 
 def link_rows(shares: DataFrame, posts: DataFrame, model: LinkModel = COST) -> DataFrame:

@@ -11,6 +11,10 @@ from afterclick.sources import files
 KINDS = {kind.name: kind for kind in (CostModel, ProbabilisticModel)}
 
 
+def model_as_dict(model: LinkModel) -> dict:
+    return {"kind": model.name, **asdict(model)}
+
+
 def model_from_dict(description: dict) -> LinkModel:
     """Build the model of the given `kind`. Parameters that are left out keep their defaults."""
     values = dict(description)
@@ -36,7 +40,7 @@ def newest_version(spark: SparkSession, folder: str) -> str:
 def save_model(spark: SparkSession, model: LinkModel, folder: str) -> str:
     """Add the model to a folder as its newest version, and return the path of the file."""
     path = f"{next_version(spark, folder)}.json"
-    files.create_text(spark, path, json.dumps({"kind": model.name, **asdict(model)}, indent=2))
+    files.create_text(spark, path, json.dumps(model_as_dict(model), indent=2))
     return path
 
 

@@ -11,22 +11,36 @@ import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import pairwise
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from afterclick.sources import files
 from afterclick.sources.schemas import Layout
 from afterclick.sources.tables import small_table, write_table
 
+# Wanted ids are counted in this many equal stretches, and the scan is limited to at most so many ranges of them.
+ID_STRETCHES = 65_536
+MOST_ID_RANGES = 32
+SETTINGS = "_settings"
+
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table of a store. Rows with an equal `key` replace each other; without a key, rows only accumulate."""
+    """A table of a store. Rows with an equal `key` replace each other; without a key, rows only accumulate.
+
+    Rows are stored in `order`, by default that of the key, so that Parquet can skip to a range of those columns.
+    """
 
     layout: Layout
     key: Sequence[str] = ()
+    order: Sequence[str] = ()
+
+    @property
+    def sorted_by(self) -> Sequence[str]:
+        return self.order or self.key
 
     @property
     def stored(self) -> Layout:
@@ -45,7 +59,7 @@ class Store:
 
     def history(self, table: StoredTable) -> DataFrame:
         """Every stored version of every row. A filter on this is pushed down to the files."""
-        folders = [f"{self.root}/{folder}" for folder in self._folders().get(table.layout.name, [])]
+        folders = [f"{self.root}/{folder}" for folder in self._record().get(table.layout.name, [])]
         if not folders:
             return small_table(self.spark, [], table.stored.ddl)
         return self.spark.read.schema(table.stored.ddl).parquet(*folders)
@@ -53,13 +67,11 @@ class Store:
     def read(self, table: StoredTable, ids: DataFrame | None = None) -> DataFrame:
         """The current rows, or those whose key column has one of the values in the single column of `ids`.
 
-        Ids tend to grow with time, so limiting the scan to their range lets Parquet skip most old files.
+        Ids tend to grow with time, so limiting the scan to a few ranges of them lets Parquet skip most old rows.
         """
         rows = self.history(table)
         if ids is not None:
-            (column,) = ids.columns
-            low, high = ids.agg(F.min(column), F.max(column)).first()
-            rows = rows.where(F.col(column).between(low, high)).join(ids.distinct(), column, "left_semi")
+            rows = rows.where(near_ids(ids)).join(ids.distinct(), ids.columns, "left_semi")
         if table.key:
             age = F.row_number().over(Window.partitionBy(*table.key).orderBy(F.desc("_version")))
             rows = rows.withColumn("_age", age).where("_age = 1 AND NOT _deleted")
@@ -71,36 +83,63 @@ class Store:
         finished = self.finished()
         if delivery_id in finished:
             raise ValueError(f"delivery {delivery_id!r} has already been applied to {self.root}")
-        delivery = Delivery(self.root, len(finished), self._folders())
+        delivery = Delivery(self.root, len(finished), self._record())
         yield delivery
         if self.finished() != finished:
             raise RuntimeError(f"another writer changed {self.root} during delivery {delivery_id!r}")
         name = f"{delivery.version:09d}-{quote(delivery_id, safe='')}.json"
-        files.create_text(self.spark, f"{self._records}/{name}", json.dumps(delivery.folders, indent=1))
+        record = {**delivery.folders, SETTINGS: delivery.settings}
+        files.create_text(self.spark, f"{self._records}/{name}", json.dumps(record, indent=1))
 
     def compact(self, *tables: StoredTable) -> None:
-        """Rewrite tables without their replaced and deleted rows. Run it now and then to keep reads short."""
+        """Rewrite those of the tables that the store has, in order and without their replaced and deleted rows.
+
+        Run it now and then to keep reads short: each table is then one folder of files with disjoint ranges.
+        """
         with self.delivery(f"compaction-{uuid.uuid4().hex}") as delivery:
             for table in tables:
-                delivery.replace(table, self.read(table))
+                if table.layout.name in delivery.folders:
+                    rows = self.read(table)
+                    delivery.replace(table, rows.repartitionByRange(*table.sorted_by) if table.sorted_by else rows)
+
+    def settings(self) -> dict[str, object]:
+        """What deliveries have recorded for those after them."""
+        return self._record().get(SETTINGS, {})
 
-    def _folders(self) -> dict[str, list[str]]:
+    def _record(self) -> dict:
         names = files.list_names(self.spark, self._records)
         return json.loads(files.read_text(self.spark, f"{self._records}/{names[-1]}")) if names else {}
 
 
+def near_ids(ids: DataFrame) -> Column:
+    """A filter of a few ranges that holds for every value in the single column of `ids`, and skips the widest gaps."""
+    (column,) = ids.columns
+    low, high = ids.agg(F.min(column), F.max(column)).first()
+    if low is None:
+        return F.lit(False)
+    stretch = F.expr(f"{column} div {(high - low) // ID_STRETCHES + 1}")
+    spans = sorted(row[1:] for row in ids.dropna().groupBy(stretch).agg(F.min(column), F.max(column)).collect())
+    by_gap = sorted(range(1, len(spans)), key=lambda at: spans[at - 1][1] - spans[at][0])
+    cuts = [0, *sorted(by_gap[: MOST_ID_RANGES - 1]), len(spans)]
+    ranges = ((spans[start][0], spans[end - 1][1]) for start, end in pairwise(cuts))
+    return F.expr(" OR ".join(f"{column} >= {first} AND {column} <= {last}" for first, last in ranges))
+
+
 class Delivery:
-    """The changes of one delivery. The store shows none of them until the delivery is finished."""
+    """The changes of one delivery, also to `settings`. The store shows none of them until the delivery is finished."""
 
-    def __init__(self, root: str, version: int, folders: Mapping[str, list[str]]) -> None:
-        self.root, self.version, self.folders = root, version, dict(folders)
+    def __init__(self, root: str, version: int, record: Mapping) -> None:
+        self.root, self.version, self.folders = root, version, dict(record)
+        self.settings = self.folders.pop(SETTINGS, {})
 
     def merge(self, table: StoredTable, rows: DataFrame, deleted: str = "false") -> DataFrame:
         """Insert or update rows, or delete those that meet the SQL condition `deleted`. Returns them as written."""
         name = table.layout.name
         folder = f"{name}/{self.version:09d}-{uuid.uuid4().hex}"
         versioned = rows.withColumns({"_deleted": F.expr(deleted), "_version": F.lit(self.version)})
-        written = write_table(table.stored.require(versioned), f"{self.root}/{folder}")
+        versioned = table.stored.require(versioned)
+        ordered = versioned.sortWithinPartitions(*table.sorted_by) if table.sorted_by else versioned
+        written = write_table(ordered, f"{self.root}/{folder}")
         self.folders[name] = [*self.folders.get(name, []), folder]
         return written.select(table.layout.columns)
 

@@ -25,14 +25,14 @@ INGESTED_SHARES = Layout(
     },
 )
 QUARANTINED_SHARES = Layout("quarantine", INGESTED_SHARES.types)
-DISTINCT_POSTS = StoredTable(Layout("distinct_posts", RAW_POSTS.types))
+DISTINCT_POSTS = StoredTable(Layout("distinct_posts", RAW_POSTS.types), order=["t_id"])
 
 
 def ingest_shares(inbox: Inbox, outbox: Outbox) -> list[StreamingQuery]:
     """Append cleaned shares to a table partitioned by their own day, and unusable ones to a quarantine.
 
     There is no state, so no row is too late. Ranges of day and row number spread a busy day over many tasks, and
-    gather the stragglers of an old day into one file.
+    gather the stragglers of an old day into one file. A row whose time is beyond any date is kept under a null day.
     """
     derived = {
         "status": F.coalesce(unusable_reason("page_url", "unix_tstamp"), F.lit("ok")),

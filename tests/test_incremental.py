@@ -6,7 +6,8 @@ import pytest
 
 from afterclick.jobs import incremental
 from afterclick.jobs.incremental import LINKS, POSTS
-from afterclick.models import PROBABILISTIC
+from afterclick.models import COST, PROBABILISTIC
+from afterclick.operators.reshaping import stack
 from afterclick.plans.maintenance import LINK_INCREMENTAL_SQL, UPSERT_POSTS_SQL
 from afterclick.sources import files
 from afterclick.sources.schemas import RAW_POSTS, RAW_SHARES, Layout
@@ -68,6 +69,39 @@ def test_links_equal_one_full_run_and_follow_a_model_change(spark, awkward_dir,
     assert_matches_sql(store.read(LINKS), awkward_dir, f"{LINK_INCREMENTAL_SQL} WHERE agreements = 2 AND d < 120")
 
 
+def test_a_delivery_after_relinking_uses_the_new_model(spark, awkward_dir, tmp_path):
+    store = Store(spark, str(tmp_path))
+    (shares, *later_shares), (posts, *later_posts) = thirds(spark, RAW_SHARES), thirds(spark, RAW_POSTS)
+    incremental.link_delivery(store, "a", shares, posts)
+    incremental.relink(store, "stricter", PROBABILISTIC)
+    store.compact(incremental.SHARES, POSTS, LINKS)
+    with pytest.raises(ValueError, match="another model"):
+        incremental.link_delivery(store, "b", stack(*later_shares), stack(*later_posts), COST)
+    incremental.link_delivery(store, "b", stack(*later_shares), stack(*later_posts))
+    assert_matches_sql(store.read(LINKS), awkward_dir, f"{LINK_INCREMENTAL_SQL} WHERE agreements = 2 AND d < 120")
+
+
+def rows_scanned(table):
+    """The rows that Parquet hands to Spark for a result, which leaves out the pages and files that it skips."""
+    table.collect()
+    leaves = table._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaves.apply(at) for at in range(leaves.size()) if "parquet" in leaves.apply(at).nodeName()]
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
+def test_one_late_id_does_not_make_a_small_delivery_read_the_history(spark, tmp_path, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    store = Store(spark, str(tmp_path))
+    for start in range(0, 800_000, 200_000):
+        with store.delivery(str(start)) as delivery:
+            delivery.merge(NOTES, spark.range(start, start + 200_000).selectExpr("id", "'x' AS text").repartition(1))
+    ids = small_table(spark, [(7,), *zip(range(799_900, 800_100))], "id long")
+    for _ in range(2):
+        assert store.read(NOTES, ids).count() == 101
+        assert 0 < rows_scanned(store.read(NOTES, ids)) < 80_000
+        store.compact(NOTES)
+
+
 def test_applying_changes_twice_changes_nothing(spark, tmp_path):
     old = small_table(spark, [(1, 1, "u", 5, 0), (2, 2, "u", 5, 1), (3, 3, "u", 5, 2)], LINKS.layout.ddl)
     new = small_table(spark, [(2, 2, "u", 5, 2), (3, 3, "u", 5, 2), (4, 4, "u", 5, 0)], LINKS.layout.ddl)
