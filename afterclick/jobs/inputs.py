@@ -3,8 +3,15 @@
 from pyspark.sql import SparkSession
 
 from afterclick.concurrency import concurrently
-from afterclick.operators.records import Records, current_posts, labelled_posts, labelled_shares, logged_shares
-from afterclick.sources.schemas import RAW_POSTS, RAW_SHARES, RELEASED_POSTS, RELEASED_SHARES
+from afterclick.operators.records import (
+    Records,
+    current_posts,
+    labelled_posts,
+    labelled_shares,
+    logged_shares,
+    unlabelled_posts,
+)
+from afterclick.sources.schemas import RAW_POSTS, RAW_SHARES, RELEASED_POSTS, RELEASED_SHARES, UNLABELLED_POSTS
 from afterclick.sources.tables import scan_parquet, table_path
 
 
@@ -28,6 +35,15 @@ def read_labelled_at(spark: SparkSession, shares_path: str, posts_path: str) ->
     return Records(shares, posts)
 
 
+def read_linkable_at(spark: SparkSession, shares_path: str, posts_path: str) -> Records:
+    """What linking needs from the raw logs or from a dataset, with or without labels. The post id tells which."""
+    stored_posts = spark.read.parquet(posts_path)
+    if "t_id" in stored_posts.columns:
+        return read_logs_at(spark, shares_path, posts_path)
+    shares = labelled_shares(scan_parquet(spark, shares_path, RELEASED_SHARES))
+    return Records(shares, unlabelled_posts(UNLABELLED_POSTS.require(stored_posts)))
+
+
 def log_paths(data_dir: str) -> tuple[str, str]:
     return table_path(data_dir, RAW_SHARES), table_path(data_dir, RAW_POSTS)
 

@@ -2,18 +2,20 @@
 
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from afterclick.concurrency import concurrently
-from afterclick.jobs.inputs import read_labelled_at
-from afterclick.models import CLASSIFIERS, COST, HAND_DERIVED, HAND_DERIVED_PRIOR, LinkModel, ProbabilisticModel
+from afterclick.jobs.inputs import labelled_paths, read_labelled_at, read_linkable_at
+from afterclick.models import CLASSIFIERS, COST, HAND_DERIVED, HAND_DERIVED_PRIOR, Band, LinkModel, ProbabilisticModel
+from afterclick.operators.blocking import block_pairs
 from afterclick.operators.evaluation import EvaluatedLinks, evaluate, link_and_evaluate
-from afterclick.operators.linking import classify_pairs, evidence_columns, link
+from afterclick.operators.linking import classify_pairs, compare_pairs, evidence_columns, link, score_pairs
 from afterclick.operators.matching import LINK_COLUMNS, greedy_one_to_one, optimal_one_to_one
-from afterclick.operators.records import current_posts, logged_shares, unusable_reason
+from afterclick.operators.records import Records, current_posts, logged_shares, logs_as_dataset, unusable_reason
 from afterclick.sources.schemas import RAW_POSTS, RAW_SHARES
 from afterclick.sources.tables import scan_parquet, write_table
 from afterclick.sources.workspace import checkpoint
@@ -76,10 +78,11 @@ def triage_links(
 ) -> DataFrame:
     """Overwrite `matches` with the sure links and `review` with the pairs that are at least as likely as not.
 
+    The input is a dataset, with or without labels, or the raw logs.
     `prior_weight` is the log2 odds that a blocked pair is a match before any field is compared.
     """
-    even_odds = replace(model, threshold=min(-prior_weight, model.threshold))
-    likely = classify_pairs(link(*read_labelled_at(spark, shares_path, posts_path), even_odds), model, "sure")
+    even_odds = _at_even_odds(model, prior_weight)
+    likely = classify_pairs(link(*read_linkable_at(spark, shares_path, posts_path), even_odds), model, "sure")
     score = F.col(model.score_name)
     decided = checkpoint(
         likely.select(
@@ -98,8 +101,45 @@ def triage_links(
 def link_one_to_one(
     spark: SparkSession, shares_path: str, posts_path: str, output_dir: str, method: str = "optimal"
 ) -> ChosenLinks:
-    """Overwrite `links` with all cost-based links, and `chosen` with a subset that uses no record twice."""
+    """Overwrite `links` with all cost-based links, and `chosen` with a subset that uses no record twice.
+
+    The input is a dataset, with or without labels, or the raw logs.
+    """
     choose = ONE_TO_ONE_METHODS[method]
-    links = link(*read_labelled_at(spark, shares_path, posts_path)).select(*LINK_COLUMNS, "post_time")
+    links = link(*read_linkable_at(spark, shares_path, posts_path)).select(*LINK_COLUMNS, "post_time")
     links = write_table(links, f"{output_dir}/links")
     return ChosenLinks(links, write_table(choose(links), f"{output_dir}/chosen"))
+
+
+def conform_logs(spark: SparkSession, shares_path: str, posts_path: str, output_dir: str) -> Records:
+    """Make `output_dir` a dataset without labels from the raw logs."""
+    raw_shares, raw_posts = scan_parquet(spark, shares_path, RAW_SHARES), scan_parquet(spark, posts_path, RAW_POSTS)
+    tables = zip(logs_as_dataset(raw_shares, raw_posts), labelled_paths(output_dir))
+    return Records(*concurrently(spark, *(partial(write_table, table, path) for table, path in tables)))
+
+
+def resolve_links(spark: SparkSession, shares_path: str, posts_path: str, output_dir: str) -> DataFrame:
+    """Link, triage and resolve conflicts from one join, without any labels.
+
+    Overwrites `matches` and `review` with the pairs that `triage_links` would put there, and `kept` with the greedy
+    one-to-one choice among the cost-based links. Returns each of these pairs and links once, with whether it is a
+    `cost_link`, its `decision`, and whether it was `kept`.
+    """
+    even_odds = _at_even_odds(HAND_DERIVED, HAND_DERIVED_PRIOR)
+    band = Band.spanning(model.bounded_band for model in (COST, even_odds))
+    pairs = score_pairs(compare_pairs(block_pairs(*read_linkable_at(spark, shares_path, posts_path), band)), COST)
+    decision = F.when(HAND_DERIVED.accepts(), "match").when(even_odds.accepts(), "review").otherwise("reject")
+    judged = pairs.select(*LINK_COLUMNS, "post_time", COST.accepts().alias("cost_link"), decision.alias("decision"))
+    judged = checkpoint(judged.where("cost_link OR decision != 'reject'"))
+    kept, *_ = concurrently(
+        spark,
+        lambda: write_table(greedy_one_to_one(judged.where("cost_link")), f"{output_dir}/kept"),
+        lambda: write_table(judged.where("decision = 'match'"), f"{output_dir}/matches"),
+        lambda: write_table(judged.where("decision = 'review'"), f"{output_dir}/review"),
+    )
+    marked = judged.join(kept.selectExpr("rn", "post_id", "true AS kept"), ["rn", "post_id"], "left")
+    return marked.fillna(False, "kept").drop("page_url", "post_time")
+
+
+def _at_even_odds(model: ProbabilisticModel, prior_weight: float) -> ProbabilisticModel:
+    return replace(model, threshold=min(-prior_weight, model.threshold))

@@ -3,18 +3,21 @@
 All functions take the result of `link` under a cost model. Scores are compared in whole hundredths.
 """
 
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from afterclick.concurrency import concurrently
 from afterclick.functions.numbers import whole_div
 from afterclick.operators import graph_steps
 from afterclick.operators.graphs import EDGES_PER_TASK, cheapest_routes, solve_per_article
-from afterclick.operators.ordering import row_index
+from afterclick.operators.ordering import row_index, running_totals
+from afterclick.operators.reshaping import stack
 from afterclick.sources.workspace import checkpoint, start_afresh
 
 LINK_COLUMNS = ["page_url", "post_id", "rn", "t_intent_time", "match_score"]
+PARTNERS = {"rn": "post_id", "post_id": "rn"}
 
 
 def score_cents(score: str = "match_score") -> Column:
@@ -46,19 +49,64 @@ def best_share_per_post(links: DataFrame) -> DataFrame:
 
 def greedy_one_to_one(links: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """Keep a link unless a better kept link has its share or post. Ties go by delay, `rn` and `post_id`."""
-    links = links.select(*LINK_COLUMNS, "post_time", score_cents())
+    sure, links = _split_uncontested(links.select(*LINK_COLUMNS, "post_time", score_cents()))
     across_tasks = partial(_greedy_across_tasks, edges_per_task=edges_per_task)
     kept = solve_per_article(links, graph_steps.keep_first_claims, links.schema, across_tasks, edges_per_task)
-    return kept.select(LINK_COLUMNS)
+    return stack(sure, kept).select(LINK_COLUMNS)
 
 
 def optimal_one_to_one(links: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """The links with the greatest total score in which no share and no post occurs twice."""
-    unassigned = map(F.expr, ["0L AS price", "false AS held", "false AS taken", "true AS waiting"])
-    links = links.select(*LINK_COLUMNS, "post_time", score_cents(), *unassigned)
+    sure, links = _split_uncontested(links.select(*LINK_COLUMNS, "post_time", score_cents()).where("score_cents > 0"))
+    links = links.selectExpr("*", "0L AS price", "false AS held", "false AS taken", "true AS waiting")
     across_tasks = partial(_optimal_across_tasks, edges_per_task=edges_per_task)
     chosen = solve_per_article(links, graph_steps.place_waiting_posts, links.schema, across_tasks, edges_per_task)
-    return chosen.select(LINK_COLUMNS)
+    return stack(sure, chosen).select(LINK_COLUMNS)
+
+
+def _split_uncontested(links: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The links whose share and post have no other, which need no solver, and the rest."""
+    marked = links = checkpoint(links)
+
+    def contested(record: str) -> DataFrame:
+        counts = links.groupBy(record).agg(F.count("*").alias(f"{record}_links"))
+        return start_afresh(counts.where(f"{record}_links > 1"))
+
+    for counts in concurrently(links.sparkSession, *(partial(contested, record) for record in PARTNERS)):
+        marked = marked.join(counts, counts.columns[0], "left")
+    marked = checkpoint(marked.selectExpr(*links.columns, "nvl(rn_links, post_id_links) IS NULL AS alone"))
+    return marked.where("alone").drop("alone"), marked.where("NOT alone").drop("alone")
+
+
+def _pair_off_ties(links: DataFrame, level: Column, isolated: bool) -> DataFrame:
+    """Pair the k-th share with the k-th post in each block of interchangeable records.
+
+    In such a block every share is linked to every post at one `level`, and all their other links are at higher
+    levels; if it must be `isolated`, there are no others. Slices would settle it a few records per pass.
+    """
+    levelled = tied = links.select(*PARTNERS, level.alias("level"))
+    for record, partner in PARTNERS.items():
+        ties = F.count("*").alias(f"{record}_ties"), F.min(partner).alias(f"first_{partner}")
+        levels = levelled.groupBy(record, "level").agg(*ties)
+        best = levels.groupBy(record).agg(F.min(F.struct(*levels.columns[1:])).alias("best"), F.count("*").alias("n"))
+        best = (best.where("n = 1") if isolated else best).select(record, "best.*")
+        tied = tied.join(start_afresh(best), [record, "level"])
+
+    block, tied = ["first_rn", "first_post_id"], start_afresh(tied)
+    shares, posts = F.count_distinct("rn"), F.count_distinct("post_id")
+    is_closed = (F.max("rn_ties") == posts) & (F.max("post_id_ties") == shares) & (F.count("*") == shares * posts)
+    closed = tied.join(start_afresh(tied.groupBy(block).agg(is_closed.alias("closed")).where("closed")), block)
+    members = stack(
+        closed.where("post_id = first_post_id").selectExpr(*block, "rn", "true AS is_share"),
+        closed.where("rn = first_rn").selectExpr(*block, "post_id", "false AS is_share"),
+    )
+    numbered = running_totals(members, [*block, "is_share"], list(PARTNERS), {"k": F.lit(1)})
+    couples = numbered.groupBy(*block, "k").agg(*(F.max(record).alias(record) for record in PARTNERS))
+    return start_afresh(links.join(couples, list(PARTNERS), "left_semi"))
+
+
+def _still_open(links: DataFrame, won: DataFrame) -> DataFrame:
+    return start_afresh(links.join(won, "rn", "left_anti").join(won, "post_id", "left_anti"))
 
 
 def _slice_by_time(links: DataFrame, edges_per_task: int) -> DataFrame:
@@ -71,12 +119,14 @@ def _greedy_across_tasks(links: DataFrame, edges_per_task: int) -> DataFrame:
     """Each pass keeps every link that no other slice can overrule, and drops the links that lost to those."""
     kept = []
     while not links.isEmpty():
+        kept.append(_pair_off_ties(links, F.expr("(-score_cents, t_intent_time)"), isolated=False))
+        if (links := _still_open(links, kept[-1])).isEmpty():
+            break
         sliced = _mark_outranked(_slice_by_time(links, edges_per_task))
         schema = sliced.drop("outranked").schema
-        won = checkpoint(sliced.groupBy("slice").applyInPandas(graph_steps.keep_first_claims, schema))
-        kept.append(won)
-        links = start_afresh(links.join(won, "rn", "left_anti").join(won, "post_id", "left_anti"))
-    return reduce(DataFrame.unionByName, kept)
+        kept.append(checkpoint(sliced.groupBy("slice").applyInPandas(graph_steps.keep_first_claims, schema)))
+        links = _still_open(links, kept[-1])
+    return stack(*kept)
 
 
 def _mark_outranked(sliced: DataFrame) -> DataFrame:
@@ -99,6 +149,9 @@ def _optimal_across_tasks(links: DataFrame, edges_per_task: int) -> DataFrame:
 
     After every step the links held are optimal for all posts but the waiting ones.
     """
+    paired_off = _pair_off_ties(links, -F.col("score_cents"), isolated=True)
+    if (links := _still_open(links, paired_off)).isEmpty():
+        return paired_off
     links = _slice_by_time(links, edges_per_task // 2)
     # A post takes all its links to its first half-slice. One with too many for any task waits for the last step.
     home = F.when(F.count("*") <= edges_per_task, F.min("slice")).alias("home")
@@ -111,7 +164,7 @@ def _optimal_across_tasks(links: DataFrame, edges_per_task: int) -> DataFrame:
     held, waiting = held.select(links.columns), waiting.union(homes.where("home IS NULL").select("post_id"))
     while not waiting.isEmpty():
         held, waiting = _place_across_slices(links, held, waiting)
-    return held
+    return stack(paired_off, held)
 
 
 def _place_within_slices(links: DataFrame, task: Column) -> tuple[DataFrame, DataFrame]:

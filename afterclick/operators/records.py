@@ -36,7 +36,7 @@ class Records(NamedTuple):
     posts: DataFrame
 
 
-def conform_schema(table: DataFrame, mapping: Mapping[str, Column | str], *kept: str) -> DataFrame:
+def conform_schema(table: DataFrame, mapping: Mapping[str, Column | str], *kept: Column | str) -> DataFrame:
     """Project a table into a layout: each new name with the column or expression that fills it."""
     return table.select(*(as_column(source).alias(name) for name, source in mapping.items()), *kept)
 
@@ -131,20 +131,44 @@ def labelled_shares(synth_shares: DataFrame, *kept: str) -> DataFrame:
     return conform_schema(synth_shares, mapping, *kept)
 
 
-def labelled_posts(synth_posts: DataFrame, *kept: str) -> DataFrame:
-    """The posts of a labelled dataset in the linkage layout. A missing label is false; ids are optional."""
+def unlabelled_posts(synth_posts: DataFrame, *kept: Column | str) -> DataFrame:
+    """The posts of a dataset in the linkage layout, whether or not it has labels. Ids are optional."""
     mapping = {
         "page_url": "t_synth_page_url",
         "post_time": "t_unix_tstamp",
         "post_category": "t_synth_browser_category",
         "location": F.lower("t_synth_location"),
-        "true_match": F.coalesce("true_match", F.lit(False)),
-        "r_intent_time": "r_intent_time",
     }
     ids = [column for column in ("post_id", "source_rn") if column in synth_posts.columns]
     return conform_schema(synth_posts, mapping, *ids, *kept)
 
 
+def labelled_posts(synth_posts: DataFrame, *kept: str) -> DataFrame:
+    """The same with the labels, of which a missing one is false."""
+    return unlabelled_posts(synth_posts, F.expr("nvl(true_match, false) AS true_match"), "r_intent_time", *kept)
+
+
+def logs_as_dataset(raw_shares: DataFrame, raw_posts: DataFrame) -> Records:
+    """The cleaned logs under a dataset's column names, without labels. Device codes are aligned, nulls stay null."""
+    share_mapping = {
+        "rn": "rn",
+        "unix_tstamp": "unix_tstamp",
+        "synth_domain_userid": "domain_userid",
+        "synth_browser_category": share_device_category("dvce_type", "os_family"),
+        "synth_page_url": clean_url("page_url"),
+        "synth_geo_city": "geo_city",
+    }
+    post_mapping = {
+        "post_id": "t_id",
+        "t_unix_tstamp": "t_unix_tstamp",
+        "t_synth_domain_userid": "t_user_anonymized",
+        "t_synth_browser_category": "aligned_category",
+        "t_synth_page_url": "url",
+        "t_synth_location": "user_location",
+    }
+    return Records(conform_schema(raw_shares, share_mapping), conform_schema(clean_posts(raw_posts), post_mapping))
+
+
 def unusable_reason(url: str, time: str) -> Column:
     """Why a record can never be linked: 'no_url' or 'no_time'. Null for a usable record."""
     return F.when(F.isnull(url), "no_url").when(F.isnull(time), "no_time")

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from afterclick.jobs.inputs import labelled_paths, read_labelled
-from afterclick.jobs.linking import link_one_to_one
+from afterclick.jobs.inputs import labelled_paths, log_paths, read_labelled, read_logs
+from afterclick.jobs.linking import conform_logs, link_one_to_one, resolve_links
 from afterclick.operators import matching
 from afterclick.operators.graphs import conflict_groups
 from afterclick.operators.linking import link
+from afterclick.operators.recovery import recover_links
 from afterclick.operators.reshaping import stack
 from afterclick.plans import common_sql as sql
 from afterclick.sources.workspace import scratch_folder
@@ -64,3 +65,33 @@ SELECT *, count(DISTINCT rn) OVER tangle AS group_shares, count(DISTINCT post_id
        count(*) OVER tangle AS group_links
 FROM grouped WINDOW tangle AS (PARTITION BY group_id)
 """
+
+
+def resolve_unlabelled_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The production logs linked without labels: each link's triage decision, and whether it wins its conflicts."""
+    folder = scratch_folder(spark, "resolution")
+    conform_logs(spark, *log_paths(data_dir), folder)
+    return resolve_links(spark, *labelled_paths(folder), folder)
+
+
+def recover_links_by_reader(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shares for unlinked posts, found through cookies that are linked to the same account on other articles."""
+    return recover_links(*read_logs(spark, data_dir)).withColumnRenamed("post_id", "t_id")
+
+
+RECOVER_LINKS_BY_READER_SQL = f"""
+WITH {sql.LOGS},
+evidence AS (
+    SELECT DISTINCT domain_userid, t_user_anonymized, block AS article FROM links
+    WHERE domain_userid != '' AND t_user_anonymized != ''
+),
+supported AS (
+    SELECT t_id, rn, shares.block AS page_url, t_unix_tstamp - unix_tstamp AS t_intent_time, count(*) AS support
+    FROM shares JOIN evidence USING (domain_userid) JOIN posts USING (t_user_anonymized)
+    WHERE article != shares.block AND t_intent_time BETWEEN 0 AND 1200 AND t_id NOT IN (SELECT t_id FROM links)
+      AND (posts.block = shares.block OR NOT EXISTS (SELECT 1 FROM shares known WHERE known.block = posts.block))
+    GROUP BY t_id, rn, shares.block, t_intent_time
+)
+SELECT *, count(*) OVER (PARTITION BY t_id) AS candidates FROM supported
+QUALIFY row_number() OVER (PARTITION BY t_id ORDER BY support DESC, t_intent_time, rn) = 1
+"""

@@ -101,6 +101,10 @@ RELEASED_POSTS = SYNTH_POSTS.without("t_synth_domain_userid")
 EXPORTED_SHARES = RELEASED_SHARES
 EXPORTED_POSTS = RELEASED_POSTS.without("post_id")
 
+# Only evaluation needs the labels.
+LABELS = ("true_match", "r_intent_time")
+UNLABELLED_POSTS = RELEASED_POSTS.without(*LABELS)
+
 # Exports that were archived as tables, one row per line of each file.
 SHARE_LINES = Layout(
     "share_csv", {"line_id": "bigint", "file_name": "string", "line_no": "bigint", "raw_line": "string"}

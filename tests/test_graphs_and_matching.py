@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from afterclick.operators import graph_steps
 from afterclick.operators.graph_steps import place_waiting_posts
 from afterclick.operators.graphs import EDGES_PER_TASK, conflict_groups
 from afterclick.operators.matching import greedy_one_to_one, optimal_one_to_one
@@ -151,9 +152,36 @@ def test_one_to_one_queries(spark, request, folder):
 
     chosen = optimal_one_to_one(small_table(spark, links, LINK_SCHEMA)).collect()
     assert not can_improve(links, {(row.post_id, row.rn) for row in chosen})
-    expected = {link[0]: [link[0], 0, 0] for link in links}
+    expected = {link[0]: [link[0], 0, 0, 0] for link in links}
     for link in links:
         expected[link[0]][1] += 1
     for row in chosen:
         expected[row.page_url][2] += round(100 * row.match_score)
-    assert_same_rows(attribution.optimal_one_to_one_links(spark, data_dir).drop("chosen_links"), expected.values())
+        expected[row.page_url][3] += 1
+    assert_same_rows(attribution.optimal_one_to_one_links(spark, data_dir), expected.values())
+
+
+@pytest.mark.parametrize("choose", [greedy_one_to_one, optimal_one_to_one])
+def test_lone_links_and_blocks_of_equal_links_need_no_solver(spark, monkeypatch, choose):
+    def refuse(links):
+        raise AssertionError(f"{len(links)} links reached a solver")
+
+    monkeypatch.setattr(graph_steps, "keep_first_claims", refuse)
+    monkeypatch.setattr(graph_steps, "place_waiting_posts", refuse)
+    block = [("busy", post, rn, 5, 3.0, 0) for post in range(40) for rn in range(40)]
+    lone = [(url, number, number, 5, 3.0, 0) for number, url in enumerate(["busy", "quiet"] * 5, 100)]
+    assert_same_rows(choose(small_table(spark, block + lone, LINK_SCHEMA), 200), greedy(block + lone))
+
+
+@pytest.mark.parametrize("folder", ["awkward_dir", "empty_dir"])
+def test_the_logs_are_resolved_without_labels(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    judged = f"""
+        WITH {common_sql.LOGS}
+        SELECT block, t_id, rn, d, 3 * ({common_sql.SIMILARITY}) + loc + dev, {common_sql.cost_rule()} AS linked,
+               CASE WHEN d < 120 AND dev = 1 THEN if(loc = 1, 'match', 'review') ELSE 'reject' END AS decision
+        FROM pairs WHERE d > 0 AND (linked OR decision != 'reject')"""
+    pairs = run_sql(data_dir, judged)
+    kept = set(greedy([pair for pair in pairs if pair[5]]))
+    expected = [(pair[2], pair[1], *pair[3:], pair[:5] in kept) for pair in pairs]
+    assert_same_rows(attribution.resolve_unlabelled_links(spark, data_dir), expected)
