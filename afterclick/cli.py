@@ -19,7 +19,7 @@ from afterclick.sources.schemas import RAW_POSTS, RAW_SHARES
 from afterclick.sources.store import Store
 from afterclick.sources.tables import scan_parquet, write_table
 from afterclick.streaming import ingest, monitoring, pairing
-from afterclick.streaming.feeds import Inbox, Outbox, await_all
+from afterclick.streaming.feeds import STATE_ON_DISK, Inbox, Outbox, await_all
 from afterclick.streaming.pairing import Lanes
 
 PRESETS = {"cost": COST, "probabilistic": PROBABILISTIC, "hand-derived": HAND_DERIVED}
@@ -70,6 +70,16 @@ def one_to_one(spark: SparkSession, args: Arguments) -> DataFrame:
     return linking.link_one_to_one(spark, args.shares, args.posts, args.output, args.method).chosen
 
 
+def conform(spark: SparkSession, args: Arguments) -> None:
+    """Write the raw logs as a dataset without labels."""
+    linking.conform_logs(spark, args.shares, args.posts, args.output)
+
+
+def resolve(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Write the sure matches, the review queue and the one-to-one links, without needing labels."""
+    return linking.resolve_links(spark, args.shares, args.posts, args.output)
+
+
 def train(spark: SparkSession, args: Arguments) -> DataFrame:
     """Fit a model on a labelled dataset and save it."""
     return training.TRAINERS[args.kind](spark, args.shares, args.posts, args.output)
@@ -113,13 +123,19 @@ def evaluate_release(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def evaluate_csv(spark: SparkSession, args: Arguments) -> DataFrame:
     """Load two folders of CSV exports, quarantine bad lines and evaluate both classifiers."""
-    return exchange.evaluate_exports(spark, args.shares, args.posts, args.output)
+    return exchange.evaluate_exports(spark, args.shares, args.posts, args.output, by_name=args.by_name)
+
+
+def import_csv(spark: SparkSession, args: Arguments) -> None:
+    """Make a data folder from two folders of CSV files, matching their columns by name."""
+    exchange.import_dataset(spark, args.shares, args.posts, args.output)
 
 
 def deliver(spark: SparkSession, args: Arguments) -> None:
     """Apply one delivery of both logs to a store of shares, posts and links."""
     shares, posts = scan_parquet(spark, args.shares, RAW_SHARES), scan_parquet(spark, args.posts, RAW_POSTS)
-    incremental.link_delivery(Store(spark, args.store), args.delivery_id, shares, posts, _model(spark, args.model))
+    model = args.model and _model(spark, args.model)
+    incremental.link_delivery(Store(spark, args.store), args.delivery_id, shares, posts, model)
 
 
 def relink(spark: SparkSession, args: Arguments) -> None:
@@ -128,8 +144,9 @@ def relink(spark: SparkSession, args: Arguments) -> None:
 
 
 def compact(spark: SparkSession, args: Arguments) -> None:
-    """Rewrite a store's posts and links without their outdated rows."""
-    Store(spark, args.store).compact(incremental.POSTS, incremental.LINKS)
+    """Rewrite a store's tables in order and without their outdated rows."""
+    tables = incremental.SHARES, incremental.POSTS, incremental.LINKS, ingest.DISTINCT_POSTS, monitoring.DAILY_ACCURACY
+    Store(spark, args.store).compact(*tables)
 
 
 STREAM_JOBS = {
@@ -146,7 +163,7 @@ STREAM_JOINS = {
 
 def _boxes(spark: SparkSession, args: Arguments) -> tuple[Inbox, Outbox]:
     trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
-    return Inbox(spark, args.inbox), Outbox(spark, args.output, trigger)
+    return Inbox(spark, args.inbox), Outbox(spark, args.output, trigger, STATE_ON_DISK)
 
 
 def stream(spark: SparkSession, args: Arguments) -> None:
@@ -204,6 +221,8 @@ def build_parser() -> argparse.ArgumentParser:
     add(evaluate, *inputs).add_argument("models", nargs="*", help=MODEL_HELP)
     add(triage, *inputs, "output")
     add(one_to_one, *inputs, "output").add_argument("--method", choices=linking.ONE_TO_ONE_METHODS, default="optimal")
+    add(conform, *inputs, "output")
+    add(resolve, *inputs, "output")
     add(train, *inputs, "output").add_argument("--kind", choices=training.TRAINERS, required=True)
     add(predict, *inputs, "models", "output")
     add(audience, *inputs, "output")
@@ -215,9 +234,11 @@ def build_parser() -> argparse.ArgumentParser:
     add_generator(experiment)
     add(publish, *inputs, "output").add_argument("--single-file", action="store_true")
     add(evaluate_release, "release")
-    add(evaluate_csv, *inputs, "output")
+    command = add(evaluate_csv, *inputs, "output")
+    command.add_argument("--by-name", action="store_true", help="accept columns in any order and ignore unknown ones")
+    add(import_csv, *inputs, "output")
 
-    add(deliver, "store", "delivery_id", *inputs, model=True)
+    add(deliver, "store", "delivery_id", *inputs).add_argument("--model", help=f"for a new store: {MODEL_HELP}")
     add(relink, "store", "change_id", model=True)
     add(compact, "store")
 

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from afterclick.functions.numbers import as_column
+
 # A quoted field with doubled inner quotes, or a bare field without any. The quantifiers never backtrack, so a
 # long field costs linear time and no stack.
 FIELD = r'"(?:[^"]++|"")*+"|[^,"]*+'
@@ -10,9 +12,9 @@ WHOLE_NUMBER = r"\A[+-]?[0-9]++(?:\.0++)?\z"
 TRUTH_VALUE = r"(?i)\A(?:true|false)\z"
 
 
-def split_fields(line: str) -> Column:
+def split_fields(line: Column | str) -> Column:
     """The fields of a line with their quotes still on; null if the quoting is broken."""
-    text = F.col(line)
+    text = as_column(line)
     quoted_fields = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(rf"\G({FIELD}),"))
     well_formed = text.rlike(rf"\A(?:{FIELD})(?:,(?:{FIELD}))*+\z")
     return F.when(~text.contains('"'), F.split(text, ",")).when(well_formed, quoted_fields)

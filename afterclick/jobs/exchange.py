@@ -8,11 +8,23 @@ from pyspark.sql import functions as F
 from afterclick.concurrency import concurrently
 from afterclick.models import CLASSIFIERS, LinkModel
 from afterclick.operators.evaluation import evaluate
+from afterclick.operators.ordering import row_index
 from afterclick.operators.records import Records, labelled_posts, labelled_shares
-from afterclick.sources.csv_files import parse_lines, read_lines, scan_csv, write_csv
-from afterclick.sources.schemas import EXPORTED_POSTS, EXPORTED_SHARES, RELEASED_POSTS, RELEASED_SHARES, Layout
-from afterclick.sources.tables import scan_parquet, write_table
-from afterclick.sources.workspace import checkpoint
+from afterclick.sources.csv_files import parse_lines, scan_csv, write_csv
+from afterclick.sources.csv_records import read_records
+from afterclick.sources.schemas import (
+    EXPORTED_POSTS,
+    EXPORTED_SHARES,
+    LABELS,
+    RELEASED_POSTS,
+    RELEASED_SHARES,
+    SYNTH_POSTS,
+    SYNTH_SHARES,
+    Layout,
+)
+from afterclick.sources.tables import scan_parquet, table_path, write_table
+
+NOT_NEEDED_FOR_LINKING = ("synth_domain_userid", "t_synth_domain_userid", *LABELS)
 
 
 class RoundTripError(RuntimeError):
@@ -57,27 +69,31 @@ def same_rows(one: DataFrame, other: DataFrame) -> bool:
     return not balance.agg(F.sum("digest")).first()[0]
 
 
-def load_lines(lines: DataFrame, layout: Layout, output_dir: str, side: str) -> tuple[DataFrame, DataFrame]:
-    """Overwrite the typed table `side` with the good lines and `quarantine/side` with the rest; return both."""
-    parsed = checkpoint(parse_lines(lines, layout).withColumn("raw_line", F.expr("if(status = 'ok', NULL, raw_line)")))
-    return (
-        write_table(parsed.where("status = 'ok'").drop("raw_line", "status"), f"{output_dir}/{side}"),
-        write_table(parsed.where("status != 'ok'").drop(*layout.columns), f"{output_dir}/quarantine/{side}"),
+def load_lines(
+    lines: DataFrame, layout: Layout, output_dir: str, side: str, by_name: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """Overwrite the typed table `side` with the good records and `quarantine/side` with the rest; return both."""
+    parsed = parse_lines(lines, layout, by_name)
+    good, bad = concurrently(
+        lines.sparkSession,
+        lambda: write_table(parsed.where("status = 'ok'").drop("raw_line", "status"), f"{output_dir}/{side}"),
+        lambda: _quarantine(parsed, layout, output_dir, side),
     )
+    return good, bad
+
+
+def _quarantine(parsed: DataFrame, layout: Layout, output_dir: str, side: str) -> DataFrame:
+    return write_table(parsed.where("status != 'ok'").drop(*layout.columns), f"{output_dir}/quarantine/{side}")
 
 
 def load_exports(
-    spark: SparkSession,
-    shares_dir: str,
-    posts_dir: str,
-    output_dir: str,
-    separators: Sequence[str | None] = (None, None),
+    spark: SparkSession, shares_dir: str, posts_dir: str, output_dir: str, by_name: bool = False
 ) -> Records:
-    """Load two folders of CSV files into typed tables. By default a record ends at any kind of line break."""
+    """Load two folders of CSV files into typed tables. With `by_name`, columns may come in any order, among others."""
     (shares, _), (posts, _) = concurrently(
         spark,
-        lambda: load_lines(read_lines(spark, shares_dir, separators[0]), EXPORTED_SHARES, output_dir, "shares"),
-        lambda: load_lines(read_lines(spark, posts_dir, separators[1]), EXPORTED_POSTS, output_dir, "posts"),
+        lambda: load_lines(read_records(spark, shares_dir), EXPORTED_SHARES, output_dir, "shares", by_name),
+        lambda: load_lines(read_records(spark, posts_dir), EXPORTED_POSTS, output_dir, "posts", by_name),
     )
     return Records(shares, posts)
 
@@ -88,8 +104,34 @@ def evaluate_exports(
     posts_dir: str,
     output_dir: str,
     models: Sequence[LinkModel] = CLASSIFIERS,
-    separators: Sequence[str | None] = (None, None),
+    by_name: bool = False,
 ) -> DataFrame:
     """Load a labelled dataset from CSV as `load_exports` does, and overwrite `metrics` with the models' accuracy."""
-    shares, posts = load_exports(spark, shares_dir, posts_dir, output_dir, separators)
+    shares, posts = load_exports(spark, shares_dir, posts_dir, output_dir, by_name)
     return write_table(evaluate(labelled_shares(shares), labelled_posts(posts), models), f"{output_dir}/metrics")
+
+
+def import_dataset(spark: SparkSession, shares_dir: str, posts_dir: str, output_dir: str) -> Records:
+    """Make `output_dir` a data folder from two folders of CSV files, whose columns are known only by their headers.
+
+    User ids and labels are null where a file lacks them, and each post gets a new unique id. Bad records go to
+    `quarantine`. All headers are checked before anything is overwritten.
+    """
+    post_columns = SYNTH_POSTS.without("post_id")
+    shares, posts = concurrently(
+        spark,
+        lambda: parse_lines(read_records(spark, shares_dir), SYNTH_SHARES, True, NOT_NEEDED_FOR_LINKING),
+        lambda: parse_lines(read_records(spark, posts_dir), post_columns, True, NOT_NEEDED_FOR_LINKING),
+    )
+
+    def write(parsed: DataFrame, layout: Layout) -> DataFrame:
+        return write_table(parsed.where("status = 'ok'").select(layout.columns), table_path(output_dir, layout))
+
+    written = concurrently(
+        spark,
+        lambda: write(shares, SYNTH_SHARES),
+        lambda: write(row_index(posts.drop("raw_line"), ["file_name", "line_no"], "post_id").rows, SYNTH_POSTS),
+        lambda: _quarantine(shares, SYNTH_SHARES, output_dir, "shares"),
+        lambda: _quarantine(posts, post_columns, output_dir, "posts"),
+    )
+    return Records(*written[:2])

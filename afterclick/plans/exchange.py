@@ -83,12 +83,12 @@ def evaluate_csv_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both classifiers' accuracy on the archived CSV dataset, restored to files and loaded from there."""
     folder = scratch_folder(spark, "csv-dataset")
     shares_dir, posts_dir = f"{folder}/files/shares", f"{folder}/files/posts"
-    separators = concurrently(
+    concurrently(
         spark,
         lambda: restore_files(read_table(spark, data_dir, SHARE_LINES), shares_dir),
         lambda: restore_files(read_table(spark, data_dir, POST_LINES), posts_dir),
     )
-    metrics = exchange.evaluate_exports(spark, shares_dir, posts_dir, f"{folder}/loaded", separators=separators)
+    metrics = exchange.evaluate_exports(spark, shares_dir, posts_dir, f"{folder}/loaded")
     return metrics.select("classifier", "pairs", "tp", "fp", "fn", "tn", "recall", "precision", "f1")
 
 

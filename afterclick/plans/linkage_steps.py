@@ -8,10 +8,11 @@ from afterclick.jobs.exchange import load_lines
 from afterclick.jobs.inputs import read_labelled
 from afterclick.models import CLASSIFIERS, COST, PLAUSIBLE, PROBABILISTIC
 from afterclick.operators import blocking, estimation, evaluation, linking, ordering, records, reshaping
-from afterclick.operators.census import tally_close_pairs
+from afterclick.operators.census import tally_all_pairs, tally_close_pairs
 from afterclick.plans import common_sql as sql
 from afterclick.plans.exchange import PARSED_LINES_SQL
-from afterclick.sources.csv_files import read_lines, restore_files
+from afterclick.sources.csv_files import restore_files
+from afterclick.sources.csv_records import read_records
 from afterclick.sources.schemas import EXPORTED_SHARES, RAW_POSTS, RAW_SHARES, SHARE_LINES, SYNTH_POSTS, SYNTH_SHARES
 from afterclick.sources.tables import read_table
 from afterclick.sources.workspace import scratch_folder
@@ -43,8 +44,8 @@ SCAN_PARQUET_SQL = "SELECT * FROM raw_posts"
 def scan_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed shares that are read from the archived export once it is restored to CSV files."""
     folder = scratch_folder(spark, "csv-files")
-    separator = restore_files(read_table(spark, data_dir, SHARE_LINES), f"{folder}/files")
-    good, _ = load_lines(read_lines(spark, f"{folder}/files", separator), EXPORTED_SHARES, folder, "shares")
+    restore_files(read_table(spark, data_dir, SHARE_LINES), f"{folder}/files")
+    good, _ = load_lines(read_records(spark, f"{folder}/files"), EXPORTED_SHARES, folder, "shares")
     return good.select(EXPORTED_SHARES.columns)
 
 
@@ -237,37 +238,37 @@ LABEL_PAIRS_SQL = f"{PLAUSIBLE_SQL} SELECT rn, post_id, is_true FROM plausible"
 
 
 def confusion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both classifiers' confusion counts on the plausible pairs, without the easy negatives that lie far apart."""
-    return evaluation.confusion_counts(_plausible_tally(spark, data_dir), CLASSIFIERS)
+    """Both classifiers' confusion counts over all blocked pairs."""
+    return evaluation.confusion_counts(evaluation.tally_for(*read_labelled(spark, data_dir), CLASSIFIERS), CLASSIFIERS)
 
 
-CONFUSION_COUNTS_SQL = f"{PLAUSIBLE_SQL}, {sql.by_classifier('plausible')}, {sql.CONFUSION} SELECT * FROM confusion"
+CONFUSION_COUNTS_SQL = f"WITH {sql.LABELLED}, {sql.by_classifier()}, {sql.CONFUSION} SELECT * FROM confusion"
 
 
 def linkage_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both classifiers' recall, precision and F1 on the plausible pairs."""
+    """Both classifiers' recall, precision and F1 over all blocked pairs."""
     metrics = evaluation.linkage_metrics(confusion_counts(spark, data_dir))
     return metrics.select("classifier", "recall", "precision", "f1")
 
 
 LINKAGE_METRICS_SQL = f"""
-{PLAUSIBLE_SQL}, {sql.by_classifier("plausible")}
+WITH {sql.LABELLED}, {sql.by_classifier()}
 SELECT classifier, {sql.RECALL} AS recall, {sql.PRECISION} AS "precision", {sql.F1} AS f1
 FROM (SELECT classifier, {sql.OUTCOMES} FROM judged GROUP BY classifier)
 """
 
 
 def estimate_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Field weights for a linker that sees only plausible pairs, among which chance agreement in time is common."""
-    return estimation.estimate_weights(_plausible_tally(spark, data_dir))
+    """Each field's agreement rates and weights over all blocked pairs."""
+    return estimation.estimate_weights(tally_all_pairs(*read_labelled(spark, data_dir), PROBABILISTIC.time_band))
 
 
-ESTIMATE_WEIGHTS_SQL = f"{PLAUSIBLE_SQL} {sql.field_weights('plausible')}"
+ESTIMATE_WEIGHTS_SQL = f"WITH {sql.LABELLED} {sql.field_weights('pairs')}"
 
 
 def estimate_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The threshold that goes with those weights: where a plausible pair is 90% likely to be a match."""
-    return estimation.estimate_threshold(_plausible_tally(spark, data_dir))
+    """The threshold that goes with those weights: where a blocked pair is 90% likely to be a match."""
+    return estimation.estimate_threshold(evaluation.tally_for(*read_labelled(spark, data_dir), [PROBABILISTIC]))
 
 
-ESTIMATE_THRESHOLD_SQL = f"{PLAUSIBLE_SQL} {sql.match_threshold('plausible')}"
+ESTIMATE_THRESHOLD_SQL = f"WITH {sql.LABELLED} {sql.match_threshold('pairs')}"

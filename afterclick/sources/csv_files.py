@@ -1,9 +1,9 @@
 """CSV in two roles: lossless releases of a dataset, and exports from elsewhere that may hold bad lines."""
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from afterclick.functions.csv_fields import parse_field, split_fields, unquote
@@ -11,7 +11,7 @@ from afterclick.functions.numbers import whole_div
 from afterclick.sources import files
 from afterclick.sources.schemas import Layout, SchemaError
 from afterclick.sources.tables import in_one_file
-from afterclick.sources.workspace import broadcast_if_small, checkpoint
+from afterclick.sources.workspace import broadcast_if_small
 
 DIALECT = {
     "header": True,
@@ -24,8 +24,7 @@ DIALECT = {
 }
 # One task reads a whole file once values may span lines, so files are kept to a moderate size.
 RECORDS_PER_FILE = 1_000_000
-MOST_BROADCAST_BLOCKS = 50_000
-RECORD_SEPARATORS = ("\n", "\r\n", "\x1e\n")
+MOST_BROADCAST_FILES = 50_000
 
 
 def write_csv(table: DataFrame, path: str, single_file_order: Sequence[str] | None = None) -> None:
@@ -44,39 +43,11 @@ def scan_csv(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
     return spark.read.csv(path, layout.ddl, **DIALECT, **strict)
 
 
-def read_lines(spark: SparkSession, folder: str, separator: str | None = None) -> DataFrame:
-    """Every line of every file under a folder, as `file_name`, `line_no` and `raw_line`.
+def restore_files(lines: DataFrame, folder: str, records_per_file: int = RECORDS_PER_FILE) -> None:
+    """Write archived records back out as ordinary CSV, under the names of their files.
 
-    Large files are read in blocks by many tasks. A line's number is its place in its block plus the lines in
-    the earlier blocks of its file.
+    Each file becomes a folder of its name. A long file is written in several pieces that each begin with its header.
     """
-    text = spark.read.text(folder, lineSep=separator, recursiveFileLookup=True)
-    placed = checkpoint(
-        text.selectExpr(
-            "_metadata.file_path AS file_name",
-            "_metadata.file_block_start AS block",
-            "monotonically_increasing_id() AS place",
-            "value AS raw_line",
-        )
-    )
-    blocks = placed.groupBy("file_name", "block").agg(F.count("*").alias("lines"), F.max("place").alias("last_place"))
-    last_line_no = F.sum("lines").over(Window.partitionBy("file_name").orderBy("block"))
-    shifts = blocks.select("file_name", "block", (last_line_no - F.col("last_place")).alias("shift"))
-    shifts = broadcast_if_small(shifts, MOST_BROADCAST_BLOCKS) or shifts
-    return placed.join(shifts, ["file_name", "block"]).selectExpr("file_name", "place + shift AS line_no", "raw_line")
-
-
-def restore_files(lines: DataFrame, folder: str, records_per_file: int = RECORDS_PER_FILE) -> str:
-    """Write archived lines back out under the names of their files, and return the record separator used.
-
-    Each file becomes a folder of its name. A long file is written in several pieces that each begin with its
-    header. Records end in a line feed, unless some record holds one itself.
-    """
-    clashes = lines.agg(*(F.count_if(F.col("raw_line").contains(mark)) for mark in RECORD_SEPARATORS)).first()
-    if all(clashes):
-        raise ValueError("the records hold every supported record separator")
-    separator = RECORD_SEPARATORS[clashes.index(0)]
-
     is_header = F.col("line_no") == 1
     pieces = lines.select("file_name", whole_div("line_no", records_per_file).alias("piece"), "line_no", "raw_line")
     header = F.max(F.when(is_header, F.col("raw_line"))).alias("raw_line")
@@ -88,8 +59,7 @@ def restore_files(lines: DataFrame, folder: str, records_per_file: int = RECORDS
     )
     ordered = pieces.where(~is_header).union(headers).repartition("file_name", "piece")
     ordered = ordered.sortWithinPartitions("file_name", "piece", "line_no").drop("line_no")
-    ordered.write.partitionBy("file_name", "piece").option("maxRecordsPerFile", 0).text(folder, lineSep=separator)
-    return separator
+    ordered.write.partitionBy("file_name", "piece").option("maxRecordsPerFile", 0).text(folder, lineSep="\r\n")
 
 
 def check_headers(lines: DataFrame, layout: Layout) -> None:
@@ -100,23 +70,54 @@ def check_headers(lines: DataFrame, layout: Layout) -> None:
         raise SchemaError(f"{wrong.file_name}: the header is {wrong.raw_line!r}, not {','.join(layout.columns)!r}")
 
 
-def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
-    """The lines after the headers, each with a `status` and the layout's columns, which are null unless it is 'ok'.
+def locate_columns(lines: DataFrame, layout: Layout, optional: Collection[str] = ()) -> DataFrame:
+    """Each file's number of fields (`_width`) and the `_positions` of the layout's columns in it, -1 if absent.
+
+    Raises `SchemaError` if a header repeats one of those columns, or lacks one that is not `optional`.
+    """
+    names = F.transform(F.coalesce(split_fields("raw_line"), F.array()), lambda name: F.btrim(name, F.lit('"')))
+    headers = lines.where("line_no = 1").select("file_name", names.alias("names"))
+
+    def problem(column: str) -> Column:
+        times = F.size("names") - F.size(F.array_remove("names", column))
+        return F.when(times > 1, f"repeats {column}").when((times == 0) & (column not in optional), f"lacks {column}")
+
+    located = headers.select(
+        "file_name",
+        F.size("names").alias("_width"),
+        F.array(*(F.array_position("names", column).cast("int") - 1 for column in layout.columns)).alias("_positions"),
+        F.concat_ws(" and ", *map(problem, layout.columns)).alias("problems"),
+    )
+    located = broadcast_if_small(located, MOST_BROADCAST_FILES) or located
+    if wrong := located.where("problems != ''").sort("file_name").first():
+        raise SchemaError(f"{wrong.file_name}: the header {wrong.problems}")
+    return located.drop("problems")
+
+
+def parse_lines(lines: DataFrame, layout: Layout, by_name: bool = False, optional: Collection[str] = ()) -> DataFrame:
+    """The records after the headers, each with a `status` and the layout's columns, which are null unless it is 'ok'.
 
-    A line is 'blank' if empty, 'shape' if its quoting or field count is wrong, and 'type' if some value does not
-    fit its column.
+    A record is 'blank' if empty, 'shape' if its quoting or field count is wrong, and 'type' if some value does not
+    fit its column. A header must equal the layout, unless columns are matched `by_name`. Then each file may have its
+    own order, unknown columns are ignored, and `optional` ones that it lacks are null.
     """
-    check_headers(lines, layout)
+    if by_name:
+        placed = lines.join(locate_columns(lines, layout, optional), "file_name")
+    else:
+        check_headers(lines, layout)
+        width = len(layout.columns)
+        placed = lines.withColumns({"_width": F.lit(width), "_positions": F.lit(list(range(width)))})
     texts = {name: f"_text_of_{name}" for name in layout.columns}
     misfit = " OR ".join(f"{text} IS NOT NULL AND {name} IS NULL" for name, text in texts.items())
     status = f"""CASE WHEN raw_line = '' THEN 'blank'
-                      WHEN _fields IS NULL OR size(_fields) != {len(texts)} THEN 'shape'
+                      WHEN _fields IS NULL OR size(_fields) != _width THEN 'shape'
                       WHEN {misfit} THEN 'type' ELSE 'ok' END"""
     return (
-        lines.where("line_no != 1")
+        placed.where("line_no != 1")
         .withColumn("_fields", split_fields("raw_line"))
-        .withColumns({text: unquote(f"get(_fields, {position})") for position, text in enumerate(texts.values())})
+        .withColumns({text: unquote(f"get(_fields, _positions[{at}])") for at, text in enumerate(texts.values())})
         .withColumns({name: parse_field(texts[name], sql_type) for name, sql_type in layout.types.items()})
-        .withColumn("status", F.expr(status))
+        # A filter cannot pass a generator, and so does not get its own copy of all the parsing above.
+        .withColumn("status", F.expr(f"explode(array({status}))"))
         .selectExpr(*lines.columns, "status", *(f"if(status = 'ok', {name}, NULL) AS {name}" for name in texts))
     )

@@ -82,6 +82,9 @@ def test_a_heartbeat_lets_a_stream_join_decide(spark, tmp_path):
     ("command", "paths", "tables"),
     [
         ("triage", labelled_paths, ["matches", "review"]),
+        ("triage", log_paths, ["matches", "review"]),
+        ("one-to-one", log_paths, ["chosen", "links"]),
+        ("conform", log_paths, ["synth_posts.parquet", "synth_shares.parquet"]),
         ("publish", labelled_paths, ["posts", "shares"]),
         ("audience", log_paths, ["monthly_sketches"]),
         ("pairs", log_paths, ["out"]),

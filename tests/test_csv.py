@@ -1,17 +1,28 @@
 """CSV releases read back unchanged, and bad exports are set aside. All damaged text is made up for the tests."""
 
 import csv
+import io
 import random
 
 import pytest
 
+from afterclick.cli import main
 from afterclick.jobs import exchange
 from afterclick.jobs.inputs import labelled_paths
 from afterclick.plans.accuracy import EVALUATE_CLASSIFIERS_SQL
-from afterclick.sources.csv_files import restore_files, scan_csv, write_csv
-from afterclick.sources.schemas import SHARE_LINES, Layout, SchemaError
+from afterclick.sources import csv_records
+from afterclick.sources.csv_files import parse_lines, restore_files, scan_csv, write_csv
+from afterclick.sources.schemas import (
+    EXPORTED_POSTS,
+    EXPORTED_SHARES,
+    SHARE_LINES,
+    SYNTH_POSTS,
+    SYNTH_SHARES,
+    Layout,
+    SchemaError,
+)
 from afterclick.sources.tables import small_table
-from tests.comparing import assert_matches_sql, assert_same_rows
+from tests.comparing import assert_matches_sql, assert_same_rows, run_sql
 from tests.datasets import POST_HEADER, SHARE_HEADER
 
 TEXTS = Layout("texts", {"first": "string", "id": "bigint", "last": "string"})
@@ -84,3 +95,66 @@ def test_a_long_archived_file_is_restored_in_pieces_with_headers(spark, tmp_path
     pieces = [file.read_text().splitlines() for file in sorted(tmp_path.glob("files/*a.csv/*/part-*"))]
     assert [piece[0] for piece in pieces] == ["line 1"] * 3
     assert [line for piece in pieces for line in piece[1:]] == [f"line {number}" for number in range(2, 26)]
+
+
+def as_csv(header, rows, **dialect):
+    text = io.StringIO()
+    csv.writer(text, **dialect).writerows([header, *rows])
+    return text.getvalue()
+
+
+@pytest.mark.parametrize("by_name", [False, True])
+def test_ordinary_csv_gives_the_same_accuracy_as_its_dataset(spark, sample_dir, tmp_path, by_name):
+    texts = []
+    for stored, exported in ((SYNTH_SHARES, EXPORTED_SHARES), (SYNTH_POSTS, EXPORTED_POSTS)):
+        columns = sorted(stored.columns) if by_name else exported.columns
+        texts.append(as_csv(columns, run_sql(sample_dir, f"SELECT {', '.join(columns)} FROM {stored.name}")))
+    assert main(["evaluate-csv", *export(tmp_path, *texts), *["--by-name"] * by_name]) == 0
+
+    # An empty city, which agrees with every location, reads back as null.
+    cities = "SELECT * REPLACE (nullif(synth_geo_city, '') AS synth_geo_city) FROM main.synth_shares"
+    expected = f"WITH synth_shares AS ({cities}) SELECT * FROM ({EVALUATE_CLASSIFIERS_SQL})"
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}/out/metrics").drop("fp", "tn"), sample_dir, expected)
+    assert spark.read.parquet(f"{tmp_path}/out/quarantine/posts").isEmpty()
+
+
+@pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
+def test_any_quoted_text_is_one_record_wherever_the_blocks_end(spark, tmp_path, configure, monkeypatch, quoting):
+    configure({"spark.sql.files.maxPartitionBytes": "2000"})
+    monkeypatch.setattr(csv_records, "LINES_PER_WINDOW", 7)
+    monkeypatch.setattr(csv_records, "MOST_BROADCAST_LINES", 100)
+    rng, pieces = random.Random(4), [",", '"', "\n", "\n", "\r\n", "\r", "a", "\\", "a,1,b\n"]
+    rows = [(*("".join(rng.choices(pieces, k=rng.randint(1, 4))) for _ in "ab"), number) for number in range(1_500)]
+    (tmp_path / "a.csv").write_bytes(as_csv(["first", "last", "id"], rows, quoting=quoting).encode())
+    parsed = parse_lines(csv_records.read_records(spark, str(tmp_path)), TEXTS, by_name=True)
+    assert_same_rows(parsed.select("first", "last", "id"), rows)
+
+
+def test_lines_that_could_open_or_close_a_quote_are_read_from_the_top(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("only\n" + '"\n"\n' * 3)
+    records = csv_records.read_records(spark, str(tmp_path)).select("line_no", "raw_line")
+    assert_same_rows(records, [(1, "only"), (2, '"\n"'), (4, '"\n"'), (6, '"\n"')])
+
+
+def test_a_quote_that_never_closes_costs_only_its_own_line(spark, tmp_path):
+    lines = [SHARE_HEADER, '1,5,1,u,"cut', "2,5,1,u,Ede", '3,5,1,u,"two', 'lines"', '4,5,1,"cut', "5,5,1,u,", '6,5,"']
+    shares, _ = exchange.load_exports(spark, *export(tmp_path, "\n".join(lines), POST_HEADER))
+    assert_same_rows(shares.select("rn", "synth_geo_city"), [(2, "Ede"), (3, "two\nlines"), (5, None)])
+    quarantine = spark.read.parquet(f"{tmp_path}/out/quarantine/shares").select("line_no", "status")
+    assert_same_rows(quarantine, [(2, "shape"), (6, "shape"), (8, "shape")])
+
+
+def test_an_import_without_labels_can_be_linked(spark, tmp_path):
+    posts = "t_synth_location,note,t_synth_page_url,t_unix_tstamp,t_synth_browser_category\n" + "Ede,x,u,9,1\n" * 2
+    folders = export(tmp_path, f"{SHARE_HEADER}\n1,5,1,u,Ede", posts)
+    assert main(["import-csv", *folders]) == 0
+    assert main(["resolve", *labelled_paths(folders[2]), folders[2]]) == 0
+    assert_same_rows(spark.read.parquet(f"{folders[2]}/matches").select("rn", "post_id"), [(1, 1), (1, 2)])
+    assert_same_rows(spark.read.parquet(f"{folders[2]}/kept").select("rn", "post_id"), [(1, 1)])
+
+
+@pytest.mark.parametrize(("header", "problem"), [(SHARE_HEADER[3:], "lacks rn"), (f"rn,{SHARE_HEADER}", "repeats rn")])
+def test_an_import_refuses_an_ambiguous_header_before_writing(spark, tmp_path, header, problem):
+    with pytest.raises(SchemaError, match=rf"shares/a\.csv: the header {problem}"):
+        exchange.import_dataset(spark, *export(tmp_path, header, POST_HEADER))
+    assert not (tmp_path / "out").exists()

@@ -13,11 +13,12 @@ from afterclick.operators.blocking import block_pairs
 from afterclick.operators.evaluation import evaluate, link_and_evaluate
 from afterclick.operators.linking import label_pairs, link
 from afterclick.operators.records import labelled_posts, labelled_shares
+from afterclick.plans import linkage_steps
 from afterclick.sources.schemas import RELEASED_POSTS, RELEASED_SHARES
 from afterclick.sources.tables import small_table
 from afterclick.sources.workspace import checkpoint
-from tests.comparing import assert_same_rows, physical_plan
-from tests.datasets import awkward_pairs
+from tests.comparing import assert_same_rows
+from tests.datasets import awkward_pairs, write_data_folder
 
 MODELS = {
     "cost": COST,
@@ -111,24 +112,24 @@ def test_a_trillion_pairs_of_copies_are_counted_without_forming_them(spark):
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_the_pairs_of_one_crowded_cell_are_spread_over_tasks(spark):
-    per_task = link(*copies(spark, 200_000, 5)).groupBy(F.spark_partition_id()).count()
+@pytest.mark.parametrize(("shares", "posts"), [(200_000, 5), (3, 200_000), (3_000, 60_000), (60_000, 3_000)])
+def test_the_pairs_of_one_crowded_cell_are_spread_over_tasks(spark, shares, posts):
+    per_task = block_pairs(*copies(spark, shares, posts), COST.link_band).groupBy(F.spark_partition_id()).count()
     sizes = [row["count"] for row in per_task.collect()]
-    assert sum(sizes) == 1_000_000
-    assert max(sizes) < 300_000
-
-
-def test_a_cell_crowded_only_with_posts_is_split_adaptively(spark, configure):
-    configure(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-        }
-    )
-    counted = block_pairs(*copies(spark, 3, 200_000), COST.link_band).agg(F.count("*"), F.max("post_id"))
-    assert counted.collect()[0][0] == 600_000
-    assert "skew=true" in physical_plan(counted)
+    assert sum(sizes) == shares * posts
+    assert max(sizes) < 0.3 * shares * posts
+
+
+def test_a_true_pair_a_day_apart_counts_in_every_step(spark, tmp_path):
+    shares = [(1, 0, "c", 1, "u", "Ede")]
+    posts = [(number, delay, "c", 1, "u", number < 2, "Ede", delay) for number, delay in enumerate([5, 90_000, 5_000])]
+    data_dir = write_data_folder(tmp_path, {"synth_shares": shares, "synth_posts": posts})
+    assert {(row.pairs, row.tp, row.fn) for row in linkage_steps.confusion_counts(spark, data_dir).collect()} == {
+        (3, 1, 1)
+    }
+    assert {row.recall for row in linkage_steps.linkage_metrics(spark, data_dir).collect()} == {0.5}
+    assert linkage_steps.estimate_weights(spark, data_dir).where("field = 'time'").first().m == 0.5
+    assert linkage_steps.estimate_threshold(spark, data_dir).first().prior_weight == 1
 
 
 def test_labelling_by_id_tells_shares_of_the_same_second_apart(spark):
