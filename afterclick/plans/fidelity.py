@@ -88,7 +88,7 @@ def attribute_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mutual information of every two attributes in each dataset, which shows what must be sampled together.
 
     It is computed from entropies as H(a) + H(b) - H(a, b). That takes one aggregation and no join back to the
-    frequent values.
+    frequent values. An empty dataset has no combinations and no information.
     """
     shares = _both_datasets(spark, data_dir).withColumn("day", floor_div("time", DAY))
     attributes = sorted([*IDENTIFIERS, "day"])
@@ -98,17 +98,20 @@ def attribute_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
         aggregate_by_each(shares, "columns", sets, F.count("*").alias("n"), within=["dataset"])
         .groupBy("dataset", "columns")
         .agg(F.expr("struct(count(*) AS combinations, log2(sum(n)) - sum(n * log2(n)) / sum(n) AS bits) AS entropy"))
+    )
+    by_dataset = (
+        with_empty_groups(entropies, [("raw",), ("synth",)], "dataset string")
         .groupBy("dataset")
-        .agg(F.map_from_entries(F.collect_list(F.struct("columns", "entropy"))).alias("of"))
+        .agg(F.expr("map_from_entries(collect_list((columns, entropy)) FILTER (WHERE columns IS NOT NULL)) AS of"))
     )
     return (
-        entropies.select("*", F.explode(F.lit([list(couple) for couple in couples])).alias("couple"))
+        by_dataset.select("*", F.explode(F.lit([list(couple) for couple in couples])).alias("couple"))
         .selectExpr("*", "couple[0] AS attribute_a", "couple[1] AS attribute_b", "of[array_join(couple, ' ')] AS joint")
         .selectExpr(
             "dataset",
             "attribute_a",
             "attribute_b",
-            "joint.combinations",
+            "nvl(joint.combinations, 0) AS combinations",
             "greatest(of[attribute_a].bits + of[attribute_b].bits - joint.bits, 0) AS mutual_information",
         )
     )
@@ -130,10 +133,15 @@ margins AS (
            sum(n) OVER (PARTITION BY dataset, attribute_a, attribute_b, x) AS nx,
            sum(n) OVER (PARTITION BY dataset, attribute_a, attribute_b, y) AS ny
     FROM joint
+),
+attributes AS (SELECT unnest(['category', 'city', 'cookie', 'day', 'url']) AS name),
+couples AS (
+    SELECT unnest(['raw', 'synth']) AS dataset, a.name AS attribute_a, b.name AS attribute_b
+    FROM attributes a JOIN attributes b ON a.name < b.name
 )
-SELECT dataset, attribute_a, attribute_b, count(*) AS combinations,
-       sum(n / everything * log2(n * everything / (nx * ny))) AS mutual_information
-FROM margins GROUP BY ALL
+SELECT dataset, attribute_a, attribute_b, count(n) AS combinations,
+       coalesce(sum(n / everything * log2(n * everything / (nx * ny))), 0) AS mutual_information
+FROM couples LEFT JOIN margins USING (dataset, attribute_a, attribute_b) GROUP BY ALL
 """
 
 

@@ -2,11 +2,12 @@
 
 import math
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string", "TIMESTAMP": "timestamp_ntz"}
 
@@ -66,3 +67,32 @@ def assert_drawn_from(drawn: Iterable, weights: Mapping) -> None:
 def physical_plan(result: DataFrame) -> str:
     """What `explain("formatted")` prints."""
     return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
+
+
+class Plans(list):
+    def record(self, table: DataFrame) -> None:
+        self.append(physical_plan(table))
+
+
+_RECORDING: dict[SparkSession, Plans] = {}
+
+
+@contextmanager
+def recorded_plans(spark: SparkSession) -> Iterator[Plans]:
+    """The plan of every table that a session writes or checkpoints within the block, which a result's plan hides."""
+    _RECORDING[spark] = Plans()
+    try:
+        yield _RECORDING[spark]
+    finally:
+        del _RECORDING[spark]
+
+
+def recording_plan(action: Callable) -> Callable:
+    """Wrap a method of DataFrame for `recorded_plans`."""
+
+    def record_and_act(table: DataFrame, *arguments):
+        if table.sparkSession in _RECORDING:
+            _RECORDING[table.sparkSession].record(table)
+        return action(table, *arguments)
+
+    return record_and_act

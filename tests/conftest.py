@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 
 from afterclick.operators import salting
 from afterclick.session import build_session, changed_settings
+from tests.comparing import recording_plan
 from tests.datasets import AS_IF_LARGE, awkward_tables, write_data_folder
 
 
@@ -21,7 +22,11 @@ def spark() -> Iterator[SparkSession]:
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
-    yield session
+    frame = type(session.range(0))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frame, "checkpoint", recording_plan(frame.checkpoint))
+        patch.setattr(frame, "write", property(recording_plan(frame.write.fget)))
+        yield session
     session.stop()
 
 
@@ -47,13 +52,18 @@ def crowded() -> Iterator[None]:
 
 
 @pytest.fixture(scope="session")
-def tiny_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+def data_root() -> str:
+    return os.environ.get("TEST_DATA_DIR") or pytest.fail("set TEST_DATA_DIR to the folder with sf0.001 and sf0.01")
+
+
+@pytest.fixture(scope="session")
+def tiny_dir(data_root: str) -> str:
+    return f"{data_root}/sf0.001"
 
 
 @pytest.fixture(scope="session")
-def sample_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def sample_dir(data_root: str) -> str:
+    return f"{data_root}/sf0.01"
 
 
 @pytest.fixture(scope="session")

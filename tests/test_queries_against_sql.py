@@ -5,9 +5,10 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from afterclick.operators import containment
 from afterclick.plans import defining_sql, named_queries
-from tests.comparing import assert_matches_sql, physical_plan
-from tests.datasets import AS_IF_LARGE
+from tests.comparing import assert_matches_sql, physical_plan, recorded_plans
+from tests.datasets import AS_IF_LARGE, awkward_tables, write_data_folder
 
 QUERIES = {name: query for name, query in named_queries().items() if defining_sql(query)}
 WITH_OWN_WAY_FOR_CROWDS = [
@@ -23,6 +24,7 @@ WITH_OWN_WAY_FOR_CROWDS = [
     "link_errors",
     "location_similarity",
     "metrics_by_segment",
+    "recover_links_by_reader",
     "reversed_time_control",
     "stream_link_accuracy",
     "threshold_sweep",
@@ -40,9 +42,11 @@ def checks(request, spark):
         session = spark.newSession()
         for key, value in request.cls.settings.items():
             session.conf.set(key, value)
-        result = QUERIES[name](session, data_dir)
+        with recorded_plans(session) as plans:
+            result = QUERIES[name](session, data_dir)
+            plans.record(result)
         assert_matches_sql(result, data_dir, defining_sql(QUERIES[name]))
-        assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", physical_plan(result))
+        assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", "\n".join(plans))
 
     selected = [item.callspec.params["name"] for item in request.session.items if item.cls is request.cls]
     pool = ThreadPoolExecutor(6)
@@ -83,3 +87,28 @@ def test_delay_bands_reach_the_scan(spark, awkward_dir):
 def test_unneeded_columns_are_not_read(spark, awkward_dir, name, unread):
     read = re.findall("ReadSchema: (.*)", physical_plan(QUERIES[name](spark, awkward_dir)))
     assert read and not re.search(unread, " ".join(read))
+
+
+def test_plans_are_seen_before_their_tables_are_written(spark, awkward_dir):
+    with recorded_plans(spark) as plans:
+        result = QUERIES["link_cost_based"](spark, awkward_dir)
+    assert "Join" not in physical_plan(result) and any("Join" in plan for plan in plans)
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("most_cities", [200_000, 2])
+def test_substrings_are_shuffled_only_if_the_cities_are_too_many(spark, awkward_dir, monkeypatch, most_cities):
+    monkeypatch.setattr(containment, "MOST_BROADCAST_CITIES", most_cities)
+    query = QUERIES["estimate_field_weights"]
+    with recorded_plans(spark) as plans:
+        plans.record(result := query(spark, awkward_dir))
+    assert ("hashpartitioning(piece" in "".join(plans)) == (most_cities == 2)
+    assert len(re.findall(r"\) Scan parquet", "".join(plans))) <= 4
+    assert_matches_sql(result, awkward_dir, defining_sql(query))
+
+
+def test_dependence_is_reported_also_for_an_empty_dataset(spark, tmp_path):
+    data_dir = write_data_folder(tmp_path, {"raw_shares": awkward_tables()["raw_shares"]})
+    rows = QUERIES["attribute_dependence"](spark, data_dir).collect()
+    assert len(rows) == 20
+    assert [row[3:] for row in rows if row.dataset == "synth"] == [(0, 0.0)] * 10
