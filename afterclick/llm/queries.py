@@ -187,7 +187,8 @@ WITH docs AS MATERIALIZED (
 lines AS (SELECT n, doc_id, version, unnest(parts) AS line, generate_subscripts(parts, 1) AS place FROM docs),
 keyed AS (
   SELECT *, regexp_replace({_lower_sql("line")}, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g') AS key FROM lines),
-common AS (SELECT key, true AS goes FROM keyed WHERE key != '' GROUP BY key HAVING count(DISTINCT (doc_id, version)) >= 10)
+common AS (
+  SELECT key, true AS goes FROM keyed WHERE key != '' GROUP BY key HAVING count(DISTINCT (doc_id, version)) >= 10)
 SELECT doc_id, count(*) AS n_lines, count(goes) AS n_dropped,
        sha256(coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (goes IS NULL), '')) AS kept_sha256
 FROM keyed LEFT JOIN common USING (key) GROUP BY n, doc_id"""
