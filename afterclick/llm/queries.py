@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from afterclick.llm.corpus import BENCHMARK, DOCUMENTS, PAGES
-from afterclick.llm.decontamination import measure_contamination
+from afterclick.llm.decontamination import PLAIN_WORD, measure_contamination
 from afterclick.llm.language_id import identify_languages, train_identifier
 from afterclick.llm.language_model import score_documents
 from afterclick.llm.line_dedup import apply_bitmaps, keep_bitmaps
@@ -15,7 +15,7 @@ from afterclick.llm.mixing import Margin, draw_mixture, keyword_topic
 from afterclick.llm.near_dedup import group_near_duplicates
 from afterclick.llm.quality import judge_quality
 from afterclick.llm.substring_dedup import remove_repeated_passages
-from afterclick.llm.text import or_empty, words
+from afterclick.llm.text import WORD, or_empty, words
 from afterclick.llm.token_counts import count_tokens, load_tokenizer
 from afterclick.llm.url_filter import ALLOW, BLOCK, judge_urls
 from afterclick.sources.tables import read_table
@@ -50,6 +50,16 @@ def _lower_sql(text: str) -> str:
     return f"translate(coalesce({text}, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
 
 
+def _words_sql(table: str, row_id: str, text: str, pattern: str, ahead: int) -> str:
+    """`<table>_words` has each row's words. `<table>_places` has each word, with the words `ahead` from there."""
+    return f"""
+{table}_words AS MATERIALIZED (
+  SELECT row_number() OVER () AS n, {row_id}, regexp_extract_all({text}, '{pattern}') AS w FROM {table}),
+{table}_places AS MATERIALIZED (
+  SELECT *, list(word) OVER (PARTITION BY n ORDER BY place ROWS BETWEEN CURRENT ROW AND {ahead - 1} FOLLOWING) AS ahead
+  FROM (SELECT n, {row_id}, unnest(w) AS word, unnest(range(len(w))) AS place FROM {table}_words))"""
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted language of each document, by a network that has not seen the held-out quarter."""
     docs = read_table(spark, data_dir, DOCUMENTS)
@@ -57,27 +67,20 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identified.select("doc_id", _held_out(4).alias("held_out"), "lang_pred", "score")
 
 
-BENCHMARK_CONTAMINATION_SQL = rf"""
-WITH docs AS MATERIALIZED (
-  SELECT row_number() OVER () AS n, doc_id,
-         regexp_extract_all({_lower_sql("text")}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS w FROM documents),
-items AS (
-  SELECT item_id, regexp_extract_all({_lower_sql("text")}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS w,
-         least(len(w), 13) AS size FROM benchmark),
-windows AS (
-  SELECT item_id, size, unnest([array_to_string(w[i:i + size - 1], ' ') FOR i IN range(1, len(w) - size + 2)]) AS words
-  FROM items WHERE size > 0),
+BENCHMARK_CONTAMINATION_SQL = f"""
+WITH {_words_sql("documents", "doc_id", _lower_sql("text"), PLAIN_WORD, 13)},
+{_words_sql("benchmark", "item_id", _lower_sql("text"), PLAIN_WORD, 13)},
+windows AS (SELECT item_id, ahead AS words, len(ahead) AS size FROM benchmark_places WHERE size = 13 OR place = 0),
 stretches AS (
-  SELECT n, unnest(range(1, len(w) - size + 2)) AS start,
-         unnest([array_to_string(w[i:i + size - 1], ' ') FOR i IN range(1, len(w) - size + 2)]) AS words
-  FROM docs JOIN (SELECT DISTINCT size FROM windows) ON size <= len(w)),
-hits AS (SELECT n, item_id, unnest(range(start, start + size)) AS word FROM stretches JOIN windows USING (words)),
+  SELECT n, place, ahead[:size] AS words
+  FROM documents_places JOIN (SELECT DISTINCT size FROM windows) ON size <= len(ahead)),
+hits AS (SELECT n, item_id, unnest(range(place, place + size)) AS word FROM stretches JOIN windows USING (words)),
 found AS (
   SELECT n, count(DISTINCT word) AS hit, count(DISTINCT item_id) AS items,
          string_agg(DISTINCT item_id::VARCHAR, ',' ORDER BY item_id::VARCHAR) AS ids FROM hits GROUP BY n)
 SELECT doc_id, len(w) AS n_words, coalesce(hit, 0) AS n_hit, coalesce(items, 0) AS n_items,
        sha256(coalesce(ids, '')) AS items_sha256, n_hit > 0 AND 20 * n_hit >= n_words AS contaminated
-FROM docs LEFT JOIN found USING (n)"""
+FROM documents_words LEFT JOIN found USING (n)"""
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,21 +106,17 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", held_out, "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
-REPEATED_PASSAGES_SQL = r"""
-WITH docs AS MATERIALIZED (
-  SELECT row_number() OVER () AS n, doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS w
-  FROM documents),
-windows AS (
-  SELECT n, coalesce(doc_id, 9223372036854775807) AS id, unnest(range(1, len(w) - 11)) AS start,
-         unnest([array_to_string(w[i:i + 12], ' ') FOR i IN range(1, len(w) - 11)]) AS words FROM docs),
-repeated AS (SELECT * FROM windows QUALIFY min(id) OVER (PARTITION BY words) < id),
-removed AS (SELECT n, unnest(range(start, start + 13)) AS place FROM repeated),
-placed AS (SELECT n, unnest(w) AS word, generate_subscripts(w, 1) AS place FROM docs),
+REPEATED_PASSAGES_SQL = f"""
+WITH {_words_sql("documents", "doc_id", "coalesce(text, '')", WORD, 13)},
+repeated AS (
+  SELECT n, place FROM documents_places WHERE len(ahead) = 13
+  QUALIFY rank() OVER (PARTITION BY ahead ORDER BY doc_id NULLS LAST) > 1),
+removed AS (SELECT n, unnest(range(place, place + 13)) AS place FROM repeated),
 kept AS (
   SELECT n, count(*) AS n_kept, string_agg(word, ' ' ORDER BY place) AS rest
-  FROM placed ANTI JOIN removed USING (n, place) GROUP BY n)
+  FROM documents_places ANTI JOIN removed USING (n, place) GROUP BY n)
 SELECT doc_id, len(w) AS n_words, len(w) - coalesce(n_kept, 0) AS n_removed, sha256(coalesce(rest, '')) AS kept_sha256
-FROM docs LEFT JOIN kept USING (n)"""
+FROM documents_words LEFT JOIN kept USING (n)"""
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,20 +149,16 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_urls(read_table(spark, data_dir, PAGES).select("page_id", "url"), rules).drop("url")
 
 
-NEAR_DUPLICATE_GROUPS_SQL = rf"""
-WITH RECURSIVE docs AS MATERIALIZED (
-  SELECT row_number() OVER () AS n, doc_id, regexp_extract_all({_lower_sql("text")}, '[^\x20\x09-\x0D]+') AS w
-  FROM documents),
-sets AS MATERIALIZED (
-  SELECT n, doc_id, list_distinct(
-    [array_to_string(w[i:i + 4], ' ') FOR i IN range(1, greatest(len(w) - 4, least(len(w), 1)) + 1)]) AS shingles
-  FROM docs),
-members AS MATERIALIZED (SELECT n, len(shingles) AS size, unnest(shingles) AS shingle FROM sets),
+NEAR_DUPLICATE_GROUPS_SQL = f"""
+WITH RECURSIVE {_words_sql("documents", "doc_id", _lower_sql("text"), WORD, 5)},
+shingles AS (SELECT DISTINCT n, ahead AS shingle FROM documents_places WHERE len(ahead) = 5 OR place = 0),
+sets AS (SELECT n, doc_id, count(shingle) AS size FROM documents_words LEFT JOIN shingles USING (n) GROUP BY ALL),
+members AS MATERIALIZED (SELECT * FROM shingles JOIN sets USING (n)),
 links AS MATERIALIZED (
   SELECT a.n, b.n AS other FROM members a JOIN members b USING (shingle)
   GROUP BY a.n, b.n, a.size, b.size HAVING 100 * count(*) >= 85 * (a.size + b.size - count(*))),
-reach(n, id) AS (SELECT n, doc_id FROM docs UNION SELECT other, id FROM reach JOIN links USING (n))
-SELECT doc_id, len(shingles) AS n_shingles, component_id, doc_id IS NOT DISTINCT FROM component_id AS kept
+reach(n, id) AS (SELECT n, doc_id FROM sets UNION SELECT other, id FROM reach JOIN links USING (n))
+SELECT doc_id, size AS n_shingles, component_id, doc_id IS NOT DISTINCT FROM component_id AS kept
 FROM sets JOIN (SELECT n, min(id) AS component_id FROM reach GROUP BY n) USING (n)"""
 
 
