@@ -52,6 +52,7 @@ SIGNALS = {
     "non_letters": Signal("n_non_letters", "word_chars", 0.05),
     "duplicate_lines": Signal("n_dup_lines", "n_lines", 0.1),
     "repeated_words": Signal("n_repeat_words", "n_words", 0.06),
+    "doubled_words": Signal("n_doubled_words", "n_words", 0.08),
 }
 
 
@@ -59,8 +60,9 @@ def measure_texts(docs: DataFrame) -> DataFrame:
     """The counts behind the signals for each row, beside its `key`, `doc_id`, `lang` and `source`.
 
     `word_chars` are the code points in words. `n_lines` are the lines with a word, and `n_dup_lines` those equal to
-    an earlier one. `n_repeat_words` lie in a five-word window that the text has more than once. `base_failed` says
-    that the text is too short or too repetitive for any group. A null or empty text has all counts 0 and fails.
+    an earlier one. `n_repeat_words` lie in a five-word window that the text has more than once, and
+    `n_doubled_words` equal the word before them. `base_failed` says that the text is too short or too repetitive for
+    any group. A null or empty text has all counts 0 and fails.
     """
 
     def counts(word_array: Column, lines: Column) -> Column:
@@ -73,6 +75,7 @@ def measure_texts(docs: DataFrame) -> DataFrame:
             "n_lines": F.size(lines),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_repeat_words": _count_repeated_words(word_array),
+            "n_doubled_words": F.size(F.filter(word_array, lambda word, at: word == F.get(word_array, at - 1))),
         }
         return F.array(F.struct(*(count.cast("long").alias(name) for name, count in named.items())))
 

@@ -40,7 +40,7 @@ def test_labelled_documents_are_told_apart(spark, sample_dir):
     assert_same_rows((row[:7] for row in rows.values()), [(doc_id, *statistics(text)) for doc_id, text in texts])
     labels = [(rows[i], good) for i, good in run_sql(sample_dir, "SELECT doc_id, quality FROM labels")]
     kept = [np.mean([row.kept for row, good in labels if good == label and not row.base_failed]) for label in (0, 1)]
-    assert kept[0] < 0.5 and kept[1] > 0.95
+    assert kept[0] < 0.05 and kept[1] > 0.98
 
 
 def test_the_same_text_is_normal_in_one_source_and_an_outlier_in_another(spark):
