@@ -27,6 +27,8 @@ UNSUPPORTED_OPTIONS = ("dropout", "unk_token", "continuing_subword_prefix", "byt
 
 # The pieces of a byte-level tokenizer whose file gives no pattern.
 DEFAULT_PIECE = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# A long text is taken in portions, to bound memory. They end between a word and a space, where no piece goes on.
+PORTION = re.compile(r"(?s).{1,4096}.*?(?:(?<=\w)(?=[ \n])|\Z)")
 COLLAPSE_SPACES = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
 # Unicode versions agree on Latin, Cyrillic, common punctuation, the main Han block and Hangul. A text with any other
 # character is split by the tokenizer's own library, which is slower but has the tables that it was made with.
@@ -97,6 +99,7 @@ class BytePairTokenizer:
         if (
             model["type"] != "BPE"
             or pattern is None
+            or any(re.search(r"\w\s", piece) for piece in regex.findall(pattern, "a b\n1 2\n_ _\n"))
             or any(model.get(option) for option in UNSUPPORTED_OPTIONS)
             or any(token[option] for token in added for option in ("single_word", "lstrip", "rstrip", "normalized"))
             or any(step not in ({"type": "NFC"}, {"type": "Lowercase"}, COLLAPSE_SPACES) for step in normalizing)
@@ -135,7 +138,8 @@ class BytePairTokenizer:
 
         def count_text(text: str) -> int:
             parts = self.specials.split(text)
-            return len(parts) - 1 + sum(sum(map(tokens_of, self.pieces(part))) for part in parts)
+            portions = (portion[0] for part in parts for portion in PORTION.finditer(part))
+            return len(parts) - 1 + sum(sum(map(tokens_of, self.pieces(portion))) for portion in portions)
 
         return count_text
 
