@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from afterclick.session import changed_settings
 from afterclick.sources.schemas import Layout
+from afterclick.sources.tables import table_path
 from afterclick.sources.workspace import start_afresh
 
 DOCUMENTS = Layout(
@@ -17,6 +18,26 @@ PAGES = Layout("pages", {"page_id": "bigint", "url": "string"})
 
 LAST_RANK = 2**63 - 1
 MOST_BROADCAST_BYTES = 32 * 2**20
+ROW_GROUP_BYTES = 128 * 2**20
+LEAST_BYTES_PER_TASK = 2**20
+
+
+def read_corpus_table(spark: SparkSession, data_dir: str, layout: Layout) -> DataFrame:
+    """A table of a data folder with all its columns. Each operator asks only for those that it needs.
+
+    A text column that holds nothing but nulls may have been stored without a type, so those columns are cast.
+    """
+    table = spark.read.parquet(table_path(data_dir, layout))
+    texts = [name for name in table.columns if layout.types.get(name) == "string"]
+    return table.withColumns({name: F.col(name).cast("string") for name in texts})
+
+
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents of a data folder. A small single file, which one task would read alone, is dealt to all cores."""
+    docs = read_corpus_table(spark, data_dir, DOCUMENTS)
+    size = int(docs._jdf.queryExecution().optimizedPlan().collectLeaves().head().stats().sizeInBytes())
+    tasks = min(spark.sparkContext.defaultParallelism, size // LEAST_BYTES_PER_TASK)
+    return docs.repartition(tasks) if size <= ROW_GROUP_BYTES and tasks > 1 == len(docs.inputFiles()) else docs
 
 
 def row_key(row_id: str = "doc_id", content: str = "text") -> Column:

@@ -6,7 +6,7 @@ Where plain SQL can state a report, that SQL stands beside it, and the tests run
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from afterclick.llm.corpus import BENCHMARK, DOCUMENTS, PAGES
+from afterclick.llm.corpus import BENCHMARK, PAGES, read_corpus_table, read_documents
 from afterclick.llm.decontamination import PLAIN_WORD, measure_contamination
 from afterclick.llm.language_id import identify_languages, train_identifier
 from afterclick.llm.language_model import score_documents
@@ -18,7 +18,6 @@ from afterclick.llm.substring_dedup import remove_repeated_passages
 from afterclick.llm.text import WORD, or_empty, words
 from afterclick.llm.token_counts import count_tokens, load_tokenizer
 from afterclick.llm.url_filter import ALLOW, BLOCK, judge_urls
-from afterclick.sources.tables import read_table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 CONTEXT_TOKENS = 2048
@@ -62,7 +61,7 @@ def _words_sql(table: str, row_id: str, text: str, pattern: str, ahead: int) ->
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted language of each document, by a network that has not seen the held-out quarter."""
-    docs = read_table(spark, data_dir, DOCUMENTS)
+    docs = read_documents(spark, data_dir)
     identified = identify_languages(docs.select("doc_id", "text"), train_identifier(docs.where(~_held_out(4))))
     return identified.select("doc_id", _held_out(4).alias("held_out"), "lang_pred", "score")
 
@@ -85,8 +84,8 @@ FROM documents_words LEFT JOIN found USING (n)"""
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in a 13-word passage of a benchmark item, and of which items."""
-    docs = read_table(spark, data_dir, DOCUMENTS).select("doc_id", "text")
-    measured = measure_contamination(docs, read_table(spark, data_dir, BENCHMARK))
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
+    measured = measure_contamination(docs, read_corpus_table(spark, data_dir, BENCHMARK))
     listed = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
     n_items, digest = F.size("item_ids").cast("long").alias("n_items"), F.sha2(listed, 256).alias("items_sha256")
     return measured.select("doc_id", "n_words", "n_hit", n_items, digest, "contaminated")
@@ -94,14 +93,14 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bytes and tokens of each document, and whether it overflows the context."""
-    counted = count_tokens(read_table(spark, data_dir, DOCUMENTS), load_tokenizer(spark, TOKENIZER_FILE))
+    counted = count_tokens(read_documents(spark, data_dir), load_tokenizer(spark, TOKENIZER_FILE))
     n_bytes = F.octet_length(or_empty("text")).cast("long").alias("n_bytes")
     return counted.select("doc_id", n_bytes, "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"))
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log10 probability of each document under a trigram model that has not seen the held-out seventh."""
-    scored = score_documents(read_table(spark, data_dir, DOCUMENTS), ~_held_out(7))
+    scored = score_documents(read_documents(spark, data_dir), ~_held_out(7))
     held_out = (~F.col("trained_on")).alias("held_out")
     return scored.select("doc_id", held_out, "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
@@ -121,14 +120,14 @@ FROM documents_words LEFT JOIN kept USING (n)"""
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to 13-word passages of earlier ones, with a digest of the rest."""
-    cut = remove_repeated_passages(read_table(spark, data_dir, DOCUMENTS))
+    cut = remove_repeated_passages(read_documents(spark, data_dir))
     digest = F.sha2(F.concat_ws(" ", words("text")), 256).alias("kept_sha256")
     return cut.select("doc_id", "n_words", "n_removed", digest)
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text statistics of each document, and whether it passes the thresholds of its language and source."""
-    judged = judge_quality(read_table(spark, data_dir, DOCUMENTS))
+    judged = judge_quality(read_documents(spark, data_dir))
     counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
     return judged.select("doc_id", *counts, "base_failed", "kept", F.array_join("outliers", ",").alias("outliers"))
 
@@ -146,7 +145,7 @@ QUALIFY row_number() OVER (PARTITION BY n ORDER BY length(rule) DESC) = 1"""
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The longest rule that fits each page's URL, and whether the page is allowed or blocked."""
     rules = spark.sql(f"VALUES {', '.join(map(str, URL_RULES))}").toDF("verdict", "host", "path")
-    return judge_urls(read_table(spark, data_dir, PAGES).select("page_id", "url"), rules).drop("url")
+    return judge_urls(read_corpus_table(spark, data_dir, PAGES).select("page_id", "url"), rules).drop("url")
 
 
 NEAR_DUPLICATE_GROUPS_SQL = f"""
@@ -164,13 +163,13 @@ FROM sets JOIN (SELECT n, min(id) AS component_id FROM reach GROUP BY n) USING (
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies, at a similarity of 0.85 on five-word shingles, and whether it leads it."""
-    grouped = group_near_duplicates(read_table(spark, data_dir, DOCUMENTS), similarity=0.85)
+    grouped = group_near_duplicates(read_documents(spark, data_dir), similarity=0.85)
     return grouped.selectExpr("doc_id", "n_shingles", "component_id", "doc_id <=> component_id AS kept")
 
 
 def training_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's calibrated chance of entering the training mixture, and whether it is drawn."""
-    docs = read_table(spark, data_dir, DOCUMENTS).withColumn("topic", keyword_topic("text", TOPIC_KEYWORDS))
+    docs = read_documents(spark, data_dir).withColumn("topic", keyword_topic("text", TOPIC_KEYWORDS))
     drawn = draw_mixture(docs, MIXTURE_MARGINS, MIXTURE_TOKEN_SHARE)
     return drawn.select("doc_id", "source", "lang", "topic", "n_tokens", "probability", "kept")
 
@@ -191,6 +190,6 @@ FROM keyed LEFT JOIN common USING (key) GROUP BY n, doc_id"""
 
 def common_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines each document loses because ten or more documents have them, with a digest of the rest."""
-    docs = read_table(spark, data_dir, DOCUMENTS).select("doc_id", "text")
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
     cut = apply_bitmaps(docs, keep_bitmaps(docs, keep_first=False))
     return cut.select("doc_id", "n_lines", "n_dropped", F.sha2(or_empty("text"), 256).alias("kept_sha256"))
