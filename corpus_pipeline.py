@@ -8,14 +8,13 @@ last, so that its shares hold for what is really left.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from afterclick.llm.corpus import BENCHMARK, DOCUMENTS, stored
+from afterclick.llm.corpus import BENCHMARK, read_corpus_table, read_documents, stored
 from afterclick.llm.decontamination import drop_contaminated
 from afterclick.llm.language_id import keep_identified, train_identifier
 from afterclick.llm.line_dedup import drop_common_lines
 from afterclick.llm.mixing import draw_mixture, keyword_topic
 from afterclick.llm.near_dedup import drop_near_duplicates
 from afterclick.llm.queries import MIXTURE_MARGINS, MIXTURE_TOKEN_SHARE, TOPIC_KEYWORDS
-from afterclick.sources.tables import read_table
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,7 +40,7 @@ def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents with 5% or more of their words in benchmark passages. Texts without words stay."""
-    return drop_contaminated(docs, read_table(spark, sf_dir, BENCHMARK))
+    return drop_contaminated(docs, read_corpus_table(spark, sf_dir, BENCHMARK))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,7 +60,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the documents of a data folder. Each result is written as Parquet in the shared folder."""
-    docs = read_table(spark, sf_dir, DOCUMENTS)
+    docs = read_documents(spark, sf_dir)
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
     return docs
