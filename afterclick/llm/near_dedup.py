@@ -2,41 +2,27 @@
 
 1. Each text gets a SuperMinHash signature. Documents with equal sets become one node, however many they are.
 2. Nodes that agree on a band of the signature share a bucket.
-3. Each node is compared with the first node of its buckets. That joins most of a group of near copies in
-   linear time, and union-find turns the links into components.
-4. Where a bucket still spans several components, those outside its largest are compared with all the rest.
-   So the result is the same as if every pair in every bucket had been compared.
-
-Comparisons are made on the full sets, inside tiles of bounded size, and only links that join two components leave a
-task. No bucket is capped and no pairs are listed.
+3. Links within buckets are confirmed on the full sets and united into groups (see `similar_sets`).
 """
 
 from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
-from itertools import groupby, islice
-from operator import itemgetter
 
-import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from afterclick.llm.arrays import Groups, offsets, owners, text_slices
+from afterclick.llm.arrays import text_slices
 from afterclick.llm.corpus import LAST_RANK, keyed, lookup_table, row_key, stored, unwrap, without
-from afterclick.llm.superminhash import band_hashes, shingle_sets, signatures, slots_per_band
-from afterclick.operators.graphs import connected_components
+from afterclick.llm.similar_sets import find_components
+from afterclick.llm.superminhash import BYTES_PER_BATCH, band_hashes, shingle_sets, signatures, slots_per_band
+from afterclick.llm.word_codes import split_words
 
 SIMILARITY = 0.8
 SHINGLE_WORDS = 5
 
-BYTES_PER_BATCH = 2**20
-LINKS_PER_BATCH = 10_000
-# A tile is two chunks of about this weight. A node weighs its shingles and a fixed overhead.
-WEIGHT_PER_CHUNK = 100_000
-NODE_WEIGHT = 100
-
 SKETCH_SCHEMA = (
     "key struct<rank: long, content_hash: long>, doc_id long, n_shingles long, digest binary, buckets array<long>"
 )
@@ -61,7 +47,7 @@ def group_near_duplicates(
     sketches = stored(docs.mapInArrow(sketch, SKETCH_SCHEMA).withColumn("node", F.monotonically_increasing_id()))
     sets = stored(sketches.where("n_shingles > 0").groupBy("digest").agg(F.min("node").alias("node")))
     nodes = sketches.join(lookup_table(sets.select("node")), "node", "left_semi")
-    components = _find_components(docs, nodes, shingle_words, Fraction(similarity).limit_denominator(10**6))
+    components = find_components(*_candidates(docs, nodes), shingle_words, Fraction(similarity).limit_denominator())
 
     groups = sets.join(components, "node", "left").select("digest", F.coalesce("component", "node").alias("group"))
     rows = stored(sketches.join(groups, "digest", "left").select("key", "doc_id", "n_shingles", "group"))
@@ -86,70 +72,18 @@ def drop_near_duplicates(
     return without(docs, surplus).union(unwrap(one_each))
 
 
-def _find_components(docs: DataFrame, nodes: DataFrame, width: int, similarity: Fraction) -> DataFrame:
-    """The `component` of each `node` that has a link."""
-    weight = (F.col("n_shingles") + NODE_WEIGHT).alias("weight")
-    members = nodes.select(F.explode("buckets").alias("bucket"), "node", weight)
+def _candidates(docs: DataFrame, nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The members of the buckets that have several, and the texts of just those nodes."""
+    members = nodes.select(F.explode("buckets").alias("bucket"), "node", "n_shingles")
     shared = members.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("n")).where("n > 1")
     members = stored(members.join(lookup_table(shared.drop("n")), "bucket"))
     suspects = lookup_table(nodes.join(members.select("node").distinct(), "node").select("key", "node"))
-    texts = stored(docs.join(suspects, "key").select("node", "text").distinct())
-    compare = partial(_link_tiles, width=width, similarity=similarity)
-
-    def links_within(families: DataFrame) -> DataFrame:
-        tiles = _deal_into_tiles(families).join(texts, "node").repartition("tile")
-        ordered = tiles.sortWithinPartitions("tile", "settled", "node")
-        return stored(ordered.mapInArrow(compare, "node long, neighbour long"))
-
-    links = links_within(_stars(members))
-    components = stored(connected_components(links))
-    more_links = links_within(_divided_buckets(members, components))
-    return components if more_links.isEmpty() else stored(connected_components(more_links.union(components)))
-
-
-def _stars(members: DataFrame) -> DataFrame:
-    """One family for each pivot and the nodes of all its buckets."""
-    stars = members.selectExpr("pivot AS family", "node", "weight", "node AS component", "node != pivot AS settled")
-    return stars.distinct()
-
-
-def _divided_buckets(members: DataFrame, components: DataFrame) -> DataFrame:
-    """One family for each bucket that spans several components apart from its pivot. Equal buckets count once."""
-    labelled = members.where("node != pivot").join(components, "node", "left")
-    labelled = stored(labelled.select("bucket", "node", "weight", F.coalesce("component", "node").alias("component")))
-    parts = labelled.groupBy("bucket", "component").agg(
-        F.sum("weight").alias("weight"), F.bit_xor(F.xxhash64("node")).alias("nodes")
-    )
-    buckets = parts.groupBy("bucket").agg(
-        F.count("*").alias("parts"),
-        F.bit_xor("nodes").alias("family"),
-        F.max(F.struct("weight", "component"))["component"].alias("largest"),
-    )
-    divided = labelled.join(lookup_table(buckets.where("parts > 1")), "bucket")
-    return divided.selectExpr("family", "node", "weight", "component", "component = largest AS settled").distinct()
-
-
-def _deal_into_tiles(families: DataFrame) -> DataFrame:
-    """Put the nodes of each family in tiles, so that any two meet unless both are `settled`.
-
-    The unsettled and the settled nodes are each dealt into chunks, and each unsettled chunk forms a tile with every
-    other chunk. Nearly all families are a single tile.
-    """
-    families = stored(families)
-    chunks = families.groupBy("family").agg(
-        F.ceil(F.expr("sum(weight) FILTER (WHERE NOT settled)") / WEIGHT_PER_CHUNK).alias("open_chunks"),
-        F.ceil(F.expr("sum(weight) FILTER (WHERE settled)") / WEIGHT_PER_CHUNK).alias("settled_chunks"),
-    )
-    own = "if(settled, open_chunks + pmod(xxhash64(node), settled_chunks), pmod(xxhash64(node), open_chunks)) AS own"
-    other = "explode(sequence(0L, open_chunks + if(settled, 0, settled_chunks) - 1)) AS other"
-    meetings = families.join(lookup_table(chunks), "family").selectExpr("*", own, other).where("own != other")
-    tile = F.xxhash64("family", F.least("own", "other"), F.greatest("own", "other")).alias("tile")
-    return meetings.select(tile, "node", "component", "settled")
+    return members, stored(docs.join(suspects, "key").select("node", "text").distinct())
 
 
 def _sketch_texts(batches: Iterator[pa.RecordBatch], width: int, band_slots: int) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches, BYTES_PER_BATCH):
-        sets = shingle_sets(batch["text"], width)
+        sets = shingle_sets(split_words(batch["text"]), width)
         buckets = band_hashes(signatures(sets), band_slots)
         columns = {
             "key": batch["key"],
@@ -159,42 +93,3 @@ def _sketch_texts(batches: Iterator[pa.RecordBatch], width: int, band_slots: int
             "buckets": pa.array(list(buckets), pa.list_(pa.int64())),
         }
         yield pa.record_batch(columns)
-
-
-def _link_tiles(batches: Iterator[pa.RecordBatch], width: int, similarity: Fraction) -> Iterator[pa.RecordBatch]:
-    def members() -> Iterator[tuple[int, int, np.ndarray]]:
-        for batch in text_slices(batches, BYTES_PER_BATCH):
-            sets = shingle_sets(batch["text"], width)
-            yield from zip(batch["tile"].to_pylist(), batch["component"].to_pylist(), sets)
-
-    def links() -> Iterator[tuple[int, int]]:
-        for _, tile in groupby(members(), itemgetter(0)):
-            _, components, sets = zip(*tile)
-            yield from join_similar(sets, np.array(components), similarity)
-
-    found = links()
-    while some := list(islice(found, LINKS_PER_BATCH)):
-        yield pa.record_batch(list(np.array(some).T), ["node", "neighbour"])
-
-
-def join_similar(sets: list[np.ndarray], roots: np.ndarray, similarity: Fraction) -> Iterator[tuple[int, int]]:
-    """Unite the `roots` of similar sets, and yield each union. Sets that are already united are not compared."""
-    sizes = np.array([len(shingles) for shingles in sets])
-    groups = Groups(np.concatenate(sets)[:, None])
-    owner, shingle, edges = owners(sizes), groups.spread(np.arange(len(groups.sizes))), offsets(sizes)
-    is_shared = groups.sizes[shingle] > 1
-    shared_owner, shared_shingle = owner[is_shared], shingle[is_shared]
-    # A set with too many shingles of its own cannot be similar to any other.
-    waiting = np.bincount(shared_owner, minlength=len(sets)) * similarity.denominator >= sizes * similarity.numerator
-
-    for one in np.flatnonzero(waiting):
-        waiting[one] = False
-        if not (others := waiting & (roots != roots[one])).any():
-            continue
-        has = np.zeros(len(groups.sizes), bool)
-        has[shingle[edges[one] : edges[one + 1]]] = True
-        common = np.bincount(shared_owner[has[shared_shingle]], minlength=len(sets))
-        similar = common * similarity.denominator >= (sizes[one] + sizes - common) * similarity.numerator
-        joined = np.unique(roots[others & similar])
-        yield from ((roots[one], root) for root in joined)
-        roots[np.isin(roots, joined)] = roots[one]

@@ -1,20 +1,20 @@
 """Shingle sets and their SuperMinHash signatures (Ertl, 2017), for a batch of texts at a time."""
 
 import numpy as np
-import pyarrow as pa
 
 from afterclick.llm.arrays import changes, combine, offsets, owners, places
-from afterclick.llm.word_codes import split_words, window_hashes
+from afterclick.llm.word_codes import WordCodes, window_hashes
 
 SLOTS = 256
+# Signing takes up to `SLOTS` bytes per shingle, so texts are taken this many bytes at a time.
+BYTES_PER_BATCH = 2**20
 EMPTY = np.iinfo(np.uint64).max
 # Bands are made as long as they can be while a pair exactly at the threshold is missed at most this often.
 MOST_MISSED = 1e-5
 
 
-def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
+def shingle_sets(words: WordCodes, width: int) -> list[np.ndarray]:
     """The sorted distinct 64-bit hashes of each text's shingles. A text of fewer words is one shingle, or none."""
-    words = split_words(texts)
     # Padding after each text completes its shingle if it is short, and keeps it apart from the next.
     origins = offsets(words.lengths + width - 1)
     padded = np.zeros(origins[-1], np.uint64)

@@ -7,7 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from afterclick.llm import near_dedup
+from afterclick.llm import near_dedup, similar_sets
 from afterclick.llm.arrays import combine
 from afterclick.llm.near_dedup import drop_near_duplicates, group_near_duplicates
 from afterclick.llm.superminhash import EMPTY, SLOTS, signatures, slots_per_band
@@ -58,9 +58,10 @@ def test_lower_thresholds_get_shorter_bands():
 
 
 @pytest.mark.usefixtures("no_broadcast")
-@pytest.mark.parametrize("one_bucket", [False, True])
-def test_a_cloud_around_the_threshold_is_grouped_as_by_every_pair(spark, monkeypatch, one_bucket):
-    monkeypatch.setattr(near_dedup, "WEIGHT_PER_CHUNK", 1_500)
+@pytest.mark.parametrize(("one_bucket", "most_copies"), [(False, 1), (True, 1), (True, 1_000)])
+def test_a_cloud_around_the_threshold_is_grouped_as_by_every_pair(spark, monkeypatch, one_bucket, most_copies):
+    monkeypatch.setattr(similar_sets, "WEIGHT_PER_CHUNK", 1_500)
+    monkeypatch.setattr(similar_sets, "MOST_DIRECT_COPIES", most_copies)
     if one_bucket:
         monkeypatch.setattr(near_dedup, "band_hashes", lambda signature, _: np.zeros((len(signature), 1), np.int64))
     rng, texts = random.Random(8), [numbered("w", 150)]
@@ -98,3 +99,17 @@ def test_thousands_of_copies_and_near_copies_are_one_group_each(spark):
     text = f"if(id % 2 = 0, '{numbered('a', 60)}', '{numbered('b', 60)} ' || id)"
     docs = spark.range(8_000).selectExpr("id AS doc_id", f"{text} AS text")
     assert_same_rows(drop_near_duplicates(docs).select("doc_id"), [(0,), (1,)])
+
+
+def test_thousands_of_pages_with_one_template_are_not_compared_pair_by_pair(spark, monkeypatch):
+    copies, deal = [], similar_sets._deal_into_tiles
+
+    def deal_and_count(families):
+        copies.append(deal(families).count())
+        return deal(families)
+
+    monkeypatch.setattr(similar_sets, "_deal_into_tiles", deal_and_count)
+    docs = [(n, f"{numbered('template', 100)} {numbered(f'page{n // 2}-', 15 + n % 2)}") for n in range(6_000)]
+    found = group_near_duplicates(texts_table(spark, docs)).select("doc_id", "component_id")
+    assert_same_rows(found, [(n, n - n % 2) for n in range(6_000)])
+    assert sum(copies) < 20 * len(docs)
