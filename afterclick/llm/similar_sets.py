@@ -28,7 +28,7 @@ from afterclick.llm.superminhash import BYTES_PER_BATCH, shingle_sets
 from afterclick.llm.word_codes import split_words
 from afterclick.operators.graphs import connected_components
 
-# A tile is two chunks of about this weight. A node weighs its shingles and a fixed overhead.
+# A tile is two chunks of about this weight. A node weighs its shingles and a fixed overhead, but at most a chunk.
 WEIGHT_PER_CHUNK = 25_000
 NODE_WEIGHT = 100
 # A bucket that would copy its nodes to more tiles than this goes through the prefix filter.
@@ -91,8 +91,9 @@ def _with_chunks(families: DataFrame) -> DataFrame:
     This adds the numbers of chunks into which its open and its settled nodes are dealt. Nearly always both are 1.
     """
     families = stored(families.distinct())
+    weight = f"least(n_shingles + {NODE_WEIGHT}, {WEIGHT_PER_CHUNK})"
     chunks = (
-        F.expr(f"ceil(sum(n_shingles + {NODE_WEIGHT}) FILTER (WHERE {side}) / {WEIGHT_PER_CHUNK}) AS {name}")
+        F.expr(f"ceil(sum({weight}) FILTER (WHERE {side}) / {WEIGHT_PER_CHUNK}) AS {name}")
         for name, side in (("open_chunks", "NOT settled"), ("settled_chunks", "settled"))
     )
     return families.join(lookup_table(families.groupBy("family").agg(*chunks)), "family")
