@@ -54,7 +54,10 @@ def range_join(table: DataFrame, intervals: DataFrame, point: Value, width: int)
     """
     bins = F.sequence(floor_div("lo", width), floor_div(F.col("hi") - 1, width))
     binned = intervals.where("lo < hi").withColumn("_bin", F.explode(bins))
-    placed = table.withColumn("_point", as_column(point)).withColumn("_bin", floor_div(F.col("_point") - 1, width))
+    # The generator keeps Spark from copying the point's expression into null checks. With several such joins in a
+    # row, those make one method too long for the JVM to compile.
+    placed = table.withColumn("_point", F.explode(F.array(as_column(point))))
+    placed = placed.withColumn("_bin", floor_div(F.col("_point") - 1, width))
     return placed.join(binned, "_bin").where("lo < _point AND _point <= hi").drop("_bin", "_point")
 
 
