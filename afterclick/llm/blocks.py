@@ -14,7 +14,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from afterclick.llm.arrays import (
@@ -33,10 +33,14 @@ from afterclick.session import shuffle_partitions
 
 BYTES_PER_BLOCK = 6 * 2**20
 WORDS_PER_SHARD = 1_000_000
+# Beyond this many tasks per shuffle partition of the session, a task takes several blocks or shards in turn.
+MOST_TASKS_PER_PARTITION = 4
 
-BLOCK_SCHEMA = "doc_ids array<long>, flags array<boolean>, words array<binary>, n_words long, flagged_words long"
-REQUEST_SCHEMA = "shard long, block long, lanes int, hashes binary, numbers binary"
-TOTALS_SCHEMA = "shard long, block long, numbers binary, nonzero_hashes long"
+BLOCK_SCHEMA = (
+    "slice int, doc_ids array<long>, flags array<boolean>, words array<binary>, n_words long, flagged_words long"
+)
+REQUEST_SCHEMA = "shard int, block int, lanes int, hashes binary, numbers binary"
+TOTALS_SCHEMA = "shard int, block int, numbers binary, nonzero_hashes long"
 
 
 class Block(NamedTuple):
@@ -53,10 +57,12 @@ class BlockedCorpus:
         flag = F.coalesce(F.lit(flag), F.lit(False)).alias("flag")
         texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").alias("text"), flag)
         blocks = texts.mapInArrow(partial(_form_blocks, most_bytes=BYTES_PER_BLOCK), BLOCK_SCHEMA)
-        self.blocks = stored(blocks.withColumn("block", F.monotonically_increasing_id()))
-        sums = self.blocks.selectExpr("sum(n_words)", "sum(flagged_words)", "sum(size(array_remove(flags, false)))")
-        n_words, self.flagged_words, self.flagged_documents = (total or 0 for total in sums.first())
-        self.shards = max(n_words // WORDS_PER_SHARD, 2 * shuffle_partitions(docs.sparkSession))
+        blocks = stored(blocks.selectExpr("*", "spark_partition_id() AS task"))
+        sums = "sum(n_words)", "sum(flagged_words)", "sum(size(array_remove(flags, false)))", "count(*)", "max(task)"
+        totals = (total or 0 for total in blocks.selectExpr(*sums).first())
+        n_words, self.flagged_words, self.flagged_documents, self.n_blocks, last_task = totals
+        self.blocks = blocks.withColumn("block", F.col("slice") * (last_task + 1) + F.col("task"))
+        self.shards = max(n_words // WORDS_PER_SHARD, shuffle_partitions(docs.sparkSession))
 
     def map(self, visit: Callable[..., pa.Table], schema: str, *totals: DataFrame) -> DataFrame:
         """Call `visit` with each block and, for each table of `totals`, the totals of its sorted distinct hashes."""
@@ -75,7 +81,8 @@ class BlockedCorpus:
             return self.blocks.mapInArrow(alone, schema)
         tables = range(len(totals))
         replies = stack(*(totals[i].select("block", "shard", "numbers", F.lit(i).alias("table")) for i in tables))
-        return self.blocks.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(with_totals, schema)
+        blocks, replies = (_deal_evenly("block", side, self.n_blocks) for side in (self.blocks, replies))
+        return blocks.cogroup(replies).applyInArrow(with_totals, schema)
 
     def reduce(self, ask: Callable[..., tuple[Groups, np.ndarray]], reducer: np.ufunc, *totals: DataFrame) -> DataFrame:
         """Reduce a number per hash over all blocks. `ask` is called like `visit` and gives the hashes and numbers.
@@ -89,14 +96,22 @@ class BlockedCorpus:
             groups, numbers = ask(block, *known)
             return _requests(block.number, groups.distinct, numbers, shards)
 
-        requests = self.map(send, REQUEST_SCHEMA, *totals)
-        return stored(requests.groupBy("shard").applyInArrow(lambda shard: _replies(shard, reducer), TOTALS_SCHEMA))
+        requests = _deal_evenly("shard", self.map(send, REQUEST_SCHEMA, *totals), shards)
+        return stored(requests.applyInArrow(lambda shard: _replies(shard, reducer), TOTALS_SCHEMA))
+
+
+def _deal_evenly(number: str, rows: DataFrame, count: int) -> GroupedData:
+    """Deal groups of about equal size to tasks by their number. Hashing would leave the tasks uneven."""
+    partitions = shuffle_partitions(rows.sparkSession)
+    tasks = min(max(count, partitions), MOST_TASKS_PER_PARTITION * partitions)
+    return rows.repartitionById(tasks, number).groupBy(number)
 
 
 def _form_blocks(batches: Iterator[pa.RecordBatch], most_bytes: int) -> Iterator[pa.RecordBatch]:
-    for batch in text_slices(batches, most_bytes):
+    for number, batch in enumerate(text_slices(batches, most_bytes)):
         words = split_words(batch["text"])
         columns = {
+            "slice": pa.array([number], pa.int32()),
             "doc_ids": pa.ListArray.from_arrays([0, len(batch)], batch["doc_id"]),
             "flags": pa.ListArray.from_arrays([0, len(batch)], batch["flag"]),
             "words": [words.compress()],
@@ -113,13 +128,13 @@ def _open_block(blocks: pa.Table | pa.RecordBatch, row: int) -> Block:
 
 
 def _requests(block: int, hashes: np.ndarray, numbers: np.ndarray, shards: int) -> pa.Table:
-    shard = ((hashes[:, 0] >> 32) * shards >> 32).view(np.int64)
+    shard = ((hashes[:, 0] >> 32) * shards >> 32).astype(np.int32)
     starts = np.flatnonzero(changes(shard))
     edges, lanes = np.append(starts, len(shard)), hashes.shape[1]
     data, at = encode_varints(numbers)
     columns = {
         "shard": shard[starts],
-        "block": np.full(len(starts), block),
+        "block": np.full(len(starts), block, np.int32),
         "lanes": np.full(len(starts), lanes, np.int32),
         "hashes": pack_binary(hashes.ravel(), edges * lanes * 8),
         "numbers": pack_binary(data, at[edges]),
