@@ -18,6 +18,8 @@ PAGES = Layout("pages", {"page_id": "bigint", "url": "string"})
 
 LAST_RANK = 2**63 - 1
 MOST_BROADCAST_BYTES = 32 * 2**20
+# A batch that goes to Python is held outside the heap on both sides, and by default grows to 64 MB.
+BYTES_PER_ARROW_BATCH = 6_000_000
 ROW_GROUP_BYTES = 128 * 2**20
 LEAST_BYTES_PER_TASK = 2**20
 
@@ -70,7 +72,8 @@ def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
 
 def stored(table: DataFrame) -> DataFrame:
     """Write a table to the shared folder and read it back, so that it is computed once and outlives any executor."""
-    with freeing_shuffles(table.sparkSession):
+    batches = {"spark.sql.execution.arrow.maxBytesPerBatch": BYTES_PER_ARROW_BATCH}
+    with freeing_shuffles(table.sparkSession), changed_settings(table.sparkSession, batches):
         return start_afresh(table)
 
 
