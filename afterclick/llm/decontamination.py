@@ -36,7 +36,8 @@ def find_overlaps(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS,
     wanted = lookup_table(_window_fingerprints(windows, guarantees, gram))
     fingerprints = _document_fingerprints(docs, sorted(set(guarantees.values())), gram)
     hits = fingerprints.join(wanted, ["guarantee", "fingerprint"])
-    hits = hits.groupBy("key").agg(F.collect_set(F.struct("first", "last", "length")).alias("hits"))
+    last = F.col("first") + F.greatest(F.col("guarantee") - gram, F.lit(0))
+    hits = hits.groupBy("key").agg(F.collect_set(F.struct("first", last.alias("last"), "length")).alias("hits"))
     suspects = docs.select(row_key(), "text").join(lookup_table(hits, 40 * F.size("hits")), "key")
 
     passages = lookup_table(windows.select("passage", "item_id"), F.octet_length("passage"))
@@ -113,28 +114,24 @@ def _window_fingerprints(windows: DataFrame, guarantees: dict[int, int], gram: i
 
 
 def _document_fingerprints(docs: DataFrame, guarantees: list[int], gram: int) -> DataFrame:
-    """Each fingerprint once, with the `first` and `last` start of the consecutive stretches that select it."""
+    """Each `fingerprint` with the `first` stretch that selects it. It stands for the next ones that hold its k-gram."""
 
     def fingerprints(word_array: Column, guarantee: int) -> Column:
-        def describe(minima: Column, firsts: Column) -> Column:
-            return F.transform(
-                firsts,
-                lambda first, number: F.struct(
-                    F.lit(guarantee).alias("guarantee"),
-                    minima[first].alias("fingerprint"),
-                    first.alias("first"),
-                    (F.coalesce(F.get(firsts, number + 1), F.size(minima)) - 1).alias("last"),
-                ),
-            )
-
-        def runs(minima: Column) -> Column:
-            firsts = F.filter(positions(F.size(minima)), lambda at: ~minima[at].eqNullSafe(F.get(minima, at - 1)))
-            return bind(firsts, lambda bound: describe(minima, bound))
-
-        return bind(_winnow(word_array, guarantee, gram), runs)
-
-    every = bind(_plain_words(), lambda bound: F.concat(*(fingerprints(bound, n) for n in guarantees)))
-    return docs.select(row_key(), "text").select("key", F.inline(every))
+        def unless_covered(minima: Column) -> Column:
+            def is_new(minimum: Column, at: Column) -> Column:
+                # Only a repeated k-gram is the minimum for longer than a stretch has k-grams.
+                return (at == 0) | (minimum != F.get(minima, at - 1)) | (minimum == F.get(minima, at - grams))
+
+            return F.transform(minima, lambda minimum, at: F.when(is_new(minimum, at), minimum))
+
+        grams, minima = guarantee - gram + 1, _winnow(word_array, guarantee, gram)
+        selected = bind(minima, unless_covered) if grams > 1 else minima
+        return F.struct(F.lit(guarantee).alias("guarantee"), selected.alias("selected"))
+
+    every = bind(_plain_words(), lambda bound: F.array(*(fingerprints(bound, n) for n in guarantees)))
+    by_guarantee = docs.select(row_key(), "text").select("key", F.inline(every))
+    stretches = by_guarantee.select("key", "guarantee", F.posexplode("selected").alias("first", "fingerprint"))
+    return stretches.where("fingerprint IS NOT NULL")
 
 
 def _extend(suspects: DataFrame) -> DataFrame:
