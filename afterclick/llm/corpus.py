@@ -39,7 +39,8 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_corpus_table(spark, data_dir, DOCUMENTS)
     size = int(docs._jdf.queryExecution().optimizedPlan().collectLeaves().head().stats().sizeInBytes())
     tasks = min(spark.sparkContext.defaultParallelism, size // LEAST_BYTES_PER_TASK)
-    return docs.repartition(tasks) if size <= ROW_GROUP_BYTES and tasks > 1 == len(docs.inputFiles()) else docs
+    is_one_small_file = size <= ROW_GROUP_BYTES and len(docs.inputFiles()) == 1
+    return docs.repartition(tasks) if is_one_small_file and tasks > 1 else docs
 
 
 def row_key(row_id: str = "doc_id", content: str = "text") -> Column:
