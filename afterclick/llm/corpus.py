@@ -37,10 +37,12 @@ def read_corpus_table(spark: SparkSession, data_dir: str, layout: Layout) -> Dat
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents of a data folder. A small single file, which one task would read alone, is dealt to all cores."""
     docs = read_corpus_table(spark, data_dir, DOCUMENTS)
-    size = int(docs._jdf.queryExecution().optimizedPlan().collectLeaves().head().stats().sizeInBytes())
-    tasks = min(spark.sparkContext.defaultParallelism, size // LEAST_BYTES_PER_TASK)
-    is_one_small_file = size <= ROW_GROUP_BYTES and len(docs.inputFiles()) == 1
-    return docs.repartition(tasks) if is_one_small_file and tasks > 1 else docs
+    listing = spark.read.load(table_path(data_dir, DOCUMENTS), "binaryFile", recursiveFileLookup=True)
+    sizes = [file.length for file in listing.select("length").take(2)]
+    if len(sizes) != 1 or sizes[0] > ROW_GROUP_BYTES:
+        return docs
+    tasks = min(spark.sparkContext.defaultParallelism, sizes[0] // LEAST_BYTES_PER_TASK)
+    return docs.repartition(tasks) if tasks > 1 else docs
 
 
 def row_key(row_id: str = "doc_id", content: str = "text") -> Column:
