@@ -1,10 +1,12 @@
 """The corpus tables, and joining narrow findings back to their wide rows."""
 
 from contextlib import AbstractContextManager
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from afterclick.llm import key_filter
 from afterclick.session import changed_settings
 from afterclick.sources.schemas import Layout
 from afterclick.sources.tables import table_path
@@ -65,7 +67,7 @@ def unwrap(rows: DataFrame, **added: Column) -> DataFrame:
 
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The documents whose `key` is not listed."""
-    return unwrap(keyed(docs).join(lookup_table(unwanted.select("key").distinct()), "key", "left_anti"))
+    return unwrap(join_findings(keyed(docs), unwanted.select("key").distinct(), "left_anti"))
 
 
 def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
@@ -86,6 +88,38 @@ def lookup_table(table: DataFrame, variable_bytes: Column | None = None) -> Data
     `variable_bytes` must give the size of a row's strings and arrays, if it has any.
     """
     table = stored(table)
-    row_bytes = F.lit(64) if variable_bytes is None else 64 + F.coalesce(variable_bytes, F.lit(0))
-    size = table.agg(F.sum(row_bytes)).first()[0] or 0
+    _, size = _measure(table, variable_bytes)
     return F.broadcast(table) if size <= MOST_BROADCAST_BYTES else table
+
+
+def join_findings(
+    rows: DataFrame,
+    findings: DataFrame,
+    how: Literal["inner", "left", "left_anti"],
+    variable_bytes: Column | None = None,
+) -> DataFrame:
+    """Join wide rows with the narrow findings about some of them on `key`, and shuffle as few of the rows as possible.
+
+    Findings are broadcast like a `lookup_table` if they fit. Otherwise a Bloom filter of their keys is, and only the
+    rows that pass it are shuffled; where the join keeps the others, a second scan yields them. With too many keys
+    for a filter, all rows are shuffled. The result is the same in each case.
+    """
+    findings = stored(findings)
+    n_keys, size = _measure(findings, variable_bytes)
+    if size <= MOST_BROADCAST_BYTES:
+        return rows.join(F.broadcast(findings), "key", how)
+    if n_keys > key_filter.MOST_KEYS:
+        return rows.join(findings, "key", how)
+    blocks, passes = key_filter.build_filter(findings, n_keys)
+    blocks = F.broadcast(stored(blocks))
+    joined = rows.join(blocks, passes, "left_semi").join(findings, "key", how)
+    if how == "inner":
+        return joined
+    return joined.unionByName(rows.join(blocks, passes, "left_anti"), allowMissingColumns=True)
+
+
+def _measure(table: DataFrame, variable_bytes: Column | None) -> tuple[int, int]:
+    """The rows of a table, and the bytes that they would take in a broadcast."""
+    row_bytes = F.lit(64) if variable_bytes is None else 64 + F.coalesce(variable_bytes, F.lit(0))
+    n_rows, size = table.agg(F.count("*"), F.sum(row_bytes)).first()
+    return n_rows, size or 0

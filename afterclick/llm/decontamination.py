@@ -9,7 +9,7 @@ the whole windows around it, and those are compared word for word. Everything is
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from afterclick.llm.corpus import keyed, lookup_table, row_key, stored, unwrap, without
+from afterclick.llm.corpus import join_findings, keyed, lookup_table, row_key, stored, unwrap, without
 from afterclick.llm.text import ascii_lower, bind, count_matches, gram_hashes, positions, sliding, words
 
 # A word is a run of ASCII letters, digits and characters beyond ASCII.
@@ -38,7 +38,7 @@ def find_overlaps(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS,
     hits = fingerprints.join(wanted, ["guarantee", "fingerprint"])
     last = F.col("first") + F.greatest(F.col("guarantee") - gram, F.lit(0))
     hits = hits.groupBy("key").agg(F.collect_set(F.struct("first", last.alias("last"), "length")).alias("hits"))
-    suspects = docs.select(row_key(), "text").join(lookup_table(hits, 40 * F.size("hits")), "key")
+    suspects = join_findings(docs.select(row_key(), "text"), hits, "inner", 40 * F.size("hits"))
 
     passages = lookup_table(windows.select("passage", "item_id"), F.octet_length("passage"))
     occurrences = _extend(suspects).join(passages, "passage")
@@ -56,10 +56,12 @@ def measure_contamination(
 
     A document without hits, such as a null or empty one, has empty lists and is never contaminated.
     """
-    overlaps = lookup_table(find_overlaps(docs, items, window), 32 * (F.size("spans") + F.size("item_ids")))
+    # Words are counted before the join, so that a caller who does not keep the texts has none in it.
+    counted = keyed(docs).withColumn("n_words", count_matches("row.text", PLAIN_WORD))
+    overlaps = find_overlaps(docs, items, window).drop("n_words")
     return unwrap(
-        keyed(docs).join(overlaps, "key", "left"),
-        n_words=count_matches("row.text", PLAIN_WORD),
+        join_findings(counted, overlaps, "left", 32 * (F.size("spans") + F.size("item_ids"))),
+        n_words=F.col("n_words"),
         n_hit=F.coalesce("n_hit", F.lit(0)),
         spans=F.coalesce("spans", F.array()),
         item_ids=F.coalesce("item_ids", F.array()),

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from afterclick.llm.arrays import changes
-from afterclick.llm.corpus import keyed, lookup_table, row_key, stored, unwrap
+from afterclick.llm.corpus import join_findings, keyed, lookup_table, row_key, stored, unwrap
 from afterclick.llm.text import WHITE_SPACE, WORD, ascii_lower, or_empty
 
 LEAST_DOCUMENTS = 10
@@ -77,7 +77,7 @@ def drop_common_lines(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS, k
 
 
 def _with_kept_text(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
-    rows = keyed(docs).join(lookup_table(bitmaps, F.octet_length("bitmap")), "key", "left")
+    rows = join_findings(keyed(docs), bitmaps, "left", F.octet_length("bitmap"))
     # Marked so that a later filter on the result does not cut the texts a second time.
     cut = F.arrow_udf(_keep_lines, "binary").asNondeterministic()
     changed = cut(F.when(F.col("bitmap").isNotNull(), F.col("row.text").cast("binary")), "bitmap")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from afterclick.llm.arrays import text_slices
-from afterclick.llm.corpus import LAST_RANK, keyed, lookup_table, row_key, stored, unwrap, without
+from afterclick.llm.corpus import LAST_RANK, join_findings, keyed, lookup_table, row_key, stored, unwrap, without
 from afterclick.llm.similar_sets import find_components
 from afterclick.llm.superminhash import BYTES_PER_BATCH, band_hashes, shingle_sets, signatures, slots_per_band
 from afterclick.llm.word_codes import split_words
@@ -67,7 +67,7 @@ def drop_near_duplicates(
     repeated = surplus.where("is_first").select("key")
     if repeated.isEmpty():
         return without(docs, surplus)
-    copies = keyed(docs).join(lookup_table(repeated), "key")
+    copies = join_findings(keyed(docs), repeated, "inner")
     one_each = copies.groupBy("key").agg(F.min_by("row", F.col("row").cast("string")).alias("row"))
     return without(docs, surplus).union(unwrap(one_each))
 
@@ -77,8 +77,8 @@ def _candidates(docs: DataFrame, nodes: DataFrame) -> tuple[DataFrame, DataFrame
     members = nodes.select(F.explode("buckets").alias("bucket"), "node", "n_shingles")
     shared = members.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("n")).where("n > 1")
     members = stored(members.join(lookup_table(shared.drop("n")), "bucket"))
-    suspects = lookup_table(nodes.join(members.select("node").distinct(), "node").select("key", "node"))
-    return members, stored(docs.join(suspects, "key").select("node", "text").distinct())
+    suspects = nodes.join(members.select("node").distinct(), "node").select("key", "node")
+    return members, stored(join_findings(docs, suspects, "inner").select("node", "text").distinct())
 
 
 def _sketch_texts(batches: Iterator[pa.RecordBatch], width: int, band_slots: int) -> Iterator[pa.RecordBatch]:

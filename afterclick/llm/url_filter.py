@@ -8,7 +8,7 @@ themselves are not. The few that remain are confirmed by their full digest. Ever
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from afterclick.llm.corpus import keyed, lookup_table, row_key, stored, unwrap
+from afterclick.llm.corpus import join_findings, keyed, lookup_table, row_key, stored, unwrap
 from afterclick.llm.text import ascii_lower, or_empty
 
 ALLOW, BLOCK = "allow", "block"
@@ -43,12 +43,13 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
 
     prefixes = lookup_table(rules.select(_prefix()).distinct())
     suspects = _expressions(urls, rules).select("*", _prefix()).join(prefixes, "prefix", "left_semi")
-    claims = lookup_table(rules.select("digest", "claim"), 64 + F.octet_length("claim.rule"))
+    claim_bytes = 64 + F.octet_length("claim.rule")
+    claims = lookup_table(rules.select("digest", "claim"), claim_bytes)
     winners = suspects.join(claims, "digest").groupBy("key").agg(F.max("claim").alias("claim"))
 
     host = url_host("row.url")
     verdict = F.coalesce("claim.verdict", F.when(host == "", BLOCK).otherwise(default))
-    judged = keyed(pages, key).join(winners, "key", "left")
+    judged = join_findings(keyed(pages, key), winners, "left", claim_bytes)
     return unwrap(judged, host=host, path=url_path("row.url"), rule=F.col("claim.rule"), verdict=verdict)
 
 
