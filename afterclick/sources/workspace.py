@@ -2,6 +2,9 @@
 
 import tempfile
 import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +13,7 @@ from afterclick.sources import files
 from afterclick.sources.tables import small_table, write_table
 
 _CHOOSING = threading.Lock()
+_SCOPE: ContextVar[str | None] = ContextVar("scratch scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -28,8 +32,19 @@ def _local_stand_in(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, empty folder on shared storage that lasts as long as the application."""
-    return files.make_temporary_folder(spark, shared_folder(spark), purpose)
+    """A new, empty folder on shared storage. It lasts as long as the enclosing `scratch_scope`, or the application."""
+    return files.make_temporary_folder(spark, _SCOPE.get() or shared_folder(spark), purpose)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """The scratch folders that this thread makes within the block are removed when it ends, with their tables."""
+    with files.short_lived_folder(spark, shared_folder(spark), "scope") as folder:
+        outer = _SCOPE.set(folder)
+        try:
+            yield
+        finally:
+            _SCOPE.reset(outer)
 
 
 def checkpoint(table: DataFrame) -> DataFrame:
