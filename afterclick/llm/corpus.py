@@ -1,5 +1,6 @@
 """The corpus tables, and joining narrow findings back to their wide rows."""
 
+from collections.abc import Callable
 from contextlib import AbstractContextManager
 from typing import Literal
 
@@ -9,8 +10,8 @@ from pyspark.sql import functions as F
 from afterclick.llm import key_filter
 from afterclick.session import changed_settings
 from afterclick.sources.schemas import Layout
-from afterclick.sources.tables import table_path
-from afterclick.sources.workspace import start_afresh
+from afterclick.sources.tables import table_path, write_table
+from afterclick.sources.workspace import scratch_folder, scratch_scope
 
 DOCUMENTS = Layout(
     "documents", {"doc_id": "bigint", "text": "string", "lang": "string", "source": "string", "n_chars": "bigint"}
@@ -20,6 +21,8 @@ PAGES = Layout("pages", {"page_id": "bigint", "url": "string"})
 
 LAST_RANK = 2**63 - 1
 MOST_BROADCAST_BYTES = 32 * 2**20
+# A shuffle brings all rows of a group to one task, so larger groups are joined where their rows lie.
+MOST_SHUFFLED_ROWS_PER_GROUP = 100_000
 # A batch that goes to Python is held outside the heap on both sides, and by default grows to 64 MB.
 BYTES_PER_ARROW_BATCH = 6_000_000
 ROW_GROUP_BYTES = 128 * 2**20
@@ -77,9 +80,20 @@ def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
 
 def stored(table: DataFrame) -> DataFrame:
     """Write a table to the shared folder and read it back, so that it is computed once and outlives any executor."""
+    return _write(table, scratch_folder(table.sparkSession, "table"))
+
+
+def stored_alone(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Store the table that `build` returns, and then remove all the tables that were stored on the way to it."""
+    folder = scratch_folder(spark, "table")
+    with scratch_scope(spark):
+        return _write(build(), folder)
+
+
+def _write(table: DataFrame, folder: str) -> DataFrame:
     batches = {"spark.sql.execution.arrow.maxBytesPerBatch": BYTES_PER_ARROW_BATCH}
     with freeing_shuffles(table.sparkSession), changed_settings(table.sparkSession, batches):
-        return start_afresh(table)
+        return write_table(table, f"{folder}/table")
 
 
 def lookup_table(table: DataFrame, variable_bytes: Column | None = None) -> DataFrame:
@@ -118,6 +132,25 @@ def join_findings(
     return joined.unionByName(rows.join(blocks, passes, "left_anti"), allowMissingColumns=True)
 
 
+def join_groups(
+    rows: DataFrame, groups: DataFrame, on: str | list[str], how: Literal["inner", "left"] = "inner"
+) -> DataFrame:
+    """Give each row the columns of its group, without gathering a large group in one task.
+
+    `groups` has one row of a few fixed-size values per group, and in `n` the number of its rows. If they do not all
+    fit in a broadcast, the large groups, of which there can only be few, are looked up apart from the others.
+    """
+    groups = stored(groups)
+    _, size = _measure(groups, None)
+    if size <= MOST_BROADCAST_BYTES:
+        return rows.join(F.broadcast(groups.drop("n")), on, how)
+    large = groups.where(F.col("n") > MOST_SHUFFLED_ROWS_PER_GROUP).drop("n")
+    if large.isEmpty():
+        return rows.join(groups.drop("n"), on, how)
+    large = lookup_table(large)
+    return rows.join(large, on).unionByName(rows.join(large, on, "left_anti").join(groups.drop("n"), on, how))
+
+
 def _measure(table: DataFrame, variable_bytes: Column | None) -> tuple[int, int]:
     """The rows of a table, and the bytes that they would take in a broadcast."""
     row_bytes = F.lit(64) if variable_bytes is None else 64 + F.coalesce(variable_bytes, F.lit(0))

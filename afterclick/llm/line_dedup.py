@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from afterclick.llm.arrays import changes
-from afterclick.llm.corpus import join_findings, keyed, lookup_table, row_key, stored, unwrap
+from afterclick.llm.corpus import join_findings, join_groups, keyed, row_key, stored, unwrap
 from afterclick.llm.text import WHITE_SPACE, WORD, ascii_lower, or_empty
 
 LEAST_DOCUMENTS = 10
@@ -103,11 +103,17 @@ def _mark_lines(batches: Iterator[pa.RecordBatch], least_documents: int, keep_fi
 
 def _settle_edges(marks: DataFrame, least_documents: int, keep_first: bool) -> DataFrame:
     """The occurrences at edges that must go. A batch's witnesses are enough to tell if their line is common."""
-    occurrence = F.struct("key", "position")
-    per_document = marks.where("witness").groupBy(*LINE, "key").agg(F.min("position").alias("position"))
-    lines = per_document.groupBy(*LINE).agg(F.count("*").alias("documents"), F.min(occurrence).alias("first"))
-    common = lookup_table(lines.where(F.col("documents") >= least_documents))
-    dropped = marks.where("at_edge").join(common, LINE)
+    at_edges, occurrence = marks.where("at_edge"), F.struct("key", "position")
+    # Occurrences that are no witnesses are only counted, together under a null key.
+    per_witness = at_edges.groupBy(*LINE, F.when(F.col("witness"), F.col("key")).alias("key")).agg(
+        F.min("position").alias("position"), F.count("*").alias("n")
+    )
+    lines = per_witness.groupBy(*LINE).agg(
+        F.count("key").alias("documents"),
+        F.min(F.when(F.isnotnull("key"), occurrence)).alias("first"),
+        F.sum("n").alias("n"),
+    )
+    dropped = join_groups(at_edges, lines.where(F.col("documents") >= least_documents), LINE)
     return (dropped.where(occurrence != F.col("first")) if keep_first else dropped).select(*marks.columns)
 
 

@@ -15,7 +15,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from afterclick.llm.arrays import text_slices
-from afterclick.llm.corpus import LAST_RANK, join_findings, keyed, lookup_table, row_key, stored, unwrap, without
+from afterclick.llm.corpus import (
+    LAST_RANK,
+    join_findings,
+    join_groups,
+    keyed,
+    lookup_table,
+    row_key,
+    stored,
+    unwrap,
+    without,
+)
 from afterclick.llm.similar_sets import find_components
 from afterclick.llm.superminhash import BYTES_PER_BATCH, band_hashes, shingle_sets, signatures, slots_per_band
 from afterclick.llm.word_codes import split_words
@@ -45,14 +55,14 @@ def group_near_duplicates(
     docs = docs.select(row_key(), F.col("doc_id").cast("long").alias("doc_id"), F.col("text").alias("text"))
     sketch = partial(_sketch_texts, width=shingle_words, band_slots=slots_per_band(similarity))
     sketches = stored(docs.mapInArrow(sketch, SKETCH_SCHEMA).withColumn("node", F.monotonically_increasing_id()))
-    sets = stored(sketches.where("n_shingles > 0").groupBy("digest").agg(F.min("node").alias("node")))
+    worded, blank = sketches.where("n_shingles > 0"), sketches.where("n_shingles = 0")
+    per_set = F.min("node").alias("node"), F.min("key").alias("key"), F.count("*").alias("copies")
+    sets = stored(worded.groupBy("digest").agg(*per_set))
     nodes = sketches.join(lookup_table(sets.select("node")), "node", "left_semi")
     components = find_components(*_candidates(docs, nodes), shingle_words, Fraction(similarity).limit_denominator())
 
-    groups = sets.join(components, "node", "left").select("digest", F.coalesce("component", "node").alias("group"))
-    rows = stored(sketches.join(groups, "digest", "left").select("key", "doc_id", "n_shingles", "group"))
-    firsts = rows.where("n_shingles > 0").groupBy("group").agg(F.min("key").alias("first"), F.count("*").alias("n"))
-    rows = rows.join(lookup_table(firsts.where("n > 1")), "group", "left")
+    rows = join_groups(worded, _first_documents(sets, components), "digest", "left")
+    rows = rows.unionByName(blank, allowMissingColumns=True)
     first = F.coalesce("first", "key")
     component_id = F.when(first["rank"] < LAST_RANK, first["rank"]).otherwise(F.col("doc_id")).alias("component_id")
     return rows.select("key", "doc_id", "n_shingles", component_id, (first == F.col("key")).alias("is_first"))
@@ -72,11 +82,19 @@ def drop_near_duplicates(
     return without(docs, surplus).union(unwrap(one_each))
 
 
+def _first_documents(sets: DataFrame, components: DataFrame) -> DataFrame:
+    """For each `digest` whose group has several rows, the `first` key of that group and its own `n` copies."""
+    linked = sets.join(components, "node", "left").where("copies > 1 OR component IS NOT NULL")
+    linked = stored(linked.selectExpr("digest", "key", "copies", "nvl(component, node) AS component"))
+    firsts = linked.groupBy("component").agg(F.min("key").alias("first"), F.count("*").alias("n"))
+    return join_groups(linked, firsts, "component").selectExpr("digest", "first", "copies AS n")
+
+
 def _candidates(docs: DataFrame, nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The members of the buckets that have several, and the texts of just those nodes."""
     members = nodes.select(F.explode("buckets").alias("bucket"), "node", "n_shingles")
     shared = members.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("n")).where("n > 1")
-    members = stored(members.join(lookup_table(shared.drop("n")), "bucket"))
+    members = stored(join_groups(members, shared, "bucket"))
     suspects = nodes.join(members.select("node").distinct(), "node").select("key", "node")
     return members, stored(join_findings(docs, suspects, "inner").select("node", "text").distinct())
 

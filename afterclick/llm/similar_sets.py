@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from afterclick.llm.arrays import Groups, offsets, owners, places, text_slices
 from afterclick.llm.blocks import Block, BlockedCorpus
-from afterclick.llm.corpus import lookup_table, stored
+from afterclick.llm.corpus import join_groups, lookup_table, stored
 from afterclick.llm.superminhash import BYTES_PER_BATCH, shingle_sets
 from afterclick.llm.word_codes import split_words
 from afterclick.operators.graphs import connected_components
@@ -78,10 +78,11 @@ def _divided_buckets(members: DataFrame, components: DataFrame) -> DataFrame:
     )
     buckets = parts.groupBy("bucket").agg(
         F.count("*").alias("parts"),
+        F.sum("size").alias("n"),
         F.bit_xor("nodes").alias("family"),
         F.max(F.struct("size", "component"))["component"].alias("largest"),
     )
-    divided = labelled.join(lookup_table(buckets.where("parts > 1")), "bucket")
+    divided = join_groups(labelled, buckets.where("parts > 1"), "bucket")
     return _with_chunks(divided.selectExpr("family", "node", "n_shingles", "component", "component = largest settled"))
 
 
@@ -96,7 +97,7 @@ def _with_chunks(families: DataFrame) -> DataFrame:
         F.expr(f"ceil(sum({weight}) FILTER (WHERE {side}) / {WEIGHT_PER_CHUNK}) AS {name}")
         for name, side in (("open_chunks", "NOT settled"), ("settled_chunks", "settled"))
     )
-    return families.join(lookup_table(families.groupBy("family").agg(*chunks)), "family")
+    return join_groups(families, families.groupBy("family").agg(*chunks, F.count("*").alias("n")), "family")
 
 
 def _deal_into_tiles(families: DataFrame) -> DataFrame:
@@ -119,7 +120,7 @@ def _buckets_of_rare_shingles(texts: DataFrame, width: int, similarity: Fraction
     entries = stored(corpus.map(partial(_rarest_shingles, width, similarity), schema, frequencies))
     buckets = entries.groupBy("bucket").agg(F.min(F.struct("place", "node")).alias("first"), F.count("*").alias("n"))
     in_reach = f"(n_shingles - place) * {similarity.denominator} >= (n_shingles + first.place) * {similarity.numerator}"
-    members = entries.join(lookup_table(buckets.where("n > 1")), "bucket").where(in_reach)
+    members = join_groups(entries, buckets.where("n > 1"), "bucket").where(in_reach)
     return members.selectExpr("bucket", "node", "n_shingles", "first.node AS pivot")
 
 

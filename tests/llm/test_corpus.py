@@ -4,10 +4,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from afterclick.llm import corpus, key_filter
-from afterclick.llm.corpus import join_findings, keyed, read_documents, row_key
+from afterclick.llm.corpus import join_findings, join_groups, keyed, read_documents, row_key
 from afterclick.llm.decontamination import measure_contamination
+from afterclick.llm.line_dedup import keep_bitmaps
+from afterclick.llm.near_dedup import group_near_duplicates
 from afterclick.sources.tables import small_table
-from tests.llm.samples import ITEMS
+from tests.llm.samples import ITEMS, numbered, texts_table
 
 
 @pytest.fixture(params=["broadcast", "filtered", "shuffled"])
@@ -71,6 +73,30 @@ def test_contamination_counts_are_joined_back_without_the_texts(spark, configure
     assert shuffled_texts(measured.select("doc_id", "n_words", "contaminated")) == 0
 
 
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_group_with_a_third_of_the_rows_is_not_gathered_in_one_task(spark, configure, monkeypatch, how):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    monkeypatch.setattr(corpus, "MOST_BROADCAST_BYTES", 1_000)
+    rows = spark.range(0, 360_000, 1, 8).selectExpr("id", "if(id % 3 = 0, -1, id div 3) AS bucket")
+    groups = rows.groupBy("bucket").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("bucket % 5 != 0")
+    joined, expected = join_groups(rows, groups, "bucket", how), rows.join(groups.drop("n"), "bucket", how)
+    per_task = [task["count"] for task in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(per_task) < 360_000 / 8
+    assert sum(per_task) == expected.count() and joined.exceptAll(expected).isEmpty()
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_copies_and_common_lines_are_found_where_their_groups_count_as_large(spark, monkeypatch):
+    monkeypatch.setattr(corpus, "MOST_SHUFFLED_ROWS_PER_GROUP", 5)
+    copies = [(doc_id, numbered("copy", 100)) for doc_id in range(20)]
+    near = [(doc_id, f"{numbered('near', 100)} {doc_id}") for doc_id in range(20, 40)]
+    docs = texts_table(spark, [*copies, *near, (40, "twin"), (41, "twin"), (42, "alone"), (43, None), (44, "")])
+    components = {row.doc_id: row.component_id for row in group_near_duplicates(docs).collect()}
+    assert components == dict(enumerate([0] * 20 + [20] * 20 + [40, 40, 42, 43, 44]))
+    assert sorted(row.key.rank for row in keep_bitmaps(docs).collect()) == list(range(1, 20))
+
+
 @pytest.mark.parametrize(("n_files", "is_dealt"), [(1, True), (3, False)])
 def test_only_a_single_file_is_dealt_to_all_cores(spark, tmp_path, monkeypatch, n_files, is_dealt):
     monkeypatch.setattr(corpus, "LEAST_BYTES_PER_TASK", 10)
