@@ -8,7 +8,7 @@ last, so that its shares hold for what is really left.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from afterclick.llm.corpus import BENCHMARK, read_corpus_table, read_documents, stored
+from afterclick.llm.corpus import BENCHMARK, read_corpus_table, read_documents, stored_alone
 from afterclick.llm.decontamination import drop_contaminated
 from afterclick.llm.language_id import keep_identified, train_identifier
 from afterclick.llm.line_dedup import drop_common_lines
@@ -59,8 +59,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the documents of a data folder. Each result is written as Parquet in the shared folder."""
-    docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
-    return docs
+    """Apply the stages in order to the documents of a data folder.
+
+    Each result is written as Parquet in the shared folder and read again by the next stage. Once that stage has
+    written its own, the earlier result and all working tables are removed, so at most two copies of the corpus exist.
+    """
+
+    def after(n_stages: int) -> DataFrame:
+        if n_stages == 0:
+            return read_documents(spark, sf_dir)
+        _, stage = STAGES[n_stages - 1]
+        return stored_alone(spark, lambda: stage(spark, after(n_stages - 1), sf_dir))
+
+    return after(len(STAGES))
