@@ -1,10 +1,14 @@
 """Each stage removes what it is for and nothing else, and the stages run end to end on any corpus."""
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pytest
 
 import corpus_pipeline
 from afterclick.llm.corpus import DOCUMENTS, stored
 from afterclick.sources.tables import read_table
+from afterclick.sources.workspace import shared_folder
 from tests.llm.samples import ITEMS, SYLLABLES, prose, with_clashing_columns, write_corpus
 
 
@@ -38,7 +42,11 @@ def test_each_stage_removes_its_planted_cases(spark, tmp_path):
 
 
 @pytest.mark.parametrize("folder", ["odd_corpus_dir", "empty_corpus_dir"])
-def test_the_pipeline_runs_on_odd_and_empty_tables(spark, request, folder):
-    rows = corpus_pipeline.run(spark, request.getfixturevalue(folder)).collect()
+def test_the_pipeline_runs_on_odd_and_empty_tables_and_leaves_only_its_result(spark, request, folder):
+    shared = Path(urlparse(shared_folder(spark)).path)
+    before = set(shared.rglob("*.parquet"))
+    result = corpus_pipeline.run(spark, request.getfixturevalue(folder))
+    assert set(shared.rglob("*.parquet")) == before | {Path(urlparse(file).path) for file in result.inputFiles()}
+    rows = result.collect()
     assert bool(rows) == (folder == "odd_corpus_dir")
     assert len({row.text for row in rows}) == len(rows) and all(row.n_tokens > 0 for row in rows)
