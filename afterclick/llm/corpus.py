@@ -151,6 +151,38 @@ def join_groups(
     return rows.join(large, on).unionByName(rows.join(large, on, "left_anti").join(groups.drop("n"), on, how))
 
 
+def join_lookup(
+    rows: DataFrame,
+    entries: DataFrame,
+    on: list[str],
+    how: Literal["inner", "left", "left_semi"] = "inner",
+    variable_bytes: Column | None = None,
+) -> DataFrame:
+    """Look rows up in a list of any length, even if a large part of them has one value of `on`.
+
+    The list is broadcast like a `lookup_table` if it fits. Otherwise a Bloom filter first drops rows that the join
+    would drop anyway, and the values of the rest are counted. Rows with a frequent value stay where they are and
+    get just their entries by broadcast; only the others are shuffled. `on` must have the same types on both sides.
+    """
+    entries = stored(entries)
+    n_entries, size = _measure(entries, variable_bytes)
+    if size <= MOST_BROADCAST_BYTES:
+        return rows.join(F.broadcast(entries), on, how)
+    if how != "left" and n_entries <= key_filter.MOST_KEYS:
+        blocks, passes = key_filter.build_filter(entries, n_entries, on)
+        rows = stored(rows.join(F.broadcast(stored(blocks)), passes, "left_semi"))
+
+    value = F.xxhash64(*on)
+    counts = rows.groupBy(value.alias("frequent_value")).count()
+    frequent = lookup_table(counts.where(F.col("count") > MOST_SHUFFLED_ROWS_PER_GROUP).drop("count"))
+    if frequent.isEmpty():
+        return rows.join(entries, on, how)
+    is_frequent = value == F.col("frequent_value")
+    frequent_entries = lookup_table(entries.join(frequent, is_frequent, "left_semi"), variable_bytes)
+    in_place = rows.join(frequent, is_frequent, "left_semi").join(frequent_entries, on, how)
+    return in_place.unionByName(rows.join(frequent, is_frequent, "left_anti").join(entries, on, how))
+
+
 def _measure(table: DataFrame, variable_bytes: Column | None) -> tuple[int, int]:
     """The rows of a table, and the bytes that they would take in a broadcast."""
     row_bytes = F.lit(64) if variable_bytes is None else 64 + F.coalesce(variable_bytes, F.lit(0))

@@ -9,7 +9,7 @@ the whole windows around it, and those are compared word for word. Everything is
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from afterclick.llm.corpus import join_findings, keyed, lookup_table, row_key, stored, unwrap, without
+from afterclick.llm.corpus import join_findings, join_lookup, keyed, row_key, stored, unwrap, without
 from afterclick.llm.text import ascii_lower, bind, count_matches, gram_hashes, positions, sliding, words
 
 # A word is a run of ASCII letters, digits and characters beyond ASCII.
@@ -33,15 +33,15 @@ def find_overlaps(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS,
     lengths = sorted(row.length for row in windows.select("length").distinct().collect()) or [window]
     guarantees = {n: min(m for m in lengths if m.bit_length() == n.bit_length()) for n in lengths}
 
-    wanted = lookup_table(_window_fingerprints(windows, guarantees, gram))
+    wanted = _window_fingerprints(windows, guarantees, gram)
     fingerprints = _document_fingerprints(docs, sorted(set(guarantees.values())), gram)
-    hits = fingerprints.join(wanted, ["guarantee", "fingerprint"])
+    hits = join_lookup(fingerprints, wanted, ["guarantee", "fingerprint"])
     last = F.col("first") + F.greatest(F.col("guarantee") - gram, F.lit(0))
     hits = hits.groupBy("key").agg(F.collect_set(F.struct("first", last.alias("last"), "length")).alias("hits"))
     suspects = join_findings(docs.select(row_key(), "text"), hits, "inner", 40 * F.size("hits"))
 
-    passages = lookup_table(windows.select("passage", "item_id"), F.octet_length("passage"))
-    occurrences = _extend(suspects).join(passages, "passage")
+    passages = windows.select("passage", "item_id")
+    occurrences = join_lookup(_extend(suspects), passages, ["passage"], "inner", F.octet_length("passage"))
     found = occurrences.groupBy("key", "n_words").agg(
         bind(F.sort_array(F.collect_set(F.struct("start", "end"))), _merge_spans).alias("spans"),
         F.sort_array(F.collect_set("item_id")).alias("item_ids"),

@@ -1,10 +1,11 @@
-"""A Bloom filter of the column `key`, as a table of bounded size. Everything is a built-in Spark expression.
+"""A Bloom filter of join keys, as a table of bounded size. Everything is a built-in Spark expression.
 
 The filter is blocked (Putze, Sanders and Singler, 2007): all bits of a key lie in one row, so that a test is an
 equi-join on the number of that row.
 """
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,11 +20,11 @@ BITS_PER_KEY = 10
 MOST_KEYS = 100_000_000
 
 
-def build_filter(listed: DataFrame, n_keys: int) -> tuple[DataFrame, list[Column]]:
+def build_filter(listed: DataFrame, n_keys: int, on: Sequence[str] = ("key",)) -> tuple[DataFrame, list[Column]]:
     """The filter's rows, and join conditions under which every listed key, and few others, meets one of them."""
     n_blocks = min(math.ceil(max(n_keys, 1) * BITS_PER_KEY / BITS_PER_BLOCK), MOST_BLOCKS)
-    block = F.pmod(F.xxhash64("key"), F.lit(n_blocks))
-    bits = [F.pmod(F.xxhash64(F.lit(probe), "key"), F.lit(BITS_PER_BLOCK)) for probe in range(PROBES)]
+    block = F.pmod(F.xxhash64(*on), F.lit(n_blocks))
+    bits = [F.pmod(F.xxhash64(F.lit(probe), *on), F.lit(BITS_PER_BLOCK)) for probe in range(PROBES)]
     marks = listed.select(block.alias("filter_block"), F.explode(F.array(*bits)).alias("bit"))
     blocks = marks.groupBy("filter_block").agg(F.bitmap_construct_agg("bit").alias("filter_bits"))
     return blocks, [block == F.col("filter_block"), *map(_is_set, bits)]

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from afterclick.functions.draws import DEFAULT_SEED, random_chance
-from afterclick.llm.corpus import keyed, lookup_table, stored, unwrap
+from afterclick.llm.corpus import join_lookup, keyed, stored, unwrap
 from afterclick.llm.text import count_matches
 
 # Fitting ends when a sweep moves less than this share of the sample's tokens between cells.
@@ -123,7 +123,7 @@ def draw_mixture(
     plan = plan_mixture(rows.groupBy("cell").agg(F.sum("n_tokens").alias("tokens")), margins, token_share)
 
     cell_bytes = 16 * len(margins) + F.octet_length(F.concat_ws("", "cell"))
-    planned = rows.join(lookup_table(plan, cell_bytes), "cell", "left")
+    planned = join_lookup(rows, plan, ["cell"], "left", cell_bytes)
     probability = F.when(F.col("n_tokens") > 0, F.col("probability")).otherwise(0.0)
     kept = random_chance(F.col("key"), probability, seed, "mixture")
     return unwrap(planned, n_tokens=F.col("n_tokens"), probability=probability, kept=kept)

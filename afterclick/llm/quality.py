@@ -16,7 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from afterclick.llm.corpus import lookup_table, row_key, stored, without
+from afterclick.llm.corpus import join_lookup, row_key, stored, without
 from afterclick.llm.text import WORD, bind, count_matches, gram_hashes, or_empty, positions, words
 
 SYMBOL = r"[#*$%&|<>]"
@@ -158,8 +158,8 @@ def apply_thresholds(measured: DataFrame, thresholds: DataFrame) -> DataFrame:
         value, fence = signal.value(), F.col("fences")[name]
         return F.when((value > fence["high"]) | ((value < fence["low"]) & signal.can_be_too_low), name)
 
-    thresholds = lookup_table(thresholds, 64 * len(SIGNALS) + F.octet_length(F.col("group").cast("string")))
-    joined = measured.select("*", _group()).join(thresholds, "group", "left")
+    fence_bytes = 64 * len(SIGNALS) + F.octet_length(F.col("group").cast("string"))
+    joined = join_lookup(measured.select("*", _group()), thresholds, ["group"], "left", fence_bytes)
     outliers = F.array_compact(F.array(*(name_if_outlier(*entry) for entry in SIGNALS.items())))
     judged = joined.select(*measured.columns, outliers.alias("outliers"))
     return judged.withColumn("kept", F.expr("NOT base_failed AND size(outliers) = 0"))

@@ -8,7 +8,7 @@ themselves are not. The few that remain are confirmed by their full digest. Ever
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from afterclick.llm.corpus import join_findings, keyed, lookup_table, row_key, stored, unwrap
+from afterclick.llm.corpus import join_findings, join_lookup, keyed, row_key, stored, unwrap
 from afterclick.llm.text import ascii_lower, or_empty
 
 ALLOW, BLOCK = "allow", "block"
@@ -41,11 +41,11 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     key, rules = row_key("page_id", "url"), stored(_compile(rules))
     urls = pages.select(key, url_host("url").alias("host"), url_path("url").alias("path"))
 
-    prefixes = lookup_table(rules.select(_prefix()).distinct())
-    suspects = _expressions(urls, rules).select("*", _prefix()).join(prefixes, "prefix", "left_semi")
+    prefixes = rules.select(_prefix()).distinct()
+    suspects = join_lookup(_expressions(urls, rules).select("*", _prefix()), prefixes, ["prefix"], "left_semi")
     claim_bytes = 64 + F.octet_length("claim.rule")
-    claims = lookup_table(rules.select("digest", "claim"), claim_bytes)
-    winners = suspects.join(claims, "digest").groupBy("key").agg(F.max("claim").alias("claim"))
+    claims = join_lookup(suspects, rules.select("digest", "claim"), ["digest"], "inner", claim_bytes)
+    winners = claims.groupBy("key").agg(F.max("claim").alias("claim"))
 
     host = url_host("row.url")
     verdict = F.coalesce("claim.verdict", F.when(host == "", BLOCK).otherwise(default))
