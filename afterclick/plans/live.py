@@ -5,7 +5,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from afterclick.plans import common_sql as sql
-from afterclick.session import shuffle_partitions
 from afterclick.sources.schemas import RAW_POSTS, RAW_SHARES, RELEASED_POSTS, RELEASED_SHARES, Layout
 from afterclick.sources.tables import read_table, table_path
 from afterclick.sources.workspace import scratch_folder
@@ -13,9 +12,6 @@ from afterclick.streaming import ingest, monitoring, pairing
 from afterclick.streaming.feeds import Outbox
 from afterclick.streaming.replay import StreamJob, replay
 
-# A grid of this many lanes copies each record sixteen times.
-MOST_LANES = 256
-
 
 def _replay(spark: SparkSession, data_dir: str, job: StreamJob, *layouts: Layout) -> Outbox:
     logs = {layout.name: read_table(spark, data_dir, layout) for layout in layouts}
@@ -23,8 +19,8 @@ def _replay(spark: SparkSession, data_dir: str, job: StreamJob, *layouts: Layout
 
 
 def _replay_join(spark: SparkSession, data_dir: str, job: StreamJob) -> Outbox:
-    lanes = pairing.Lanes(min(shuffle_partitions(spark), MOST_LANES))
-    return _replay(spark, data_dir, partial(job, lanes=lanes), RAW_SHARES, RAW_POSTS)
+    # Lanes copy the records of every article, so their number is the live job's and not that of the partitions.
+    return _replay(spark, data_dir, partial(job, lanes=pairing.Lanes()), RAW_SHARES, RAW_POSTS)
 
 
 TIMELY_SQL = f"""

@@ -18,6 +18,10 @@ END_OF_TIME = 253_402_300_799
 # state costs files on each commit, which limits it from below.
 FEWEST_ROWS_PER_TASK = 20_000
 MOST_ROWS_PER_TASK = 100_000
+# Large batches follow each other at once, so what Spark keeps of finished ones by default would pile up.
+CLEARING_UP = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": True,
+}
 
 StreamJob = Callable[[Inbox, Outbox], Sequence[StreamingQuery]]
 
@@ -42,5 +46,5 @@ def replay(logs: Mapping[str, DataFrame], job: StreamJob, folder: str, least_del
             inbox.send_heartbeat(END_OF_TIME)
         # Until the last piece, the next one acts on the new watermark, so no empty batch has to.
         settings = {"spark.sql.shuffle.partitions": tasks, "spark.sql.streaming.noDataMicroBatches.enabled": is_last}
-        await_all(job(inbox, Outbox(spark, f"{folder}/outbox", settings=settings)))
+        await_all(job(inbox, Outbox(spark, f"{folder}/outbox", settings=CLEARING_UP | settings)))
     return Outbox(spark, f"{folder}/outbox")
