@@ -4,13 +4,16 @@ import math
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from afterclick.functions.numbers import floor_div
+from afterclick.functions.times import DAY
 from afterclick.operators.reshaping import stack
 from afterclick.session import shuffle_partitions
 from afterclick.sources import files
-from afterclick.sources.deliveries import DELIVERIES, split_into_deliveries
-from afterclick.streaming.feeds import Inbox, Outbox, await_all
+from afterclick.sources.deliveries import DELIVERIES, arrival_order, split_into_deliveries
+from afterclick.streaming.feeds import STATE_ON_DISK, Inbox, Outbox, await_all
 
 # The last second of the year 9999. A heartbeat at this time closes the logs for good.
 END_OF_TIME = 253_402_300_799
@@ -21,6 +24,7 @@ MOST_ROWS_PER_TASK = 100_000
 # Large batches follow each other at once, so what Spark keeps of finished ones by default would pile up.
 CLEARING_UP = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": True,
+    "spark.sql.streaming.maxBatchesToRetainInMemory": 1,
 }
 
 StreamJob = Callable[[Inbox, Outbox], Sequence[StreamingQuery]]
@@ -31,11 +35,14 @@ def replay(logs: Mapping[str, DataFrame], job: StreamJob, folder: str, least_del
 
     The job is started anew for each piece, as a scheduled job would be, and resumes from its recorded progress.
     """
-    everything = stack(*logs.values())
-    spark, rows = everything.sparkSession, everything.count()
+    arrivals = stack(*(log.select(arrival_order(log)) for log in logs.values()))
+    spark, (rows, busiest_day) = arrivals.sparkSession, _count_arrivals(arrivals)
     tasks = shuffle_partitions(spark)
     deliveries = max(least_deliveries, math.ceil(rows / tasks / MOST_ROWS_PER_TASK))
     tasks = min(tasks, 2 + rows // deliveries // FEWEST_ROWS_PER_TASK)
+    # However small the pieces, a day's rows are remembered, and twice during a restart. Too many go to disk.
+    storage = CLEARING_UP | (STATE_ON_DISK if 2 * busiest_day > tasks * MOST_ROWS_PER_TASK else {})
+    large_pieces = rows > deliveries * tasks * FEWEST_ROWS_PER_TASK
 
     inbox = Inbox(spark, f"{folder}/inbox")
     for number, delivery in enumerate(split_into_deliveries(logs, f"{folder}/pending", deliveries), start=1):
@@ -44,7 +51,15 @@ def replay(logs: Mapping[str, DataFrame], job: StreamJob, folder: str, least_del
         is_last = number == deliveries
         if is_last:
             inbox.send_heartbeat(END_OF_TIME)
-        # Until the last piece, the next one acts on the new watermark, so no empty batch has to.
-        settings = {"spark.sql.shuffle.partitions": tasks, "spark.sql.streaming.noDataMicroBatches.enabled": is_last}
-        await_all(job(inbox, Outbox(spark, f"{folder}/outbox", settings=CLEARING_UP | settings)))
+        # An empty batch acts on the new watermark and frees the state. A small piece can leave that to the next.
+        settles = is_last or large_pieces
+        settings = {"spark.sql.shuffle.partitions": tasks, "spark.sql.streaming.noDataMicroBatches.enabled": settles}
+        await_all(job(inbox, Outbox(spark, f"{folder}/outbox", settings=storage | settings)))
     return Outbox(spark, f"{folder}/outbox")
+
+
+def _count_arrivals(arrivals: DataFrame) -> tuple[int, int]:
+    """How many rows arrived in all, and the most on any one day."""
+    days = arrivals.groupBy(floor_div("arrival", DAY)).count()
+    rows, busiest_day = days.agg(F.sum("count"), F.max("count")).first()
+    return rows or 0, busiest_day or 0

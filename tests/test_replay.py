@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from afterclick.plans import live
-from afterclick.streaming import pairing
+from afterclick.streaming import pairing, replay
 from tests.comparing import assert_matches_sql
 from tests.datasets import write_data_folder
 from tests.test_streaming import DAY, post, share
@@ -50,3 +50,22 @@ def test_abandoned_shares_are_found_with_few_copies_and_leave_no_shuffle_files(s
     assert_matches_sql(live.stream_abandoned_shares(spark, logs), logs, live.STREAM_ABANDONED_SHARES_SQL)
     assert [start["lanes"].count for start in starts] == [9, 9, 9]
     assert shuffle_files(spark) <= starts[0]["shuffle_files"]
+
+
+def test_the_histogram_forgets_a_large_delivery_before_the_next_comes(spark, tmp_path, configure, monkeypatch, watch):
+    configure({"spark.sql.shuffle.partitions": "2"})
+    monkeypatch.setattr(replay, "FEWEST_ROWS_PER_TASK", 5)
+    logs, starts = write_logs(tmp_path), watch(pairing, "track_intent_histogram")
+    assert_matches_sql(live.stream_intent_histogram(spark, logs), logs, live.STREAM_INTENT_HISTOGRAM_SQL)
+    remembered = [sum(state.numRowsTotal for state in start["query"].lastProgress.stateOperators) for start in starts]
+    # Since a day before the last post: three shares and two posts, each in three lanes, and two known fetches.
+    assert max(remembered) <= (3 + 2) * 3 + 2
+
+
+def test_a_day_too_large_for_the_heap_is_remembered_on_disk(spark, tmp_path, configure, monkeypatch, watch):
+    configure({"spark.sql.shuffle.partitions": "2"})
+    monkeypatch.setattr(replay, "MOST_ROWS_PER_TASK", 30)
+    logs, starts = write_logs(tmp_path, gap=60), watch(pairing, "track_intent_histogram")
+    assert_matches_sql(live.stream_intent_histogram(spark, logs), logs, live.STREAM_INTENT_HISTOGRAM_SQL)
+    states = starts[-1]["query"].lastProgress.stateOperators
+    assert ["rocksdbSstFileSize" in state.customMetrics for state in states] == [True, True]
