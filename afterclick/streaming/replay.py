@@ -25,6 +25,11 @@ MOST_ROWS_PER_TASK = 100_000
 CLEARING_UP = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": True,
     "spark.sql.streaming.maxBatchesToRetainInMemory": 1,
+    # A restart needs only the last batches, but Spark can drop older state files only behind a snapshot.
+    "spark.sql.streaming.stateStore.minDeltasForSnapshot": 1,
+    "spark.sql.streaming.minBatchesToRetain": 2,
+    # An executor takes this from the first stateful query that it runs. By default it clears up once a minute.
+    "spark.sql.streaming.stateStore.maintenanceInterval": "5s",
 }
 
 StreamJob = Callable[[Inbox, Outbox], Sequence[StreamingQuery]]

@@ -1,5 +1,6 @@
 """What a replay holds on disk and in memory follows one delivery, not the whole log or the session's settings."""
 
+import time
 from pathlib import Path
 
 import pytest
@@ -69,3 +70,18 @@ def test_a_day_too_large_for_the_heap_is_remembered_on_disk(spark, tmp_path, con
     assert_matches_sql(live.stream_intent_histogram(spark, logs), logs, live.STREAM_INTENT_HISTOGRAM_SQL)
     states = starts[-1]["query"].lastProgress.stateOperators
     assert ["rocksdbSstFileSize" in state.customMetrics for state in states] == [True, True]
+
+
+def test_linking_keeps_the_state_files_of_the_last_batches_only(spark, tmp_path, configure, monkeypatch, watch):
+    configure({"spark.sql.shuffle.partitions": "2"})
+    monkeypatch.setattr(replay, "FEWEST_ROWS_PER_TASK", 5)
+    monkeypatch.setattr(replay, "MOST_ROWS_PER_TASK", 18)
+    logs, starts = write_logs(tmp_path), watch(pairing, "link_logs")
+    assert_matches_sql(live.stream_link_logs(spark, logs), logs, live.STREAM_LINK_LOGS_SQL)
+    state = Path(starts[-1]["outbox"].root.removeprefix("file:"), "progress/links/state")
+    # Spark removes the files in the background.
+    deadline = time.monotonic() + 90
+    while any(state.rglob("[1-4].delta")) and time.monotonic() < deadline:
+        time.sleep(0.5)
+    versions = {int(file.stem) for file in state.rglob("[0-9]*.delta")}
+    assert max(versions) == 10 and min(versions) > 4
