@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from afterclick.concurrency import concurrently
 from afterclick.functions.accuracy import f1, precision, recall
 from afterclick.functions.draws import DEFAULT_SEED
+from afterclick.functions.times import shift_timestamp
 from afterclick.jobs.generation import generate_dataset, measure_delays
 from afterclick.jobs.inputs import labelled_paths
 from afterclick.jobs.linking import evaluate_dataset
@@ -22,7 +23,7 @@ from afterclick.operators.reshaping import for_each, stack, with_empty_groups
 from afterclick.operators.synthesis import GeneratorConfig
 from afterclick.sources.schemas import RAW_POSTS, RAW_SHARES, Layout
 from afterclick.sources.tables import read_table, write_table
-from afterclick.sources.workspace import checkpoint
+from afterclick.sources.workspace import start_afresh
 
 SCENARIO = Layout("scenario", {"seed": "bigint", "match_fraction": "double", "corruption_rate": "double"})
 
@@ -51,7 +52,7 @@ def repeat_experiment(spark: SparkSession, input_dir: str, grid: ScenarioGrid =
     all scenarios go through the same few joins, instead of repeating the whole study for each.
     """
     shares, posts = _generate_scenarios(spark, input_dir, grid)
-    own_articles = F.expr("concat(seed, ' ', page_url)")
+    own_articles = F.col("page_url") * len(grid.seeds) + F.array_position(_all_of(grid.seeds), F.col("seed"))
     shares = labelled_shares(shares, "seed").withColumn("page_url", own_articles).drop("seed")
     posts = labelled_posts(posts, *SCENARIO.columns).withColumn("page_url", own_articles)
     tally = tally_close_pairs(shares, posts, Band.spanning(model.link_band for model in CLASSIFIERS), SCENARIO.columns)
@@ -73,7 +74,10 @@ def repeat_experiment(spark: SparkSession, input_dir: str, grid: ScenarioGrid =
 
 
 def _generate_scenarios(spark: SparkSession, input_dir: str, grid: ScenarioGrid) -> Records:
-    """The shares of every seed and the posts of every scenario, without the user ids that linking never sees."""
+    """The shares of every seed and the posts of every scenario.
+
+    Linking never sees user ids and only asks whether URLs are equal, so the ids are left out and URLs are numbers.
+    """
     raw_shares, raw_posts = read_table(spark, input_dir, RAW_SHARES), read_table(spark, input_dir, RAW_POSTS)
     profile = measure_delays(spark, input_dir).require_signal()
     times, marginals, posters = concurrently(
@@ -82,20 +86,41 @@ def _generate_scenarios(spark: SparkSession, input_dir: str, grid: ScenarioGrid)
         lambda: synthesis.share_marginals(raw_shares, user_ids=False),
         lambda: synthesis.poster_marginals(raw_posts, user_ids=False),
     )
-    every_seed, every_rate = F.explode(_all_of(grid.seeds)), F.explode(_all_of(grid.corruption_rates))
-    drawn = marginals.draw(times.rows.withColumn("seed", every_seed), synthesis.SHARE_ATTRIBUTES, "rn", "seed")
-    shares = times._replace(rows=checkpoint(drawn))
+    every_seed = F.explode(_all_of(grid.seeds))
+    seeded = times.rows.withColumn("seed", every_seed)
+    drawn = marginals.with_codes("page_url").draw(seeded, synthesis.SHARE_ATTRIBUTES, "rn", "seed")
+    shares = times._replace(rows=_stored(drawn, "synth_geo_city", "synth_browser_category"))
 
     true_counts = {float(part): synthesis.true_post_count(shares.size, part) for part in sorted(grid.match_fractions)}
     slots = synthesis.post_slots(spark, shares.size).withColumn("seed", every_seed)
-    slots = slots.select("*", for_each("match_fraction", true_counts, "true_posts"))
-    true_slots = slots.where("post_id <= true_posts").withColumn("corruption_rate", every_rate)
+    true_slots = slots.where(slots.post_id <= max(true_counts.values()))
+    false_slots = slots.where(slots.post_id > min(true_counts.values()))
+
+    def for_each_fraction(posts: DataFrame) -> DataFrame:
+        stored = _stored(posts.drop("source_rn"), "t_synth_location", "t_synth_browser_category")
+        return stored.select("*", for_each("match_fraction", true_counts, "true_posts"))
+
+    # A post follows the same share in all scenarios of its seed. So it is made once, uncorrupted if true and
+    # undelayed if false, and each scenario then draws only that location or delay.
+    true_posts = (
+        for_each_fraction(synthesis.synthesize_true_posts(true_slots, shares, profile, "seed", corruption_rate=0.0))
+        .where("post_id <= true_posts")
+        .withColumn("corruption_rate", F.explode(_all_of(grid.corruption_rates)))
+    )
+    location = synthesis.corrupt_location("t_synth_location", "post_id", "seed", "corruption_rate")
     delay_range = false_delay_range(shares.size - F.col("true_posts"), profile.noise_floor)
-    posts = stack(
-        synthesis.synthesize_true_posts(true_slots, shares, profile, "seed", "corruption_rate"),
-        synthesis.synthesize_false_posts(slots.where("post_id > true_posts"), shares, posters, delay_range, "seed"),
+    false_posts = (
+        for_each_fraction(synthesis.synthesize_false_posts(false_slots, shares, posters, delay_range=0, seed="seed"))
+        .where("post_id > true_posts")
+        .withColumn("r_intent_time", synthesis.false_delay("post_id", delay_range, "seed"))
+        .withColumn("t_unix_tstamp", shift_timestamp("t_unix_tstamp", "r_intent_time"))
     )
-    return Records(shares.rows, posts)
+    return Records(shares.rows, stack(true_posts.withColumn("t_synth_location", location), false_posts))
+
+
+def _stored(records: DataFrame, place: str, category: str) -> DataFrame:
+    """Compute the records once. Alike ones are put side by side, so that every later shuffle of them compresses."""
+    return start_afresh(records.sortWithinPartitions(F.xxhash64(place), category, "seed"))
 
 
 def _all_of(values: frozenset) -> Column:

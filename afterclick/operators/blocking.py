@@ -71,9 +71,7 @@ class Blocking:
         return Records(place(shares, "share_time", self.share_slot()), place(posts, "post_time", self.post_slots()))
 
     def join(self, shares: DataFrame, posts: DataFrame, lanes: Sequence[str] = ()) -> DataFrame:
-        # The hash leads the join keys because it sorts much faster than URLs that all begin alike.
-        cell = ["_cell", "_slot", *lanes]
-        pairs = shares.join(posts, [*cell, *self.keys]).drop(*cell, "_block")
+        pairs = shares.join(posts, self._join_keys(shares, lanes)).drop("_cell", "_slot", *lanes, "_block")
         pairs = pairs.withColumn("t_intent_time", intent_time("share_time", "post_time"))
         if self.band is None:
             return pairs
@@ -85,9 +83,15 @@ class Blocking:
             (shares, posts), lanes = deal_into_lanes(shares, posts, crowded), LANES
         # Lanes are much work in few bytes, so Spark must not coalesce them or join them where they were read.
         tasks = shuffle_partitions(shares.sparkSession)
-        spread = (side.repartition(tasks, "_cell", "_slot", *lanes, *self.keys) for side in (shares, posts))
+        spread = (side.repartition(tasks, *self._join_keys(shares, lanes)) for side in (shares, posts))
         return self.join(*spread, lanes)
 
+    def _join_keys(self, shares: DataFrame, lanes: Sequence[str]) -> list[str]:
+        # The hash leads because it sorts much faster than URLs that all begin alike. Numbered articles need none.
+        if all(dict(shares.dtypes)[key] == "bigint" for key in self.keys):
+            return [*self.keys, "_slot", *lanes]
+        return ["_cell", "_slot", *lanes, *self.keys]
+
     def _slot(self, time: str) -> Column:
         return F.expr(f"({time}) div {self.bands_per_cell * self.band.width}")
 

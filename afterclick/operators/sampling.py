@@ -5,7 +5,7 @@ count, and a uniform draw picks the interval it falls in. Rows are drawn by thei
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -80,6 +80,10 @@ class Marginals:
         small_columns = frozenset(row.identifier for row in sizes if row.bytes <= MOST_BROADCAST_BYTES)
         return cls(intervals, max((row.rows for row in sizes), default=0), distinct_values, small_columns)
 
+    def with_codes(self, column: str) -> "Marginals":
+        """The same draws, but each value of `column` comes as a number of its own. Null stays null."""
+        return replace(self, intervals=self.intervals.withColumn(column, F.when(F.isnotnull(column), F.col("hi"))))
+
     def look_up(self, table: DataFrame, column: str, point: Value, name: str) -> DataFrame:
         """Add the value of `column` whose interval holds `point`, as `name`, with its `lo` and `hi`."""
         values = self.intervals.where(F.col("identifier") == column).select(F.col(column).alias(name), "lo", "hi")

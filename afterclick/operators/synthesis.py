@@ -114,6 +114,11 @@ def corrupt_location(
     return F.when(random_chance(row_id, rate, seed, "corruption"), value).otherwise(as_column(city))
 
 
+def false_delay(row_id: Value, delay_range: Value, seed: Value) -> Column:
+    """A uniform number of seconds from 0 to `delay_range`."""
+    return random_index(row_id, as_column(delay_range) + 1, seed, "false delay") - 1
+
+
 def sample_intent_time(table: DataFrame, profile: DelayProfile, row_id: str, seed: Value) -> DataFrame:
     """Add `r_intent_time`: the lower edge of a bucket, drawn in proportion to its estimated matches."""
     matches = profile.require_signal().matches
@@ -148,10 +153,14 @@ def synthesize_false_posts(
     """
     if posters.rows == 0:
         require_posters(posters, slots.count())
-    delay = random_index("post_id", as_column(delay_range) + 1, seed, "false delay") - 1
-    drawn = posters.draw(slots, POSTER_ATTRIBUTES, "post_id", seed)
+    delay = false_delay("post_id", delay_range, seed)
+    # What can be drawn without a shuffle is drawn last, and so is not carried through the lookup of the share.
+    late = {name: column for name, column in POSTER_ATTRIBUTES.items() if column in posters.small_columns}
+    early = {name: column for name, column in POSTER_ATTRIBUTES.items() if name not in late}
+    drawn = posters.draw(slots, early, "post_id", seed)
     delayed = drawn.withColumns({"r_intent_time": delay, "true_match": F.lit(False)})
-    return _follow_a_share(delayed, shares, seed, "false source").select(*slots.columns, *POST_VALUES)
+    placed = _follow_a_share(delayed, shares, seed, "false source")
+    return posters.draw(placed, late, "post_id", seed).select(*slots.columns, *POST_VALUES)
 
 
 def require_posters(posters: Marginals, false_posts: int) -> None:

@@ -8,6 +8,7 @@ import pytest
 from afterclick.jobs.experiments import ScenarioGrid, repeat_experiment, run_experiment
 from afterclick.jobs.generation import build_pair_table, generate_dataset, generate_from_logs
 from afterclick.jobs.inputs import log_paths
+from afterclick.operators import synthesis
 from afterclick.operators.delays import NoSignalError
 from afterclick.operators.records import as_one_table
 from afterclick.operators.synthesis import GeneratorConfig, true_post_count
@@ -200,6 +201,24 @@ def test_a_scenario_equals_the_single_experiment_with_its_settings(spark, awkwar
     assert_same_rows(single.select("classifier", "tp", "fp", "fn", "recall", "precision", "f1"), same_settings)
 
 
+def test_scenarios_look_up_each_post_once_and_carry_no_url_text(spark, awkward_dir, tmp_path, monkeypatch):
+    config = GeneratorConfig(seed=7, match_fraction=0.2, corruption_rate=0.9)
+    single = run_experiment(spark, awkward_dir, str(tmp_path), config)
+    look_up, lookups = synthesis.lookup_by_row_index, []
+
+    def counted(posts, donors, *arguments, **options):
+        lookups.append((posts.count(), dict(donors.rows.dtypes)["synth_page_url"]))
+        return look_up(posts, donors, *arguments, **options)
+
+    monkeypatch.setattr(synthesis, "lookup_by_row_index", counted)
+    grid = ScenarioGrid(frozenset({7, 8}), frozenset({0.2, 0.5}), frozenset({0.1, 0.9}))
+    scenarios = repeat_experiment(spark, awkward_dir, grid).collect()
+    same_settings = [row[3:7] for row in scenarios if row[:3] == (7, 0.2, 0.9)]
+    assert_same_rows(single.select("classifier", "tp", "fp", "fn"), same_settings)
+    shares = len(awkward_tables()["raw_shares"])
+    assert lookups == [(2 * (shares // 2), "bigint"), (2 * (shares - shares // 5), "bigint")]
+
+
 def test_the_cost_model_trades_precision_for_recall_and_wins_on_f1(spark, sample_dir):
     cost, probabilistic = sorted(synthetic.run_experiment(spark, sample_dir).collect())
     assert cost.recall > probabilistic.recall and cost.f1 > probabilistic.f1
