@@ -21,6 +21,8 @@ END_OF_TIME = 253_402_300_799
 # state costs files on each commit, which limits it from below.
 FEWEST_ROWS_PER_TASK = 20_000
 MOST_ROWS_PER_TASK = 100_000
+# Each task reports a metric for every partition of the state, so what the driver gets grows with their square.
+MOST_TASKS_PER_CORE = 2
 # Large batches follow each other at once, so what Spark keeps of finished ones by default would pile up.
 CLEARING_UP = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": True,
@@ -42,7 +44,7 @@ def replay(logs: Mapping[str, DataFrame], job: StreamJob, folder: str, least_del
     """
     arrivals = stack(*(log.select(arrival_order(log)) for log in logs.values()))
     spark, (rows, busiest_day) = arrivals.sparkSession, _count_arrivals(arrivals)
-    tasks = shuffle_partitions(spark)
+    tasks = min(shuffle_partitions(spark), MOST_TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
     deliveries = max(least_deliveries, math.ceil(rows / tasks / MOST_ROWS_PER_TASK))
     tasks = min(tasks, 2 + rows // deliveries // FEWEST_ROWS_PER_TASK)
     # However small the pieces, a day's rows are remembered, and twice during a restart. Too many go to disk.

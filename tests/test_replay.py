@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from afterclick.plans import live
-from afterclick.streaming import pairing, replay
+from afterclick.streaming import monitoring, pairing, replay
 from tests.comparing import assert_matches_sql
 from tests.datasets import write_data_folder
 from tests.test_streaming import DAY, post, share
@@ -85,3 +85,15 @@ def test_linking_keeps_the_state_files_of_the_last_batches_only(spark, tmp_path,
         time.sleep(0.5)
     versions = {int(file.stem) for file in state.rglob("[0-9]*.delta")}
     assert max(versions) == 10 and min(versions) > 4
+
+
+def test_a_longer_log_gets_more_deliveries_rather_than_more_partitions(spark, tmp_path, configure, monkeypatch, watch):
+    configure({"spark.sql.shuffle.partitions": "2000"})
+    monkeypatch.setattr(replay, "FEWEST_ROWS_PER_TASK", 5)
+    monkeypatch.setattr(replay, "MOST_ROWS_PER_TASK", 10)
+    cores = spark.sparkContext.defaultParallelism
+    shares = [share(n, n // 5 * DAY, cookie=f"c{n % 3}") for n in range(80 * cores)]
+    logs, starts = write_data_folder(tmp_path, {"raw_shares": shares}), watch(monitoring, "crowded_articles")
+    assert_matches_sql(live.stream_crowded_articles(spark, logs), logs, live.STREAM_CROWDED_ARTICLES_SQL)
+    partitions = [start["query"].lastProgress.stateOperators[0].numShufflePartitions for start in starts]
+    assert partitions == [2 * cores] * 4
