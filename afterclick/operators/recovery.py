@@ -2,15 +2,22 @@
 
 If a cookie and an account are linked on other articles, a press by that cookie shortly before a post by that account
 is probably its origin, even where the pair alone would not score.
+
+URLs, cookies and accounts are most of a record's bytes and are only ever tested for equality, so they go through
+the joins as 64-bit hashes. Results stay exact: a column in which two values have the same hash keeps its text.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from afterclick.concurrency import concurrently
+from afterclick.functions.numbers import as_column
 from afterclick.models import COST, PLAUSIBLE, LinkModel
 from afterclick.operators.blocking import block_pairs
 from afterclick.operators.census import count_links
+from afterclick.operators.reshaping import count_equal, stack, with_empty_groups
 from afterclick.sources.workspace import checkpoint
 
 # The block in which a post without a known article meets every share. No cleaned URL holds a question mark.
@@ -25,34 +32,91 @@ def recover_links(shares: DataFrame, posts: DataFrame, model: LinkModel = COST)
     account. A candidate has support and a plausible delay, and is of the post's article unless nobody shared that.
     The best has the most support, then the shortest delay, then the smallest `rn`.
     """
-    spark = shares.sparkSession
-    shares, posts = shares.where("page_url IS NOT NULL"), checkpoint(posts.where("account != ''"))
+    spark, shares = shares.sparkSession, shares.where("page_url IS NOT NULL")
+    posts, cookies = concurrently(
+        spark,
+        lambda: checkpoint(posts.where("account != ''")),
+        lambda: checkpoint(count_equal(shares.select("cookie").where("cookie != ''"), "cookie_rows")),
+    )
+    urls = checkpoint(_all_urls(shares, posts))
+    url_key, cookie_key, account_key = concurrently(
+        spark,
+        lambda: _short_key(urls, "url"),
+        lambda: _short_key(cookies, "cookie"),
+        lambda: _short_key(posts.select("account").distinct(), "account"),
+    )
+    shares = shares.withColumns({"page_url": url_key("page_url"), "cookie": cookie_key(F.expr("nullif(cookie, '')"))})
+    posts = posts.withColumns({"page_url": url_key("page_url"), "account": account_key("account")})
+    urls, cookies = urls.withColumn("page_url", url_key("url")), cookies.withColumn("cookie", cookie_key("cookie"))
+    any_article = url_key(F.lit(ANY_ARTICLE))
+
     links = checkpoint(count_links(shares, posts, model, {"reader": READER, "post": ["post_id"]}))
-    evidence = links.where("view = 'reader' AND cookie != ''").select(*READER, "page_url")
+    evidence = links.where("view = 'reader' AND cookie IS NOT NULL").select(*READER, "page_url")
 
-    articles = checkpoint(shares.selectExpr("page_url", "page_url AS article").distinct())
-    unlinked = posts.join(links.where("view = 'post'"), "post_id", "left_anti").join(articles, "page_url", "left")
-    unlinked = checkpoint(unlinked.fillna(ANY_ARTICLE, "article").select("post_id", "post_time", "account", "article"))
-    offered = shares.where("cookie != ''").select(
-        "rn", "share_time", "cookie", "page_url", F.explode(F.array("page_url", F.lit(ANY_ARTICLE))).alias("article")
+    unlinked = posts.join(links.where("view = 'post'"), "post_id", "left_anti").join(urls, "page_url", "left")
+    article = F.when(F.col("shared"), F.col("page_url")).otherwise(any_article)
+    unlinked = checkpoint(unlinked.select("post_id", "post_time", "account", article.alias("article")))
+    accounts = unlinked.groupBy("account").agg(
+        F.count("*").alias("account_rows"), F.bool_or(F.col("article") == any_article).alias("lost_url")
     )
 
     # Each tie copies the records of its quieter end, so a crawler or a feed is not copied to all of its partners.
-    ties = evidence.groupBy(*READER).agg(F.count("*").alias("articles"))
-    for records, identity in ((offered, "cookie"), (unlinked, "account")):
-        ties = ties.join(checkpoint(records.groupBy(identity).agg(F.count("*").alias(f"{identity}_rows"))), identity)
-    ties = checkpoint(ties.selectExpr(*READER, "articles", "account_rows <= cookie_rows AS copy_posts"))
-    copied_posts = unlinked.join(ties.where("copy_posts"), "account")
-    copied_shares = offered.join(ties.where("NOT copy_posts"), "cookie")
-    by_cookie, by_account = concurrently(
-        spark,
-        lambda: block_pairs(offered, checkpoint(copied_posts), PLAUSIBLE, ["cookie", "article"]),
-        lambda: block_pairs(checkpoint(copied_shares), unlinked, PLAUSIBLE, ["account", "article"]),
-    )
+    ties = count_equal(evidence.select(READER), "articles").join(cookies, "cookie")
+    ties = ties.join(checkpoint(accounts), "account")
+    ties = checkpoint(ties.selectExpr(*READER, "articles", "lost_url", "account_rows <= cookie_rows AS copy_posts"))
+    pairs = _tied_pairs(shares.select("rn", "share_time", "cookie", "page_url"), unlinked, ties, any_article)
 
-    own_article = evidence.withColumn("own", F.lit(1))
-    pairs = by_cookie.unionByName(by_account).join(own_article, [*READER, "page_url"], "left")
+    pairs = pairs.join(evidence.withColumn("own", F.lit(1)), [*READER, "page_url"], "left")
     candidates = pairs.withColumn("support", F.expr("articles - nvl(own, 0)")).where("support > 0")
     best = F.expr("min_by((rn, page_url, t_intent_time, support), (-support, t_intent_time, rn)) AS best")
     chosen = candidates.groupBy("post_id").agg(best, F.count("*").alias("candidates"))
-    return chosen.select("post_id", "best.*", "candidates")
+    named = chosen.select("post_id", "best.*", "candidates").join(urls, "page_url")
+    return named.selectExpr("post_id", "rn", "url AS page_url", "t_intent_time", "support", "candidates")
+
+
+def _all_urls(shares: DataFrame, posts: DataFrame) -> DataFrame:
+    """`ANY_ARTICLE` and each `url` of either side once, with whether anybody `shared` it."""
+    urls = stack(shares.selectExpr("page_url AS url", "true AS shared"), posts.selectExpr("page_url AS url"))
+    urls = with_empty_groups(urls, [(ANY_ARTICLE,)], "url string")
+    return urls.groupBy("url").agg(F.expr("count(shared) > 0 AS shared"))
+
+
+def _hashed(text: Column | str) -> Column:
+    return F.when(F.isnotnull(text), F.xxhash64(text))
+
+
+def _short_key(distinct: DataFrame, column: str) -> Callable[[Column | str], Column]:
+    """What may stand for the distinct values of a column: their hash if no two have the same, else the text."""
+    collisions = distinct.groupBy(_hashed(column)).count().where("count > 1")
+    return _hashed if collisions.isEmpty() else as_column
+
+
+def _tied_pairs(shares: DataFrame, unlinked: DataFrame, ties: DataFrame, any_article: Column) -> DataFrame:
+    """The plausible pairs of a tied cookie and account, with the number of `articles` that tie them.
+
+    A share enters the block `any_article` only if its cookie is tied to an account that has a post there.
+    """
+
+    def along_ties(records: DataFrame, identity: str, copied: Column) -> DataFrame:
+        """A record once for each tie that copies it, and once for all its other ties together. None without a tie."""
+        others = ties.where(~copied).groupBy(identity, "copy_posts").agg(F.bool_or("lost_url").alias("lost_url"))
+        return records.join(stack(ties.where(copied), others), identity)
+
+    def part(records: DataFrame, condition: Column, *unset: str) -> DataFrame:
+        return records.where(condition).drop("copy_posts", "lost_url", *unset)
+
+    spark, copy_posts = shares.sparkSession, F.col("copy_posts")
+    blocks = F.when(F.col("lost_url"), F.array("page_url", any_article)).otherwise(F.array("page_url"))
+    offered, wanted = concurrently(
+        spark,
+        lambda: checkpoint(along_ties(shares, "cookie", ~copy_posts).withColumn("article", F.explode(blocks))),
+        lambda: checkpoint(along_ties(unlinked, "account", copy_posts)),
+    )
+    own_shares, copied_posts = part(offered, copy_posts, "account", "articles"), part(wanted, copy_posts)
+    copied_shares, own_posts = part(offered, ~copy_posts), part(wanted, ~copy_posts, "cookie", "articles")
+    by_cookie, by_account = concurrently(
+        spark,
+        lambda: block_pairs(own_shares, copied_posts, PLAUSIBLE, ["cookie", "article"]),
+        lambda: block_pairs(copied_shares, own_posts, PLAUSIBLE, ["account", "article"]),
+    )
+    return by_cookie.unionByName(by_account)
