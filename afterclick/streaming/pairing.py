stream_abandoned_shares: copy post summaries only to lanes with shares

Symptom: Reporting abandoned shares shuffled 494 MB for 0.07 GB of logs.
Evidence: About 400 MB of it was 7.8 million post summaries entering the join, since each went to all nine lanes even if no share was in its window.
Fix: The summary also records the range of lanes that its window's shares take and goes only there. This reads the share feed a second time and changes the stored state, so a job started before needs a new output folder.
Effect: at 1 GB of input CPU 1258 -> 1330 s, shuffle 5.50 -> 1.95 GB, spill 0.00 -> 0.00 GB, read 1.70 -> 2.05 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 6265 -> 6321 s, shuffle 32.78 -> 11.68 GB, spill 0.00 -> 0.00 GB, read 10.17 -> 12.15 GB, longest task 17 -> 23 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 1396 -> 1336 s, shuffle 5.48 -> 1.80 GB, spill 0.00 -> 0.00 GB, read 1.67 -> 2.00 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -13,6 +13,7 @@ from afterclick.models import COST, OBSERVED, PLAUSIBLE, Band, LinkModel
 from afterclick.operators.blocking import Blocking
 from afterclick.operators.delays import denoise_histogram, intent_histogram
 from afterclick.operators.linking import compare_pairs
+from afterclick.operators.reshaping import stack
 from afterclick.sources.schemas import RAW_POSTS, RAW_SHARES, Layout
 from afterclick.sources.store import Delivery, Store, StoredTable
 from afterclick.streaming.event_time import in_windows, is_timely, with_event_time
@@ -93,21 +94,31 @@ def abandoned_shares(inbox: Inbox, outbox: Outbox, lanes: Lanes = Lanes()) -> li
 
     Take a window of twice the band with the share in its first half. The share was followed exactly if the last
     post of that half is not before it, or the first post of the other half is close enough. Posts are reduced to
-    those two times, so a share joins one row however many posts there are.
+    those two times, so a share joins one row however many posts there are. That row is copied only to the range of
+    lanes that hold a share of its window, which for most windows is one lane or none.
     """
     reach, cell = PLAUSIBLE.hi, ["page_url", "window_start", "closes_at"]
-    shares = inbox.shares(heartbeats=True).select("rn", "page_url", "share_time", lanes.own("rn").alias("lane"))
-    shares = in_windows(shares, "share_time", 2 * reach, reach, latest_only=True)
+
+    def read_shares() -> DataFrame:
+        """Each reading has a watermark of its own, so a window stays open until all readings have passed it."""
+        shares = inbox.shares(heartbeats=True).select("rn", "page_url", "share_time", lanes.own("rn").alias("lane"))
+        return in_windows(shares, "share_time", 2 * reach, reach, latest_only=True)
+
+    posts = in_windows(inbox.posts(heartbeats=True), "post_time", 2 * reach, reach)
     summaries = (
-        in_windows(inbox.posts(heartbeats=True), "post_time", 2 * reach, reach)
+        stack(posts.select(*cell, "post_time"), read_shares().select(*cell, "lane"))
         .groupBy(cell)
         .agg(
             F.expr(f"max(if(post_time < window_start + {reach}, post_time, NULL)) AS last_early"),
             F.expr(f"min(if(post_time < window_start + {reach}, NULL, post_time)) AS first_late"),
+            F.min("lane").alias("first_lane"),
+            F.max("lane").alias("last_lane"),
         )
+        .where("last_early IS NOT NULL OR first_late IS NOT NULL")
         .withColumn("lane", lanes.every())
+        .where("lane BETWEEN first_lane AND last_lane")
     )
-    joined = shares.join(summaries, [*cell, "lane"], "left")
+    joined = read_shares().join(summaries, [*cell, "lane"], "left")
     abandoned = joined.where(f"(last_early >= share_time OR first_late <= share_time + {reach}) IS NOT TRUE")
     return [outbox.append(abandoned.withColumnRenamed("share_time", "unix_tstamp"), ABANDONED_SHARES)]
 

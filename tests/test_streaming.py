@@ -94,6 +94,38 @@ def test_a_share_is_abandoned_only_once_no_timely_post_can_follow(harness):
     assert_same_rows(stream.outbox.table(pairing.ABANDONED_SHARES), [(2, "v", START)])
 
 
+def rows_shuffled_in_last_batch(query):
+    def below(node):
+        own = node.metrics().apply("shuffleRecordsWritten").value() if node.nodeName() == "Exchange" else 0
+        return own + sum(below(node.children().apply(at)) for at in range(node.children().size()))
+
+    return below(query._jsq.streamingQuery().lastExecution().executedPlan())
+
+
+def test_posts_are_sent_only_to_lanes_in_which_a_share_can_wait(harness):
+    stream = harness(pairing.abandoned_shares)
+    burst = [share(rn, rn % 2 * 60, "busy") for rn in range(100, 220)]
+    stream.deliver(RAW_SHARES, *(share(n, 0, f"u{n}") for n in range(10)), *burst)
+    stream.deliver(RAW_POSTS, *(post(n, 30, f"u{n}") for n in range(4, 20)), post(100, 30, "busy"))
+    stream.inbox.send_heartbeat(START + 5 * DAY)
+    # Six quiet articles have both a share and a post, and the burst fills every lane.
+    assert rows_shuffled_in_last_batch(stream.run()) == 6 + pairing.Lanes.count
+    assert_same_rows(stream.outbox.table(pairing.ABANDONED_SHARES).select("rn"), zip([*range(4), *range(101, 220, 2)]))
+
+
+def test_late_repeated_and_incomplete_shares_are_decided_across_restarts(harness):
+    stream = harness(pairing.abandoned_shares)
+    stream.deliver(RAW_POSTS, post(1, 30), post(1, 30), post(2, 30, None), post(3, 1230, "")).run()
+    timeless = (5, "c", "v", None, None, None, None, moment(40))
+    stream.deliver(RAW_SHARES, share(1, 0, lag=40), *[share(2, 40, "v")] * 2, share(3, 40, None), timeless).run()
+    late = [share(rn, 10, lag=DAY) for rn in range(10, 40)]
+    stream.deliver(RAW_SHARES, *late, share(6, 29, "", DAY), share(7, 30, "", DAY), share(8, 31, lag=DAY))
+    stream.inbox.send_heartbeat(START + 5 * DAY)
+    stream.run()
+    abandoned = [*[(2, "v", START + 40)] * 2, (6, "", START + 29), (8, "u", START + 31)]
+    assert_same_rows(stream.outbox.table(pairing.ABANDONED_SHARES), abandoned)
+
+
 @pytest.mark.parametrize("job", [pairing.link_logs, pairing.track_intent_histogram, monitoring.crowded_articles])
 def test_a_job_resumes_whichever_of_its_sources_have_news(harness, job):
     stream = harness(job)
