@@ -16,6 +16,7 @@ from afterclick.operators.reshaping import stack
 from afterclick.sources.model_files import model_as_dict, model_from_dict
 from afterclick.sources.schemas import RAW_POSTS, RAW_SHARES, Layout
 from afterclick.sources.store import Delivery, Store, StoredTable
+from afterclick.sources.workspace import checkpoint
 
 SHARES = StoredTable(Layout("shares", RAW_SHARES.types), order=["unix_tstamp"])
 POSTS = StoredTable(Layout("posts", RAW_POSTS.types).plus(first_fetched_at="timestamp_ntz"), key=["t_id"])
@@ -32,7 +33,7 @@ def upsert_posts(store: Store, delivery_id: str, fetches: DataFrame) -> None:
     """Merge fetched posts into the stored post table, unless this delivery has been applied before."""
     if delivery_id not in store.finished():
         with store.delivery(delivery_id) as delivery:
-            _merge_posts(store, delivery, fetches)
+            _merge_posts(delivery, fetches, _stored_before(store, delivery, fetches))
 
 
 def link_delivery(
@@ -51,15 +52,16 @@ def link_delivery(
     model = model or remembered or COST
     with store.delivery(delivery_id) as delivery:
         delivery.settings["model"] = model_as_dict(model)
-        new_shares, new_posts = concurrently(
+        new_shares, refetched = concurrently(
             store.spark,
             lambda: logged_shares(delivery.merge(SHARES, RAW_SHARES.require(raw_shares))),
-            lambda: logged_posts(_merge_posts(store, delivery, fetches)),
+            lambda: checkpoint(_stored_before(store, delivery, fetches)),
         )
+        new_posts = logged_posts(_merge_posts(delivery, fetches, refetched))
         if delivery.version == 0:
             delivery.merge(LINKS, link_rows(new_shares, new_posts, model))
         else:
-            _merge_changes(delivery, _changes_from(store, new_shares, new_posts, model))
+            _merge_changes(delivery, _changes_from(store, new_shares, new_posts, refetched.select("t_id"), model))
 
 
 def stored_model(store: Store) -> LinkModel | None:
@@ -67,10 +69,14 @@ def stored_model(store: Store) -> LinkModel | None:
     return description and model_from_dict(description)
 
 
-def _changes_from(store: Store, new_shares: DataFrame, new_posts: DataFrame, model: LinkModel) -> DataFrame:
-    """Delivered posts are linked afresh. Any other post can only gain links, to the new shares."""
+def _changes_from(
+    store: Store, new_shares: DataFrame, new_posts: DataFrame, refetched_ids: DataFrame, model: LinkModel
+) -> DataFrame:
+    """Delivered posts are linked afresh. Any other post can only gain links, to the new shares.
+
+    Of the delivered posts only the refetched ones were stored before, so only they can have old rows or links.
+    """
     band = None if model.distant_links else model.link_band
-    delivered_ids = new_posts.selectExpr("post_id AS t_id")
 
     def of_new_posts() -> DataFrame:
         old_shares = logged_shares(store.read(SHARES)).where(within_reach("share_time", new_posts, "post_time", band))
@@ -78,11 +84,14 @@ def _changes_from(store: Store, new_shares: DataFrame, new_posts: DataFrame, mod
 
     def of_old_posts() -> DataFrame:
         once_near = store.history(POSTS).where(within_reach("t_unix_tstamp", new_shares, "share_time", band))
-        old_posts = logged_posts(store.read(POSTS, once_near.select("t_id")))
-        return link_rows(new_shares, old_posts, model).join(delivered_ids, "t_id", "left_anti")
+        # The lookup goes through its ids three times, and linking through its posts twice.
+        old_ids = checkpoint(once_near.select("t_id").join(refetched_ids, "t_id", "left_anti"))
+        old_posts = checkpoint(logged_posts(store.read(POSTS, old_ids)).drop("account"))
+        near_shares = new_shares.where(within_reach("share_time", old_posts, "post_time", band))
+        return link_rows(near_shares, old_posts, model)
 
     stored, fresh, gained = concurrently(
-        store.spark, lambda: store.read(LINKS, delivered_ids), of_new_posts, of_old_posts
+        store.spark, lambda: store.read(LINKS, refetched_ids), of_new_posts, of_old_posts
     )
     return link_changes(stored, fresh.unionByName(gained))
 
@@ -120,11 +129,17 @@ def link_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     return old.join(new, LINKS.key, "full").where("old IS DISTINCT FROM new").withColumn("change_type", change_type)
 
 
-def _merge_posts(store: Store, delivery: Delivery, fetches: DataFrame) -> DataFrame:
+def _stored_before(store: Store, delivery: Delivery, fetches: DataFrame) -> DataFrame:
+    """The stored row of each fetched post that has one. A new store is empty, so no ids are looked up in it."""
+    ids = RAW_POSTS.require(fetches).select("t_id")
+    return store.read(POSTS, ids if delivery.version else None)
+
+
+def _merge_posts(delivery: Delivery, fetches: DataFrame, stored: DataFrame) -> DataFrame:
     """Write the resulting row of each fetched post. The newest fetch wins, whichever delivery it came in."""
     fetches = RAW_POSTS.require(fetches).withColumn("first_fetched_at", F.col("fetched_at"))
     newest = F.max_by(F.struct(*RAW_POSTS.without("t_id").columns), "fetched_at").alias("newest")
-    merged = stack(fetches, store.read(POSTS, fetches.select("t_id"))).groupBy("t_id")
+    merged = stack(fetches, stored).groupBy("t_id")
     merged = merged.agg(newest, F.min("first_fetched_at").alias("first_fetched_at"))
     return delivery.merge(POSTS, merged.select("t_id", "newest.*", "first_fetched_at"))
 

@@ -13,8 +13,9 @@ from afterclick.sources import files
 from afterclick.sources.schemas import RAW_POSTS, RAW_SHARES, Layout
 from afterclick.sources.store import Store, StoredTable
 from afterclick.sources.tables import small_table
-from tests.comparing import assert_matches_sql, assert_same_rows
+from tests.comparing import assert_matches_sql, assert_same_rows, recorded_plans
 from tests.datasets import awkward_tables
+from tests.test_streaming import DAY, moment, post, share
 
 NOTES = StoredTable(Layout("notes", {"id": "bigint", "text": "string"}), key=["id"])
 
@@ -81,6 +82,49 @@ def test_a_delivery_after_relinking_uses_the_new_model(spark, awkward_dir, tmp_p
     assert_matches_sql(store.read(LINKS), awkward_dir, f"{LINK_INCREMENTAL_SQL} WHERE agreements = 2 AND d < 120")
 
 
+def deliver(store, name, shares, fetches):
+    tables = small_table(store.spark, shares, RAW_SHARES.ddl), small_table(store.spark, fetches, RAW_POSTS.ddl)
+    incremental.link_delivery(store, name, *tables)
+
+
+def test_history_meets_only_refetched_posts_and_shares_in_its_reach(spark, tmp_path, monkeypatch):
+    store, looked_up, linked = Store(spark, str(tmp_path)), {}, []
+    read, link_rows = store.read, incremental.link_rows
+
+    def watched_read(table, ids=None):
+        if ids is not None:
+            looked_up[table.layout.name] = ids
+        return read(table, ids)
+
+    def watched_link_rows(shares, posts, model):
+        linked.append(({row.rn for row in shares.collect()}, {row.post_id for row in posts.collect()}))
+        return link_rows(shares, posts, model)
+
+    monkeypatch.setattr(store, "read", watched_read)
+    deliver(store, "a", [share(1, 0)], [post(1, 5), post(2, 183, "v")])
+    assert not looked_up
+
+    monkeypatch.setattr(incremental, "link_rows", watched_link_rows)
+    with recorded_plans(spark) as plans:
+        deliver(store, "b", [share(2, 0, "v", DAY), share(3, DAY)], [post(1, 6, lag=DAY), post(3, DAY + 7)])
+    assert_same_rows(read(LINKS), [(1, 1, "u", 6, 2), (2, 2, "v", 183, 2), (3, 3, "u", 7, 2)])
+    assert_same_rows(looked_up["links"], [(1,)])
+    assert ({2}, {2}) in linked
+    # Stored links, stored shares, new posts, new shares, and those of them in reach of an old post.
+    assert plans[-1].count(") Scan parquet") == 5
+
+
+def test_deliveries_may_be_empty_or_hold_repeated_and_incomplete_rows(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    timeless_share = (9, "c", "u", None, None, None, None, moment(DAY))
+    timeless_post = (2, None, "a", None, "u", None, moment(DAY))
+    deliver(store, "a", [share(1, 0)], [post(t_id, t_id) for t_id in (1, 2, 3, 4, 4)])
+    refetches = [*[post(1, 1, None, DAY)] * 2, timeless_post, post(3, 1, "outdated")]
+    deliver(store, "b", [*[share(2, 0, lag=DAY)] * 2, share(3, 0, None, DAY), timeless_share], refetches)
+    deliver(store, "c", [], [])
+    assert_same_rows(store.read(LINKS), [(rn, t_id, "u", t_id, 2) for rn in (1, 2) for t_id in (3, 4)])
+
+
 def rows_scanned(table):
     """The rows that Parquet hands to Spark for a result, which leaves out the pages and files that it skips."""
     table.collect()
